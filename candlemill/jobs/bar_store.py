@@ -16,7 +16,7 @@ from candlemill.operators.bars import (
 from candlemill.operators.merge import UNCHANGED, fold_partials, merge_bars, repair_bars
 from candlemill.schemas import PARTIAL_BAR, TIMED_BAR, TRADE
 from candlemill.sources import catalog
-from candlemill.sources.catalog import open_table, read_source
+from candlemill.sources.catalog import Source, read_source
 from candlemill.sources.scratch import materialize
 from candlemill.sources.table import Table
 
@@ -56,17 +56,8 @@ def compact_log(spark: SparkSession, *, log: str, bars: str) -> dict:
     return held
 
 
-def compact_table(spark: SparkSession, *, table: str) -> dict[str, list[str]]:
-    """Rewrite a table's partitions that lie in several layers, so that reads need no shuffle.
-
-    Returns those partitions, and the folders that the table no longer needs. They aren't removed.
-    """
-    handle = open_table(spark, table)
-    return {"compacted": handle.compact(), "unused_folders": handle.unused_folders()}
-
-
 def backfill_bars(
-    spark: SparkSession, *, ticks: str, bars: str, first_day: date, last_day: date
+    spark: SparkSession, *, ticks: Source, bars: str, first_day: date, last_day: date
 ) -> None:
     """Replace the bars of a range of UTC days, both ends included, with bars built from ticks.
 

@@ -9,7 +9,7 @@ from candlemill.operators.bars import bar_key, build_bars, labelled, roll_up
 from candlemill.operators.ticks import has_key
 from candlemill.schemas import TICK_LOAD, TIMED_BAR, TRADE
 from candlemill.sources import catalog
-from candlemill.sources.catalog import read_source
+from candlemill.sources.catalog import Source, read_source
 from candlemill.sources.scratch import materialize
 from candlemill.sources.table import Table
 
@@ -28,7 +28,9 @@ def read_bar_tables(spark: SparkSession, folder: str) -> DataFrame:
     return labelled({period: table.read() for period, table in bar_tables(spark, folder).items()})
 
 
-def build_bar_tables(spark: SparkSession, *, source: str, target: str, mode: str = "error") -> None:
+def build_bar_tables(
+    spark: SparkSession, *, source: Source, target: str, mode: str = "error"
+) -> None:
     """Build minute, hour and day bars from the ticks at ``source`` into tables under ``target``.
 
     Mode ``error`` refuses a target that holds bars, ``overwrite`` replaces them all, and ``upsert``
@@ -46,7 +48,7 @@ def build_bar_tables(spark: SparkSession, *, source: str, target: str, mode: str
     days.overwrite(roll_up(hours.read(), "day"))
 
 
-def refresh_bar_tables(spark: SparkSession, *, load: str, ticks: str, target: str) -> DataFrame:
+def refresh_bar_tables(spark: SparkSession, *, load: Source, ticks: str, target: str) -> DataFrame:
     """Rebuild only those bars under ``target`` that a load touches, and return them.
 
     The records at ``load`` must already be in the tick table at ``ticks``. A corrected price can
@@ -68,7 +70,7 @@ def refresh_bar_tables(spark: SparkSession, *, load: str, ticks: str, target: st
     return labelled(refreshed)
 
 
-def roll_up_stored_bars(spark: SparkSession, *, source: str, target: str) -> DataFrame:
+def roll_up_stored_bars(spark: SparkSession, *, source: Source, target: str) -> DataFrame:
     """Derive an hour and a day table under ``target`` from minute bars, and return their rows.
 
     Minute bars with an unusable price are left out; ``minute_bars`` counts the others.

@@ -10,7 +10,7 @@ from candlemill.operators.feed import MILLIS, FeedFormat, parse_lines, rejected_
 from candlemill.operators.quality import bars_without_spikes, condense_sound_ticks, mark_spikes
 from candlemill.schemas import FEED_LINE, TRADE
 from candlemill.sources import catalog
-from candlemill.sources.catalog import read_source
+from candlemill.sources.catalog import Source, read_source
 from candlemill.sources.scratch import materialize
 from candlemill.sources.table import Table
 
@@ -18,19 +18,19 @@ log = logging.getLogger(__name__)
 
 
 def quarantine_lines(
-    spark: SparkSession, *, lines: str, quarantine: str, feed_format: FeedFormat = MILLIS
+    spark: SparkSession, *, lines: Source, quarantine: str, feed_format: FeedFormat = MILLIS
 ) -> dict[str, int]:
     """Add a recorded feed's invalid lines to the quarantine table; returns the count per reason."""
     table = Table(spark, quarantine, catalog.QUARANTINE)
     before = table.version()
     table.upsert(rejected_lines(parse_lines(read_source(spark, lines, FEED_LINE), feed_format)))
     counts = dict(sorted(table.written_since(before).groupBy("reason").count().collect()))
-    log.info("quarantined lines of %s: %s", lines, counts)
+    log.info("lines added to %s: %s", quarantine, counts)
     return counts
 
 
 def despike_ticks(
-    spark: SparkSession, *, ticks: str, spikes: str, period: Period = "hour"
+    spark: SparkSession, *, ticks: Source, spikes: str, period: Period = "hour"
 ) -> DataFrame:
     """Write the ticks that look mistyped to the table at ``spikes``; returns bars without them."""
     marked = mark_spikes(read_source(spark, ticks, TRADE))

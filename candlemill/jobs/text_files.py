@@ -10,14 +10,14 @@ from candlemill.operators.feed import MILLIS, FeedFormat, encode_ticks, is_encod
 from candlemill.schemas import BAR_CSV_LINE, TRADE
 from candlemill.session import cached, run_together
 from candlemill.sources import catalog
-from candlemill.sources.catalog import read_source
+from candlemill.sources.catalog import Source, read_source
 from candlemill.sources.exports import export_csv, publish_export
 from candlemill.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 
-def export_table(spark: SparkSession, *, table: str, folder: str) -> str:
+def export_table(spark: SparkSession, *, table: Source, folder: str) -> str:
     """Export a table, or plain Parquet, as CSV files with a header, losing nothing.
 
     The export replaces the folder's earlier one. Returns the path of the files.
@@ -26,7 +26,7 @@ def export_table(spark: SparkSession, *, table: str, folder: str) -> str:
 
 
 def export_feed_text(
-    spark: SparkSession, *, ticks: str, folder: str, feed_format: FeedFormat = MILLIS
+    spark: SparkSession, *, ticks: Source, folder: str, feed_format: FeedFormat = MILLIS
 ) -> dict:
     """Write ticks as feed lines, in time order within and across the files, for a replay.
 
@@ -44,7 +44,7 @@ def export_feed_text(
     return {"path": path, "ticks_left_out": left_out}
 
 
-def restore_bars(spark: SparkSession, *, lines: str, bars: str, rejects: str) -> DataFrame:
+def restore_bars(spark: SparkSession, *, lines: Source, bars: str, rejects: str) -> DataFrame:
     """Restore a bar table from numbered lines of overlapping CSV exports, and return it.
 
     The last valid line of each key wins. Headers are skipped wherever they stand, and other

@@ -12,7 +12,7 @@ from candlemill.operators.ticks import has_key, last_writes
 from candlemill.schemas import TICK, TICK_LOAD
 from candlemill.session import run_together
 from candlemill.sources import catalog
-from candlemill.sources.catalog import read_source
+from candlemill.sources.catalog import Source, read_source
 from candlemill.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ class LoadReport:
     records_per_second: float
 
 
-def load_ticks(spark: SparkSession, *, source: str, target: str, rejects: str) -> LoadReport:
+def load_ticks(spark: SparkSession, *, source: Source, target: str, rejects: str) -> LoadReport:
     """Upsert the load records at ``source`` into the tick table, creating it if it is missing.
 
     Per symbol and time the record with the greatest ``load_seq`` sets the price; a stored tick
@@ -52,7 +52,7 @@ def load_ticks(spark: SparkSession, *, source: str, target: str, rejects: str) -
     written = table.written_since(before).count()
     seconds = time.perf_counter() - started
     report = LoadReport(written, rejected, round(seconds, 3), round(written / seconds, 1))
-    log.info("loaded %s: %s", source, report)
+    log.info("loaded ticks into %s: %s", target, report)
     return report
 
 

@@ -36,9 +36,10 @@ def predict_direction(bars: DataFrame, scored_days: int = 7) -> Scored:
         F.col("went_up").cast("double").alias("label"),
         array_to_vector(F.array(*features)).alias("features"),
     )
-    share_of_rises = training.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]
+    size, rises = training.agg(F.count("*"), F.sum("label")).first()
+    share_of_rises = rises / size if size else 0.5
     probability = F.lit(share_of_rises)
-    if 0 < share_of_rises < 1:
+    if size and 0 < rises < size:
         model = LogisticRegression(regParam=_REGULARIZATION, tol=1e-4).fit(training)
         probability = 1 / (1 + F.exp(-linear_combination(features, model)))
 

@@ -20,10 +20,9 @@ from candlemill.plans.common import (
     TIMES_SQL,
     fresh_paths,
     in_session_sql,
-    table_from_input,
+    tick_table,
 )
 from candlemill.session import run_together
-from candlemill.sources import catalog
 from candlemill.sources.inputs import input_path, read_input
 
 
@@ -47,7 +46,7 @@ def refresh_bars_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load = input_path(data_dir, "tick_loads")
 
     def loaded_tick_table() -> str:
-        ticks = table_from_input(spark, data_dir, "ticks", catalog.TICKS)
+        ticks = tick_table(spark, data_dir)
         load_ticks(spark, source=load, target=ticks, rejects=rejects)
         return ticks
 

@@ -4,9 +4,11 @@ The SQL is written for a DuckDB session in UTC and as plainly as possible, with
 windows, pair joins and recursion, so that it checks the Spark code without sharing its methods.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.sources.inputs import input_path
+from candlemill.operators.returns import trading_days
+from candlemill.sources import catalog
+from candlemill.sources.inputs import input_path, read_input
 from candlemill.sources.scratch import scratch_folder
 from candlemill.sources.table import Table, TableKind
 
@@ -17,13 +19,27 @@ def fresh_paths(spark: SparkSession, *names: str) -> dict[str, str]:
     return {name: (folder / name).path for name in names}
 
 
-def table_from_input(spark: SparkSession, data_dir: str, name: str, kind: TableKind) -> str:
-    """The path of a new table that starts as an input table; the input itself is never changed."""
+def tick_table(spark: SparkSession, data_dir: str) -> str:
+    """The path of a new tick table that starts as the input ticks, which are never changed."""
+    return _table_from_input(spark, data_dir, "ticks", catalog.TICKS)
+
+
+def stored_bar_table(spark: SparkSession, data_dir: str) -> str:
+    """The path of a new bar table that starts as the stored bars, which are never changed."""
+    return _table_from_input(spark, data_dir, "stored_bars", catalog.MINUTE_BARS)
+
+
+def _table_from_input(spark: SparkSession, data_dir: str, name: str, kind: TableKind) -> str:
     path = fresh_paths(spark, name)[name]
     Table(spark, path, kind).adopt(input_path(data_dir, name))
     return path
 
 
+def read_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per symbol and day of the tick history, with its return and range."""
+    return trading_days(read_input(spark, data_dir, "ticks"))
+
+
 def in_session_sql(time: str) -> str:
     """The condition that the market is open at ``time``."""
     return f"(isodow({time}) <= 5 AND strftime({time}, '%H:%M') BETWEEN '09:30' AND '16:29')"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import correlation, returns, sketches
-from candlemill.plans.common import OHLC_SQL, POSITIVE_TICKS_SQL
+from candlemill.plans.common import OHLC_SQL, POSITIVE_TICKS_SQL, read_trading_days
 from candlemill.sources.inputs import read_input
 
 _DAYS_SQL = f"""
@@ -28,11 +28,6 @@ pairs AS (
 )"""
 
 
-def read_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per symbol and day of the tick history, with its return and range."""
-    return returns.trading_days(read_input(spark, data_dir, "ticks"))
-
-
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily return and overnight gap."""
     return read_trading_days(spark, data_dir).select(

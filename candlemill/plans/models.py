@@ -7,7 +7,7 @@ from candlemill.models.direction import predict_direction
 from candlemill.models.factors import principal_factors
 from candlemill.models.range_forecast import forecast_ranges
 from candlemill.models.unusual_days import rank_unusual_days
-from candlemill.plans.market import read_trading_days
+from candlemill.plans.common import read_trading_days
 from candlemill.sources.inputs import read_input
 
 

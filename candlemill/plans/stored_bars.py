@@ -18,7 +18,7 @@ from candlemill.plans.common import (
     OHLC_SQL,
     TIMES_SQL,
     fresh_paths,
-    table_from_input,
+    stored_bar_table,
 )
 from candlemill.schemas import TIMED_BAR
 from candlemill.session import cached, run_together
@@ -45,11 +45,6 @@ merged AS (
 )"""
 
 
-def stored_bar_table(spark: SparkSession, data_dir: str) -> str:
-    """The path of a new bar table that starts as the stored bars."""
-    return table_from_input(spark, data_dir, "stored_bars", catalog.MINUTE_BARS)
-
-
 def fold_partial_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole bars from the partial bars of many micro-batches, whatever their order or replays."""
     return fold_partials(read_input(spark, data_dir, "partial_bars"))

@@ -17,8 +17,9 @@ from candlemill.plans.common import (
     POSITIVE_TICKS_SQL,
     TIMES_SQL,
     fresh_paths,
+    stored_bar_table,
 )
-from candlemill.plans.stored_bars import BAR_COLUMNS_SQL, MERGED_SQL, stored_bar_table
+from candlemill.plans.stored_bars import BAR_COLUMNS_SQL, MERGED_SQL
 from candlemill.schemas import BAR_KEY, FEED_LINE
 from candlemill.session import session_setting
 from candlemill.sources.catalog import open_table

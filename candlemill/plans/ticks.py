@@ -12,10 +12,9 @@ from candlemill.plans.common import (
     TIMES_SQL,
     fresh_paths,
     in_session_sql,
-    table_from_input,
+    tick_table,
 )
 from candlemill.schemas import TICK
-from candlemill.sources import catalog
 from candlemill.sources.catalog import open_table
 from candlemill.sources.exports import read_csv_export
 from candlemill.sources.inputs import input_path, read_input
@@ -23,7 +22,7 @@ from candlemill.sources.inputs import input_path, read_input
 
 def load_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load tick records into the tick table, the last write winning, and read it back."""
-    table = table_from_input(spark, data_dir, "ticks", catalog.TICKS)
+    table = tick_table(spark, data_dir)
     source = input_path(data_dir, "tick_loads")
     load_ticks(spark, source=source, target=table, **fresh_paths(spark, "rejects"))
     return open_table(spark, table).read()
@@ -65,7 +64,7 @@ ALL_TICKS_SQL = "SELECT symbol, tx_time, price, volume, matched_by FROM ticks"
 def retire_old_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense ticks older than thirty days into minute bars and drop them; returns those bars."""
     paths = fresh_paths(spark, "archive")
-    retire_ticks(spark, ticks=table_from_input(spark, data_dir, "ticks", catalog.TICKS), **paths)
+    retire_ticks(spark, ticks=tick_table(spark, data_dir), **paths)
     return open_table(spark, paths["archive"]).read()
 
 

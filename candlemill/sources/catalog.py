@@ -12,13 +12,16 @@ from candlemill.operators.merge import merged_values
 from candlemill.operators.ticks import latest_values
 from candlemill.schemas import BAR_KEY, DOUBLE, INT, LONG, TEXT, TICK_KEY, TIME, schema_of
 from candlemill.sources.files import Location
-from candlemill.sources.inputs import read_rows
+from candlemill.sources.inputs import in_shape, read_rows
 from candlemill.sources.table import WRITE_NO, Table, TableKind, read_version
 
+# What a batch job reads: the path of a table, the path of plain Parquet, or rows from elsewhere.
+Source = str | DataFrame
+
+KINDS: dict[str, TableKind] = {}
 OPEN_BURSTS = "open"
 
 _SEQUENCES = schema_of(open_seq=LONG, close_seq=LONG)
-_KINDS: dict[str, TableKind] = {}
 
 
 def open_table(spark: SparkSession, path: str) -> Table:
@@ -26,27 +29,29 @@ def open_table(spark: SparkSession, path: str) -> Table:
     kind = read_version(Location(spark, path)).kind
     if kind is None:
         raise FileNotFoundError(f"no table at {path}")
-    return Table(spark, path, _KINDS[kind])
+    return Table(spark, path, KINDS[kind])
 
 
 def read_source(
     spark: SparkSession,
-    path: str,
+    source: Source,
     schema: StructType | None = None,
-    partitions: list[str] | None = None,
+    days: list[str] | None = None,
 ) -> DataFrame:
-    """The columns of ``schema``, or all, from ``path``, which may be a table or plain Parquet.
+    """The columns of ``schema``, or all, from a source.
 
-    ``partitions`` spares a table's other files. Plain Parquet has none, so filter the rows too.
+    ``days`` spares the other days' files of a table. Other sources ignore it, so filter as well.
     """
-    if read_version(Location(spark, path)).kind is None:
-        return read_rows(spark, schema, path) if schema else spark.read.parquet(path)
-    return open_table(spark, path).read(partitions).select(schema.names if schema else "*")
+    if not isinstance(source, DataFrame):
+        if read_version(Location(spark, source)).kind is None:
+            return read_rows(spark, schema, source) if schema else spark.read.parquet(source)
+        source = open_table(spark, source).read(days)
+    return in_shape(source, schema) if schema else source
 
 
 def _define(name: str, **details) -> TableKind:
-    _KINDS[name] = TableKind(name, **details)
-    return _KINDS[name]
+    KINDS[name] = TableKind(name, **details)
+    return KINDS[name]
 
 
 def _by_day(time: str) -> Callable[[], Column]:

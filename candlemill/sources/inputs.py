@@ -60,5 +60,9 @@ def read_rows(
     reader = spark.read.format(source_format).options(**options)
     if source_format in _FILE_FORMATS:
         return reader.schema(schema).load(path)
-    rows = reader.load(path)
+    return in_shape(reader.load(path), schema)
+
+
+def in_shape(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, cast to its types."""
     return rows.select([rows[field.name].cast(field.dataType) for field in schema])
