@@ -17,6 +17,7 @@ from candlemill.plans.registry import all_plans
 from candlemill.schemas import FEED_LINE, PARTIAL_BAR
 from candlemill.session import build_session
 from candlemill.sources import live
+from candlemill.sources.catalog import CATALOG_PREFIX
 from candlemill.sources.inputs import stream_rows
 from candlemill.streaming import (
     bursts,
@@ -36,6 +37,7 @@ BATCH_JOBS = {
     "refresh-bars": bar_tables.refresh_bar_tables,
     "roll-up-bars": bar_tables.roll_up_stored_bars,
     "load-ticks": tick_store.load_ticks,
+    "settle-feed": tick_store.settle_archive,
     "retire-ticks": tick_store.retire_ticks,
     "merge-bars": bar_store.merge_partial_bars,
     "compact-log": bar_store.compact_log,
@@ -155,7 +157,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def _add_output_option(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--output", help="write all rows to this new folder as Parquet")
+    where = "a new folder for all rows as Parquet, or table:NAME to append them to a catalog table"
+    command.add_argument("--output", help=f"{where}; by default the first rows are shown")
 
 
 def _add_feed_options(command: argparse.ArgumentParser) -> None:
@@ -180,17 +183,18 @@ def _run_plan(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _run_feed_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     feeders: list[StreamingQuery] = []
+    # The live service's heartbeats would overtake a backlog that comes in several batches.
+    limit_batches = arguments.job is not service.start_live_service
     if arguments.socket:
         host, _, port = arguments.socket.rpartition(":")
         text = live.socket_text(spark, host, int(port))
         feeders.append(service.start_spool(text, arguments.source))
     if arguments.socket or arguments.text:
-        lines = live.spooled_lines(spark, arguments.source)
+        lines = live.spooled_lines(spark, arguments.source, limit_batches)
     elif arguments.brokers:
         lines = live.broker_lines(spark, arguments.brokers, arguments.source)
     else:
-        has_heartbeats = arguments.job is service.start_live_service
-        lines = stream_rows(spark, FEED_LINE, arguments.source, limit_batches=not has_heartbeats)
+        lines = stream_rows(spark, FEED_LINE, arguments.source, limit_batches)
     await_jobs(feeders, arguments.job(lines, **_job_options(arguments)))
 
 
@@ -201,9 +205,11 @@ def _run_roll_up_job(spark: SparkSession, arguments: argparse.Namespace) -> None
 
 def _report(result: object, arguments: argparse.Namespace) -> None:
     if isinstance(result, DataFrame):
-        if arguments.output:
-            result.write.parquet(arguments.output)
-        else:
+        if not arguments.output:
             result.show(truncate=30)
+        elif arguments.output.startswith(CATALOG_PREFIX):
+            result.write.saveAsTable(arguments.output.removeprefix(CATALOG_PREFIX), mode="append")
+        else:
+            result.write.parquet(arguments.output)
     elif result is not None:
         print(json.dumps(asdict(result) if is_dataclass(result) else result))

@@ -80,6 +80,12 @@ def utc_midnight(date: Column | str) -> Column:
     return F.timestamp_micros(F.unix_date(date).cast("long") * micros(DAY))
 
 
+def within_days(time: Column | str, first_day: str, last_day: str) -> Column:
+    """Whether ``time`` falls in a range of UTC days, both ends given as ISO dates and included."""
+    first, last = (utc_midnight(F.lit(day).cast("date")) for day in (first_day, last_day))
+    return (as_column(time) >= first) & (as_column(time) < shift(last, DAY))
+
+
 def local_date(time: Column | str, zone: str) -> Column:
     """The calendar date of an instant in a named time zone."""
     return utc_date(F.from_utc_timestamp(time, zone))

@@ -71,11 +71,10 @@ def shortest_decimal(price: Column | str) -> Column:
     The text may have an exponent. Before version 19 the JVM sometimes prints a digit too many, so
     whatever isn't short and plain is searched for digit by digit.
     """
-    price = as_column(price)
+    # Adding zero turns a negative zero into the plain one.
+    price = as_column(price) + 0.0
     usual = price.cast("string")
-    shortest = F.when(price == 0, "0.0").when(
-        (F.length(usual) <= _SAFE_DIGITS) & ~usual.contains("E"), usual
-    )
+    shortest = F.when((F.octet_length(usual) <= _SAFE_DIGITS) & ~usual.contains("E"), usual)
     for decimals in range(_ENOUGH_DIGITS):
         attempt = F.format_string(f"%#.{decimals}E", price)
         shortest = shortest.when(attempt.cast("double") == price, attempt)

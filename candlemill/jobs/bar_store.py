@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.periods import DAY, shift, utc_midnight
+from candlemill.functions.periods import DAY, within_days
 from candlemill.functions.prices import is_finite
 from candlemill.operators.bars import (
     SNAPSHOT_LIFETIME,
@@ -15,6 +15,7 @@ from candlemill.operators.bars import (
 )
 from candlemill.operators.merge import UNCHANGED, fold_partials, merge_bars, repair_bars
 from candlemill.schemas import PARTIAL_BAR, TIMED_BAR, TRADE
+from candlemill.session import run_together
 from candlemill.sources import catalog
 from candlemill.sources.catalog import Source, read_source
 from candlemill.sources.scratch import materialize
@@ -23,17 +24,18 @@ from candlemill.sources.table import Table
 LOG_NOTE = "log_entries"
 
 
-def merge_partial_bars(spark: SparkSession, *, log: str, bars: str) -> DataFrame:
-    """Merge the partial bars at ``log`` into the bar table, writing only if a bar changes.
+def merge_partial_bars(spark: SparkSession, *, log: Source, bars: str) -> DataFrame:
+    """Merge the partial bars at ``log`` into the bar table, writing only the bars that change.
 
     Returns every touched bar with its ``action``: insert, update or unchanged.
     """
     table = Table(spark, bars, catalog.MINUTE_BARS).create()
     partials = read_source(spark, log, PARTIAL_BAR)
-    stored = table.read(table.partitions_of(partials))
+    # A merged bar keeps the stored one's tie breakers, so that it wins every tie by being later.
+    stored = table.read(table.partitions_of(partials), tie_breakers=True)
     touched = materialize(merge_bars(fold_partials(partials), stored), "touched-bars")
-    table.replace_rows(touched.filter(F.col("action") != UNCHANGED))
-    return touched
+    table.upsert(touched.filter(F.col("action") != UNCHANGED))
+    return touched.select(*TIMED_BAR.names, "action")
 
 
 def compact_log(spark: SparkSession, *, log: str, bars: str) -> dict:
@@ -44,14 +46,15 @@ def compact_log(spark: SparkSession, *, log: str, bars: str) -> dict:
     """
     table = Table(spark, bars, catalog.MINUTE_BARS).create()
     partials = read_source(spark, log, PARTIAL_BAR)
-    days = table.partitions_of(partials)
     entries = partials.agg(
         F.min("batch_id").alias("first_batch_id"),
         F.max("batch_id").alias("last_batch_id"),
         F.count("*").alias("rows"),
     )
-    held = {"log": log, **entries.first().asDict()}
-    merged = merge_bars(fold_partials(partials), table.read(days), keep_untouched=True)
+    days, summary = run_together(spark, lambda: table.partitions_of(partials), entries.first)
+    held = {"log": log, **summary.asDict()}
+    stored = table.read(days, tie_breakers=True)
+    merged = merge_bars(fold_partials(partials), stored, keep_untouched=True)
     table.replace_partitions(days, merged, notes={LOG_NOTE: held})
     return held
 
@@ -66,8 +69,7 @@ def backfill_bars(
     if last_day < first_day:
         raise ValueError("the range of days is empty")
     days = [(first_day + n * DAY).isoformat() for n in range((last_day - first_day).days + 1)]
-    start, last = (utc_midnight(F.lit(day).cast("date")) for day in (days[0], days[-1]))
-    in_range = (F.col("tx_time") >= start) & (F.col("tx_time") < shift(last, DAY))
+    in_range = within_days("tx_time", days[0], days[-1])
     priced = read_source(spark, ticks, TRADE, days).filter(in_range & is_finite("price"))
     Table(spark, bars, catalog.MINUTE_BARS).replace_partitions(days, build_timed_bars(priced))
 
@@ -81,7 +83,7 @@ def repair_late_ticks(
     """
     late_table = Table(spark, late, catalog.LATE_TICKS)
     bar_table = Table(spark, bars, catalog.MINUTE_BARS)
-    days = [day for day in late_table.version().partitions if not since or day >= since.isoformat()]
+    days = late_table.version().days_since(since)
     live = bar_table.read(days, tie_breakers=True)
     repaired = materialize(repair_bars(live, build_feed_bars(late_table.read(days))), "repaired")
     bar_table.upsert(repaired)
@@ -91,7 +93,7 @@ def repair_late_ticks(
 def cut_snapshot(
     spark: SparkSession,
     *,
-    bars: str,
+    bars: Source,
     snapshot: str,
     as_of: datetime | None = None,
     lifetime: timedelta = SNAPSHOT_LIFETIME,

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.periods import period_start
 from candlemill.functions.prices import has_finite_prices
 from candlemill.operators.bars import bar_key, build_bars, labelled, roll_up
 from candlemill.operators.ticks import has_key
-from candlemill.schemas import TICK_LOAD, TIMED_BAR, TRADE
+from candlemill.schemas import BAR_KEY, TIMED_BAR, TRADE
 from candlemill.sources import catalog
 from candlemill.sources.catalog import Source, read_source
 from candlemill.sources.scratch import materialize
@@ -34,39 +33,40 @@ def build_bar_tables(
     """Build minute, hour and day bars from the ticks at ``source`` into tables under ``target``.
 
     Mode ``error`` refuses a target that holds bars, ``overwrite`` replaces them all, and ``upsert``
-    replaces only minutes that the source has. The ticks are read once: hours come from the minutes
-    and days from the hours.
+    replaces only the minutes that the source has and the bars above them. The ticks are read once:
+    hours come from the minutes and days from the hours.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown mode {mode!r}; choose from {WRITE_MODES}")
     minutes, hours, days = (table.create() for table in bar_tables(spark, target).values())
     if mode == "error" and any(table.version().layers for table in (minutes, hours, days)):
         raise FileExistsError(f"{target} already holds bars; use mode 'overwrite' or 'upsert'")
-    write = minutes.upsert if mode == "upsert" else minutes.overwrite
-    write(build_bars(read_source(spark, source, TRADE), "minute"))
-    hours.overwrite(roll_up(minutes.read(), "hour"))
-    days.overwrite(roll_up(hours.read(), "day"))
+    write = Table.upsert if mode == "upsert" else Table.overwrite
+    new_minutes = write(minutes, build_bars(read_source(spark, source, TRADE), "minute"))
+    new_hours = write(hours, roll_up(minutes.read(new_minutes.partitions), "hour"))
+    write(days, roll_up(hours.read_layer(new_hours), "day"))
 
 
-def refresh_bar_tables(spark: SparkSession, *, load: Source, ticks: str, target: str) -> DataFrame:
+def refresh_bar_tables(
+    spark: SparkSession, *, load: Source, ticks: Source, target: str
+) -> DataFrame:
     """Rebuild only those bars under ``target`` that a load touches, and return them.
 
-    The records at ``load`` must already be in the tick table at ``ticks``. A corrected price can
-    lower a high, which no merge can do, so touched minutes are rebuilt from their ticks, touched
-    hours from their minutes, and touched days from their hours.
+    The records at ``load`` must already be among the ``ticks``. A corrected price can lower a high,
+    which no merge can do, so touched minutes are rebuilt from their ticks, touched hours from their
+    minutes, and touched days from their hours. Days that the load doesn't name aren't read.
     """
-    touched = read_source(spark, load, TICK_LOAD).filter(has_key())
-    finer, time, rebuild = Table(spark, ticks, catalog.TICKS), "tx_time", build_bars
-    refreshed = {}
-    for period, table in bar_tables(spark, target).items():
-        keys = materialize(touched.select(bar_key(period, time)).distinct(), "touched-bars")
-        rows = finer.read(finer.partitions_of(keys.withColumnRenamed("batch_time", time)))
-        rows = rows.withColumn("period", period_start(time, period))
-        inside = rows.join(keys.toDF("symbol", "period"), ["symbol", "period"], "semi")
-        before = table.version()
-        table.upsert(rebuild(inside, period))
-        refreshed[period] = table.written_since(before)
-        touched, finer, time, rebuild = keys, table, "batch_time", roll_up
+    loaded = read_source(spark, load, TRADE).filter(has_key())
+    touched = materialize(loaded.select(bar_key("minute")).distinct(), "touched-minutes")
+    tables = bar_tables(spark, target)
+    days = tables["minute"].partitions_of(touched)
+    finer, rebuild, refreshed = ticks, build_bars, {}
+    for period, table in tables.items():
+        # While the keys are few enough to broadcast, Spark applies them before the aggregation.
+        keys = touched.select(bar_key(period, "batch_time"))
+        bars = rebuild(read_source(spark, finer, days=days), period).join(keys, BAR_KEY, "semi")
+        refreshed[period] = table.read_layer(table.upsert(bars))
+        finer, rebuild = table.root.path, roll_up
     return labelled(refreshed)
 
 

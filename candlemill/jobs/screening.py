@@ -22,9 +22,9 @@ def quarantine_lines(
 ) -> dict[str, int]:
     """Add a recorded feed's invalid lines to the quarantine table; returns the count per reason."""
     table = Table(spark, quarantine, catalog.QUARANTINE)
-    before = table.version()
-    table.upsert(rejected_lines(parse_lines(read_source(spark, lines, FEED_LINE), feed_format)))
-    counts = dict(sorted(table.written_since(before).groupBy("reason").count().collect()))
+    parsed = parse_lines(read_source(spark, lines, FEED_LINE), feed_format)
+    added = table.read_layer(table.upsert(rejected_lines(parsed)))
+    counts = dict(sorted(added.groupBy("reason").count().collect()))
     log.info("lines added to %s: %s", quarantine, counts)
     return counts
 

@@ -28,13 +28,13 @@ def export_table(spark: SparkSession, *, table: Source, folder: str) -> str:
 def export_feed_text(
     spark: SparkSession, *, ticks: Source, folder: str, feed_format: FeedFormat = MILLIS
 ) -> dict:
-    """Write ticks as feed lines, in time order within and across the files, for a replay.
+    """Write ticks as feed lines for a replay, each file in time order. Nothing is shuffled.
 
     Returns the path of the files and the number of ticks that the format cannot carry.
     """
     stored = read_source(spark, ticks, TRADE)
     # Ticks are sorted before they are encoded, since their text is several times their size.
-    lines = encode_ticks(stored.orderBy("tx_time", "symbol"), feed_format).select("raw_line")
+    lines = encode_ticks(stored.sortWithinPartitions("tx_time"), feed_format).select("raw_line")
     path, left_out = run_together(
         spark,
         lambda: publish_export(spark, folder, lines.write.text),

@@ -5,7 +5,7 @@ import time
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.bars import build_timed_bars
 from candlemill.operators.ticks import has_key, last_writes
@@ -23,7 +23,7 @@ _LAST_RETIREMENT_NOTE = "last_retirement"
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a bulk load did and how fast."""
+    """What a bulk load did and how fast. Overwritten and retried records aren't counted."""
 
     records_written: int
     records_rejected: int
@@ -40,22 +40,32 @@ def load_ticks(spark: SparkSession, *, source: Source, target: str, rejects: str
     """
     started = time.perf_counter()
     table = Table(spark, target, catalog.TICKS).create()
-    before = table.version()
     records = read_source(spark, source, TICK_LOAD)
-    keyless = records.filter(~has_key())
-    *_, rejected = run_together(
+    keyless = records.filter(~has_key()).distinct()
+    written, rejected = run_together(
         spark,
-        lambda: table.upsert(last_writes(records, "load_seq").to(TICK)),
-        lambda: Table(spark, rejects, catalog.REJECTED_LOADS).upsert(keyless.distinct()),
-        keyless.count,
+        lambda: _upsert_and_count(table, last_writes(records, "load_seq").to(TICK)),
+        lambda: _upsert_and_count(Table(spark, rejects, catalog.REJECTED_LOADS), keyless),
     )
-    written = table.written_since(before).count()
     seconds = time.perf_counter() - started
     report = LoadReport(written, rejected, round(seconds, 3), round(written / seconds, 1))
     log.info("loaded ticks into %s: %s", target, report)
     return report
 
 
+def settle_archive(
+    spark: SparkSession, *, archive: str, ticks: str, since: date | None = None
+) -> int:
+    """Upsert the ticks that the streaming jobs archived into the tick table; returns their number.
+
+    The feed's price wins, and a stored tick keeps its other columns. ``since`` leaves out earlier
+    days. Settling twice equals settling once.
+    """
+    archived = Table(spark, archive, catalog.TICK_ARCHIVE)
+    rows = archived.read(archived.version().days_since(since))
+    return _upsert_and_count(Table(spark, ticks, catalog.TICKS), rows.to(TICK))
+
+
 def retire_ticks(
     spark: SparkSession, *, ticks: str, archive: str, keep_days: int = 30
 ) -> list[str]:
@@ -85,3 +95,7 @@ def retire_ticks(
         tick_table.replace_partitions(old_days, None, notes={_RETIREMENTS_NOTE: retirement})
     log.info("retired %d days of %s", len(old_days), ticks)
     return old_days
+
+
+def _upsert_and_count(table: Table, rows: DataFrame) -> int:
+    return table.read_layer(table.upsert(rows)).count()

@@ -26,6 +26,7 @@ from candlemill.functions.periods import (
     utc_date,
 )
 from candlemill.functions.prices import finite_or_null, has_finite_prices, is_finite, is_positive
+from candlemill.operators.ticks import overlay_feed
 from candlemill.schemas import BAR, BAR_KEY, PRICES
 
 # How long after its start a bar stays in a snapshot of live bars.
@@ -156,6 +157,36 @@ def build_volume_bars(ticks: DataFrame, period: Period = "hour") -> DataFrame:
     )
 
 
+def build_order_flow_bars(ticks: DataFrame, period: Period = "hour") -> DataFrame:
+    """Per symbol and period: the volume matched as a buy, as a sell or otherwise.
+
+    ``imbalance`` runs from -1, only sells, to 1, only buys; it is null with neither. Only positive
+    volumes count, and ``matched_by`` is read regardless of case and of spaces around it.
+    """
+
+    def volume_where(matches: Column) -> Column:
+        return F.sum(F.when(matches, F.col("volume")).otherwise(0))
+
+    bought, sold = (volume_where(F.col("side") == side) for side in ("buy", "sell"))
+    return (
+        ticks.filter(F.col("volume") > 0)
+        .withColumn("side", F.lower(F.trim("matched_by")))
+        .groupBy(bar_key(period))
+        .agg(
+            bought.alias("buy_volume"),
+            sold.alias("sell_volume"),
+            (F.sum("volume") - bought - sold).alias("other_volume"),
+            F.try_divide(bought - sold, bought + sold).alias("imbalance"),
+        )
+    )
+
+
+def build_overlaid_bars(history: DataFrame, feed: DataFrame, period: Period = "hour") -> DataFrame:
+    """Bars over ``overlay_feed``, with the number of their ticks that came from the feed."""
+    by_bar = overlay_feed(history, feed).groupBy(bar_key(period))
+    return by_bar.agg(*ohlc(), tick_count(), F.count_if("from_feed").alias("feed_count"))
+
+
 def roll_up(bars: DataFrame, period: Period, *extra: Column) -> DataFrame:
     """Coarser bars from finer ones that don't overlap; equal to building them from the ticks."""
     finer = bars.withColumnRenamed("batch_time", "finer_time")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from candlemill.functions import text
 from candlemill.functions.periods import MINUTE, millis_between, period_start, shift
 from candlemill.functions.prices import is_finite
+from candlemill.operators.ticks import has_key
 
 # How long after its start a minute bar still takes ticks.
 BAR_LIFETIME = 3 * MINUTE
@@ -60,20 +61,20 @@ def parse_lines(lines: DataFrame, feed_format: FeedFormat = MILLIS) -> DataFrame
     price = F.substring_index(F.substring_index(line, ",", 2), ",", -1)
     time = F.substring_index(line, ",", -1)
     well_formed = text.matches(line, feed_format.line_pattern)
-    fields = evaluated_once(lines, time_text=F.when(well_formed, time), price_text=price)
-
-    fraction = F.substring("time_text", text.FRACTION_POSITION, feed_format.most_digits)
+    # A failed conversion is slow, so only lines that fit the pattern are converted.
+    checked = evaluated_once(lines, time_text=F.when(well_formed, time))
+    fraction = feed_format.read_fraction(F.substring_index("time_text", ".", -1))
     values = evaluated_once(
-        fields,
-        time_value=text.utc_time(F.col("time_text"), feed_format.read_fraction(fraction)),
-        price_value=F.col("price_text").try_cast("double"),
+        checked,
+        time_value=text.utc_time(F.col("time_text"), fraction),
+        price_value=F.when(F.isnotnull("time_text"), price.try_cast("double")),
     )
     valid = F.col("time_value").isNotNull() & is_finite("price_value")
     reason = (
         F.when(valid, None)
         .when(line.isNull() | (F.size(F.split(line, ",")) != 3), "field_count")
         .when(symbol == "", "symbol")
-        .when(text.matches("price_text", _PRICE_PATTERN) & is_finite("price_value"), "time")
+        .when(text.matches(price, _PRICE_PATTERN) & is_finite(price.try_cast("double")), "time")
         .otherwise("price")
     )
     return values.select(
@@ -152,12 +153,13 @@ def line_counts(lifetime: timedelta = BAR_LIFETIME) -> list[Column]:
 def is_encodable() -> Column:
     """Whether a feed line can carry the tick; never null."""
     symbol = F.col("symbol")
-    return is_finite("price") & symbol.isNotNull() & text.matches(symbol, r"[^,\r\n]++")
+    has_separator = symbol.contains(",") | symbol.contains("\r") | symbol.contains("\n")
+    return is_finite("price") & has_key() & ~has_separator
 
 
 def encode_ticks(ticks: DataFrame, feed_format: FeedFormat = MILLIS) -> DataFrame:
     """``symbol``, ``tx_time`` and ``raw_line`` of every tick that a feed line can carry."""
-    priced = evaluated_once(ticks.filter(is_encodable()), digits=text.shortest_decimal("price"))
+    priced = ticks.filter(is_encodable()).withColumn("digits", text.shortest_decimal("price"))
     time = F.concat_ws(".", text.format_seconds("tx_time"), feed_format.write_fraction("tx_time"))
     line = F.concat_ws(",", "symbol", text.without_exponent("digits"), time)
     return priced.select("symbol", "tx_time", line.alias("raw_line"))

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from candlemill.schemas import BAR_KEY, BAR_VALUES
+from candlemill.schemas import BAR_KEY, BAR_VALUES, TIMED_BAR
 
 INSERT, UPDATE, UNCHANGED = "insert", "update", "unchanged"
 
@@ -59,9 +59,8 @@ def fold_partials(partials: DataFrame) -> DataFrame:
     Ties go to the least ``batch_id`` for the open and to the greatest for the close.
     """
     batch = F.col("batch_id")
-    entries = partials.select("batch_id", *BAR_KEY, *BAR_VALUES).distinct()
     values = merged_values({"open_batch": batch}, {"close_batch": batch})
-    folded = entries.groupBy(BAR_KEY).agg(*values, F.count("*").alias("batches"))
+    folded = partials.groupBy(BAR_KEY).agg(*values, F.count_distinct(batch).alias("batches"))
     return folded.select(*BAR_KEY, *BAR_VALUES, "batches")
 
 
@@ -69,10 +68,11 @@ def merge_bars(new: DataFrame, stored: DataFrame, keep_untouched: bool = False)
     """Merge new bars into stored ones; both sides hold one row per key. New bars win ties.
 
     ``action`` tells what the merge does to the stored side. Stored bars without a new bar are
-    returned only with ``keep_untouched``.
+    returned only with ``keep_untouched``. Any further columns of ``stored`` are passed on.
     """
+    further = [name for name in stored.columns if name not in TIMED_BAR.names]
     joined = _as_struct(new, "new").join(
-        _as_struct(stored, "stored"), BAR_KEY, "full" if keep_untouched else "left"
+        _as_struct(stored, "stored", *further), BAR_KEY, "full" if keep_untouched else "left"
     )
     fresh, old = F.col("new"), F.col("stored")
     first = F.when(fresh.isNull() | (old.open_time < fresh.open_time), old).otherwise(fresh)
@@ -86,7 +86,7 @@ def merge_bars(new: DataFrame, stored: DataFrame, keep_untouched: bool = False)
         last.close_time.alias("close_time"),
     )
     action = change_action(old, F.col("merged"))
-    return joined.withColumn("merged", merged).select(*BAR_KEY, "merged.*", action)
+    return joined.withColumn("merged", merged).select(*BAR_KEY, "merged.*", action, *further)
 
 
 def repair_bars(live: DataFrame, late: DataFrame) -> DataFrame:
@@ -114,5 +114,5 @@ def change_action(before: Column, after: Column) -> Column:
     return action.alias("action")
 
 
-def _as_struct(bars: DataFrame, name: str) -> DataFrame:
-    return bars.select(*BAR_KEY, F.struct(*BAR_VALUES).alias(name))
+def _as_struct(bars: DataFrame, name: str, *others: str) -> DataFrame:
+    return bars.select(*BAR_KEY, F.struct(*BAR_VALUES).alias(name), *others)

@@ -1,5 +1,6 @@
 """Finding what is wrong with ticks, bars and feeds."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,10 +23,13 @@ from candlemill.functions.periods import (
 )
 from candlemill.functions.prices import has_finite_prices, is_finite, is_positive
 from candlemill.operators.bars import bar_key, build_bars, build_feed_bars, ohlc, tick_count
+from candlemill.operators.feed import is_late
 from candlemill.operators.series import SLICE, TICK_SERIES, Series, previous
 from candlemill.schemas import BAR_KEY, PRICES, TRADE
 from candlemill.sources.scratch import materialize
 
+CANDIDATE_LIFETIMES = (1, 2, 3, 5, 10, 60, 1_440)
+
 
 def bar_faults(bars: DataFrame) -> DataFrame:
     """One row per minute bar and rule that it breaks; sound bars give none."""
@@ -149,6 +153,34 @@ def reconcile(history: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def lifetime_costs(feed: DataFrame, minutes: Sequence[int] = CANDIDATE_LIFETIMES) -> DataFrame:
+    """What a live job would leave to the repair if it kept its bars for each number of ``minutes``.
+
+    ``late_ticks`` would miss their bar, which makes ``late_share`` of all ticks. Of the bars,
+    ``incomplete_bars`` would lack some of their ticks and ``missing_bars`` all of them.
+    """
+    late_counts = (
+        F.struct(
+            F.lit(lifetime).alias("lifetime_minutes"),
+            F.count_if(is_late(lifetime * MINUTE)).alias("late"),
+        )
+        for lifetime in dict.fromkeys(minutes)
+    )
+    late, ticks = F.col("late"), F.col("tick_count")
+    return (
+        feed.groupBy(bar_key(MINUTE))
+        .agg(tick_count(), F.array(*late_counts).alias("late_counts"))
+        .select("tick_count", F.inline("late_counts"))
+        .groupBy("lifetime_minutes")
+        .agg(
+            F.sum(late).alias("late_ticks"),
+            (F.sum(late) / F.sum(ticks)).alias("late_share"),
+            F.count_if((late > 0) & (late < ticks)).alias("incomplete_bars"),
+            F.count_if(late == ticks).alias("missing_bars"),
+        )
+    )
+
+
 def find_outages(
     lines: DataFrame,
     silence: timedelta = MINUTE,

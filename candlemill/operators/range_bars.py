@@ -43,9 +43,9 @@ def bars_by_range(
     if not 0 < percent < 100:
         raise ValueError("percent must lie between 0 and 100")
     sliced = series.sliced(ticks.filter(is_positive("price")).select(TRADE.names))
-    starts_slice = F.row_number().over(series.within_slice) == 1
-    ordered = series.in_slice_order(sliced.withColumn("starts_slice", starts_slice))
-    records = ordered.mapInArrow(partial(_outcomes_of_records, percent=percent), _RECORD)
+    records = series.in_slice_order(sliced).mapInArrow(
+        partial(_outcomes_of_records, percent=percent), _RECORD
+    )
 
     slice_before = F.lag(SLICE).over(Window.partitionBy("symbol").orderBy("tx_time"))
     incoming = (
@@ -56,7 +56,7 @@ def bars_by_range(
         .mapInArrow(partial(_incoming_bars, percent=percent), _INCOMING)
     )
 
-    numbered = series.in_slice_order(ordered.join(incoming, series.slice_key)).mapInArrow(
+    numbered = series.in_slice_order(sliced.join(incoming, series.slice_key)).mapInArrow(
         partial(_number_ticks, percent=percent), _NUMBERED
     )
     bars = numbered.groupBy("symbol", "bar_no").agg(*timed_ohlc(), tick_count())

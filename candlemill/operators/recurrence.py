@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.arrow_tasks import numbers, send_with_tasks
@@ -27,31 +27,28 @@ class DecayingSum:
     decay: float
 
 
-def with_decaying_sums(rows: DataFrame, series: Series, **sums: DecayingSum) -> DataFrame:
-    """Add one column per sum. Every series starts from zero."""
-    within = series.within_slice
-    whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    places = {"place": F.row_number().over(within), "length": F.count("*").over(whole_slice)}
-    inputs = {name: one.input.cast("double") for name, one in sums.items()}
-    placed = series.sliced(rows).withColumns(places | inputs)
-
-    is_first = F.col("place") == 1
+def with_decaying_sums(sliced: DataFrame, series: Series, **sums: DecayingSum) -> DataFrame:
+    """Add one column per sum to rows that ``series`` has sliced. Every series starts from zero."""
+    inputs = sliced.withColumns({name: one.input.cast("double") for name, one in sums.items()})
+    joined = inputs.join(_sums_before_slices(inputs, series, sums), series.slice_key)
+    is_first = F.col("starts_slice")
     steps = {}
     for name, one in sums.items():
         carried = F.when(is_first, one.decay * F.col(f"{name}_before")).otherwise(0.0)
         steps[name] = F.col(name) + carried
         steps[f"{name}_factor"] = F.when(is_first, 0.0).otherwise(one.decay)
-    joined = placed.join(_sums_before_slices(placed, series, sums), series.slice_key)
-    kept = [name for name in rows.columns if name not in (SLICE, *sums)]
+    kept = [name for name in sliced.columns if name not in (SLICE, *sums)]
     return _run(series.in_slice_order(joined).withColumns(steps), kept, list(sums))
 
 
 def _sums_before_slices(
-    placed: DataFrame, series: Series, sums: dict[str, DecayingSum]
+    inputs: DataFrame, series: Series, sums: dict[str, DecayingSum]
 ) -> DataFrame:
-    age = F.col("length") - F.col("place")
-    own_sums = (F.sum(F.col(name) * F.pow(s.decay, age)).alias(name) for name, s in sums.items())
-    slices = placed.groupBy(series.slice_key).agg(F.count("*").alias("length"), *own_sums)
+    """One row per slice, with the value that each sum has at the end of the slice before."""
+    age = F.count("*").over(series.whole_slice) - F.row_number().over(series.within_slice)
+    own_sums = (F.sum(F.col(name) * F.pow(s.decay, "age")).alias(name) for name, s in sums.items())
+    by_slice = inputs.withColumn("age", age).groupBy(series.slice_key)
+    slices = by_slice.agg(F.count("*").alias("length"), *own_sums)
     steps = {}
     for name, one in sums.items():
         steps[f"{name}_before"] = F.lag(name, 1, 0.0).over(series.across_slices)

@@ -6,9 +6,11 @@ past reaches it as a summary of one row. Slices depend only on the rows' own tim
 is run again after the loss of an executor gets the same rows.
 """
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -89,17 +91,28 @@ class Series:
         """The summaries of one series, in order: as many rows as the calendar has slices."""
         return Window.partitionBy(*self.keys).orderBy(SLICE)
 
+    @property
+    def whole_slice(self) -> WindowSpec:
+        """The frame of all rows of the slice, which shares its sort with ``within_slice``."""
+        return self.within_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the start of each row's slice."""
-        return rows.withColumn(SLICE, floor_time(self.time, self.slice_length))
+        """Add the start of each row's slice. Rows without a key or a time belong to no series."""
+        # A later join would add these filters to one of its sides only, and the two sides could
+        # then no longer share a shuffle.
+        placed = reduce(operator.and_, map(F.isnotnull, self.slice_key))
+        return rows.withColumn(SLICE, floor_time(self.time, self.slice_length)).filter(placed)
 
     def in_slice_order(self, sliced: DataFrame) -> DataFrame:
-        """Bring the rows of each slice together and into order, for a pass over Arrow batches."""
-        together = sliced.repartition(*self.slice_key)
-        return together.sortWithinPartitions(*self.slice_key, self.time, *self.ties)
+        """Each slice's rows together and in order, the first marked by ``starts_slice``.
+
+        This prepares a pass over Arrow batches, and shuffles only if the rows aren't in place yet.
+        """
+        marked = sliced.withColumn("starts_slice", F.row_number().over(self.within_slice) == 1)
+        return marked.sortWithinPartitions(*self.slice_key, self.time, *self.ties)
 
     def look_back(self, rows: DataFrame, **lookbacks: Lookback) -> DataFrame:
-        """Add one column per lookback. The rows are shuffled once, by slice."""
+        """Slice the rows and add one column per lookback. The rows are shuffled once."""
         sliced = self.sliced(rows)
         order = F.struct(self.time, *self.ties) if self.ties else F.col(self.time)
         earlier_rows, earlier_slices = earlier(self.within_slice), earlier(self.across_slices)
@@ -127,9 +140,8 @@ class Series:
         rims of the slices, which hold no more than ``2 * (before + after)`` rows per slice.
         """
         within = self.within_slice
-        whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        place = F.row_number().over(within)
-        margins = {"rows_behind": place - 1, "rows_ahead": F.count("*").over(whole_slice) - place}
+        place, size = F.row_number().over(within), F.count("*").over(self.whole_slice)
+        margins = {"rows_behind": place - 1, "rows_ahead": size - place}
         placed = self.sliced(rows).withColumns(margins)
         is_inner = (F.col("rows_behind") >= before) & (F.col("rows_ahead") >= after)
 

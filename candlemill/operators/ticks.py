@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.periods import REGULAR_SESSION, TradingSession
+from candlemill.functions.periods import HOUR, REGULAR_SESSION, TradingSession, floor_time
 from candlemill.functions.prices import is_finite
+from candlemill.operators.key_filter import split_by_keys
 from candlemill.operators.series import TICK_SERIES, Series, earlier, so_far
 from candlemill.schemas import TICK_KEY, TRADE
 
@@ -53,14 +54,17 @@ def latest_prices(ticks: DataFrame) -> DataFrame:
 def overlay_feed(history: DataFrame, feed: DataFrame) -> DataFrame:
     """One tick per symbol and time from the history and the feed, marked by ``from_feed``.
 
-    The feed's last line wins; the history counts only where the feed has nothing.
+    The feed's last line wins; the history counts only where the feed has nothing. Only those hours
+    of the history in which the feed has ticks are shuffled.
     """
     stored = history.filter(is_finite("price")).select(*TICK_KEY, F.col("price").alias("stored"))
-    both = stored.unionByName(feed.select(*TRADE.names, "line_no"), allowMissingColumns=True)
-    return both.groupBy(TICK_KEY).agg(
+    overlapping, alone = split_by_keys(stored, feed, [floor_time("tx_time", HOUR)])
+    both = overlapping.unionByName(feed.select(*TRADE.names, "line_no"), allowMissingColumns=True)
+    decided = both.groupBy(TICK_KEY).agg(
         F.coalesce(F.max_by("price", "line_no"), F.max("stored")).alias("price"),
         (F.count("line_no") > 0).alias("from_feed"),
     )
+    return decided.union(alone.withColumn("from_feed", F.lit(False)))
 
 
 def clamped_level(
@@ -102,4 +106,4 @@ def clamped_level(
 
 
 def _direction(before: Column, after: Column) -> Column:
-    return F.when(after > before, 1).when(after < before, -1).when(after == before, 0)
+    return F.signum(after - before).cast("int")

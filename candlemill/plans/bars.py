@@ -1,7 +1,6 @@
 """Bars from the tick history."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlemill.jobs.bar_tables import build_bar_tables, read_bar_tables, refresh_bar_tables
 from candlemill.jobs.screening import despike_ticks
@@ -10,7 +9,6 @@ from candlemill.operators import bars
 from candlemill.operators.activity_bars import bars_by_tick_count, bars_by_volume
 from candlemill.operators.feed import parse_ticks
 from candlemill.operators.range_bars import bars_by_range
-from candlemill.operators.ticks import overlay_feed
 from candlemill.plans.common import (
     FEED_SQL,
     FINITE_TICKS_SQL,
@@ -134,6 +132,24 @@ FROM (SELECT *, if(volume > 0, volume, NULL) AS traded FROM {POSITIVE_TICKS_SQL}
 """
 
 
+def order_flow_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's hourly volume, split into buys, sells and the rest, with their imbalance."""
+    return bars.build_order_flow_bars(read_input(spark, data_dir, "ticks"))
+
+
+ORDER_FLOW_BARS_SQL = """
+SELECT *, (buy_volume - sell_volume) / nullif(buy_volume + sell_volume, 0) AS imbalance
+FROM (
+    SELECT symbol, date_trunc('hour', tx_time) AS batch_time,
+        coalesce(sum(volume) FILTER (side = 'buy'), 0)::BIGINT AS buy_volume,
+        coalesce(sum(volume) FILTER (side = 'sell'), 0)::BIGINT AS sell_volume,
+        coalesce(sum(volume) FILTER (side NOT IN ('buy', 'sell')), 0)::BIGINT AS other_volume
+    FROM (SELECT *, lower(trim(coalesce(matched_by, ''), ' ')) AS side FROM ticks WHERE volume > 0)
+    GROUP BY ALL
+)
+"""
+
+
 def tick_count_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars of fifty ticks each, so that busy periods get more bars."""
     return bars_by_tick_count(read_input(spark, data_dir, "ticks"))
@@ -194,10 +210,7 @@ FROM marked GROUP BY ALL
 def history_plus_live_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One series of hour bars from the history and the live feed, counting shared ticks once."""
     feed = parse_ticks(read_input(spark, data_dir, "feed_lines"))
-    ticks = overlay_feed(read_input(spark, data_dir, "ticks"), feed)
-    return ticks.groupBy(bars.bar_key("hour")).agg(
-        *bars.ohlc(), bars.tick_count(), F.count_if("from_feed").alias("feed_count")
-    )
+    return bars.build_overlaid_bars(read_input(spark, data_dir, "ticks"), feed)
 
 
 HISTORY_PLUS_LIVE_BARS_SQL = f"""

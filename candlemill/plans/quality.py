@@ -88,6 +88,25 @@ FROM (
 """
 
 
+def bar_lifetime_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ticks and bars the live job would miss with each of several bar lifetimes."""
+    return quality.lifetime_costs(parse_ticks(read_input(spark, data_dir, "feed_lines")))
+
+
+LIFETIME_COSTS_SQL = f"""
+WITH {FEED_SQL}, bars AS (
+    SELECT lifetime_minutes, count(*) AS size,
+        count(*) FILTER (received_at > batch_time + to_minutes(lifetime_minutes)) AS missed
+    FROM feed, unnest([1, 2, 3, 5, 10, 60, 1440]) AS lifetimes(lifetime_minutes)
+    GROUP BY lifetime_minutes, symbol, batch_time
+)
+SELECT lifetime_minutes, sum(missed)::BIGINT AS late_ticks, sum(missed) / sum(size) AS late_share,
+    count(*) FILTER (missed BETWEEN 1 AND size - 1) AS incomplete_bars,
+    count(*) FILTER (missed = size) AS missing_bars
+FROM bars GROUP BY ALL
+"""
+
+
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which the whole feed fell silent, and the backlog that followed each."""
     return quality.find_outages(read_input(spark, data_dir, "feed_lines"))

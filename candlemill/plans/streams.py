@@ -10,20 +10,27 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.jobs.text_files import export_feed_text
+from candlemill.jobs.tick_store import settle_archive
 from candlemill.operators.bars import labelled
+from candlemill.operators.feed import DECIMAL
 from candlemill.plans.common import (
     FEED_OHLC_SQL,
     FEED_SQL,
+    FINITE_TICKS_SQL,
+    OHLC_SQL,
     POSITIVE_TICKS_SQL,
     TIMES_SQL,
     fresh_paths,
     stored_bar_table,
+    tick_table,
 )
 from candlemill.plans.stored_bars import BAR_COLUMNS_SQL, MERGED_SQL
 from candlemill.schemas import BAR_KEY, FEED_LINE
 from candlemill.session import session_setting
 from candlemill.sources.catalog import open_table
 from candlemill.sources.inputs import input_path, read_input, stream_input, stream_rows
+from candlemill.sources.live import spooled_lines
 from candlemill.sources.replay import Replay
 from candlemill.streaming import bursts, intake, merging, metrics, quotes, revisions, stateful
 from candlemill.streaming.drill import run_recovery_drill
@@ -37,7 +44,7 @@ _FEED_BARS_SQL = f"SELECT symbol, batch_time, {FEED_OHLC_SQL}, {TIMES_SQL} FROM
 def _one_state_store_per_core(spark: SparkSession) -> AbstractContextManager:
     """A stream's partitions are fixed when it starts, and each commits files in every batch."""
     cores = spark.sparkContext.defaultParallelism
-    return session_setting(spark, "spark.sql.shuffle.partitions", str(cores))
+    return session_setting(spark, "spark.sql.shuffle.partitions", cores)
 
 
 def _run(job: Callable, stream: DataFrame, result: str, *others: str, **given) -> DataFrame:
@@ -112,6 +119,36 @@ WITH {FEED_SQL} SELECT symbol, tx_time, arg_max(price, line_no) AS price FROM fe
 """
 
 
+def settle_feed_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the feed, upsert the archive into the tick table, and read that table back."""
+    paths = fresh_paths(spark, "archive", "quarantine", "checkpoint")
+    lines, ticks = stream_input(spark, data_dir, "feed_lines"), tick_table(spark, data_dir)
+    await_jobs(intake.start_archive_job(lines, interval=CATCH_UP, **paths))
+    settle_archive(spark, archive=paths["archive"], ticks=ticks)
+    return open_table(spark, ticks).read()
+
+
+SETTLED_TICKS_SQL = f"""
+SELECT symbol, tx_time, coalesce(archived.price, ticks.price) AS price, volume, matched_by
+FROM ticks FULL JOIN ({TICK_ARCHIVE_SQL}) AS archived USING (symbol, tx_time)
+"""
+
+
+def replay_history_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tick history as feed text, stream those files, and return their minute bars."""
+    ticks, folder = input_path(data_dir, "ticks"), fresh_paths(spark, "folder")
+    export = export_feed_text(spark, ticks=ticks, feed_format=DECIMAL, **folder)
+    lines = spooled_lines(spark, export["path"])
+    return _run(merging.start_counted_bars_job, lines, "bars", feed_format=DECIMAL)
+
+
+REPLAYED_BARS_SQL = rf"""
+SELECT symbol, date_trunc('minute', tx_time) AS batch_time, {OHLC_SQL}, {TIMES_SQL},
+    count(*) AS tick_count
+FROM {FINITE_TICKS_SQL} WHERE regexp_full_match(symbol, '[^,\r\n]+') GROUP BY ALL
+"""
+
+
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each minute bar exactly once, when it can no longer change."""
     with _replay(spark, data_dir) as replay:

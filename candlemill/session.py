@@ -24,7 +24,7 @@ def build_session(
 
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+def session_setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
     """Change one session setting for the length of a ``with`` block."""
     previous = spark.conf.get(key, None)
     spark.conf.set(key, value)

@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from candlemill import schemas
-from candlemill.functions.periods import utc_date
 from candlemill.operators.merge import merged_values
 from candlemill.operators.ticks import latest_values
 from candlemill.schemas import BAR_KEY, DOUBLE, INT, LONG, TEXT, TICK_KEY, TIME, schema_of
 from candlemill.sources.files import Location
-from candlemill.sources.inputs import in_shape, read_rows
-from candlemill.sources.table import WRITE_NO, Table, TableKind, read_version
+from candlemill.sources.partitions import UNDIVIDED, ByDay, ByMonth, OpenOrByDay
+from candlemill.sources.table import WRITE_NO, Table, TableKind
+from candlemill.sources.versions import read_version
 
-# What a batch job reads: the path of a table, the path of plain Parquet, or rows from elsewhere.
+# What a batch job reads: the path of one of these tables, the path of plain Parquet, a table in
+# Spark's catalog as ``table:NAME``, or rows from anywhere else.
 Source = str | DataFrame
+CATALOG_PREFIX = "table:"
 
 KINDS: dict[str, TableKind] = {}
-OPEN_BURSTS = "open"
 
 _SEQUENCES = schema_of(open_seq=LONG, close_seq=LONG)
 
@@ -42,11 +43,16 @@ def read_source(
 
     ``days`` spares the other days' files of a table. Other sources ignore it, so filter as well.
     """
-    if not isinstance(source, DataFrame):
-        if read_version(Location(spark, source)).kind is None:
-            return read_rows(spark, schema, source) if schema else spark.read.parquet(source)
-        source = open_table(spark, source).read(days)
-    return in_shape(source, schema) if schema else source
+    if isinstance(source, DataFrame):
+        rows = source
+    elif source.startswith(CATALOG_PREFIX):
+        rows = spark.table(source.removeprefix(CATALOG_PREFIX))
+    elif read_version(Location(spark, source)).kind:
+        table = open_table(spark, source)
+        rows = table.read(None if days is None else table.kind.partitioning.covering(days))
+    else:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(source)
+    return rows.select([rows[one.name].cast(one.dataType) for one in schema]) if schema else rows
 
 
 def _define(name: str, **details) -> TableKind:
@@ -54,22 +60,6 @@ def _define(name: str, **details) -> TableKind:
     return KINDS[name]
 
 
-def _by_day(time: str) -> Callable[[], Column]:
-    return lambda: utc_date(time)
-
-
-def _by_month(time: str) -> Callable[[], Column]:
-    return lambda: F.trunc(utc_date(time), "month")
-
-
-def _undivided() -> Column:
-    return F.lit("all")
-
-
-def _open_or_by_day() -> Column:
-    return F.when(F.col("is_open"), OPEN_BURSTS).otherwise(utc_date("open_time").cast("string"))
-
-
 def _greatest_wins(*order: str) -> Callable[[TableKind], list[Column]]:
     def fold(kind: TableKind) -> list[Column]:
         values = [name for name in kind.stored.names if name not in kind.key]
@@ -117,13 +107,13 @@ def _merge_logged_bars(_: TableKind) -> list[Column]:
 # Ticks
 
 TICKS = _define(
-    "ticks", schema=schemas.TICK, key=TICK_KEY, partition=_by_day("tx_time"), fold=_update_tick
+    "ticks", schema=schemas.TICK, key=TICK_KEY, partitioning=ByDay("tx_time"), fold=_update_tick
 )
 TICK_ARCHIVE = _define(
     "archived ticks",
     schema=schemas.TRADE,
     key=TICK_KEY,
-    partition=_by_day("tx_time"),
+    partitioning=ByDay("tx_time"),
     fold=_greatest_wins("line_no"),
     tie_breakers=schema_of(line_no=LONG),
 )
@@ -131,14 +121,14 @@ LATE_TICKS = _define(
     "late ticks",
     schema=schema_of(schema_of(line_no=LONG), schemas.TRADE, batch_time=TIME, delay_ms=LONG),
     key=["line_no"],
-    partition=_by_day("batch_time"),
+    partitioning=ByDay("batch_time"),
     fold=None,
 )
 SPIKES = _define(
     "spikes",
     schema=schema_of(schemas.TRADE, reference=DOUBLE),
     key=TICK_KEY,
-    partition=_by_month("tx_time"),
+    partitioning=ByMonth("tx_time"),
     fold=_last_write_wins,
 )
 
@@ -148,28 +138,28 @@ FINE_BARS = _define(
     "fine bars",
     schema=schemas.BAR,
     key=BAR_KEY,
-    partition=_by_day("batch_time"),
+    partitioning=ByDay("batch_time"),
     fold=_last_write_wins,
 )
 COARSE_BARS = _define(
     "coarse bars",
     schema=schemas.BAR,
     key=BAR_KEY,
-    partition=_by_month("batch_time"),
+    partitioning=ByMonth("batch_time"),
     fold=_last_write_wins,
 )
 ROLLED_UP_BARS = _define(
     "rolled-up bars",
     schema=schema_of(schemas.TIMED_BAR, minute_bars=LONG),
     key=BAR_KEY,
-    partition=_by_month("batch_time"),
+    partitioning=ByMonth("batch_time"),
     fold=_last_write_wins,
 )
 SNAPSHOT = _define(
     "live bars",
     schema=schemas.TIMED_BAR,
     key=BAR_KEY,
-    partition=_undivided,
+    partitioning=UNDIVIDED,
     fold=_last_write_wins,
     tie_breakers=_SEQUENCES,
 )
@@ -177,7 +167,7 @@ SLIDING_BARS = _define(
     "sliding bars",
     schema=schema_of(schema_of(symbol=TEXT, window_start=TIME), schemas.OHLC, tick_count=LONG),
     key=["symbol", "window_start"],
-    partition=_by_day("window_start"),
+    partitioning=ByDay("window_start"),
     fold=_last_write_wins,
 )
 BAR_REVISIONS = _define(
@@ -189,7 +179,7 @@ BAR_REVISIONS = _define(
         close_time=TIME,
     ),
     key=[*BAR_KEY, "interval_start"],
-    partition=_by_day("batch_time"),
+    partitioning=ByDay("batch_time"),
     fold=_last_write_wins,
     tie_breakers=_SEQUENCES,
 )
@@ -200,7 +190,7 @@ MINUTE_BARS = _define(
     "minute bars",
     schema=schemas.TIMED_BAR,
     key=BAR_KEY,
-    partition=_by_day("batch_time"),
+    partitioning=ByDay("batch_time"),
     fold=_merge_bars,
     tie_breakers=_SEQUENCES,
 )
@@ -208,7 +198,7 @@ COUNTED_BARS = _define(
     "counted minute bars",
     schema=schema_of(schemas.TIMED_BAR, tick_count=LONG),
     key=BAR_KEY,
-    partition=_by_day("batch_time"),
+    partitioning=ByDay("batch_time"),
     fold=_merge_and_count_bars,
     tie_breakers=_SEQUENCES,
 )
@@ -216,7 +206,7 @@ GROWING_COARSE_BARS = _define(
     "growing coarse bars",
     schema=schemas.TIMED_BAR,
     key=BAR_KEY,
-    partition=_by_month("batch_time"),
+    partitioning=ByMonth("batch_time"),
     fold=_merge_logged_bars,
     tie_breakers=schema_of(open_batch=LONG, open_minute=TIME, close_batch=LONG, close_minute=TIME),
 )
@@ -227,7 +217,7 @@ CLOSED_BARS = _define(
     "closed minute bars",
     schema=schemas.TIMED_BAR,
     key=BAR_KEY,
-    partition=_by_day("batch_time"),
+    partitioning=ByDay("batch_time"),
     fold=None,
 )
 BURSTS = _define(
@@ -236,7 +226,7 @@ BURSTS = _define(
         schema_of(symbol=TEXT, open_time=TIME, close_time=TIME), schemas.OHLC, tick_count=LONG
     ),
     key=["symbol", "open_time"],
-    partition=_open_or_by_day,
+    partitioning=OpenOrByDay("open_time"),
     fold=None,
     tie_breakers=schema_of(_SEQUENCES, is_open=BooleanType()),
 )
@@ -247,7 +237,7 @@ QUOTE_BOARD = _define(
     "quotes",
     schema=schema_of(schemas.TRADE, previous_close=DOUBLE, price_change=DOUBLE),
     key=["symbol"],
-    partition=_undivided,
+    partitioning=UNDIVIDED,
     fold=_greatest_wins("tx_time", "line_no"),
     tie_breakers=schema_of(line_no=LONG),
 )
@@ -255,7 +245,7 @@ NEWEST_PRICES = _define(
     "newest prices",
     schema=schemas.TRADE,
     key=["symbol"],
-    partition=_undivided,
+    partitioning=UNDIVIDED,
     fold=_last_write_wins,
 )
 ALERTS = _define(
@@ -264,7 +254,7 @@ ALERTS = _define(
         schema_of(line_no=LONG), schemas.TRADE, previous_price=DOUBLE, price_change=DOUBLE
     ),
     key=["line_no"],
-    partition=_by_month("tx_time"),
+    partitioning=ByMonth("tx_time"),
     fold=None,
 )
 
@@ -281,14 +271,14 @@ THROUGHPUT = _define(
         lines_per_second=DOUBLE,
     ),
     key=["interval_start"],
-    partition=_by_month("interval_start"),
+    partitioning=ByMonth("interval_start"),
     fold=_last_write_wins,
 )
 DELAYS = _define(
     "feed delays",
     schema=schema_of(hour_start=TIME, tick_count=LONG, p50_ms=LONG, p95_ms=LONG, p99_ms=LONG),
     key=["hour_start"],
-    partition=_by_month("hour_start"),
+    partitioning=ByMonth("hour_start"),
     fold=_last_write_wins,
 )
 
@@ -301,20 +291,20 @@ QUARANTINE = _define(
     "quarantined lines",
     schema=_QUARANTINED_LINE,
     key=_QUARANTINED_LINE.names,
-    partition=_by_month("received_at"),
+    partitioning=ByMonth("received_at"),
     fold=_once_each,
 )
 REJECTED_LOADS = _define(
     "rejected load records",
     schema=schemas.TICK_LOAD,
     key=schemas.TICK_LOAD.names,
-    partition=_undivided,
+    partitioning=UNDIVIDED,
     fold=_once_each,
 )
 DAMAGED_CSV_LINES = _define(
     "damaged CSV lines",
     schema=_DAMAGED_CSV_LINE,
     key=_DAMAGED_CSV_LINE.names,
-    partition=_undivided,
+    partitioning=UNDIVIDED,
     fold=_once_each,
 )

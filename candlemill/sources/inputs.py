@@ -1,6 +1,7 @@
 """Reading input tables with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
@@ -14,7 +15,6 @@ INPUT_SCHEMAS = {
     "bar_csv_lines": schemas.BAR_CSV_LINE,
 }
 
-_FILE_FORMATS = {"parquet", "orc", "json", "csv"}
 _BYTES_PER_CORE = 128 << 20
 
 
@@ -25,7 +25,7 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``INPUT_SCHEMAS``, from a data folder."""
-    return read_rows(spark, INPUT_SCHEMAS[name], input_path(data_dir, name))
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,33 +36,14 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_rows(
     spark: SparkSession, schema: StructType, path: str, limit_batches: bool = True
 ) -> DataFrame:
-    """Follow Parquet files as a stream, oldest first, in batches sized to the cluster."""
-    reader = spark.readStream.schema(schema)
-    if limit_batches:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _BYTES_PER_CORE)
+    """Follow Parquet files as a stream, oldest first."""
+    reader = file_stream_reader(spark, limit_batches).schema(schema)
     # A stream cannot be opened on a single file, but it can on a pattern that matches only that.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}" if name.endswith(".parquet") else path)
 
 
-def read_rows(
-    spark: SparkSession,
-    schema: StructType,
-    path: str | None = None,
-    source_format: str = "parquet",
-    **options: str,
-) -> DataFrame:
-    """Rows in the shape of ``schema``, from files or from any connector on the class path.
-
-    Connectors bring a schema of their own, so their columns are cast to the declared types.
-    """
-    reader = spark.read.format(source_format).options(**options)
-    if source_format in _FILE_FORMATS:
-        return reader.schema(schema).load(path)
-    return in_shape(reader.load(path), schema)
-
-
-def in_shape(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of ``schema``, cast to its types."""
-    return rows.select([rows[field.name].cast(field.dataType) for field in schema])
+def file_stream_reader(spark: SparkSession, limit_batches: bool) -> DataStreamReader:
+    """With ``limit_batches``, a backlog of files is cut into batches sized to the cluster."""
+    limit = spark.sparkContext.defaultParallelism * _BYTES_PER_CORE
+    return spark.readStream.options(**({"maxBytesPerTrigger": limit} if limit_batches else {}))

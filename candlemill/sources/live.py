@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.periods import SECOND, shift
 from candlemill.operators.arrow_tasks import numbers, send_with_tasks
+from candlemill.sources.inputs import file_stream_reader
 
 # How far heartbeats trail the wall clock, so that they don't overtake lines still on their way.
 HEARTBEAT_LAG = 10 * SECOND
@@ -26,14 +27,15 @@ def socket_text(spark: SparkSession, host: str, port: int) -> DataFrame:
     return spark.readStream.format("socket").options(host=host, port=port, numPartitions=1).load()
 
 
-def spooled_lines(spark: SparkSession, folder: str) -> DataFrame:
+def spooled_lines(spark: SparkSession, folder: str, limit_batches: bool = True) -> DataFrame:
     """Feed lines from text files that appear whole in a folder; a file's time is their arrival.
 
     Lines are numbered from their file's time in nanoseconds plus their split's place in the file.
     """
     written = F.col("_metadata.file_modification_time")
     first_number = F.unix_micros(written) * 1_000 + F.col("_metadata.file_block_start")
-    lines = spark.readStream.text(folder).select(
+    files = file_stream_reader(spark, limit_batches).text(folder)
+    lines = files.select(
         first_number.alias("line_no"),
         written.alias("received_at"),
         F.col("value").alias("raw_line"),

@@ -1,39 +1,51 @@
-"""Keyed Parquet tables with upserts and atomic versions.
+"""Upserts on Parquet: append now, fold by key when reading, compact now and then.
 
 Parquet has no primary key and cannot be changed in place. So every write goes to a new folder, a
-*layer*, and becomes visible when a small version file that lists the live layers is published::
+*layer*, and becomes visible when a version file that lists it is published::
 
     <table>/versions/v0000000002.json
     <table>/data/<layer>/part=2024-03-27/*.parquet
 
-A reader sees one version whole, and a write that fails changes nothing. An upsert costs as much as
-its own rows: rows of one key in several layers are folded by Spark when they are read, and only in
-the partitions where layers overlap. A table takes one writer at a time.
+A reader sees one version whole, a write that fails changes nothing, and an upsert costs as much as
+its own rows. All reading, folding and writing is done by Spark. A table takes one writer at a time.
 """
 
-import json
-from collections import Counter
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlemill.operators.key_filter import split_by_keys
 from candlemill.schemas import LONG, schema_of
 from candlemill.sources.files import Location, OwnPath
+from candlemill.sources.partitions import Partitioning
+from candlemill.sources.versions import (
+    Layer,
+    MicroBatch,
+    Version,
+    base_and_changes,
+    estimated_bytes,
+    narrowed,
+    partitions_in,
+    publish_version,
+    read_version,
+)
 
 # Stored with each row, so that a fold can tell earlier writes from later ones.
 WRITE_NO = "write_no"
 PARTITION = "part"
 
-# A stream adds a layer per micro-batch. This many layers of one size are rewritten as one, until
-# a layer holds _MOST_WRITES_PER_LAYER writes; so a row is rewritten twice and reads stay cheap.
-_LAYERS_PER_MERGE = 16
-_MOST_WRITES_PER_LAYER = _LAYERS_PER_MERGE**2
+# A stream adds a layer per micro-batch. This many of them are rewritten as one, and this many of
+# those once more; so a row is rewritten twice and reads stay cheap.
+LAYERS_PER_MERGE = 16
 # A replaced layer stays for this many more versions, for readers that are still scanning it.
-_VERSIONS_KEPT = 64
+VERSIONS_KEPT = 64
+# While changes are smaller than this share of the rows below them, scanning those rows twice to
+# shuffle only the changed keys is cheaper than shuffling them all.
+_FEW_CHANGES = 1 / 3
 
 
 @dataclass(frozen=True)
@@ -43,8 +55,7 @@ class TableKind:
     name: str
     schema: StructType
     key: list[str]
-    partition: Callable[[], Column]
-    """Assigns a row to its partition. Rows of one key must get the same."""
+    partitioning: Partitioning
     fold: Callable[["TableKind"], list[Column]] | None
     """Aggregates that reduce the rows of one key to one; None if no key is ever written twice."""
     tie_breakers: StructType = field(default_factory=StructType)
@@ -55,56 +66,12 @@ class TableKind:
         return schema_of(self.schema, self.tie_breakers)
 
 
-@dataclass(frozen=True)
-class MicroBatch:
-    """Names one micro-batch of one stream, so that a table can recognise a replay."""
-
-    stream: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Layer:
-    """A folder with at most one row per key, and those of its partitions that still count."""
-
-    folder: str
-    partitions: list[str]
-    writes: int = 1
-    adopted: bool = False
-
-
-@dataclass(frozen=True)
-class Version:
-    """The content of a version file. Number 0 stands for a table that doesn't exist yet."""
-
-    number: int = 0
-    kind: str | None = None
-    layers: list[Layer] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-    notes: dict = field(default_factory=dict)
-
-    @property
-    def partitions(self) -> list[str]:
-        return sorted({name for layer in self.layers for name in layer.partitions})
-
-    def holds(self, batch: MicroBatch | None) -> bool:
-        return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
-
-
-def read_version(root: Location, number: int | None = None) -> Version:
-    """The given version of the table at ``root``, by default the newest."""
-    names = (root / "versions").names("v") if number is None else [_version_file(number)]
-    if not names:
-        return Version()
-    content = json.loads((root / "versions" / names[-1]).read_text())
-    return Version(**content | {"layers": [Layer(**layer) for layer in content["layers"]]})
-
-
 class Table:
     """A handle on the table at ``path``. A table that doesn't exist reads as empty.
 
     Every write takes ``notes``, which are published atomically with the rows, and a ``batch``,
-    which makes the write happen once however often that micro-batch is replayed.
+    which makes the write happen once however often that micro-batch is replayed. It returns the
+    layer that it added, if any.
     """
 
     def __init__(self, spark: SparkSession, path: str, kind: TableKind) -> None:
@@ -135,14 +102,15 @@ class Table:
         version = self.version()
         if version.layers:
             raise FileExistsError(f"{self.root.path} already holds rows")
-        folder = Location(self.spark, parquet_path).absolute()
-        partitions = self.partitions_of(self.spark.read.schema(self.kind.schema).parquet(folder))
-        self._publish(version, [Layer(folder, partitions, _MOST_WRITES_PER_LAYER, adopted=True)])
+        files = Location(self.spark, parquet_path)
+        names = self.partitions_of(self.spark.read.schema(self.kind.schema).parquet(files.path))
+        layer = Layer(files.absolute(), names, files.size() // max(len(names), 1), adopted=True)
+        self._publish(version, [layer])
         return self
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Names of the partitions that ``rows`` fall in: at most one per calendar day."""
-        names = rows.select(self.kind.partition().alias(PARTITION)).distinct()
+        names = rows.select(self.kind.partitioning.of_row().alias(PARTITION)).distinct()
         return sorted(row[0] for row in names.select(F.col(PARTITION).cast("string")).collect())
 
     def read(
@@ -150,28 +118,32 @@ class Table:
     ) -> DataFrame:
         """The newest version, one row per key; only the named partitions' files are scanned."""
         layers = self.version().layers
-        if partitions is not None:
-            layers = _only(layers, set(partitions))
-        rows = self._folded(layers)
+        rows = self._folded(layers if partitions is None else narrowed(layers, set(partitions)))
         return rows if tie_breakers else rows.select(self.kind.schema.names)
 
-    def written_since(self, version: Version) -> DataFrame:
-        """The rows in layers that ``version`` didn't have yet."""
-        known = {layer.folder for layer in version.layers}
-        added = [layer for layer in self.version().layers if layer.folder not in known]
-        return self._folded(added).select(self.kind.schema.names)
+    def read_layer(self, layer: Layer) -> DataFrame:
+        """The rows of one write."""
+        return self._folded([layer]).select(self.kind.schema.names)
 
     def upsert(
-        self, rows: DataFrame, batch: MicroBatch | None = None, notes: dict | None = None
-    ) -> None:
-        """Add rows, one per key. They combine with stored rows by the fold of the table's kind."""
-        self.replace_partitions([], rows, batch, notes)
+        self,
+        rows: DataFrame,
+        batch: MicroBatch | None = None,
+        notes: dict | None = None,
+        repeats_keys: bool = False,
+    ) -> Layer | None:
+        """Add rows, which combine with the stored ones by the fold of the table's kind.
+
+        The rows must hold each key once, unless ``repeats_keys`` leaves that to the fold as well.
+        """
+        return self._write(self.version(), [], rows, batch, notes, repeats_keys)
 
     def overwrite(
         self, rows: DataFrame, batch: MicroBatch | None = None, notes: dict | None = None
-    ) -> None:
+    ) -> Layer | None:
         """Make ``rows`` the whole content."""
-        self.replace_partitions(self.version().partitions, rows, batch, notes)
+        version = self.version()
+        return self._write(version, version.partitions, rows, batch, notes)
 
     def replace_partitions(
         self,
@@ -179,31 +151,17 @@ class Table:
         rows: DataFrame | None,
         batch: MicroBatch | None = None,
         notes: dict | None = None,
-    ) -> None:
+    ) -> Layer | None:
         """Drop the named partitions and add ``rows``, if any, in one step."""
-        version = self.version()
-        if version.holds(batch):
-            return
-        layers = _only(version.layers, set(version.partitions) - set(partitions))
-        if rows is not None:
-            writes = 1 if batch else _MOST_WRITES_PER_LAYER
-            layers = self._merge_small_layers(layers, version.number)
-            layers.append(self._write_layer(rows, version.number + 1, writes))
-        self._publish(version, layers, batch, notes)
-
-    def replace_rows(self, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of stored rows with their keys, bypassing the fold."""
-        partitions = self.partitions_of(rows)
-        if partitions:
-            others = self.read(partitions, tie_breakers=True).join(rows, self.kind.key, "anti")
-            self.replace_partitions(partitions, others.unionByName(self._conformed(rows)))
+        return self._write(self.version(), partitions, rows, batch, notes)
 
     def compact(self) -> list[str]:
-        """Rewrite the partitions that lie in several layers, and return their names."""
-        partitions = sorted(_overlapping(self.version().layers))
-        if partitions:
-            self.replace_partitions(partitions, self.read(partitions, tie_breakers=True))
-        return partitions
+        """Rewrite the partitions that hold changes, so that reads needn't fold; returns them."""
+        version = self.version()
+        changed = partitions_in(base_and_changes(version.layers)[1])
+        if changed:
+            self._write(version, changed, self._folded(narrowed(version.layers, changed)))
+        return sorted(changed)
 
     def roll_back(self, number: int) -> None:
         """Publish the content of an earlier version again."""
@@ -215,70 +173,102 @@ class Table:
         live = {layer.folder: layer.partitions for layer in self.version().layers}
         data, unused = self.root / "data", []
         for folder in data.names():
-            if folder not in live:
+            if folder in live:
+                dropped = set(_partitions_on_disk(data / folder)) - set(live[folder])
+                unused += [self._partition_path(folder, name) for name in sorted(dropped)]
+            else:
                 unused.append((data / folder).path)
-                continue
-            dropped = set(_partitions_in(data / folder)) - set(live[folder])
-            unused += [self._partition_path(folder, name) for name in sorted(dropped)]
         return unused
 
     def _partition_path(self, folder: str, partition: str) -> str:
         return f"{self.root.path}/data/{folder}/{PARTITION}={partition}"
 
     def _folded(self, layers: list[Layer]) -> DataFrame:
-        columns = self.kind.stored.names
-        shared = _overlapping(layers) if self.kind.fold else set()
-        alone = {name for layer in layers for name in layer.partitions} - shared
-        parts = [self._scan(_only(layers, alone)).select(columns)] if alone else []
-        if shared:
-            by_key = self._scan(_only(layers, shared)).groupBy(self.kind.key)
-            parts.append(by_key.agg(*self.kind.fold(self.kind)).select(columns))
-        return reduce(DataFrame.union, parts) if parts else self._conformed(self.spark.range(0))
+        """One row per key. Rows that no change can concern go past the shuffle."""
+        base, changes = base_and_changes(layers) if self.kind.fold else (layers, [])
+        changed = partitions_in(changes)
+        settled, below = narrowed(base, partitions_in(base) - changed), narrowed(base, changed)
+        parts = [self._scan(settled)] if settled or not changes else []
+        if changes:
+            if estimated_bytes(changes) < _FEW_CHANGES * estimated_bytes(below):
+                newer = self._scan(changes)
+                concerned, unconcerned = split_by_keys(self._scan(below), newer, self.kind.key)
+                parts.append(unconcerned)
+                contested = concerned.union(newer)
+            else:
+                contested = self._scan(below + changes)
+            parts.append(contested.groupBy(self.kind.key).agg(*self.kind.fold(self.kind)))
+        return reduce(DataFrame.union, (part.select(self.kind.stored.names) for part in parts))
 
     def _scan(self, layers: list[Layer]) -> DataFrame:
-        schema = schema_of(self.kind.stored, **{WRITE_NO: LONG})
+        reader = self.spark.read.schema(schema_of(self.kind.stored, **{WRITE_NO: LONG}))
         parts, paths = [], []
         for layer in layers:
             if layer.adopted:
-                rows = self.spark.read.schema(schema).parquet(layer.folder)
-                live = self.kind.partition().isin(layer.partitions)
-                parts.append(rows.filter(live).withColumn(WRITE_NO, F.lit(0).cast(LONG)))
+                live = self.kind.partitioning.selects(layer.partitions)
+                rows = reader.parquet(layer.folder).filter(live)
+                parts.append(rows.withColumn(WRITE_NO, F.lit(0).cast(LONG)))
             else:
                 paths += [self._partition_path(layer.folder, name) for name in layer.partitions]
-        if paths:
-            parts.append(self.spark.read.schema(schema).parquet(*paths))
+        if paths or not parts:
+            parts.append(reader.parquet(*paths) if paths else self._stamped(self.spark.range(0), 0))
         return reduce(DataFrame.union, parts)
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with exactly the stored columns; those they lack are null."""
+    def _stamped(self, rows: DataFrame, write_no: int) -> DataFrame:
+        """``rows`` with exactly the columns of the files; those they lack are null."""
         present = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({column.name if column.name in present else 'NULL'}"
-                f" AS {column.dataType.simpleString()}) AS {column.name}"
-                for column in self.kind.stored
-            )
+        columns = (
+            f"CAST({column.name if column.name in present else 'NULL'}"
+            f" AS {column.dataType.simpleString()}) AS {column.name}"
+            for column in self.kind.stored
         )
+        return rows.selectExpr(*columns, f"{write_no}L AS {WRITE_NO}")
 
-    def _write_layer(self, rows: DataFrame, write_no: int, writes: int) -> Layer:
+    def _write(
+        self,
+        version: Version,
+        dropped: Collection[str],
+        rows: DataFrame | None,
+        batch: MicroBatch | None = None,
+        notes: dict | None = None,
+        repeats_keys: bool = False,
+    ) -> Layer | None:
+        if version.holds(batch):
+            return None
+        layers = narrowed(version.layers, set(version.partitions) - set(dropped))
+        if batch:
+            layers = self._merge_small_layers(layers, version.number)
+        added = None
+        if rows is not None:
+            layer = self._write_layer(rows, version.number + 1, micro_batches=1 if batch else 0)
+            added = replace(layer, repeats_keys=repeats_keys)
+            layers.append(added)
+        self._publish(version, layers, batch, notes)
+        return added
+
+    def _write_layer(self, rows: DataFrame, write_no: int, micro_batches: int) -> Layer:
         missing = set(self.kind.schema.names) - set(rows.columns)
         if missing:
             raise ValueError(f"rows for a table of {self.kind.name} lack {sorted(missing)}")
         folder = (self.root / "data").new_child(f"{write_no:010d}")
         self._last_use_of_own_paths[folder] = write_no
-        stamps = {WRITE_NO: F.lit(write_no).cast(LONG), PARTITION: self.kind.partition()}
-        # Rebalancing gives a quiet day one file and splits a busy day over as many as it needs.
-        stamped = self._conformed(rows).withColumns(stamps).hint("rebalance", PARTITION)
-        stamped.write.partitionBy(PARTITION).parquet(folder.path)
-        return Layer(folder.name, _partitions_in(folder), writes)
+        partitioning = self.kind.partitioning
+        placed = self._stamped(rows, write_no).withColumn(PARTITION, partitioning.of_row())
+        # A micro-batch spans few partitions and is written as it lies. Anything larger is
+        # rebalanced, which gives a quiet day one file and a busy day as many as it needs.
+        if partitioning.has_many_partitions and micro_batches != 1:
+            placed = placed.hint("rebalance", PARTITION)
+            placed = placed.sortWithinPartitions(PARTITION, *self.kind.key)
+        placed.write.partitionBy(PARTITION).parquet(folder.path)
+        names = _partitions_on_disk(folder)
+        return Layer(folder.name, names, folder.size() // max(len(names), 1), micro_batches)
 
     def _merge_small_layers(self, layers: list[Layer], write_no: int) -> list[Layer]:
-        while len(layers) >= _LAYERS_PER_MERGE:
-            older, newest = layers[:-_LAYERS_PER_MERGE], layers[-_LAYERS_PER_MERGE:]
-            writes = sum(layer.writes for layer in newest)
-            if writes > _MOST_WRITES_PER_LAYER or newest[0].writes != newest[-1].writes:
-                break
-            layers = [*older, self._write_layer(self._folded(newest), write_no, writes)]
+        for size in (1, LAYERS_PER_MERGE):
+            older, newest = layers[:-LAYERS_PER_MERGE], layers[-LAYERS_PER_MERGE:]
+            if [layer.micro_batches for layer in newest] == [size] * LAYERS_PER_MERGE:
+                merged = self._write_layer(self._folded(newest), write_no, size * LAYERS_PER_MERGE)
+                layers = [*older, merged]
         return layers
 
     def _publish(
@@ -295,9 +285,7 @@ class Table:
             batches=previous.batches | ({batch.stream: batch.number} if batch else {}),
             notes=previous.notes | (notes or {}),
         )
-        target = self.root / "versions" / _version_file(version.number)
-        published = target.publish_text(json.dumps(asdict(version)))
-        self._last_use_of_own_paths[published] = version.number
+        self._last_use_of_own_paths[publish_version(self.root, version)] = version.number
         self._remove_own_stale_paths(version)
 
     def _remove_own_stale_paths(self, version: Version) -> None:
@@ -306,24 +294,10 @@ class Table:
         for path, last_use in list(self._last_use_of_own_paths.items()):
             if path.name in live:
                 self._last_use_of_own_paths[path] = version.number
-            elif version.number - last_use > _VERSIONS_KEPT:
+            elif version.number - last_use > VERSIONS_KEPT:
                 path.remove()
                 del self._last_use_of_own_paths[path]
 
 
-def _version_file(number: int) -> str:
-    return f"v{number:010d}.json"
-
-
-def _partitions_in(folder: Location) -> list[str]:
+def _partitions_on_disk(folder: Location) -> list[str]:
     return [name.partition("=")[2] for name in folder.names(f"{PARTITION}=")]
-
-
-def _only(layers: list[Layer], partitions: set[str]) -> list[Layer]:
-    narrowed = (replace(one, partitions=sorted(partitions & set(one.partitions))) for one in layers)
-    return [layer for layer in narrowed if layer.partitions]
-
-
-def _overlapping(layers: list[Layer]) -> set[str]:
-    counts = Counter(name for layer in layers for name in layer.partitions)
-    return {name for name, count in counts.items() if count > 1}

@@ -12,14 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.periods import MINUTE, micros, micros_between
 from candlemill.operators.bars import build_feed_bars
-from candlemill.operators.feed import BAR_LIFETIME, MILLIS, FeedFormat, is_late, parse_lines
+from candlemill.operators.feed import BAR_LIFETIME, MILLIS, FeedFormat, is_late
 from candlemill.operators.merge import merged_feed_values
 from candlemill.operators.series import earlier, so_far
-from candlemill.session import cached
 from candlemill.sources import catalog
-from candlemill.sources.table import MicroBatch, Table
-from candlemill.streaming.intake import CLOCK_NOTE, arrival_clock
-from candlemill.streaming.runtime import DEFAULT_INTERVAL, Interval, start_batches
+from candlemill.sources.partitions import OpenOrByDay
+from candlemill.sources.table import Table
+from candlemill.streaming.runtime import DEFAULT_INTERVAL, Interval
+from candlemill.streaming.steps import CLOCK_NOTE, FeedBatch, start_steps
 
 
 def start_burst_job(
@@ -38,21 +38,20 @@ def start_burst_job(
     """
     table = Table(lines.sparkSession, bursts, catalog.BURSTS).create()
 
-    def extend(parsed: DataFrame, batch: MicroBatch) -> None:
-        with cached(parsed):
-            clock = arrival_clock(parsed, table)
-            if clock is None:
-                return
-            # No gap within a period as long as the silence can end a burst, so ticks are reduced to
-            # such bars before they meet by symbol.
-            pieces = build_feed_bars(parsed.filter(~is_late(lifetime)), silence).drop("batch_time")
-            running = table.read([catalog.OPEN_BURSTS], tie_breakers=True).drop("is_open")
-            can_grow = F.unix_micros("close_time") >= clock - micros(lifetime + silence)
-            united = unite(pieces.unionByName(running), silence).withColumn("is_open", can_grow)
-            table.replace_partitions([catalog.OPEN_BURSTS], united, batch, {CLOCK_NOTE: clock})
+    def extend(batch: FeedBatch) -> None:
+        clock = batch.arrival_clock(table)
+        if clock is None:
+            return
+        # No gap within a period as long as the silence can end a burst, so ticks are reduced to
+        # such bars before they meet by symbol.
+        on_time = batch.parsed.filter(~is_late(lifetime))
+        pieces = build_feed_bars(on_time, silence).drop("batch_time")
+        running = table.read([OpenOrByDay.OPEN], tie_breakers=True).drop("is_open")
+        can_grow = F.unix_micros("close_time") >= clock - micros(lifetime + silence)
+        united = unite(pieces.unionByName(running), silence).withColumn("is_open", can_grow)
+        table.replace_partitions([OpenOrByDay.OPEN], united, batch.id, {CLOCK_NOTE: clock})
 
-    parsed_lines = parse_lines(lines, feed_format).drop("raw_line", "reason")
-    return start_batches(parsed_lines, extend, checkpoint, interval)
+    return start_steps(lines, [extend], checkpoint, interval, feed_format, lifetime)
 
 
 def unite(pieces: DataFrame, silence: timedelta) -> DataFrame:

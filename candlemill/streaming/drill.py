@@ -4,7 +4,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from candlemill.sources.replay import Replay
-from candlemill.sources.table import MicroBatch
+from candlemill.sources.versions import MicroBatch
 from candlemill.streaming.merging import start_counted_bars_job
 from candlemill.streaming.runtime import CATCH_UP, await_jobs
 

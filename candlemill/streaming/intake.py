@@ -1,11 +1,9 @@
 """Keeping everything that a feed sends: the tick archive, the quarantine and the late ticks."""
 
-import logging
-from dataclasses import asdict, astuple, dataclass
+from dataclasses import asdict
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.operators.feed import (
@@ -13,77 +11,59 @@ from candlemill.operators.feed import (
     MILLIS,
     FeedFormat,
     late_ticks,
-    line_counts,
     parse_lines,
     rejected_lines,
     valid_ticks,
 )
-from candlemill.operators.ticks import last_writes
-from candlemill.session import cached, run_together
 from candlemill.sources import catalog
-from candlemill.sources.table import MicroBatch, Table
-from candlemill.streaming.runtime import DEFAULT_INTERVAL, Interval, start_batches, start_upserts
+from candlemill.sources.table import Table
+from candlemill.streaming.runtime import DEFAULT_INTERVAL, Interval, start_upserts
+from candlemill.streaming.steps import FeedBatch, FeedCounts, Step, start_steps
 
-log = logging.getLogger(__name__)
-
-CLOCK_NOTE = "arrival_clock"
 _COUNTS_NOTE = "feed_counts"
 
 
-@dataclass(frozen=True)
-class FeedCounts:
-    """How many lines came, and how many of them were ticks, invalid, or late ticks."""
-
-    line_count: int = 0
-    tick_count: int = 0
-    reject_count: int = 0
-    late_count: int = 0
-
-    def __add__(self, other: "FeedCounts") -> "FeedCounts":
-        return FeedCounts(*map(sum, zip(astuple(self), astuple(other))))
-
-
 def feed_totals(spark: SparkSession, archive: str) -> FeedCounts:
     """The counts of all lines behind a tick archive, exact across restarts."""
     notes = Table(spark, archive, catalog.TICK_ARCHIVE).version().notes
     return FeedCounts(**notes.get(_COUNTS_NOTE, {}))
 
 
-def arrival_clock(lines: DataFrame, table: Table) -> int | None:
-    """The later of the clock noted in ``table`` and the lines' last arrival, in microseconds."""
-    readings = table.version().notes.get(CLOCK_NOTE), _last_arrival(lines)
-    return max((reading for reading in readings if reading is not None), default=None)
+def archive_step(spark: SparkSession, archive: str) -> Step:
+    """Append a batch's ticks to the archive, without a shuffle.
 
+    Its readers see one tick per symbol and time: that of the line with the greatest number.
+    """
+    table = Table(spark, archive, catalog.TICK_ARCHIVE).create()
 
-def _last_arrival(lines: DataFrame) -> int | None:
-    return lines.agg(F.unix_micros(F.max("received_at"))).first()[0]
+    def append(batch: FeedBatch) -> None:
+        if batch.counts.line_count:
+            notes = {_COUNTS_NOTE: asdict(feed_totals(spark, archive) + batch.counts)}
+            table.upsert(valid_ticks(batch.parsed), batch.id, notes, repeats_keys=True)
 
+    return append
 
-class Intake:
-    """Sends each micro-batch's ticks to the archive and its invalid lines to the quarantine.
 
-    The archive is keyed by symbol and time, and the line with the greatest number wins.
-    """
+def quarantine_step(spark: SparkSession, quarantine: str) -> Step:
+    """Set a batch's invalid lines aside, each with its reason."""
+    table = Table(spark, quarantine, catalog.QUARANTINE).create()
 
-    def __init__(
-        self, spark: SparkSession, archive: str, quarantine: str, lifetime: timedelta = BAR_LIFETIME
-    ) -> None:
-        self._spark, self._lifetime = spark, lifetime
-        self._archive = Table(spark, archive, catalog.TICK_ARCHIVE).create()
-        self._quarantine = Table(spark, quarantine, catalog.QUARANTINE).create()
-
-    def record(self, parsed: DataFrame, batch: MicroBatch) -> None:
-        """Store one micro-batch of parsed lines, which the caller should have cached."""
-        counts = FeedCounts(**parsed.agg(*line_counts(self._lifetime)).first().asDict())
-        log.info("batch %d: %s", batch.number, counts)
-        if not counts.line_count:
-            return
-        notes = {_COUNTS_NOTE: asdict(feed_totals(self._spark, self._archive.root.path) + counts)}
-        ticks = last_writes(valid_ticks(parsed), "line_no")
-        writes = [lambda: self._archive.upsert(ticks, batch, notes)]
-        if counts.reject_count:
-            writes.append(lambda: self._quarantine.upsert(rejected_lines(parsed), batch))
-        run_together(self._spark, *writes)
+    def append(batch: FeedBatch) -> None:
+        if batch.counts.reject_count:
+            table.upsert(rejected_lines(batch.parsed), batch.id)
+
+    return append
+
+
+def late_tick_step(spark: SparkSession, late: str) -> Step:
+    """Set a batch's late ticks aside."""
+    table = Table(spark, late, catalog.LATE_TICKS).create()
+
+    def append(batch: FeedBatch) -> None:
+        if batch.counts.late_count:
+            table.upsert(late_ticks(batch.parsed, batch.lifetime), batch.id)
+
+    return append
 
 
 def start_archive_job(
@@ -97,13 +77,9 @@ def start_archive_job(
     feed_format: FeedFormat = MILLIS,
 ) -> StreamingQuery:
     """Archive a feed's ticks so that resent lines never double, and set invalid lines aside."""
-    intake = Intake(lines.sparkSession, archive, quarantine, lifetime)
-
-    def record(parsed: DataFrame, batch: MicroBatch) -> None:
-        with cached(parsed):
-            intake.record(parsed, batch)
-
-    return start_batches(parse_lines(lines, feed_format), record, checkpoint, interval)
+    spark = lines.sparkSession
+    steps = [archive_step(spark, archive), quarantine_step(spark, quarantine)]
+    return start_steps(lines, steps, checkpoint, interval, feed_format, lifetime)
 
 
 def start_late_tick_job(

@@ -7,18 +7,26 @@ its own rows, and the table merges them with the stored ones.
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.operators.bars import bar_key, build_feed_bars
-from candlemill.operators.feed import MILLIS, FeedFormat, parse_lines, parse_ticks, valid_ticks
+from candlemill.operators.feed import MILLIS, FeedFormat, parse_ticks, valid_ticks
 from candlemill.operators.merge import merged_values
 from candlemill.session import cached, run_together
 from candlemill.sources import catalog
-from candlemill.sources.table import MicroBatch, Table
-from candlemill.streaming.intake import Intake
+from candlemill.sources.table import Table
+from candlemill.sources.versions import MicroBatch
+from candlemill.streaming.intake import archive_step, quarantine_step
 from candlemill.streaming.runtime import DEFAULT_INTERVAL, Interval, start_batches
+from candlemill.streaming.steps import Step, start_steps
+
+
+def merge_step(spark: SparkSession, bars: str) -> Step:
+    """Upsert the minute bars of a batch's ticks, merging them with the stored ones."""
+    table = Table(spark, bars, catalog.MINUTE_BARS).create()
+    return lambda batch: table.upsert(build_feed_bars(valid_ticks(batch.parsed)), batch.id)
 
 
 def start_merge_job(
@@ -33,18 +41,12 @@ def start_merge_job(
 ) -> StreamingQuery:
     """Archive a feed's ticks and merge their minute bars into a bar table, however late."""
     spark = lines.sparkSession
-    intake = Intake(spark, archive, quarantine)
-    table = Table(spark, bars, catalog.MINUTE_BARS).create()
-
-    def merge(parsed: DataFrame, batch: MicroBatch) -> None:
-        with cached(parsed):
-            run_together(
-                spark,
-                lambda: intake.record(parsed, batch),
-                lambda: table.upsert(build_feed_bars(valid_ticks(parsed)), batch),
-            )
-
-    return start_batches(parse_lines(lines, feed_format), merge, checkpoint, interval)
+    steps = [
+        merge_step(spark, bars),
+        archive_step(spark, archive),
+        quarantine_step(spark, quarantine),
+    ]
+    return start_steps(lines, steps, checkpoint, interval, feed_format)
 
 
 def start_counted_bars_job(

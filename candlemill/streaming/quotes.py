@@ -14,7 +14,8 @@ from candlemill.schemas import TRADE
 from candlemill.session import cached
 from candlemill.sources import catalog
 from candlemill.sources.scratch import materialize
-from candlemill.sources.table import MicroBatch, Table
+from candlemill.sources.table import Table
+from candlemill.sources.versions import MicroBatch
 from candlemill.streaming.runtime import DEFAULT_INTERVAL, Interval, start_batches
 
 _ARRIVALS = Series("received_at", 10 * MINUTE, ties=("line_no",))
@@ -89,7 +90,7 @@ def start_alert_job(
         with cached(ticks), cached(fresh_ticks(ticks, newest.read())) as fresh:
             # Alerts go first: until they are stored, a replay must find the old prices.
             table.upsert(fresh.filter(F.abs("price_change") > threshold), batch)
-            newest.upsert(latest_prices(fresh), batch)
+            newest.overwrite(latest_prices(fresh), batch)
 
     priced = parse_ticks(lines, feed_format).filter(F.col("price") > 0)
     return start_batches(priced, check, checkpoint, interval)
@@ -98,18 +99,16 @@ def start_alert_job(
 def fresh_ticks(ticks: DataFrame, known: DataFrame) -> DataFrame:
     """The ticks that were their symbol's newest on arrival, with the change from the one before.
 
-    ``known`` holds each symbol's newest tick from before all of ``ticks``.
+    ``known`` holds each symbol's newest tick from before all of ``ticks``. These are treated as the
+    first to arrive, so they are returned too, without a change.
     """
+    long_ago = F.lit("0001-01-01T00:00:00Z").cast("timestamp")
+    both = ticks.unionByName(known.withColumn("received_at", long_ago), allowMissingColumns=True)
     # Arrival is inverted, so that of the ticks with the greatest time the first to come wins.
     arrival = (F.bitwise_not(F.unix_micros("received_at")), F.bitwise_not("line_no"))
-    seen = _ARRIVALS.look_back(ticks, seen=greatest_before(F.struct("tx_time", *arrival, "price")))
-    carried = known.select("symbol", F.struct("tx_time", "price").alias("known"))
-    newest_time = F.greatest("known.tx_time", "seen.tx_time")
-    newest_price = F.when(F.col("known.tx_time") == newest_time, F.col("known.price"))
     return (
-        seen.join(carried, "symbol", "left")
-        .filter(newest_time.isNull() | (F.col("tx_time") > newest_time))
-        .withColumn("previous_price", newest_price.otherwise(F.col("seen.price")))
+        _ARRIVALS.look_back(both, newest=greatest_before(F.struct("tx_time", *arrival, "price")))
+        .filter(F.isnull("newest") | (F.col("tx_time") > F.col("newest.tx_time")))
+        .select("line_no", *TRADE.names, F.col("newest.price").alias("previous_price"))
         .withColumn("price_change", relative_change("price", "previous_price"))
-        .select("line_no", *TRADE.names, "previous_price", "price_change")
     )

@@ -14,7 +14,8 @@ from candlemill.operators.series import so_far
 from candlemill.schemas import BAR_KEY
 from candlemill.session import cached
 from candlemill.sources import catalog
-from candlemill.sources.table import MicroBatch, Table
+from candlemill.sources.table import Table
+from candlemill.sources.versions import MicroBatch
 from candlemill.streaming.runtime import Interval, start_batches
 from candlemill.streaming.stateful import STATE_INTERVAL
 

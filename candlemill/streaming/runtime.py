@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.periods import MILLISECOND, SECOND
+from candlemill.session import session_setting
 from candlemill.sources.files import Location
-from candlemill.sources.table import MicroBatch, Table, TableKind
+from candlemill.sources.table import Table, TableKind
+from candlemill.sources.versions import MicroBatch
 
 Interval = timedelta | None
 Job = StreamingQuery | list[StreamingQuery]
@@ -23,6 +25,7 @@ CATCH_UP: Interval = None
 DEFAULT_INTERVAL = 30 * SECOND
 
 _POLL_SECONDS = 0.1
+_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def start_batches(
@@ -39,7 +42,11 @@ def start_batches(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{interval // MILLISECOND} milliseconds")
-    return writer.foreachBatch(lambda rows, no: handle(rows, MicroBatch(stream_id, no))).start()
+    writer = writer.foreachBatch(lambda rows, number: handle(rows, MicroBatch(stream_id, number)))
+    # Only in append mode can a batch without data have output. Otherwise it would merely evict
+    # state, which the next batch does anyway.
+    with session_setting(stream.sparkSession, _BATCHES_WITHOUT_DATA, mode == "append"):
+        return writer.start()
 
 
 def start_upserts(

@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.periods import SECOND
-from candlemill.operators.feed import MILLIS, FeedFormat, late_ticks, parse_lines
-from candlemill.session import cached, run_together
-from candlemill.sources import catalog
+from candlemill.operators.feed import MILLIS, FeedFormat
 from candlemill.sources.files import Location
 from candlemill.sources.live import with_heartbeats
 from candlemill.sources.scratch import scratch_folder
-from candlemill.sources.table import MicroBatch, Table
-from candlemill.streaming.intake import Intake
+from candlemill.streaming.intake import archive_step, late_tick_step, quarantine_step
 from candlemill.streaming.runtime import Interval, start_batches, start_together
-from candlemill.streaming.snapshot import RollingSnapshot
+from candlemill.streaming.snapshot import PREVIEW_ROWS, snapshot_step
 from candlemill.streaming.stateful import STATE_INTERVAL, start_open_bars_job
+from candlemill.streaming.steps import start_steps
 
 
 def start_spool(text: DataFrame, folder: str, interval: Interval = 2 * SECOND) -> StreamingQuery:
@@ -39,7 +37,7 @@ def start_live_service(
     checkpoint: str,
     interval: Interval = STATE_INTERVAL,
     feed_format: FeedFormat = MILLIS,
-    preview_rows: int = 20,
+    preview_rows: int = PREVIEW_ROWS,
 ) -> list[StreamingQuery]:
     """Keep bars, snapshot, archive, late ticks and quarantine of a live feed, by the wall clock.
 
@@ -47,23 +45,14 @@ def start_live_service(
     ``quarantine``. Heartbeats move the clock, so bars expire on time even while the feed is idle.
     """
     spark, feed = lines.sparkSession, with_heartbeats(lines)
-    intake = Intake(spark, f"{root}/archive", f"{root}/quarantine")
-    snapshot = RollingSnapshot(spark, f"{root}/snapshot")
-    late = Table(spark, f"{root}/late", catalog.LATE_TICKS).create()
-
-    def store(parsed: DataFrame, batch: MicroBatch) -> None:
-        with cached(parsed):
-            run_together(
-                spark,
-                lambda: intake.record(parsed, batch),
-                lambda: snapshot.advance(parsed, batch),
-                lambda: late.upsert(late_ticks(parsed), batch),
-            )
-        snapshot.preview(preview_rows)
-
+    steps = [
+        archive_step(spark, f"{root}/archive"),
+        quarantine_step(spark, f"{root}/quarantine"),
+        late_tick_step(spark, f"{root}/late"),
+        snapshot_step(spark, f"{root}/snapshot", preview_rows=preview_rows),
+    ]
     bars = {"bars": f"{root}/bars", "checkpoint": f"{checkpoint}/bars"}
-    parsed_feed = parse_lines(feed, feed_format)
     return start_together(
         lambda: start_open_bars_job(feed, **bars, interval=interval, feed_format=feed_format),
-        lambda: start_batches(parsed_feed, store, f"{checkpoint}/store", interval),
+        lambda: start_steps(feed, steps, f"{checkpoint}/store", interval, feed_format),
     )

@@ -8,45 +8,45 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.periods import MINUTE, period_start
 from candlemill.operators.bars import SNAPSHOT_LIFETIME, build_feed_bars, live_bars
-from candlemill.operators.feed import MILLIS, FeedFormat, parse_lines, rejected_lines, valid_ticks
+from candlemill.operators.feed import MILLIS, FeedFormat, valid_ticks
 from candlemill.operators.merge import merged_feed_values
 from candlemill.schemas import BAR_KEY
-from candlemill.session import cached, run_together
 from candlemill.sources import catalog
-from candlemill.sources.table import MicroBatch, Table
-from candlemill.streaming.intake import CLOCK_NOTE, arrival_clock
-from candlemill.streaming.runtime import DEFAULT_INTERVAL, Interval, start_batches
+from candlemill.sources.table import Table
+from candlemill.streaming.intake import quarantine_step
+from candlemill.streaming.runtime import DEFAULT_INTERVAL, Interval
+from candlemill.streaming.steps import CLOCK_NOTE, FeedBatch, Step, start_steps
 
+PREVIEW_ROWS = 20
 
-class RollingSnapshot:
-    """A table of the bars that began less than ``lifetime`` before the latest arrival.
+
+def snapshot_step(
+    spark: SparkSession,
+    snapshot: str,
+    lifetime: timedelta = SNAPSHOT_LIFETIME,
+    preview_rows: int = PREVIEW_ROWS,
+) -> Step:
+    """Replace the table of the bars that began less than ``lifetime`` before the latest arrival.
 
     A live bar survives batches that bring it no tick, and a failed write leaves the previous
-    snapshot in place.
+    snapshot in place. The newest ``preview_rows`` bars are printed.
     """
+    table = Table(spark, snapshot, catalog.SNAPSHOT).create()
 
-    def __init__(
-        self, spark: SparkSession, path: str, lifetime: timedelta = SNAPSHOT_LIFETIME
-    ) -> None:
-        self._table = Table(spark, path, catalog.SNAPSHOT).create()
-        self._lifetime = lifetime
-
-    def advance(self, parsed: DataFrame, batch: MicroBatch) -> None:
-        """Take in one micro-batch of parsed lines, which the caller should have cached."""
-        clock = arrival_clock(parsed, self._table)
+    def replace(batch: FeedBatch) -> None:
+        clock = batch.arrival_clock(table)
         if clock is None:
             return
         as_of = F.timestamp_micros(F.lit(clock))
-        ticks = valid_ticks(parsed).withColumn("batch_time", period_start("tx_time", MINUTE))
-        kept = live_bars(self._table.read(tie_breakers=True), as_of, self._lifetime)
-        new = build_feed_bars(live_bars(ticks, as_of, self._lifetime)).select(kept.columns)
+        ticks = valid_ticks(batch.parsed).withColumn("batch_time", period_start("tx_time", MINUTE))
+        kept = live_bars(table.read(tie_breakers=True), as_of, lifetime)
+        new = build_feed_bars(live_bars(ticks, as_of, lifetime)).select(kept.columns)
         bars = new.union(kept).groupBy(BAR_KEY).agg(*merged_feed_values())
-        self._table.overwrite(bars, batch, {CLOCK_NOTE: clock})
+        table.overwrite(bars, batch.id, {CLOCK_NOTE: clock})
+        if preview_rows:
+            table.read().orderBy(F.desc("batch_time"), "symbol").show(preview_rows, truncate=23)
 
-    def preview(self, rows: int) -> None:
-        """Print the newest bars."""
-        if rows:
-            self._table.read().orderBy(F.desc("batch_time"), "symbol").show(rows, truncate=23)
+    return replace
 
 
 def start_snapshot_job(
@@ -58,20 +58,12 @@ def start_snapshot_job(
     interval: Interval = DEFAULT_INTERVAL,
     lifetime: timedelta = SNAPSHOT_LIFETIME,
     feed_format: FeedFormat = MILLIS,
-    preview_rows: int = 20,
+    preview_rows: int = PREVIEW_ROWS,
 ) -> StreamingQuery:
     """Replace a snapshot of the live minute bars after every micro-batch, and print a preview."""
     spark = lines.sparkSession
-    rolling = RollingSnapshot(spark, snapshot, lifetime)
-    rejects = Table(spark, quarantine, catalog.QUARANTINE).create()
-
-    def replace(parsed: DataFrame, batch: MicroBatch) -> None:
-        with cached(parsed):
-            run_together(
-                spark,
-                lambda: rolling.advance(parsed, batch),
-                lambda: rejects.upsert(rejected_lines(parsed), batch),
-            )
-        rolling.preview(preview_rows)
-
-    return start_batches(parse_lines(lines, feed_format), replace, checkpoint, interval)
+    steps = [
+        snapshot_step(spark, snapshot, lifetime, preview_rows),
+        quarantine_step(spark, quarantine),
+    ]
+    return start_steps(lines, steps, checkpoint, interval, feed_format)

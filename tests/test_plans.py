@@ -13,6 +13,7 @@ PLANS_WITH_SQL = [
     (bars.session_hour_bars, bars.SESSION_HOUR_BARS_SQL),
     (bars.local_day_bars, bars.LOCAL_DAY_BARS_SQL),
     (bars.volume_price_bars, bars.VOLUME_PRICE_BARS_SQL),
+    (bars.order_flow_bars, bars.ORDER_FLOW_BARS_SQL),
     (bars.tick_count_bars, bars.TICK_COUNT_BARS_SQL),
     (bars.equal_volume_bars, bars.EQUAL_VOLUME_BARS_SQL),
     (bars.despiked_bars, bars.DESPIKED_BARS_SQL),
@@ -36,6 +37,7 @@ PLANS_WITH_SQL = [
     (quality.reconcile_batch_and_feed, quality.RECONCILIATION_SQL),
     (quality.audit_stored_bars, quality.BAR_FAULTS_SQL),
     (quality.tick_quality_report, quality.TICK_QUALITY_SQL),
+    (quality.bar_lifetime_costs, quality.LIFETIME_COSTS_SQL),
     (quality.feed_outages, quality.FEED_OUTAGES_SQL),
     (stored_bars.fold_partial_bars, stored_bars.FOLDED_BARS_SQL),
     (stored_bars.merge_touched_bars, stored_bars.TOUCHED_BARS_SQL),
@@ -52,6 +54,8 @@ PLANS_WITH_SQL = [
     (streams.stream_snapshot_job, streams.LAST_SNAPSHOT_SQL),
     (streams.stream_state_job, streams.ON_TIME_BARS_SQL),
     (streams.stream_tick_archive, streams.TICK_ARCHIVE_SQL),
+    (streams.settle_feed_into_history, streams.SETTLED_TICKS_SQL),
+    (streams.replay_history_as_text, streams.REPLAYED_BARS_SQL),
     (streams.stream_closed_bars, streams.CLOSED_BARS_SQL),
     (streams.stream_bar_revisions, streams.BAR_REVISIONS_SQL),
     (streams.stream_late_ticks, streams.LATE_TICKS_SQL),
