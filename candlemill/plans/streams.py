@@ -5,7 +5,6 @@ clock get a replay of the lines in order of arrival, in several micro-batches.
 """
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,26 +33,30 @@ from candlemill.sources.live import spooled_lines
 from candlemill.sources.replay import Replay
 from candlemill.streaming import bursts, intake, merging, metrics, quotes, revisions, stateful
 from candlemill.streaming.drill import run_recovery_drill
-from candlemill.streaming.runtime import CATCH_UP, await_jobs
+from candlemill.streaming.runtime import CATCH_UP, Job, await_jobs
 from candlemill.streaming.service import start_live_service
 from candlemill.streaming.snapshot import start_snapshot_job
 
 _FEED_BARS_SQL = f"SELECT symbol, batch_time, {FEED_OHLC_SQL}, {TIMES_SQL} FROM feed"
 
 
-def _one_state_store_per_core(spark: SparkSession) -> AbstractContextManager:
-    """A stream's partitions are fixed when it starts, and each commits files in every batch."""
+def _catch_up(job: Callable[..., Job], stream: DataFrame, **arguments) -> None:
+    """Run ``job`` to the end of ``stream``."""
+    spark = stream.sparkSession
+    # A stream's state stores are fixed when it starts, and each commits files in every batch.
     cores = spark.sparkContext.defaultParallelism
-    return session_setting(spark, "spark.sql.shuffle.partitions", cores)
+    with session_setting(spark, "spark.sql.shuffle.partitions", cores):
+        started = job(stream, interval=CATCH_UP, **arguments)
+    await_jobs(started)
 
 
-def _run(job: Callable, stream: DataFrame, result: str, *others: str, **given) -> DataFrame:
-    """Run ``job`` to the end of ``stream`` with fresh tables, and read the one named ``result``."""
-    spark = stream.sparkSession
-    arguments = fresh_paths(spark, result, *others, "checkpoint") | given
-    with _one_state_store_per_core(spark):
-        await_jobs(job(stream, interval=CATCH_UP, **arguments))
-    return open_table(spark, arguments[result]).read()
+def _run(
+    job: Callable[..., Job], stream: DataFrame, result: str, *others: str, **given
+) -> DataFrame:
+    """``_catch_up`` with fresh tables; returns the rows of the one named ``result``."""
+    arguments = fresh_paths(stream.sparkSession, result, *others, "checkpoint") | given
+    _catch_up(job, stream, **arguments)
+    return open_table(stream.sparkSession, arguments[result]).read()
 
 
 def _replay(spark: SparkSession, data_dir: str) -> Replay:
@@ -100,9 +103,7 @@ def live_socket_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root, checkpoint = fresh_paths(spark, "tables", "checkpoint").values()
     backlog = stream_rows(spark, FEED_LINE, input_path(data_dir, "feed_lines"), limit_batches=False)
-    options = {"root": root, "checkpoint": checkpoint, "interval": CATCH_UP, "preview_rows": 0}
-    with _one_state_store_per_core(spark):
-        await_jobs(start_live_service(backlog, **options))
+    _catch_up(start_live_service, backlog, root=root, checkpoint=checkpoint, preview_rows=0)
     live = open_table(spark, f"{root}/snapshot").read().select(*BAR_KEY, F.lit(1).alias("is_live"))
     bars = open_table(spark, f"{root}/bars").read().join(live, BAR_KEY, "left")
     return bars.withColumn("is_live", F.isnotnull("is_live"))
@@ -123,7 +124,7 @@ def settle_feed_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed, upsert the archive into the tick table, and read that table back."""
     paths = fresh_paths(spark, "archive", "quarantine", "checkpoint")
     lines, ticks = stream_input(spark, data_dir, "feed_lines"), tick_table(spark, data_dir)
-    await_jobs(intake.start_archive_job(lines, interval=CATCH_UP, **paths))
+    _catch_up(intake.start_archive_job, lines, **paths)
     settle_archive(spark, archive=paths["archive"], ticks=ticks)
     return open_table(spark, ticks).read()
 
@@ -234,8 +235,7 @@ FROM feed GROUP BY ALL
 def stream_hour_day_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour and day bars kept live by following the stream of partial minute bars."""
     paths = fresh_paths(spark, "hours", "days", "checkpoint")
-    partials = stream_input(spark, data_dir, "partial_bars")
-    await_jobs(merging.start_roll_up_job(partials, interval=CATCH_UP, **paths))
+    _catch_up(merging.start_roll_up_job, stream_input(spark, data_dir, "partial_bars"), **paths)
     hours, days = (open_table(spark, paths[name]).read() for name in ("hours", "days"))
     return labelled({"hour": hours, "day": days})
 

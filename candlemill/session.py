@@ -1,5 +1,6 @@
 """Creating a Spark session, and small helpers for working with one."""
 
+import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(
     name: str = "candlemill", master: str | None = None, settings: dict[str, str] | None = None
@@ -25,16 +28,17 @@ def build_session(
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
-    """Change one session setting for the length of a ``with`` block."""
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+    """Change one session setting for the length of a short ``with`` block, one thread at a time."""
+    with _SETTINGS_LOCK:
+        previous = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            if previous is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, previous)
 
 
 @contextmanager

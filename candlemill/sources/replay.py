@@ -14,7 +14,8 @@ from candlemill.sources.scratch import scratch_folder
 ARRIVAL_ORDER = ("received_at", "line_no")
 
 _LEAST_LINES_PER_FILE = 20_000
-_MOST_LINES_PER_FILE = 2_000_000
+# A core takes one file per micro-batch, so this bounds the state that it holds.
+_MOST_LINES_PER_FILE = 500_000
 
 
 class Replay:

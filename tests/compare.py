@@ -71,7 +71,10 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 
 
 def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
-    table = actual.toArrow()
+    assert_table_rows(actual.toArrow(), expected)
+
+
+def assert_table_rows(table: pa.Table, expected: list[tuple]) -> None:
     rows = [dict(zip(table.column_names, row, strict=True)) for row in expected]
     assert_same_table(table, pa.Table.from_pylist(rows, table.schema))
 

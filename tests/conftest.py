@@ -1,12 +1,16 @@
-"""Fixtures for the session, the data folders and hand-fed streams."""
+"""Fixtures for the session, the data folders, planned crashes and hand-fed streams."""
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from candlemill.session import build_session
 from tests.awkward import write_awkward_tables
+from tests.crashes import Crashes
 from tests.rows import HandFeed, Paths, write_inputs
 
 
@@ -43,11 +47,47 @@ def empty_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def run_ahead(request, spark):
+    """Starts ``work`` for every value that the selected tests give a parameter, side by side.
+
+    A job on small tables leaves most cores idle, so this is several times faster than one by one.
+    """
+    pool = ThreadPoolExecutor(max_workers=6)
+
+    def start(parameter: str, work: Callable) -> dict[object, Future]:
+        tests = (item for item in request.session.items if parameter in item.fixturenames)
+        values = dict.fromkeys(item.callspec.params[parameter] for item in tests)
+        return {value: pool.submit(work, value) for value in values}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session")
+def plan_runs(spark, run_ahead, data_dir) -> dict[object, Future]:
+    return run_ahead("plan", lambda plan: plan(spark, data_dir).toArrow())
+
+
+@pytest.fixture
+def result(plan_runs, plan) -> pa.Table:
+    """The rows that the test's ``plan`` gives for ``data_dir``."""
+    return plan_runs[plan].result()
+
+
+@pytest.fixture(scope="session")
+def crashes():
+    planned = Crashes()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("candlemill.sources.table.publish_version", planned.publish)
+        yield planned
+
+
 @pytest.fixture
 def paths(tmp_path) -> Paths:
     return Paths(tmp_path)

@@ -2,7 +2,8 @@
 
 import os
 import time
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -47,12 +48,29 @@ def bar(symbol: str, minute: str, prices: tuple, opened: str | None, closed: str
 
 
 def write_inputs(folder: Path, **tables: list[tuple]) -> str:
-    """A data folder with all input tables; those not given are empty."""
+    """A data folder with all input tables, each in three files; those not given are empty."""
     for name, schema in INPUT_SCHEMAS.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), input_path(str(folder), name))
+        table = Path(input_path(str(folder), name))
+        table.mkdir()
+        for part in range(3):
+            rows = tables.get(name, [])[part::3]
+            pq.write_table(arrow_table(schema, rows), table / f"part-{part}.parquet")
     return str(folder)
 
 
+def input_rows(data_dir: str, name: str) -> list[dict]:
+    """An input table as Python values, for checks by brute force."""
+    return pq.read_table(input_path(data_dir, name)).to_pylist()
+
+
+def grouped(rows: Iterable[dict], key: Callable[[dict], Hashable]) -> dict[Hashable, list[dict]]:
+    """The rows of each key, in their order."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return dict(groups)
+
+
 def stored(spark: SparkSession, path: str) -> DataFrame:
     return open_table(spark, path).read()
 
