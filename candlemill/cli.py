@@ -19,6 +19,7 @@ from candlemill.session import build_session
 from candlemill.sources import live
 from candlemill.sources.catalog import CATALOG_PREFIX
 from candlemill.sources.inputs import stream_rows
+from candlemill.sources.scratch import scratch_scope
 from candlemill.streaming import (
     bursts,
     intake,
@@ -62,7 +63,7 @@ FEED_JOBS = {
     "stream-late-ticks": intake.start_late_tick_job,
     "stream-closed-bars": stateful.start_closed_bars_job,
     "stream-counted-bars": merging.start_counted_bars_job,
-    "stream-sliding-bars": stateful.start_sliding_bars_job,
+    "stream-sliding-bars": merging.start_sliding_bars_job,
     "stream-revisions": revisions.start_revision_job,
     "stream-bursts": bursts.start_burst_job,
     "stream-quotes": quotes.start_quote_job,
@@ -77,7 +78,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    arguments.run(spark or build_session(f"candlemill {arguments.command}"), arguments)
+    with scratch_scope():
+        arguments.run(spark or build_session(f"candlemill {arguments.command}"), arguments)
 
 
 def build_parser() -> argparse.ArgumentParser:

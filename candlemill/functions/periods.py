@@ -34,6 +34,13 @@ def micros(length: timedelta) -> int:
     return length // MICROSECOND
 
 
+def whole_minutes(length: timedelta) -> int:
+    """A length of time that must be one or more whole minutes, in minutes."""
+    if length < MINUTE or length % MINUTE:
+        raise ValueError(f"{length} is not a whole number of minutes")
+    return length // MINUTE
+
+
 def shift(time: Column | str, by: timedelta) -> Column:
     """``time`` moved by an exact length, whatever daylight saving does in between."""
     return F.timestamp_micros(F.unix_micros(time) + micros(by))

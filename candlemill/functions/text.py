@@ -77,7 +77,7 @@ def shortest_decimal(price: Column | str) -> Column:
     shortest = F.when((F.octet_length(usual) <= _SAFE_DIGITS) & ~usual.contains("E"), usual)
     for decimals in range(_ENOUGH_DIGITS):
         attempt = F.format_string(f"%#.{decimals}E", price)
-        shortest = shortest.when(attempt.cast("double") == price, attempt)
+        shortest = shortest.when(attempt.try_cast("double") == price, attempt)
     return shortest.otherwise(usual)
 
 

@@ -1,12 +1,16 @@
 """Jobs that build the minute, hour and day tables and keep them in step with the ticks."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.prices import has_finite_prices
 from candlemill.operators.bars import bar_key, build_bars, labelled, roll_up
+from candlemill.operators.key_filter import KeyFilter
 from candlemill.operators.ticks import has_key
 from candlemill.schemas import BAR_KEY, TIMED_BAR, TRADE
+from candlemill.session import run_together
 from candlemill.sources import catalog
 from candlemill.sources.catalog import Source, read_source
 from candlemill.sources.scratch import materialize
@@ -34,7 +38,7 @@ def build_bar_tables(
 
     Mode ``error`` refuses a target that holds bars, ``overwrite`` replaces them all, and ``upsert``
     replaces only the minutes that the source has and the bars above them. The ticks are read once:
-    hours come from the minutes and days from the hours.
+    hours and days come from the minutes.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown mode {mode!r}; choose from {WRITE_MODES}")
@@ -43,8 +47,12 @@ def build_bar_tables(
         raise FileExistsError(f"{target} already holds bars; use mode 'overwrite' or 'upsert'")
     write = Table.upsert if mode == "upsert" else Table.overwrite
     new_minutes = write(minutes, build_bars(read_source(spark, source, TRADE), "minute"))
-    new_hours = write(hours, roll_up(minutes.read(new_minutes.partitions), "hour"))
-    write(days, roll_up(hours.read_layer(new_hours), "day"))
+    whole_days = minutes.read(new_minutes.partitions)
+    run_together(
+        spark,
+        lambda: write(hours, roll_up(whole_days, "hour")),
+        lambda: write(days, roll_up(whole_days, "day")),
+    )
 
 
 def refresh_bar_tables(
@@ -53,21 +61,28 @@ def refresh_bar_tables(
     """Rebuild only those bars under ``target`` that a load touches, and return them.
 
     The records at ``load`` must already be among the ``ticks``. A corrected price can lower a high,
-    which no merge can do, so touched minutes are rebuilt from their ticks, touched hours from their
-    minutes, and touched days from their hours. Days that the load doesn't name aren't read.
+    which no merge can do, so touched minutes are rebuilt from their ticks, and touched hours and
+    days from their minutes. Days that the load doesn't name aren't read.
     """
     loaded = read_source(spark, load, TRADE).filter(has_key())
     touched = materialize(loaded.select(bar_key("minute")).distinct(), "touched-minutes")
     tables = bar_tables(spark, target)
-    days = tables["minute"].partitions_of(touched)
-    finer, rebuild, refreshed = ticks, build_bars, {}
-    for period, table in tables.items():
-        # While the keys are few enough to broadcast, Spark applies them before the aggregation.
+    dates = tables["minute"].partitions_of(touched)
+
+    def replace_touched(period: str, bars: DataFrame) -> DataFrame:
         keys = touched.select(bar_key(period, "batch_time"))
-        bars = rebuild(read_source(spark, finer, days=days), period).join(keys, BAR_KEY, "semi")
-        refreshed[period] = table.read_layer(table.upsert(bars))
-        finer, rebuild = table.root.path, roll_up
-    return labelled(refreshed)
+        return tables[period].read_layer(tables[period].upsert(bars.join(keys, BAR_KEY, "semi")))
+
+    near_load = partial(KeyFilter(touched, BAR_KEY).candidates, key=bar_key("minute"))
+    nearby_ticks = read_source(spark, ticks, TRADE, dates, near_load)
+    minutes = replace_touched("minute", build_bars(nearby_ticks, "minute"))
+    whole_days = tables["minute"].read(dates)
+    hours, days = run_together(
+        spark,
+        lambda: replace_touched("hour", roll_up(whole_days, "hour")),
+        lambda: replace_touched("day", roll_up(whole_days, "day")),
+    )
+    return labelled({"minute": minutes, "hour": hours, "day": days})
 
 
 def roll_up_stored_bars(spark: SparkSession, *, source: Source, target: str) -> DataFrame:

@@ -1,34 +1,34 @@
-"""Finding, without a shuffle, the rows of a big table that a smaller one has no key for.
+"""Finding, without a shuffle, the rows of a big table that a smaller one can have no key for.
 
-The smaller table's keys are reduced to a Bloom filter, held as a table of 64-bit words. It never
-has more than ``2 ** _WORD_BITS`` rows, however many keys there are, so it is safe to broadcast. With
-millions of keys it rules out fewer rows, but it never rules out one that has a partner.
+Keys are hashed into ``BUCKETS`` buckets, and only the numbers of the buckets in use are broadcast,
+so the broadcast has a fixed bound however many keys there are. With millions of keys fewer rows are
+ruled out, but never one that has a partner.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WORD_BITS = 20
-_BITS_PER_KEY = 4
+BUCKETS = 1 << 22
 
+Key = Sequence[Column | str]
 
-def split_by_keys(
-    rows: DataFrame, others: DataFrame, key: Sequence[Column | str]
-) -> tuple[DataFrame, DataFrame]:
-    """``rows`` in two parts: those whose ``key`` may occur in ``others``, and all the rest."""
-    digest = F.xxhash64(*key)
-    word_no = F.shiftrightunsigned(digest, 64 - _WORD_BITS)
-    bits = reduce(Column.bitwiseOR, (_bit(digest, place) for place in range(_BITS_PER_KEY)))
-    words = others.groupBy(word_no.alias("word_no")).agg(F.bit_or(bits).alias("word"))
-    probed = rows.join(F.broadcast(words), word_no == F.col("word_no"), "left")
-    may_occur = F.coalesce("word", F.lit(0)).bitwiseAND(bits) == bits
-    return tuple(probed.filter(side).select(rows.columns) for side in (may_occur, ~may_occur))
 
+class KeyFilter:
+    """The values that ``key`` takes in ``rows``, for sifting other rows by a key of that type."""
 
-def _bit(digest: Column, place: int) -> Column:
-    """A word with the one bit set that the digest's six bits at ``place`` name."""
-    position = F.shiftright(digest, 6 * place).bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+    def __init__(self, rows: DataFrame, key: Key) -> None:
+        self._in_use = F.broadcast(rows.select(_bucket(key).alias("key_bucket")).distinct())
+
+    def candidates(self, rows: DataFrame, key: Key) -> DataFrame:
+        """All rows that have a partner, and a few that don't."""
+        return rows.join(self._in_use, _bucket(key) == F.col("key_bucket"), "semi")
+
+    def others(self, rows: DataFrame, key: Key) -> DataFrame:
+        """The rows that aren't ``candidates``."""
+        return rows.join(self._in_use, _bucket(key) == F.col("key_bucket"), "anti")
+
+
+def _bucket(key: Key) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(BUCKETS))

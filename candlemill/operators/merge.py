@@ -64,6 +64,13 @@ def fold_partials(partials: DataFrame) -> DataFrame:
     return folded.select(*BAR_KEY, *BAR_VALUES, "batches")
 
 
+def slide(minute_bars: DataFrame, minutes: int) -> DataFrame:
+    """Merge minute bars of a feed into periods that begin at every whole minute and so overlap."""
+    period = F.window("batch_time", f"{minutes} minutes", "1 minute")
+    by_period = minute_bars.groupBy("symbol", period["start"].alias("window_start"))
+    return by_period.agg(*merged_feed_values(), F.sum("tick_count").alias("tick_count"))
+
+
 def merge_bars(new: DataFrame, stored: DataFrame, keep_untouched: bool = False) -> DataFrame:
     """Merge new bars into stored ones; both sides hold one row per key. New bars win ties.
 

@@ -58,6 +58,11 @@ def greatest_before(value: Column | str) -> Lookback:
     return Lookback(as_column(value), F.max, lambda values, _: F.max(values), F.greatest)
 
 
+def least_before(value: Column | str) -> Lookback:
+    """The minimum over all earlier rows; null on the first row."""
+    return Lookback(as_column(value), F.min, lambda values, _: F.min(values), F.least)
+
+
 def earlier(window: WindowSpec) -> WindowSpec:
     """The frame of all rows before the current one."""
     return window.rowsBetween(Window.unboundedPreceding, -1)
@@ -70,12 +75,11 @@ def so_far(window: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Series:
-    """One sequence of rows per ``keys``, in the order of ``time`` and then ``ties``."""
+    """One sequence of rows per ``keys``, in the order of ``time``, which must not tie."""
 
     time: str
     slice_length: timedelta
     keys: tuple[str, ...] = ("symbol",)
-    ties: tuple[str, ...] = ()
 
     @property
     def slice_key(self) -> list[str]:
@@ -84,7 +88,7 @@ class Series:
     @property
     def within_slice(self) -> WindowSpec:
         """The rows of one slice, in order."""
-        return Window.partitionBy(*self.slice_key).orderBy(self.time, *self.ties)
+        return Window.partitionBy(*self.slice_key).orderBy(self.time)
 
     @property
     def across_slices(self) -> WindowSpec:
@@ -109,17 +113,16 @@ class Series:
         This prepares a pass over Arrow batches, and shuffles only if the rows aren't in place yet.
         """
         marked = sliced.withColumn("starts_slice", F.row_number().over(self.within_slice) == 1)
-        return marked.sortWithinPartitions(*self.slice_key, self.time, *self.ties)
+        return marked.sortWithinPartitions(*self.slice_key, self.time)
 
     def look_back(self, rows: DataFrame, **lookbacks: Lookback) -> DataFrame:
         """Slice the rows and add one column per lookback. The rows are shuffled once."""
         sliced = self.sliced(rows)
-        order = F.struct(self.time, *self.ties) if self.ties else F.col(self.time)
         earlier_rows, earlier_slices = earlier(self.within_slice), earlier(self.across_slices)
         summaries, carried, own, combined = [], {}, {}, {}
         for name, lookback in lookbacks.items():
             carry = f"{name}_carried"
-            summaries.append(lookback.summary(lookback.value, order).alias(carry))
+            summaries.append(lookback.summary(lookback.value, F.col(self.time)).alias(carry))
             carried[carry] = lookback.running(F.col(carry)).over(earlier_slices)
             own[name] = lookback.running(lookback.value).over(earlier_rows)
             combined[name] = lookback.combine(F.col(name), F.col(carry))
@@ -148,7 +151,7 @@ class Series:
         has_inner = F.col("rows_behind") + F.col("rows_ahead") >= before + after
         inner = placed.filter(has_inner).withColumns(columns(within)).filter(is_inner)
         rims = placed.filter(F.least("rows_behind", "rows_ahead") < before + after)
-        along_rims = Window.partitionBy(*self.keys).orderBy(self.time, *self.ties)
+        along_rims = Window.partitionBy(*self.keys).orderBy(self.time)
         outer = rims.withColumns(columns(along_rims)).filter(~is_inner)
         return inner.unionByName(outer).drop(SLICE, *margins)
 

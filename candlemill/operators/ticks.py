@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.periods import HOUR, REGULAR_SESSION, TradingSession, floor_time
 from candlemill.functions.prices import is_finite
-from candlemill.operators.key_filter import split_by_keys
+from candlemill.operators.key_filter import KeyFilter
 from candlemill.operators.series import TICK_SERIES, Series, earlier, so_far
 from candlemill.schemas import TICK_KEY, TRADE
 
@@ -58,7 +58,9 @@ def overlay_feed(history: DataFrame, feed: DataFrame) -> DataFrame:
     of the history in which the feed has ticks are shuffled.
     """
     stored = history.filter(is_finite("price")).select(*TICK_KEY, F.col("price").alias("stored"))
-    overlapping, alone = split_by_keys(stored, feed, [floor_time("tx_time", HOUR)])
+    hour = [floor_time("tx_time", HOUR)]
+    feed_hours = KeyFilter(feed, hour)
+    overlapping, alone = feed_hours.candidates(stored, hour), feed_hours.others(stored, hour)
     both = overlapping.unionByName(feed.select(*TRADE.names, "line_no"), allowMissingColumns=True)
     decided = both.groupBy(TICK_KEY).agg(
         F.coalesce(F.max_by("price", "line_no"), F.max("stored")).alias("price"),

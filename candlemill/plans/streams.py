@@ -1,7 +1,8 @@
 """The streaming jobs, run over a recorded feed until it is used up.
 
 Jobs that take rows in any order follow the recorded files as they are. Jobs that go by the arrival
-clock get a replay of the lines in order of arrival, in several micro-batches.
+clock get a replay of the lines in order of arrival: they stop after each part of it, and resume from
+their checkpoint for the next.
 """
 
 from collections.abc import Callable
@@ -59,8 +60,22 @@ def _run(
     return open_table(stream.sparkSession, arguments[result]).read()
 
 
-def _replay(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(read_input(spark, data_dir, "feed_lines"))
+def _follow_feed(
+    spark: SparkSession, data_dir: str, job: Callable[..., Job], *tables: str, **given
+) -> DataFrame:
+    """``_run`` on the recorded feed's files."""
+    return _run(job, stream_input(spark, data_dir, "feed_lines"), *tables, **given)
+
+
+def _replay_feed(
+    spark: SparkSession, data_dir: str, job: Callable[..., Job], result: str, *others: str
+) -> DataFrame:
+    """``_run`` on the recorded feed's lines in order of arrival."""
+    paths = fresh_paths(spark, result, *others, "checkpoint")
+    with Replay(read_input(spark, data_dir, "feed_lines")) as replay:
+        for lines in replay:
+            _catch_up(job, lines, **paths)
+    return open_table(spark, paths[result]).read()
 
 
 def stream_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +92,8 @@ SELECT {BAR_COLUMNS_SQL} FROM merged
 
 def stream_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a rolling snapshot of the last two minutes' bars; returns the last one."""
-    with _replay(spark, data_dir) as replay:
-        return _run(start_snapshot_job, replay.release(), "snapshot", "quarantine", preview_rows=3)
+    tables = "snapshot", "quarantine"
+    return _follow_feed(spark, data_dir, start_snapshot_job, *tables, preview_rows=3)
 
 
 LAST_SNAPSHOT_SQL = f"""
@@ -89,8 +104,7 @@ WHERE batch_time > (SELECT max(received_at) FROM feed_lines) - INTERVAL 2 MINUTE
 
 def stream_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed's ticks and upsert minute bars that are remembered for three minutes."""
-    with _replay(spark, data_dir) as replay:
-        return _run(stateful.start_state_job, replay.release(), "bars", "archive", "quarantine")
+    return _replay_feed(spark, data_dir, stateful.start_state_job, "bars", "archive", "quarantine")
 
 
 ON_TIME_BARS_SQL = f"WITH {FEED_SQL} {_FEED_BARS_SQL} WHERE NOT late GROUP BY ALL"
@@ -111,8 +125,7 @@ def live_socket_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tick_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed's ticks by symbol and time, so that resent lines never double."""
-    lines = stream_input(spark, data_dir, "feed_lines")
-    return _run(intake.start_archive_job, lines, "archive", "quarantine")
+    return _follow_feed(spark, data_dir, intake.start_archive_job, "archive", "quarantine")
 
 
 TICK_ARCHIVE_SQL = f"""
@@ -152,8 +165,7 @@ FROM {FINITE_TICKS_SQL} WHERE regexp_full_match(symbol, '[^,\r\n]+') GROUP BY AL
 
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each minute bar exactly once, when it can no longer change."""
-    with _replay(spark, data_dir) as replay:
-        return _run(stateful.start_closed_bars_job, replay.release(), "bars")
+    return _replay_feed(spark, data_dir, stateful.start_closed_bars_job, "bars")
 
 
 CLOSED_BARS_SQL = f"""
@@ -165,8 +177,7 @@ GROUP BY ALL
 
 def stream_bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the full value of every bar touched in each 20 seconds of arrival."""
-    with _replay(spark, data_dir) as replay:
-        return _run(revisions.start_revision_job, replay.release(), "revisions")
+    return _replay_feed(spark, data_dir, revisions.start_revision_job, "revisions")
 
 
 BAR_REVISIONS_SQL = f"""
@@ -186,7 +197,7 @@ GROUP BY symbol, batch_time, interval_start
 
 def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the ticks that arrive after their bar has expired to a side table."""
-    return _run(intake.start_late_tick_job, stream_input(spark, data_dir, "feed_lines"), "late")
+    return _follow_feed(spark, data_dir, intake.start_late_tick_job, "late")
 
 
 LATE_TICKS_SQL = f"""
@@ -199,8 +210,7 @@ FROM feed WHERE late
 
 def stream_feed_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, ticks, rejects, late ticks and rate for every 30 seconds of arrival."""
-    with _replay(spark, data_dir) as replay:
-        return _run(metrics.start_throughput_job, replay.release(), "metrics")
+    return _replay_feed(spark, data_dir, metrics.start_throughput_job, "metrics")
 
 
 FEED_THROUGHPUT_SQL = f"""
@@ -214,8 +224,7 @@ FROM parsed GROUP BY ALL
 
 def stream_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of how late ticks arrive in each hour."""
-    with _replay(spark, data_dir) as replay:
-        return _run(metrics.start_delay_job, replay.release(), "metrics")
+    return _replay_feed(spark, data_dir, metrics.start_delay_job, "metrics")
 
 
 def stream_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,8 +279,7 @@ ASOF LEFT JOIN {POSITIVE_TICKS_SQL} AS h ON n.symbol = h.symbol AND midnight > h
 
 def stream_sliding_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling five-minute bars that advance every minute."""
-    with _replay(spark, data_dir) as replay:
-        return _run(stateful.start_sliding_bars_job, replay.release(), "bars")
+    return _follow_feed(spark, data_dir, merging.start_sliding_bars_job, "bars")
 
 
 SLIDING_BARS_SQL = f"""
@@ -284,8 +292,7 @@ FROM feed, range(5) AS steps(back) WHERE NOT late GROUP BY ALL
 
 def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per burst of trading; a burst ends after a minute of silence."""
-    with _replay(spark, data_dir) as replay:
-        return _run(bursts.start_burst_job, replay.release(), "bursts")
+    return _replay_feed(spark, data_dir, bursts.start_burst_job, "bursts")
 
 
 TRADING_BURSTS_SQL = f"""
@@ -304,8 +311,7 @@ FROM numbered GROUP BY symbol, burst
 
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a symbol's newest price jumps by more than five percent."""
-    with _replay(spark, data_dir) as replay:
-        return _run(quotes.start_alert_job, replay.release(), "alerts")
+    return _replay_feed(spark, data_dir, quotes.start_alert_job, "alerts")
 
 
 PRICE_JUMP_ALERTS_SQL = f"""

@@ -8,10 +8,12 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Results never depend on these. Parquet keeps min/max statistics for microsecond timestamps but not
-# for Spark's legacy default, so the second setting lets time filters skip row groups.
+# Results never depend on these.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line behind each column would slow down every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Unlike Spark's legacy default, this type has statistics by which time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 

@@ -12,7 +12,7 @@ from candlemill.operators.ticks import latest_values
 from candlemill.schemas import BAR_KEY, DOUBLE, INT, LONG, TEXT, TICK_KEY, TIME, schema_of
 from candlemill.sources.files import Location
 from candlemill.sources.partitions import UNDIVIDED, ByDay, ByMonth, OpenOrByDay
-from candlemill.sources.table import WRITE_NO, Table, TableKind
+from candlemill.sources.table import WRITE_NO, Sieve, Table, TableKind
 from candlemill.sources.versions import read_version
 
 # What a batch job reads: the path of one of these tables, the path of plain Parquet, a table in
@@ -38,10 +38,12 @@ def read_source(
     source: Source,
     schema: StructType | None = None,
     days: list[str] | None = None,
+    sieve: Sieve | None = None,
 ) -> DataFrame:
     """The columns of ``schema``, or all, from a source.
 
-    ``days`` spares the other days' files of a table. Other sources ignore it, so filter as well.
+    ``days`` and ``sieve`` spare a table the work on rows that the caller has no use for. Other
+    sources ignore them, so the caller must filter as well.
     """
     if isinstance(source, DataFrame):
         rows = source
@@ -49,7 +51,8 @@ def read_source(
         rows = spark.table(source.removeprefix(CATALOG_PREFIX))
     elif read_version(Location(spark, source)).kind:
         table = open_table(spark, source)
-        rows = table.read(None if days is None else table.kind.partitioning.covering(days))
+        partitions = None if days is None else table.kind.partitioning.covering(days)
+        rows = table.read(partitions, sieve=sieve)
     else:
         return (spark.read.schema(schema) if schema else spark.read).parquet(source)
     return rows.select([rows[one.name].cast(one.dataType) for one in schema]) if schema else rows
@@ -163,13 +166,6 @@ SNAPSHOT = _define(
     fold=_last_write_wins,
     tie_breakers=_SEQUENCES,
 )
-SLIDING_BARS = _define(
-    "sliding bars",
-    schema=schema_of(schema_of(symbol=TEXT, window_start=TIME), schemas.OHLC, tick_count=LONG),
-    key=["symbol", "window_start"],
-    partitioning=ByDay("window_start"),
-    fold=_last_write_wins,
-)
 BAR_REVISIONS = _define(
     "bar revisions",
     schema=schema_of(
@@ -202,6 +198,14 @@ COUNTED_BARS = _define(
     fold=_merge_and_count_bars,
     tie_breakers=_SEQUENCES,
 )
+SLIDING_BARS = _define(
+    "sliding bars",
+    schema=schema_of(schema_of(symbol=TEXT, window_start=TIME), schemas.OHLC, tick_count=LONG),
+    key=["symbol", "window_start"],
+    partitioning=ByDay("window_start"),
+    fold=_merge_and_count_bars,
+    tie_breakers=schema_of(_SEQUENCES, open_time=TIME, close_time=TIME),
+)
 GROWING_COARSE_BARS = _define(
     "growing coarse bars",
     schema=schemas.TIMED_BAR,

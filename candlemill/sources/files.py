@@ -1,7 +1,9 @@
 """The few file operations that DataFrames don't offer, on any file system Spark can reach."""
 
+from functools import cached_property
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -19,39 +21,37 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
-    def _open(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _handle(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def absolute(self) -> str:
         """The path with its scheme, so that it means the same from any working directory."""
-        system, path = self._open()
-        return system.makeQualified(path).toString()
+        return self._system.makeQualified(self._handle).toString()
 
     def exists(self) -> bool:
-        system, path = self._open()
-        return system.exists(path)
+        return self._system.exists(self._handle)
 
     def size(self) -> int:
         """Bytes in the file, or in all files under the folder."""
-        system, path = self._open()
-        return system.getContentSummary(path).getLength()
+        return self._system.getContentSummary(self._handle).getLength()
 
     def names(self, prefix: str = "") -> list[str]:
         """Sorted names of the entries that start with ``prefix``; none if the folder is missing."""
-        system, path = self._open()
-        if not system.exists(path):
+        if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in system.listStatus(path))
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._handle))
         return sorted(name for name in names if name.startswith(prefix))
 
     def make_folder(self) -> None:
-        system, path = self._open()
-        system.mkdirs(path)
+        self._system.mkdirs(self._handle)
 
     def read_text(self) -> str:
-        system, path = self._open()
-        stream = system.open(path)
+        stream = self._system.open(self._handle)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -59,9 +59,8 @@ class Location:
 
     def publish_text(self, text: str) -> "OwnPath":
         """Create the file so that it appears whole or not at all. It must not exist yet."""
-        draft = Location(self.spark, self.path.rpartition("/")[0]) / f"_draft-{uuid4().hex}"
-        system, path = draft._open()
-        stream = system.create(path, False)
+        draft = Location(self.spark, self.path.rpartition("/")[0]).new_child("_draft")
+        stream = self._system.create(draft._handle, False)
         try:
             stream.write(text.encode())
         finally:
@@ -71,18 +70,13 @@ class Location:
 
     def move_to(self, target: "Location") -> None:
         """Rename within one file system, refusing to replace anything."""
-        system, path = self._open()
-        if target.exists():
+        if self._system.exists(target._handle):
             raise FileExistsError(target.path)
-        if not system.rename(path, target._open()[1]):
+        if not self._system.rename(self._handle, target._handle):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def set_modified(self, epoch_millis: int) -> None:
-        system, path = self._open()
-        system.setTimes(path, epoch_millis, -1)
-
     def new_child(self, prefix: str) -> "OwnPath":
-        """A folder inside this one under a name that nothing else has used."""
+        """A path inside this folder under a name that nothing else has used."""
         return OwnPath(self.spark, f"{self.path}/{prefix}-{uuid4().hex}")
 
 
@@ -90,5 +84,4 @@ class OwnPath(Location):
     """A file or folder made by this run: the only kind of path that the library ever removes."""
 
     def remove(self) -> None:
-        system, path = self._open()
-        system.delete(path, True)
+        self._system.delete(self._handle, True)

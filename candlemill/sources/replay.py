@@ -1,43 +1,47 @@
 """Playing a recorded feed back as a stream, in the order in which it arrived.
 
 Jobs that expire state by the arrival clock need that order, and the files of a stored feed don't
-promise it. A replay sorts the lines into files of consecutive ranges and hands those out in turn.
+promise it. A replay deals the lines out into parts that cover consecutive stretches of arrival,
+without a shuffle, and moves one part at a time into the folder that the stream follows.
 """
 
 import math
-import time
+from collections.abc import Iterator
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlemill.sources.scratch import scratch_folder
 
-ARRIVAL_ORDER = ("received_at", "line_no")
-
+# A part becomes one micro-batch, so this bounds the work and the new state of each task.
+_MOST_LINES_PER_CORE = 2_000_000
 _LEAST_LINES_PER_FILE = 20_000
-# A core takes one file per micro-batch, so this bounds the state that it holds.
-_MOST_LINES_PER_FILE = 500_000
 
 
 class Replay:
     """A feed staged in the shared folder, to be used in a ``with`` block that removes it again.
 
-    There are ``least_batches`` micro-batches, and more once each would overfill the cluster.
+    It is cut into ``least_parts``, and more once a part would overfill the cluster. Lines with the
+    same ``received_at`` stay together, so a feed with few distinct arrivals can have fewer parts.
     """
 
-    def __init__(self, lines: DataFrame, least_batches: int = 2) -> None:
-        self._spark, self._schema = lines.sparkSession, lines.schema
-        self._folder = scratch_folder(self._spark, "replay")
+    def __init__(self, lines: DataFrame, least_parts: int = 2) -> None:
+        spark = lines.sparkSession
+        self._folder = scratch_folder(spark, "replay")
         self._staged, self._inbox = self._folder / "staged", self._folder / "inbox"
-        self._clock = time.time_ns() // 1_000_000
-
-        size, cores = lines.count(), self._spark.sparkContext.defaultParallelism
-        batches = max(least_batches, math.ceil(size / (cores * _MOST_LINES_PER_FILE)))
-        self._files_per_batch = min(cores, 1 + size // (batches * _LEAST_LINES_PER_FILE))
-        ranges = lines.repartitionByRange(batches * self._files_per_batch, *ARRIVAL_ORDER)
-        ranges.write.parquet(self._staged.path)
-        files = self._staged.names("part-")
-        self._waiting = sorted(files, key=lambda name: int(name.split("-")[1]))
+
+        size, cores = lines.count(), spark.sparkContext.defaultParallelism
+        parts = max(least_parts, math.ceil(size / (cores * _MOST_LINES_PER_CORE)))
+        lines_per_file = max(_LEAST_LINES_PER_FILE, math.ceil(size / (parts * cores)))
+        writer = _with_part(lines, parts).write.option("maxRecordsPerFile", lines_per_file)
+        writer.partitionBy("part").parquet(self._staged.path)
+
+        numbers = (name.removeprefix("part=") for name in self._staged.names("part="))
+        self._waiting = sorted(numbers, key=int)
         self._inbox.make_folder()
+        reader = spark.readStream.schema(lines.schema).option("recursiveFileLookup", True)
+        self._stream = reader.parquet(self._inbox.path)
 
     def __enter__(self) -> "Replay":
         return self
@@ -45,14 +49,25 @@ class Replay:
     def __exit__(self, *_) -> None:
         self._folder.remove()
 
-    def release(self, batches: int | None = None) -> DataFrame:
-        """Let the next ``batches`` arrive, or all that are left, and return the stream."""
-        count = len(self._waiting) if batches is None else batches * self._files_per_batch
-        for name in self._waiting[:count]:
-            # Spark takes files in the order of their modification times.
-            self._clock += 1_000
-            (self._staged / name).set_modified(self._clock)
-            (self._staged / name).move_to(self._inbox / name)
-        del self._waiting[:count]
-        reader = self._spark.readStream.option("maxFilesPerTrigger", self._files_per_batch)
-        return reader.schema(self._schema).parquet(self._inbox.path)
+    def __iter__(self) -> Iterator[DataFrame]:
+        """The stream after each further part has arrived. Use it up before asking for the next."""
+        yield self.release(1)
+        while self._waiting:
+            yield self.release(1)
+
+    def release(self, parts: int | None = None) -> DataFrame:
+        """Let the next ``parts`` arrive at once, or all that are left, and return the stream."""
+        for number in self._waiting[:parts]:
+            (self._staged / f"part={number}").move_to(self._inbox / number)
+        del self._waiting[:parts]
+        return self._stream
+
+
+def _with_part(lines: DataFrame, parts: int) -> DataFrame:
+    """Number the lines' stretches of arrival, which hold about equally many lines each."""
+    timed = lines.withColumn("arrival", F.unix_micros("received_at").cast("double"))
+    shares = [number / parts for number in range(1, parts)]
+    cuts = timed.approxQuantile("arrival", shares, relativeError=0.01 / parts) or [0.0]
+    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    numbered = Bucketizer(splits=splits, inputCol="arrival", outputCol="part").transform(timed)
+    return numbered.select(*lines.columns, F.col("part").cast("int"))

@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +10,8 @@ from candlemill.sources.files import Location, OwnPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scopes: list[list[OwnPath]] = []
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -23,7 +27,24 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnPath:
     """A new folder in the shared folder."""
-    return (shared_folder(spark) / "candlemill").new_child(purpose)
+    folder = (shared_folder(spark) / "candlemill").new_child(purpose)
+    if _open_scopes:
+        _open_scopes[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of a ``with`` block, remove the scratch folders that this process made in it.
+
+    Results are read lazily from those folders, so use them up inside the block.
+    """
+    _open_scopes.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_scopes.pop():
+            folder.remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.operators.key_filter import split_by_keys
+from candlemill.operators.key_filter import KeyFilter
 from candlemill.schemas import LONG, schema_of
 from candlemill.sources.files import Location, OwnPath
 from candlemill.sources.partitions import Partitioning
@@ -43,9 +43,13 @@ PARTITION = "part"
 LAYERS_PER_MERGE = 16
 # A replaced layer stays for this many more versions, for readers that are still scanning it.
 VERSIONS_KEPT = 64
-# While changes are smaller than this share of the rows below them, scanning those rows twice to
-# shuffle only the changed keys is cheaper than shuffling them all.
-_FEW_CHANGES = 1 / 3
+# While changes are smaller than this share of the rows below them, and few enough for a key filter
+# to tell them apart, scanning those rows twice to shuffle only the changed keys is the cheaper way.
+_FEW_CHANGES_SHARE = 1 / 3
+_FEW_CHANGES_BYTES = 64 << 20
+
+# Keeps or drops rows by their key alone.
+Sieve = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -114,11 +118,19 @@ class Table:
         return sorted(row[0] for row in names.select(F.col(PARTITION).cast("string")).collect())
 
     def read(
-        self, partitions: Iterable[str] | None = None, tie_breakers: bool = False
+        self,
+        partitions: Iterable[str] | None = None,
+        tie_breakers: bool = False,
+        sieve: Sieve | None = None,
     ) -> DataFrame:
-        """The newest version, one row per key; only the named partitions' files are scanned."""
+        """The newest version, one row per key.
+
+        Only the named partitions' files are scanned, and only what ``sieve`` keeps is shuffled.
+        """
         layers = self.version().layers
-        rows = self._folded(layers if partitions is None else narrowed(layers, set(partitions)))
+        if partitions is not None:
+            layers = narrowed(layers, set(partitions))
+        rows = self._folded(layers, sieve)
         return rows if tie_breakers else rows.select(self.kind.schema.names)
 
     def read_layer(self, layer: Layer) -> DataFrame:
@@ -183,21 +195,26 @@ class Table:
     def _partition_path(self, folder: str, partition: str) -> str:
         return f"{self.root.path}/data/{folder}/{PARTITION}={partition}"
 
-    def _folded(self, layers: list[Layer]) -> DataFrame:
+    def _folded(self, layers: list[Layer], sieve: Sieve | None = None) -> DataFrame:
         """One row per key. Rows that no change can concern go past the shuffle."""
+
+        def scan(some: list[Layer]) -> DataFrame:
+            return sieve(self._scan(some)) if sieve else self._scan(some)
+
         base, changes = base_and_changes(layers) if self.kind.fold else (layers, [])
-        changed = partitions_in(changes)
+        changed, key = partitions_in(changes), self.kind.key
         settled, below = narrowed(base, partitions_in(base) - changed), narrowed(base, changed)
-        parts = [self._scan(settled)] if settled or not changes else []
+        parts = [scan(settled)] if settled or not changes else []
         if changes:
-            if estimated_bytes(changes) < _FEW_CHANGES * estimated_bytes(below):
-                newer = self._scan(changes)
-                concerned, unconcerned = split_by_keys(self._scan(below), newer, self.kind.key)
-                parts.append(unconcerned)
-                contested = concerned.union(newer)
+            few = min(_FEW_CHANGES_SHARE * estimated_bytes(below), _FEW_CHANGES_BYTES)
+            if estimated_bytes(changes) < few and not sieve:
+                older, newer = scan(below), scan(changes)
+                changed_keys = KeyFilter(newer, key)
+                parts.append(changed_keys.others(older, key))
+                contested = changed_keys.candidates(older, key).union(newer)
             else:
-                contested = self._scan(below + changes)
-            parts.append(contested.groupBy(self.kind.key).agg(*self.kind.fold(self.kind)))
+                contested = scan(below + changes)
+            parts.append(contested.groupBy(key).agg(*self.kind.fold(self.kind)))
         return reduce(DataFrame.union, (part.select(self.kind.stored.names) for part in parts))
 
     def _scan(self, layers: list[Layer]) -> DataFrame:

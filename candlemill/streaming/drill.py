@@ -32,13 +32,12 @@ def run_recovery_drill(recorded: DataFrame, *, bars: str, checkpoint: str) -> li
         )
         await_jobs(job)
 
-    with Replay(recorded, least_batches=3) as replay:
+    with Replay(recorded, least_parts=3) as replay:
         run(replay.release(1))
-        the_rest = replay.release()
         try:
-            run(the_rest, after_write=crash)
+            run(replay.release(1), after_write=crash)
         except StreamingQueryException:
             if not crashed:
                 raise
-        run(the_rest)
+        run(replay.release())
     return crashed

@@ -1,19 +1,28 @@
-"""Jobs that accept ticks of any lateness by merging each micro-batch's bars into a table.
+"""Jobs that take their input in any order by merging each micro-batch's bars into a table.
 
 They keep no state in memory and never read the history that they add to: a batch writes the bars of
 its own rows, and the table merges them with the stored ones.
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candlemill.functions.periods import MINUTE, whole_minutes
 from candlemill.operators.bars import bar_key, build_feed_bars
-from candlemill.operators.feed import MILLIS, FeedFormat, parse_ticks, valid_ticks
-from candlemill.operators.merge import merged_values
+from candlemill.operators.feed import (
+    BAR_LIFETIME,
+    MILLIS,
+    FeedFormat,
+    is_late,
+    parse_ticks,
+    valid_ticks,
+)
+from candlemill.operators.merge import merged_values, slide
 from candlemill.session import cached, run_together
 from candlemill.sources import catalog
 from candlemill.sources.table import Table
@@ -74,6 +83,31 @@ def start_counted_bars_job(
     return start_batches(parse_ticks(lines, feed_format), add, checkpoint, interval)
 
 
+def start_sliding_bars_job(
+    lines: DataFrame,
+    *,
+    bars: str,
+    checkpoint: str,
+    interval: Interval = DEFAULT_INTERVAL,
+    length: timedelta = 5 * MINUTE,
+    lifetime: timedelta = BAR_LIFETIME,
+    feed_format: FeedFormat = MILLIS,
+) -> StreamingQuery:
+    """Keep a table of rolling bars that advance every minute, unfinished ones included.
+
+    Late ticks are ignored. Ticks are reduced to minute bars first, so it is bars and not ticks that
+    are copied into the overlapping periods.
+    """
+    minutes = whole_minutes(length)
+    table = Table(lines.sparkSession, bars, catalog.SLIDING_BARS).create()
+
+    def add(ticks: DataFrame, batch: MicroBatch) -> None:
+        table.upsert(slide(build_feed_bars(ticks), minutes), batch)
+
+    on_time = parse_ticks(lines, feed_format).filter(~is_late(lifetime))
+    return start_batches(on_time, add, checkpoint, interval)
+
+
 def start_roll_up_job(
     partials: DataFrame,
     *,

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.functions.periods import MINUTE, utc_date
+from candlemill.functions.periods import HOUR, utc_date
 from candlemill.functions.prices import relative_change
 from candlemill.operators.feed import MILLIS, FeedFormat, parse_ticks
 from candlemill.operators.returns import days_of_symbol, trading_days
-from candlemill.operators.series import Series, greatest_before
+from candlemill.operators.series import Series, least_before
 from candlemill.operators.ticks import latest_prices
-from candlemill.schemas import TRADE
+from candlemill.schemas import TICK_KEY, TRADE
 from candlemill.session import cached
 from candlemill.sources import catalog
 from candlemill.sources.scratch import materialize
@@ -18,7 +18,7 @@ from candlemill.sources.table import Table
 from candlemill.sources.versions import MicroBatch
 from candlemill.streaming.runtime import DEFAULT_INTERVAL, Interval, start_batches
 
-_ARRIVALS = Series("received_at", 10 * MINUTE, ties=("line_no",))
+_NEWEST_FIRST = Series("countdown", HOUR)
 
 
 def start_quote_job(
@@ -87,28 +87,35 @@ def start_alert_job(
     newest = Table(spark, f"{checkpoint}/newest-prices", catalog.NEWEST_PRICES).create()
 
     def check(ticks: DataFrame, batch: MicroBatch) -> None:
-        with cached(ticks), cached(fresh_ticks(ticks, newest.read())) as fresh:
+        # The known prices have no arrival, which ranks them before all of the batch's ticks.
+        with_known = ticks.unionByName(newest.read(), allowMissingColumns=True)
+        with cached(first_arrivals(with_known)) as firsts:
             # Alerts go first: until they are stored, a replay must find the old prices.
-            table.upsert(fresh.filter(F.abs("price_change") > threshold), batch)
-            newest.overwrite(latest_prices(fresh), batch)
+            table.upsert(fresh_changes(firsts).filter(F.abs("price_change") > threshold), batch)
+            newest.overwrite(latest_prices(firsts), batch)
 
     priced = parse_ticks(lines, feed_format).filter(F.col("price") > 0)
     return start_batches(priced, check, checkpoint, interval)
 
 
-def fresh_ticks(ticks: DataFrame, known: DataFrame) -> DataFrame:
+def first_arrivals(ticks: DataFrame) -> DataFrame:
+    """One feed tick per symbol and time: the first to arrive. The others can never be fresh."""
+    first = F.min(F.struct("received_at", "line_no", "price")).alias("first")
+    return ticks.groupBy(TICK_KEY).agg(first).select(*TICK_KEY, "first.*")
+
+
+def fresh_changes(firsts: DataFrame) -> DataFrame:
     """The ticks that were their symbol's newest on arrival, with the change from the one before.
 
-    ``known`` holds each symbol's newest tick from before all of ``ticks``. These are treated as the
-    first to arrive, so they are returned too, without a change.
+    A tick is fresh if it came before all newer ones, and the first of those to come is the next
+    fresh tick. So ``first_arrivals`` are walked by their own times, newest first, where no stretch
+    can hold more than a tick per instant. By arrival, a flood after an outage would be one stretch.
     """
-    long_ago = F.lit("0001-01-01T00:00:00Z").cast("timestamp")
-    both = ticks.unionByName(known.withColumn("received_at", long_ago), allowMissingColumns=True)
-    # Arrival is inverted, so that of the ticks with the greatest time the first to come wins.
-    arrival = (F.bitwise_not(F.unix_micros("received_at")), F.bitwise_not("line_no"))
+    tick = F.struct("received_at", "line_no", "tx_time", "price")
+    backwards = firsts.withColumn("countdown", F.timestamp_micros(-F.unix_micros("tx_time")))
     return (
-        _ARRIVALS.look_back(both, newest=greatest_before(F.struct("tx_time", *arrival, "price")))
-        .filter(F.isnull("newest") | (F.col("tx_time") > F.col("newest.tx_time")))
-        .select("line_no", *TRADE.names, F.col("newest.price").alias("previous_price"))
+        _NEWEST_FIRST.look_back(backwards, successor=least_before(tick))
+        .filter(tick < F.col("successor"))
+        .select("symbol", "successor.*", F.col("price").alias("previous_price"))
         .withColumn("price_change", relative_change("price", "previous_price"))
     )

@@ -10,7 +10,7 @@ from candlemill.operators.feed import BAR_LIFETIME, MILLIS, FeedFormat, line_cou
 from candlemill.sources import catalog
 from candlemill.streaming.intake import start_archive_job
 from candlemill.streaming.runtime import Interval, start_together, start_upserts
-from candlemill.streaming.windows import sliding_bars, tumbling_bars
+from candlemill.streaming.windows import tumbling_bars
 
 STATE_INTERVAL = 20 * SECOND
 
@@ -67,18 +67,3 @@ def start_closed_bars_job(
     """Append each minute bar to a table exactly once, when no tick can change it any more."""
     closed = tumbling_bars(parse_lines(lines, feed_format), MINUTE, lifetime)
     return start_upserts(closed, bars, catalog.CLOSED_BARS, checkpoint, interval, "append")
-
-
-def start_sliding_bars_job(
-    lines: DataFrame,
-    *,
-    bars: str,
-    checkpoint: str,
-    interval: Interval = STATE_INTERVAL,
-    length: timedelta = 5 * MINUTE,
-    lifetime: timedelta = BAR_LIFETIME,
-    feed_format: FeedFormat = MILLIS,
-) -> StreamingQuery:
-    """Keep a table of rolling bars that advance every minute, unfinished ones included."""
-    updates = sliding_bars(parse_lines(lines, feed_format), length, lifetime)
-    return start_upserts(updates, bars, catalog.SLIDING_BARS, checkpoint, interval, "update")

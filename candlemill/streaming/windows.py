@@ -7,11 +7,11 @@ would never close one. Lines must therefore come in order of arrival, as they do
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from candlemill.functions.periods import HOUR, MICROSECOND, MINUTE, SECOND, floor_time, shift
-from candlemill.operators.bars import sequenced_ohlc, tick_count
+from candlemill.functions.periods import HOUR, MICROSECOND, MINUTE, SECOND, shift, whole_minutes
+from candlemill.operators.bars import bar_key, sequenced_ohlc, tick_count
 from candlemill.operators.feed import BAR_LIFETIME, bar_expiry, delay_ms, is_line, line_counts
 from candlemill.operators.sketches import quantiles
 
@@ -29,24 +29,7 @@ def tumbling_bars(
     In update mode a bar comes with its full value in every micro-batch that touches it. In append
     mode it comes once, when its last minute has expired. Either way it is then forgotten.
     """
-    return _expiring_bars(parsed, floor_time("tx_time", length), "batch_time", length, lifetime)
-
-
-def sliding_bars(
-    parsed: DataFrame, length: timedelta = 5 * MINUTE, lifetime: timedelta = BAR_LIFETIME
-) -> DataFrame:
-    """``tumbling_bars`` for periods that begin at every whole minute and so overlap."""
-    minute = floor_time("tx_time", MINUTE)
-    starts = F.array(*(shift(minute, -back * MINUTE) for back in range(length // MINUTE)))
-    return _expiring_bars(parsed, F.explode(starts), "window_start", length, lifetime)
-
-
-def _expiring_bars(
-    parsed: DataFrame, start: Column, start_name: str, length: timedelta, lifetime: timedelta
-) -> DataFrame:
-    if length < MINUTE or length % MINUTE:
-        raise ValueError("a streamed bar must be a whole number of minutes long")
-    open_for = length - MINUTE + lifetime
+    open_for = (whole_minutes(length) - 1) * MINUTE + lifetime
     # A tick arriving at the very moment of expiry still counts, so the clock runs just behind.
     clocked = parsed.withColumn("clock", shift("received_at", -MICROSECOND))
     clocked = clocked.withWatermark("clock", "0 seconds")
@@ -56,10 +39,10 @@ def _expiring_bars(
     # Spark evicts by the grouping column that has the watermarked column's metadata.
     return (
         clocked.filter(on_time)
-        .select("symbol", "tx_time", "price", "line_no", start.alias(start_name))
-        .withColumn("expires_at", shift(start_name, open_for))
+        .select(*bar_key(length), "tx_time", "price", "line_no")
+        .withColumn("expires_at", shift("batch_time", open_for))
         .withMetadata("expires_at", clocked.schema["clock"].metadata)
-        .groupBy("symbol", start_name, "expires_at")
+        .groupBy("symbol", "batch_time", "expires_at")
         .agg(*sequenced_ohlc(), tick_count())
         .drop("expires_at")
     )
@@ -83,6 +66,6 @@ def feed_delays(parsed: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     return figures.select(F.col("window.start").alias("hour_start"), "*").drop("window")
 
 
-def _by_arrival(lines: DataFrame, length: timedelta):
+def _by_arrival(lines: DataFrame, length: timedelta) -> GroupedData:
     window = F.window("received_at", f"{length // SECOND} seconds")
     return lines.withWatermark("received_at", _METRICS_WATERMARK).groupBy(window)
