@@ -1,10 +1,12 @@
 """Jobs that build the minute, hour and day tables and keep them in step with the ticks."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.functions.periods import utc_midnight
 from candlemill.functions.prices import has_finite_prices
 from candlemill.operators.bars import bar_key, build_bars, labelled, roll_up
 from candlemill.operators.key_filter import KeyFilter
@@ -32,13 +34,19 @@ def read_bar_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_bar_tables(
-    spark: SparkSession, *, source: Source, target: str, mode: str = "error"
+    spark: SparkSession,
+    *,
+    source: Source,
+    target: str,
+    mode: str = "error",
+    since: date | None = None,
 ) -> None:
     """Build minute, hour and day bars from the ticks at ``source`` into tables under ``target``.
 
     Mode ``error`` refuses a target that holds bars, ``overwrite`` replaces them all, and ``upsert``
-    replaces only the minutes that the source has and the bars above them. The ticks are read once:
-    hours and days come from the minutes.
+    replaces only the minutes that the source has and the bars above them. ``since`` leaves out the
+    ticks of earlier days, for a nightly upsert. The ticks are read once: hours and days come from
+    the minutes.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown mode {mode!r}; choose from {WRITE_MODES}")
@@ -46,7 +54,10 @@ def build_bar_tables(
     if mode == "error" and any(table.version().layers for table in (minutes, hours, days)):
         raise FileExistsError(f"{target} already holds bars; use mode 'overwrite' or 'upsert'")
     write = Table.upsert if mode == "upsert" else Table.overwrite
-    new_minutes = write(minutes, build_bars(read_source(spark, source, TRADE), "minute"))
+    ticks = read_source(spark, source, TRADE)
+    if since:
+        ticks = ticks.filter(F.col("tx_time") >= utc_midnight(F.lit(since)))
+    new_minutes = write(minutes, build_bars(ticks, "minute"))
     whole_days = minutes.read(new_minutes.partitions)
     run_together(
         spark,

@@ -24,7 +24,7 @@ _NEWEST_FIRST = Series("countdown", HOUR)
 def start_quote_job(
     lines: DataFrame,
     *,
-    history: str,
+    history: catalog.Source,
     board: str,
     checkpoint: str,
     interval: Interval = DEFAULT_INTERVAL,

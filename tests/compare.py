@@ -1,5 +1,7 @@
 """Comparing results, in any row order, with DuckDB queries and with lists of expected rows."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -79,5 +81,12 @@ def assert_table_rows(table: pa.Table, expected: list[tuple]) -> None:
     assert_same_table(table, pa.Table.from_pylist(rows, table.schema))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _shape(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition(", tz")[0]) for field in table.schema]

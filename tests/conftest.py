@@ -7,19 +7,24 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
+from candlemill.plans.registry import Plan
 from candlemill.session import build_session
 from tests.awkward import write_awkward_tables
+from tests.compare import plan_of
 from tests.crashes import Crashes
 from tests.rows import HandFeed, Paths, write_inputs
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # The zone is off UTC by an odd amount and has daylight saving, so any reliance on it shows.
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
@@ -70,13 +75,23 @@ def run_ahead(request, spark):
 
 @pytest.fixture(scope="session")
 def plan_runs(spark, run_ahead, data_dir) -> dict[object, Future]:
-    return run_ahead("plan", lambda plan: plan(spark, data_dir).toArrow())
+    def run(plan: Plan) -> tuple[DataFrame, pa.Table]:
+        rows = plan(spark, data_dir)
+        return rows, rows.toArrow()
+
+    return run_ahead("plan", run)
 
 
 @pytest.fixture
 def result(plan_runs, plan) -> pa.Table:
     """The rows that the test's ``plan`` gives for ``data_dir``."""
-    return plan_runs[plan].result()
+    return plan_runs[plan].result()[1]
+
+
+@pytest.fixture
+def physical_plan(plan_runs, plan) -> str:
+    """How Spark computed that ``result``."""
+    return plan_of(plan_runs[plan].result()[0])
 
 
 @pytest.fixture(scope="session")
