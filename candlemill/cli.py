@@ -37,6 +37,7 @@ BATCH_JOBS = {
     "build-bars": bar_tables.build_bar_tables,
     "refresh-bars": bar_tables.refresh_bar_tables,
     "roll-up-bars": bar_tables.roll_up_stored_bars,
+    "preview-load": tick_store.preview_load,
     "load-ticks": tick_store.load_ticks,
     "settle-feed": tick_store.settle_archive,
     "retire-ticks": tick_store.retire_ticks,
@@ -78,13 +79,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = spark or build_session(f"candlemill {arguments.command}", settings=dict(arguments.conf))
     with scratch_scope():
-        arguments.run(spark or build_session(f"candlemill {arguments.command}"), arguments)
+        arguments.run(spark, arguments)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser("candlemill", description="Market ticks to bars on Spark.")
+    parser.add_argument(
+        "--conf", action="append", type=_setting, default=[], help="a Spark setting, as KEY=VALUE"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add_command(name: str, job: Callable, run: Callable) -> argparse.ArgumentParser:
@@ -112,6 +117,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 

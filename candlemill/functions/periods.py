@@ -98,7 +98,7 @@ def local_date(time: Column | str, zone: str) -> Column:
     return utc_date(F.from_utc_timestamp(time, zone))
 
 
-def local_midnight(date: Column | str, zone: str) -> Column:
+def local_midnight(date: Column | str, zone: Column | str) -> Column:
     """The instant at which a date begins in a named time zone."""
     return F.to_utc_timestamp(utc_midnight(date), zone)
 

@@ -6,10 +6,13 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.operators.bars import build_timed_bars
+from candlemill.operators.key_filter import KeyFilter
+from candlemill.operators.merge import change_action
 from candlemill.operators.ticks import has_key, last_writes
-from candlemill.schemas import TICK, TICK_LOAD
+from candlemill.schemas import TICK, TICK_KEY, TICK_LOAD, TRADE
 from candlemill.session import run_together
 from candlemill.sources import catalog
 from candlemill.sources.catalog import Source, read_source
@@ -31,6 +34,23 @@ class LoadReport:
     records_per_second: float
 
 
+def preview_load(spark: SparkSession, *, source: Source, ticks: Source) -> DataFrame:
+    """Show what loading the records at ``source`` would do to the ticks, without writing anything.
+
+    Each loaded key comes with its ``stored_price``, its new ``price`` and the ``action``: insert,
+    update or unchanged.
+    """
+    records = read_source(spark, source, TICK_LOAD)
+    stored = KeyFilter(records, TICK_KEY).candidates(read_source(spark, ticks, TRADE), TICK_KEY)
+    before = stored.select(*TICK_KEY, F.struct("price").alias("before"))
+    action = change_action(F.col("before"), F.struct("price"))
+    return (
+        last_writes(records, "load_seq")
+        .join(before, TICK_KEY, "left")
+        .select(*TICK_KEY, F.col("before.price").alias("stored_price"), "price", action)
+    )
+
+
 def load_ticks(spark: SparkSession, *, source: Source, target: str, rejects: str) -> LoadReport:
     """Upsert the load records at ``source`` into the tick table, creating it if it is missing.
 

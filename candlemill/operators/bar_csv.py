@@ -31,7 +31,8 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
     line = F.col("raw_line")
     body = lines.filter(line.isNull() | ~text.matches(line, _HEADER))
     every_field = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    split = evaluated_once(body, fields=F.when(text.matches(line, _LINE), every_field))
+    fields = F.when(line.contains('"'), every_field).otherwise(F.split(line, ","))
+    split = evaluated_once(body, fields=F.when(text.matches(line, _LINE), fields))
     texts = {
         f"{name}_text": _unquoted(F.get("fields", place))
         for place, name in enumerate(TIMED_BAR.names)

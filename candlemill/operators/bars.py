@@ -26,8 +26,9 @@ from candlemill.functions.periods import (
     utc_date,
 )
 from candlemill.functions.prices import finite_or_null, has_finite_prices, is_finite, is_positive
+from candlemill.functions.text import matches
 from candlemill.operators.ticks import overlay_feed
-from candlemill.schemas import BAR, BAR_KEY, PRICES
+from candlemill.schemas import BAR, PRICES
 
 # How long after its start a bar stays in a snapshot of live bars.
 SNAPSHOT_LIFETIME = 2 * MINUTE
@@ -108,20 +109,41 @@ def labelled(frames: Mapping[str, DataFrame], label: str = "granularity") -> Dat
     return reduce(DataFrame.unionByName, named)
 
 
-def each_period(time: str, periods: Mapping[str, Period], start: str = "batch_time") -> Column:
-    """A generator of one row per period: its name as ``granularity``, and its start."""
-    starts = (
-        F.struct(F.lit(name).alias("granularity"), period_start(time, period).alias(start))
-        for name, period in periods.items()
+def build_bars_for_periods(ticks: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
+    """``build_bars`` for several periods, which need not nest, in one pass over the ticks."""
+    starts = {name: period_start("tx_time", period) for name, period in periods.items()}
+    return _bars_for_each(ticks, starts, "granularity", "batch_time")
+
+
+def _bars_for_each(
+    ticks: DataFrame, buckets: Mapping[str, Column], label: str, bucket: str
+) -> DataFrame:
+    """Bars for each named way of putting ticks into buckets.
+
+    Ticks are first reduced to pieces that none of the ways cuts through, and only those are copied.
+    """
+    columns = {name: f"bucket_{place}" for place, name in enumerate(buckets)}
+    by_piece = ticks.groupBy("symbol", *(buckets[name].alias(columns[name]) for name in buckets))
+    copies = (
+        F.struct(F.lit(name).alias(label), F.col(column).alias(bucket))
+        for name, column in columns.items()
+    )
+    return (
+        by_piece.agg(*timed_ohlc(finite_or_null("price")), tick_count())
+        .select("*", F.inline(F.array(*copies)))
+        .groupBy(label, "symbol", bucket)
+        .agg(*_joined_ohlc("open_time", "close_time"), F.sum("tick_count").alias("tick_count"))
     )
-    return F.inline(F.array(*starts))
 
 
-def build_bars_for_periods(ticks: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
-    """``build_bars`` for several periods, which need not nest, in one scan and one shuffle."""
-    price = finite_or_null("price").alias("price")
-    spread = ticks.select("symbol", "tx_time", price, each_period("tx_time", periods))
-    return spread.groupBy("granularity", *BAR_KEY).agg(*ohlc(), tick_count())
+def _joined_ohlc(opened: str, closed: str) -> list[Column]:
+    """Aggregates for the four prices of bars that never tie in when they opened or closed."""
+    return [
+        F.min_by("open", opened).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", closed).alias("close"),
+    ]
 
 
 def build_session_bars(ticks: DataFrame, session: TradingSession = REGULAR_SESSION) -> DataFrame:
@@ -131,15 +153,10 @@ def build_session_bars(ticks: DataFrame, session: TradingSession = REGULAR_SESSI
 
 def build_local_day_bars(ticks: DataFrame, zones: Sequence[str]) -> DataFrame:
     """Day bars by the calendar of each time zone; ``batch_time`` follows daylight saving."""
-    dates = (
-        F.struct(F.lit(zone).alias("time_zone"), local_date("tx_time", zone).alias("local_date"))
-        for zone in dict.fromkeys(zones)
-    )
-    price = finite_or_null("price").alias("price")
-    spread = ticks.select("symbol", "tx_time", price, F.inline(F.array(*dates)))
-    key = ["time_zone", "symbol", "local_date"]
-    midnight = local_midnight("local_date", F.col("time_zone"))
-    return spread.groupBy(key).agg(*ohlc()).select(*key, midnight.alias("batch_time"), *PRICES)
+    dates = {zone: local_date("tx_time", zone) for zone in zones}
+    midnight = local_midnight("local_date", F.col("time_zone")).alias("batch_time")
+    bars = _bars_for_each(ticks, dates, "time_zone", "local_date")
+    return bars.select("time_zone", "symbol", "local_date", midnight, *PRICES)
 
 
 def build_volume_bars(ticks: DataFrame, period: Period = "hour") -> DataFrame:
@@ -164,13 +181,13 @@ def build_order_flow_bars(ticks: DataFrame, period: Period = "hour") -> DataFram
     volumes count, and ``matched_by`` is read regardless of case and of spaces around it.
     """
 
-    def volume_where(matches: Column) -> Column:
-        return F.sum(F.when(matches, F.col("volume")).otherwise(0))
+    def volume_of(side: str) -> Column:
+        is_side = matches("matched_by", f"(?i) *+{side} *+")
+        return F.sum(F.when(is_side, F.col("volume")).otherwise(0))
 
-    bought, sold = (volume_where(F.col("side") == side) for side in ("buy", "sell"))
+    bought, sold = volume_of("buy"), volume_of("sell")
     return (
         ticks.filter(F.col("volume") > 0)
-        .withColumn("side", F.lower(F.trim("matched_by")))
         .groupBy(bar_key(period))
         .agg(
             bought.alias("buy_volume"),
@@ -195,14 +212,8 @@ def roll_up(bars: DataFrame, period: Period, *extra: Column) -> DataFrame:
         for name, pick in (("open_time", F.min_by), ("close_time", F.max_by))
         if name in bars.columns
     ]
-    return finer.groupBy(bar_key(period, "finer_time")).agg(
-        F.min_by("open", "finer_time").alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", "finer_time").alias("close"),
-        *times,
-        *extra,
-    )
+    by_period = finer.groupBy(bar_key(period, "finer_time"))
+    return by_period.agg(*_joined_ohlc("finer_time", "finer_time"), *times, *extra)
 
 
 def live_bars(bars: DataFrame, as_of: Column, lifetime: timedelta = SNAPSHOT_LIFETIME) -> DataFrame:

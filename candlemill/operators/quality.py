@@ -17,6 +17,7 @@ from candlemill.functions.periods import (
     floor_time,
     micros,
     micros_between,
+    millis_between,
     seconds_between,
     shift,
     utc_date,
@@ -25,7 +26,7 @@ from candlemill.functions.prices import has_finite_prices, is_finite, is_positiv
 from candlemill.operators.bars import bar_key, build_bars, build_feed_bars, ohlc, tick_count
 from candlemill.operators.feed import is_late
 from candlemill.operators.series import SLICE, TICK_SERIES, Series, previous
-from candlemill.schemas import BAR_KEY, PRICES, TRADE
+from candlemill.schemas import BAR_KEY, PRICES, TICK_KEY, TRADE
 from candlemill.sources.scratch import materialize
 
 CANDIDATE_LIFETIMES = (1, 2, 3, 5, 10, 60, 1_440)
@@ -153,6 +154,25 @@ def reconcile(history: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def count_resends(feed: DataFrame) -> DataFrame:
+    """Per symbol and day: how often the feed sent a tick again, and whether its price held.
+
+    ``longest_resend_ms`` is the longest wait from a tick's first line to its last, which any
+    consumer that drops repeats must remember it for. It is null without a resend.
+    """
+    ticks = feed.groupBy(TICK_KEY).agg(
+        (F.count("*") - 1).alias("resends"),
+        (F.min("price") != F.max("price")).alias("conflicts"),
+        millis_between(F.min("received_at"), F.max("received_at")).alias("wait_ms"),
+    )
+    return ticks.groupBy("symbol", utc_date("tx_time").alias("trade_date")).agg(
+        tick_count(),
+        F.sum("resends").alias("resent_lines"),
+        F.count_if("conflicts").alias("conflicting_ticks"),
+        F.max(F.when(F.col("resends") > 0, F.col("wait_ms"))).alias("longest_resend_ms"),
+    )
+
+
 def lifetime_costs(feed: DataFrame, minutes: Sequence[int] = CANDIDATE_LIFETIMES) -> DataFrame:
     """What a live job would leave to the repair if it kept its bars for each number of ``minutes``.
 

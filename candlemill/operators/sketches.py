@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.periods import HOUR, floor_time, utc_date
+from candlemill.functions.periods import HOUR, floor_time, period_start, utc_date
 from candlemill.functions.prices import is_finite
-from candlemill.operators.bars import each_period, tick_count
+from candlemill.operators.bars import tick_count
 
 PRICE_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
@@ -42,9 +42,12 @@ def active_symbols(
         .groupBy("hour")
         .agg(F.sum("tick_count").alias("ticks"), F.hll_sketch_agg("id", precision).alias("sketch"))
     )
-    spread = each_period("hour", {name: name for name in periods}, "period_start")
+    copies = (
+        F.struct(F.lit(name).alias("granularity"), period_start("hour", name).alias("period_start"))
+        for name in periods
+    )
     return (
-        hours.select("ticks", "sketch", spread)
+        hours.select("ticks", "sketch", F.inline(F.array(*copies)))
         .groupBy("granularity", "period_start")
         .agg(
             F.sum("ticks").alias("tick_count"),

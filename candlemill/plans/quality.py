@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import quality
 from candlemill.operators.feed import parse_ticks
+from candlemill.operators.spellings import rare_spellings
 from candlemill.plans.common import (
     FEED_OHLC_SQL,
     FEED_SQL,
@@ -107,6 +108,41 @@ FROM bars GROUP BY ALL
 """
 
 
+def feed_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and day: the lines that repeat a tick, how late, and with how many conflicts."""
+    return quality.count_resends(parse_ticks(read_input(spark, data_dir, "feed_lines")))
+
+
+FEED_RESENDS_SQL = f"""
+WITH {FEED_SQL}, sent AS (
+    SELECT *, row_number() OVER tick > 1 AS again, price <> first(price) OVER tick AS differs,
+        epoch_us(received_at) - epoch_us(first(received_at) OVER tick) AS waited
+    FROM feed WINDOW tick AS (PARTITION BY symbol, tx_time ORDER BY received_at, line_no)
+)
+SELECT symbol, tx_time::DATE AS trade_date, count(DISTINCT tx_time) AS tick_count,
+    count(*) FILTER (again) AS resent_lines,
+    count(DISTINCT tx_time) FILTER (differs) AS conflicting_ticks,
+    max(waited // 1000) FILTER (again) AS longest_resend_ms
+FROM sent GROUP BY ALL
+"""
+
+
+def misspelled_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols that differ from a busier one only in case, outer spaces or Unicode form."""
+    feed = parse_ticks(read_input(spark, data_dir, "feed_lines"))
+    return rare_spellings(read_input(spark, data_dir, "ticks"), feed)
+
+
+RARE_SPELLINGS_SQL = f"""
+WITH {FEED_SQL}
+SELECT symbol, first(symbol) OVER (
+        PARTITION BY lower(nfc_normalize(trim(symbol, ' '))) ORDER BY count(*) DESC, symbol
+    ) AS usual_symbol, count(*) - count(line_no) AS history_ticks, count(line_no) AS feed_ticks
+FROM (SELECT symbol, line_no FROM feed UNION ALL SELECT symbol, NULL FROM ticks)
+GROUP BY symbol QUALIFY symbol <> usual_symbol
+"""
+
+
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which the whole feed fell silent, and the backlog that followed each."""
     return quality.find_outages(read_input(spark, data_dir, "feed_lines"))

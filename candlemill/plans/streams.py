@@ -1,8 +1,8 @@
 """The streaming jobs, run over a recorded feed until it is used up.
 
 Jobs that take rows in any order follow the recorded files as they are. Jobs that go by the arrival
-clock get a replay of the lines in order of arrival: they stop after each part of it, and resume from
-their checkpoint for the next.
+clock get a replay of the lines in order of arrival: they stop after each part of it, and resume
+from their checkpoint for the next.
 """
 
 from collections.abc import Callable

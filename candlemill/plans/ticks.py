@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.jobs.text_files import export_table
-from candlemill.jobs.tick_store import load_ticks, retire_ticks
+from candlemill.jobs.tick_store import load_ticks, preview_load, retire_ticks
 from candlemill.operators import ticks, valuation
 from candlemill.plans.common import (
     FINITE_TICKS_SQL,
@@ -51,6 +51,20 @@ FROM tick_loads WHERE symbol <> '' AND tx_time IS NOT NULL GROUP BY symbol, tx_t
 """
 
 
+def preview_tick_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the load would insert, correct or leave as it is, with the prices before and after."""
+    source, history = input_path(data_dir, "tick_loads"), input_path(data_dir, "ticks")
+    return preview_load(spark, source=source, ticks=history)
+
+
+LOAD_PREVIEW_SQL = f"""
+SELECT symbol, tx_time, ticks.price AS stored_price, loaded.price, CASE
+    WHEN ticks.symbol IS NULL THEN 'insert'
+    WHEN ticks.price IS DISTINCT FROM loaded.price THEN 'update' ELSE 'unchanged' END AS action
+FROM ({DEDUPLICATED_LOADS_SQL}) AS loaded LEFT JOIN ticks USING (symbol, tx_time)
+"""
+
+
 def export_ticks_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ticks as CSV files with a header, and read those back."""
     paths = fresh_paths(spark, "folder")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Results never depend on these.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Spark's web page has no access control by default, so it is served only on request.
+    "spark.ui.enabled": "false",
     # Recording the Python line behind each column would slow down every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike Spark's legacy default, this type has statistics by which time filters skip row groups.

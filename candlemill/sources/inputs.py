@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
+from candlemill.sources.files import Location
 
 INPUT_SCHEMAS = {
     "ticks": schemas.TICK,
@@ -37,6 +38,8 @@ def stream_rows(
     spark: SparkSession, schema: StructType, path: str, limit_batches: bool = True
 ) -> DataFrame:
     """Follow Parquet files as a stream, oldest first."""
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"nothing to follow at {path}")
     reader = file_stream_reader(spark, limit_batches).schema(schema)
     # A stream cannot be opened on a single file, but it can on a pattern that matches only that.
     parent, slash, name = path.rstrip("/").rpartition("/")

@@ -1,9 +1,11 @@
 """Running the bar jobs on a live feed until they are stopped."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.functions.periods import SECOND
+from candlemill.functions.periods import MINUTE, SECOND
 from candlemill.operators.feed import MILLIS, FeedFormat
 from candlemill.sources.files import Location
 from candlemill.sources.live import with_heartbeats
@@ -36,6 +38,7 @@ def start_live_service(
     root: str,
     checkpoint: str,
     interval: Interval = STATE_INTERVAL,
+    disorder: timedelta = MINUTE,
     feed_format: FeedFormat = MILLIS,
     preview_rows: int = PREVIEW_ROWS,
 ) -> list[StreamingQuery]:
@@ -43,6 +46,7 @@ def start_live_service(
 
     The tables lie under ``root`` as ``bars``, ``snapshot``, ``archive``, ``late`` and
     ``quarantine``. Heartbeats move the clock, so bars expire on time even while the feed is idle.
+    ``disorder`` is how far a partition of the feed may trail the others without missing its bars.
     """
     spark, feed = lines.sparkSession, with_heartbeats(lines)
     steps = [
@@ -51,7 +55,7 @@ def start_live_service(
         late_tick_step(spark, f"{root}/late"),
         snapshot_step(spark, f"{root}/snapshot", preview_rows=preview_rows),
     ]
-    bars = {"bars": f"{root}/bars", "checkpoint": f"{checkpoint}/bars"}
+    bars = {"bars": f"{root}/bars", "checkpoint": f"{checkpoint}/bars", "disorder": disorder}
     return start_together(
         lambda: start_open_bars_job(feed, **bars, interval=interval, feed_format=feed_format),
         lambda: start_steps(feed, steps, f"{checkpoint}/store", interval, feed_format),

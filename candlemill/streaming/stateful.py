@@ -1,16 +1,17 @@
 """Jobs that hold open bars in Spark's state store and forget them when they expire."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.periods import MINUTE, SECOND
-from candlemill.operators.feed import BAR_LIFETIME, MILLIS, FeedFormat, line_counts, parse_lines
+from candlemill.operators.feed import BAR_LIFETIME, MILLIS, FeedFormat, parse_lines
 from candlemill.sources import catalog
 from candlemill.streaming.intake import start_archive_job
 from candlemill.streaming.runtime import Interval, start_together, start_upserts
-from candlemill.streaming.windows import tumbling_bars
+from candlemill.streaming.windows import IN_ORDER, tumbling_bars
 
 STATE_INTERVAL = 20 * SECOND
 
@@ -24,19 +25,21 @@ def start_state_job(
     checkpoint: str,
     interval: Interval = STATE_INTERVAL,
     lifetime: timedelta = BAR_LIFETIME,
+    disorder: timedelta = IN_ORDER,
     feed_format: FeedFormat = MILLIS,
 ) -> list[StreamingQuery]:
     """Archive a feed's ticks and upsert the full value of every minute bar that a batch touches.
 
-    Late ticks are archived but change no bar. Their number is logged per batch, shown in the bar
-    query's progress as the observed metric ``feed``, and summed up by ``intake.feed_totals``.
-    Returns the query for the bars and the one for the archive.
+    Late ticks are archived but change no bar. Their number is logged per batch and summed up by
+    ``intake.feed_totals``. If lines can be read after others that arrived later, ``disorder`` says
+    by how much at most. Returns the query for the bars and the one for the archive.
     """
     shared = {"interval": interval, "lifetime": lifetime, "feed_format": feed_format}
-    targets = {"archive": archive, "quarantine": quarantine}
+    start_bars = partial(start_open_bars_job, bars=bars, disorder=disorder, **shared)
+    start_archive = partial(start_archive_job, archive=archive, quarantine=quarantine, **shared)
     return start_together(
-        lambda: start_open_bars_job(lines, bars=bars, checkpoint=f"{checkpoint}/bars", **shared),
-        lambda: start_archive_job(lines, **targets, checkpoint=f"{checkpoint}/archive", **shared),
+        lambda: start_bars(lines, checkpoint=f"{checkpoint}/bars"),
+        lambda: start_archive(lines, checkpoint=f"{checkpoint}/archive"),
     )
 
 
@@ -47,11 +50,11 @@ def start_open_bars_job(
     checkpoint: str,
     interval: Interval = STATE_INTERVAL,
     lifetime: timedelta = BAR_LIFETIME,
+    disorder: timedelta = IN_ORDER,
     feed_format: FeedFormat = MILLIS,
 ) -> StreamingQuery:
     """Upsert the full value of every minute bar that a micro-batch touches, once per batch."""
-    parsed = parse_lines(lines, feed_format).observe("feed", *line_counts(lifetime))
-    updates = tumbling_bars(parsed, MINUTE, lifetime)
+    updates = tumbling_bars(parse_lines(lines, feed_format), MINUTE, lifetime, disorder)
     return start_upserts(updates, bars, catalog.MINUTE_BARS, checkpoint, interval, "update")
 
 
@@ -62,8 +65,9 @@ def start_closed_bars_job(
     checkpoint: str,
     interval: Interval = STATE_INTERVAL,
     lifetime: timedelta = BAR_LIFETIME,
+    disorder: timedelta = IN_ORDER,
     feed_format: FeedFormat = MILLIS,
 ) -> StreamingQuery:
     """Append each minute bar to a table exactly once, when no tick can change it any more."""
-    closed = tumbling_bars(parse_lines(lines, feed_format), MINUTE, lifetime)
+    closed = tumbling_bars(parse_lines(lines, feed_format), MINUTE, lifetime, disorder)
     return start_upserts(closed, bars, catalog.CLOSED_BARS, checkpoint, interval, "append")

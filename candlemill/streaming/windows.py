@@ -15,6 +15,7 @@ from candlemill.operators.bars import bar_key, sequenced_ohlc, tick_count
 from candlemill.operators.feed import BAR_LIFETIME, bar_expiry, delay_ms, is_line, line_counts
 from candlemill.operators.sketches import quantiles
 
+IN_ORDER = timedelta()
 DELAY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 # Metrics hold one row of state per window, so they can afford to wait for lines out of order.
@@ -22,17 +23,21 @@ _METRICS_WATERMARK = "1 day"
 
 
 def tumbling_bars(
-    parsed: DataFrame, length: timedelta = MINUTE, lifetime: timedelta = BAR_LIFETIME
+    parsed: DataFrame,
+    length: timedelta = MINUTE,
+    lifetime: timedelta = BAR_LIFETIME,
+    disorder: timedelta = IN_ORDER,
 ) -> DataFrame:
     """Bars of whole minutes over the ticks that aren't late, with their ``tick_count``.
 
     In update mode a bar comes with its full value in every micro-batch that touches it. In append
-    mode it comes once, when its last minute has expired. Either way it is then forgotten.
+    mode it comes once, when its last minute has expired. Either way it is then forgotten. Both wait
+    a further ``disorder`` for lines that arrived in time but are read after later ones.
     """
     open_for = (whole_minutes(length) - 1) * MINUTE + lifetime
     # A tick arriving at the very moment of expiry still counts, so the clock runs just behind.
     clocked = parsed.withColumn("clock", shift("received_at", -MICROSECOND))
-    clocked = clocked.withWatermark("clock", "0 seconds")
+    clocked = clocked.withWatermark("clock", f"{disorder.total_seconds():f} seconds")
     # Written as one condition on the clock, the filter stays above the watermark, so late and
     # invalid lines move the clock before they are dropped.
     on_time = F.col("clock") < F.coalesce(bar_expiry(lifetime), "clock")

@@ -61,7 +61,8 @@ def test_from_tick_files_to_a_csv_export_of_day_bars(spark, run, paths, awkward_
 def test_from_a_folder_of_text_to_the_tick_table(spark, run, paths):
     Path(paths.source).mkdir()
     # The lines are made up. The second writes the first one's tick again.
-    Path(paths.source, "feed.txt").write_text("A,1,2024-04-02 10:00:00.7\nA,2,2024-04-02 10:00:00.70")
+    text = "A,1,2024-04-02 10:00:00.7\nA,2,2024-04-02 10:00:00.70"
+    Path(paths.source, "feed.txt").write_text(text)
     targets = paths("source", "bars", "archive", "quarantine", "checkpoint")
     run("stream-merge", "--text", **targets, interval="catch-up", feed_format="decimal")
     assert_rows(stored(spark, paths.bars).select("open", "close"), [(1.0, 2.0)])

@@ -12,7 +12,7 @@ from candlemill.sources.exports import current_export, export_csv, read_csv_expo
 from tests.compare import assert_rows, assert_same_rows
 from tests.rows import INF, NAN, at, frame, trades
 
-TEXTS = ["", " ", " A ", "a,b", '"', '""', 'x"', "\\", "\\N", "#1", "null", "\n", "\r", "a\r\nb", "É"]
+TEXTS = ["", " ", " A ", "a,b", '"', '""', 'x"', "\\", "\\N", "#1", "null", "\n", "\r", "a\r\nÉ"]
 PRICES = [None, NAN, INF, -INF, 0.1 + 0.2, 5e-324, 1.797e308]
 TIMES = ["1969-12-31 23:59:59.999999", "2024-03-10 02:30:00.000001", "9999-12-31 00:00:00"]
 ROWS = [

@@ -113,7 +113,9 @@ def test_prices_are_written_with_the_fewest_digits_and_no_exponent(spark):
 
 
 @pytest.mark.parametrize(
-    ("feed_format", "step"), [(feed.MILLIS, 7_000), (feed.DECIMAL, 7_001)], ids=["millis", "decimal"]
+    ("feed_format", "step"),
+    [(feed.MILLIS, 7_000), (feed.DECIMAL, 7_001)],
+    ids=["millis", "decimal"],
 )
 def test_written_lines_parse_back_to_the_same_ticks(spark, feed_format, step):
     ticks = [

@@ -14,7 +14,7 @@ from candlemill.schemas import FEED_LINE
 from candlemill.session import session_setting
 from candlemill.sources import live
 from candlemill.sources.catalog import open_table
-from candlemill.sources.inputs import read_input
+from candlemill.sources.inputs import read_input, stream_input
 from candlemill.sources.replay import Replay
 from candlemill.streaming.runtime import CATCH_UP, Job, await_jobs, start_batches, start_together
 from candlemill.streaming.service import start_live_service, start_spool
@@ -42,6 +42,11 @@ def run_until(job: Job, reached: Callable[[], bool]) -> None:
     assert reached()
 
 
+def test_a_missing_recording_is_an_error_and_not_an_empty_feed(spark, paths):
+    with pytest.raises(FileNotFoundError):
+        stream_input(spark, paths.nowhere, "feed_lines")
+
+
 def test_a_replay_brings_every_line_once_in_order_of_arrival(spark, paths, awkward_dir):
     with Replay(read_input(spark, awkward_dir, "feed_lines"), least_parts=12) as replay:
         batches = [batch for lines in replay for batch in batches_of(lines, paths.checkpoint)]
@@ -75,7 +80,8 @@ def test_spooled_lines_are_numbered_in_their_order_across_splits(spark, paths):
 
 
 def test_broker_records_are_numbered_in_the_order_of_their_partition(spark):
-    records = [(1, 0, at("10:00"), b"b"), (0, 1, at("10:01"), "é".encode()), (0, 0, at("10:00"), None)]
+    values = {(1, 0): b"b", (0, 1): "é".encode(), (0, 0): None}
+    records = [(*place, at("10:00"), value) for place, value in values.items()]
     schema = "partition int, offset long, timestamp timestamp, value binary"
     lines = live.lines_of_records(spark.createDataFrame(records, schema))
     assert lines.dtypes == frame(spark, FEED_LINE, []).dtypes

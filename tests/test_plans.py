@@ -37,6 +37,8 @@ SQL_OF_PLAN = {
     quality.audit_stored_bars: quality.BAR_FAULTS_SQL,
     quality.tick_quality_report: quality.TICK_QUALITY_SQL,
     quality.bar_lifetime_costs: quality.LIFETIME_COSTS_SQL,
+    quality.feed_resends: quality.FEED_RESENDS_SQL,
+    quality.misspelled_symbols: quality.RARE_SPELLINGS_SQL,
     quality.feed_outages: quality.FEED_OUTAGES_SQL,
     stored_bars.fold_partial_bars: stored_bars.FOLDED_BARS_SQL,
     stored_bars.merge_touched_bars: stored_bars.TOUCHED_BARS_SQL,
@@ -67,6 +69,7 @@ SQL_OF_PLAN = {
     streams.stream_price_jump_alerts: streams.PRICE_JUMP_ALERTS_SQL,
     ticks.load_ticks_job: ticks.LOADED_TICKS_SQL,
     ticks.dedup_tick_loads: ticks.DEDUPLICATED_LOADS_SQL,
+    ticks.preview_tick_load: ticks.LOAD_PREVIEW_SQL,
     ticks.export_ticks_csv_job: ticks.ALL_TICKS_SQL,
     ticks.retire_old_ticks: ticks.RETIRED_BARS_SQL,
     ticks.session_ticks: ticks.SESSION_TICKS_SQL,

@@ -29,9 +29,11 @@ def test_bars_read_three_columns_and_are_reduced_before_their_one_shuffle(spark,
 
 
 @pytest.mark.parametrize("build", [bars.custom_bucket_bars, bars.local_day_bars])
-def test_several_periods_share_one_scan_and_one_shuffle(spark, sample_dir, build):
+def test_several_periods_share_one_scan_and_never_copy_ticks(spark, sample_dir, build):
     plan = plan_of(build(spark, sample_dir))
-    assert (plan.count("FileScan"), shuffles(plan)) == (1, 1)
+    after_copying, _, before_copying = plan.partition("Generate")
+    assert (plan.count("FileScan"), shuffles(before_copying), shuffles(after_copying)) == (1, 1, 1)
+    assert "partial_min_by" in before_copying
 
 
 def test_a_line_is_matched_once_and_never_shuffled(spark, sample_dir):

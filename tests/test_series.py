@@ -136,5 +136,5 @@ def test_range_bars_run_across_slices(ticks, series):
 
 @pytest.mark.parametrize("plan", [range_bars])
 def test_range_bars_of_whole_tables(data_dir, plan, result):
-    counted = [tick for tick in input_rows(data_dir, "ticks") if 0 < (tick["price"] or 0) < math.inf]
+    counted = [row for row in input_rows(data_dir, "ticks") if 0 < (row["price"] or 0) < math.inf]
     assert_table_rows(result, range_bars_by_loop(counted))

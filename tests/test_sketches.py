@@ -37,7 +37,8 @@ def test_symbol_counts_are_close(data_dir, plan, result):
     assert estimated.keys() == exact.keys()
     for period, row in estimated.items():
         assert row["tick_count"] == exact[period]["ticks"]
-        assert 1 <= row["active_symbols"] == pytest.approx(exact[period]["symbols"], rel=0.05, abs=2)
+        assert row["active_symbols"] == pytest.approx(exact[period]["symbols"], rel=0.05, abs=2)
+        assert row["active_symbols"] >= 1
 
 
 @pytest.mark.parametrize("plan", [market.approx_price_quantiles])

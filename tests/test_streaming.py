@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
+from candlemill.functions.periods import MINUTE
 from candlemill.jobs.bar_store import repair_late_ticks
 from candlemill.plans.streams import COUNTED_FEED_BARS_SQL
 from candlemill.schemas import PARTIAL_BAR, PRICES, TIMED_BAR
@@ -103,6 +104,14 @@ def test_the_state_job_writes_whole_bars_and_forgets_expired_ones(spark, feed, p
     assert intake.feed_totals(spark, paths.archive) == FeedCounts(6, 4, 2, 1)
 
 
+def test_a_bar_waits_for_lines_that_are_read_out_of_order(spark, feed, paths):
+    feed.deliver(("10:00:31", "A", 5, "10:00:30"), ("10:03:50", "#ping"))
+    feed.deliver(("10:04:00", "#ping"))
+    feed.deliver(("10:03:00", "A", 8, "10:00:10"))
+    feed.run(stateful.start_open_bars_job, **paths("bars", "checkpoint"), disorder=MINUTE)
+    assert_rows(stored(spark, paths.bars).select("open", "close"), [(8.0, 5.0)])
+
+
 def test_a_bar_closes_by_the_arrival_of_any_line_and_never_by_a_ticks_date(spark, feed, paths):
     job = paths("bars", "checkpoint")
     feed.deliver(("10:00:31", "A", 5, "10:00:30"), ("10:03:00", "AHEAD", 1, "2099-01-01"))
