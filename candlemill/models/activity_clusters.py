@@ -55,7 +55,8 @@ def _best_model(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
     def fit(seed: int) -> tuple[int, float, KMeansModel]:
         # A seeding step per cluster finds them all even if most profiles are copies of one.
         means = KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=200, tol=1e-7)
-        model = means.setPredictionCol("cluster_id").fit(points)
+        # The block solver fails when fewer profiles differ than there are clusters.
+        model = means.setSolver("row").setPredictionCol("cluster_id").fit(points)
         empty = clusters - sum(size > 0 for size in model.summary.clusterSizes)
         return empty, model.summary.trainingCost, model
 

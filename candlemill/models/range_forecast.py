@@ -1,8 +1,8 @@
 """A forecast of each symbol's daily high-low range from its earlier days, by linear regression.
 
 Ranges are skewed, and one mistyped price makes a day's range enormous. So they are clipped at a
-high quantile of the training rows and fitted as square roots, whose mean is near the median that
-an absolute error rewards.
+multiple of the training rows' upper quartile, which holds even if many days have such a price, and
+fitted as square roots, whose mean is near the median that an absolute error rewards.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -18,7 +18,7 @@ from candlemill.sources.scratch import materialize
 
 # The features are the median ranges of this many earlier days of the same kind, weekday or weekend.
 _LOOKBACKS = (1, 5, 20)
-_CLIP_QUANTILE = 0.98
+_CLIP_MULTIPLE = 4
 _REGULARIZATION = 1e-4
 _LEAST_TRAINING_ROWS = 30
 
@@ -35,9 +35,10 @@ def forecast_ranges(days: DataFrame, scored_days: int = 14, least_history: int =
     examples = history.filter(F.col("earlier_days") >= least_history)
     training = examples.filter(~is_scored)
 
-    levels = F.percentile_approx(finite_or_null("log_range"), [0.0, 0.5, _CLIP_QUANTILE])
+    levels = F.percentile_approx(finite_or_null("log_range"), [0.0, 0.5, 0.75])
     size, quantiles = training.agg(F.count("*"), levels).first()
-    least, median, clip = quantiles or (0.0, 0.0, 1.0)
+    least, median, upper_quartile = quantiles or (0.0, 0.0, 1.0)
+    clip = _CLIP_MULTIPLE * upper_quartile
 
     def tamed(name: str) -> Column:
         return F.sqrt(F.least(F.col(name), F.lit(clip)))

@@ -86,6 +86,14 @@ def test_range_forecasts_beat_the_baseline_without_seeing_their_day(spark, sampl
     np.testing.assert_allclose(again.forecast, rows.forecast, rtol=1e-9)
 
 
+def test_range_forecasts_beat_the_baseline_even_if_many_days_have_a_spike(spark, sample_dir):
+    days = trading_days(read_input(spark, sample_dir, "ticks"))
+    has_spike = F.xxhash64("symbol", "trade_date") % 7 == 0
+    spiked = days.withColumn("log_range", F.when(has_spike, 2.3).otherwise(days.log_range))
+    scored = forecast_ranges(spiked)
+    assert scored.model_error < scored.baseline_error
+
+
 @pytest.mark.parametrize("plan", [models.activity_profile_clusters])
 def test_every_profile_lies_in_the_nearest_of_four_clusters(data_dir, sample_dir, plan, result):
     sql = f"""
@@ -106,10 +114,11 @@ def test_every_profile_lies_in_the_nearest_of_four_clusters(data_dir, sample_dir
         assert (rows.distance**2).sum() <= 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
-@pytest.mark.parametrize("shares", [[0.5], [0.5, 0.500001, 0.501, 1.0]])
+@pytest.mark.parametrize("shares", [[0.5], [0.5, 0.25], [0.5, 0.500001, 0.501, 1.0]])
 def test_there_are_as_many_clusters_as_different_profiles(spark, shares):
-    schema = schema_of(symbol=TEXT, tick_count=LONG, share_0=DOUBLE, share_1=DOUBLE)
-    profiles = [(f"S{n}", 50, share, 1 - share) for n, share in enumerate([0.5] * 30 + shares)]
+    schema = schema_of(symbol=TEXT, tick_count=LONG, **{f"share_{n}": DOUBLE for n in range(7)})
+    firsts = enumerate([0.5] * 30 + shares)
+    profiles = [(f"S{n}", 50, share, *[(1 - share) / 6] * 6) for n, share in firsts]
     rows = cluster_profiles(frame(spark, schema, profiles)).collect()
     assert {row.cluster_id for row in rows} == set(range(len(shares)))
     assert max(row.distance for row in rows) < 1e-12
