@@ -144,7 +144,7 @@ _OPTION_TYPES = {
     date | None: (date.fromisoformat, "YYYY-MM-DD"),
     datetime | None: (datetime.fromisoformat, "ISO_TIME"),
     timedelta: (_seconds, "SECONDS"),
-    Interval: (_interval, "SECONDS|catch-up"),
+    timedelta | None: (_seconds, "SECONDS"),
     FeedFormat: (_feed_format, "|".join(FEED_FORMATS)),
 }
 
@@ -156,6 +156,8 @@ def _keyword_parameters(job: Callable) -> list[inspect.Parameter]:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     read, value_name = _OPTION_TYPES.get(parameter.annotation, (str, None))
+    if parameter.name == "interval":
+        read, value_name = _interval, "SECONDS|catch-up"
     default = parameter.default
     shown = default.total_seconds() if isinstance(default, timedelta) else default
     command.add_argument(

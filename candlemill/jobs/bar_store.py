@@ -83,7 +83,7 @@ def repair_late_ticks(
     """
     late_table = Table(spark, late, catalog.LATE_TICKS)
     bar_table = Table(spark, bars, catalog.MINUTE_BARS)
-    days = late_table.version().days_since(since)
+    days = late_table.partitions_since(since)
     live = bar_table.read(days, tie_breakers=True)
     repaired = materialize(repair_bars(live, build_feed_bars(late_table.read(days))), "repaired")
     bar_table.upsert(repaired)

@@ -54,7 +54,7 @@ def build_bar_tables(
     if mode == "error" and any(table.version().layers for table in (minutes, hours, days)):
         raise FileExistsError(f"{target} already holds bars; use mode 'overwrite' or 'upsert'")
     write = Table.upsert if mode == "upsert" else Table.overwrite
-    ticks = read_source(spark, source, TRADE)
+    ticks = read_source(spark, source, TRADE, since=since)
     if since:
         ticks = ticks.filter(F.col("tx_time") >= utc_midnight(F.lit(since)))
     new_minutes = write(minutes, build_bars(ticks, "minute"))
@@ -85,7 +85,7 @@ def refresh_bar_tables(
         return tables[period].read_layer(tables[period].upsert(bars.join(keys, BAR_KEY, "semi")))
 
     near_load = partial(KeyFilter(touched, BAR_KEY).candidates, key=bar_key("minute"))
-    nearby_ticks = read_source(spark, ticks, TRADE, dates, near_load)
+    nearby_ticks = read_source(spark, ticks, TRADE, dates, sieve=near_load)
     minutes = replace_touched("minute", build_bars(nearby_ticks, "minute"))
     whole_days = tables["minute"].read(dates)
     hours, days = run_together(

@@ -82,7 +82,7 @@ def settle_archive(
     days. Settling twice equals settling once.
     """
     archived = Table(spark, archive, catalog.TICK_ARCHIVE)
-    rows = archived.read(archived.version().days_since(since))
+    rows = archived.read(archived.partitions_since(since))
     return _upsert_and_count(Table(spark, ticks, catalog.TICKS), rows.to(TICK))
 
 

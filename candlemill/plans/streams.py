@@ -210,7 +210,7 @@ FROM feed WHERE late
 
 def stream_feed_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, ticks, rejects, late ticks and rate for every 30 seconds of arrival."""
-    return _replay_feed(spark, data_dir, metrics.start_throughput_job, "metrics")
+    return _follow_feed(spark, data_dir, metrics.start_throughput_job, "metrics", disorder=None)
 
 
 FEED_THROUGHPUT_SQL = f"""
@@ -224,7 +224,7 @@ FROM parsed GROUP BY ALL
 
 def stream_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of how late ticks arrive in each hour."""
-    return _replay_feed(spark, data_dir, metrics.start_delay_job, "metrics")
+    return _follow_feed(spark, data_dir, metrics.start_delay_job, "metrics", disorder=None)
 
 
 def stream_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

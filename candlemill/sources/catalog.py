@@ -1,6 +1,7 @@
 """The kinds of table that the jobs keep: their schemas, keys, partitions and upsert rules."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +39,13 @@ def read_source(
     source: Source,
     schema: StructType | None = None,
     days: list[str] | None = None,
+    since: date | None = None,
     sieve: Sieve | None = None,
 ) -> DataFrame:
     """The columns of ``schema``, or all, from a source.
 
-    ``days`` and ``sieve`` spare a table the work on rows that the caller has no use for. Other
-    sources ignore them, so the caller must filter as well.
+    A list of ``days``, a first day ``since`` and a ``sieve`` spare a table the work on rows that
+    the caller has no use for. Other sources ignore them, so the caller must filter as well.
     """
     if isinstance(source, DataFrame):
         rows = source
@@ -51,7 +53,8 @@ def read_source(
         rows = spark.table(source.removeprefix(CATALOG_PREFIX))
     elif read_version(Location(spark, source)).kind:
         table = open_table(spark, source)
-        partitions = None if days is None else table.kind.partitioning.covering(days)
+        covering = table.kind.partitioning.covering
+        partitions = table.partitions_since(since) if days is None else covering(days)
         rows = table.read(partitions, sieve=sieve)
     else:
         return (spark.read.schema(schema) if schema else spark.read).parquet(source)

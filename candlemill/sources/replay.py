@@ -17,6 +17,7 @@ from candlemill.sources.scratch import scratch_folder
 # A part becomes one micro-batch, so this bounds the work and the new state of each task.
 _MOST_LINES_PER_CORE = 2_000_000
 _LEAST_LINES_PER_FILE = 20_000
+_ARRIVALS_PER_CUT = 1_000
 
 
 class Replay:
@@ -34,7 +35,7 @@ class Replay:
         size, cores = lines.count(), spark.sparkContext.defaultParallelism
         parts = max(least_parts, math.ceil(size / (cores * _MOST_LINES_PER_CORE)))
         lines_per_file = max(_LEAST_LINES_PER_FILE, math.ceil(size / (parts * cores)))
-        writer = _with_part(lines, parts).write.option("maxRecordsPerFile", lines_per_file)
+        writer = _with_part(lines, size, parts).write.option("maxRecordsPerFile", lines_per_file)
         writer.partitionBy("part").parquet(self._staged.path)
 
         numbers = (name.removeprefix("part=") for name in self._staged.names("part="))
@@ -63,11 +64,15 @@ class Replay:
         return self._stream
 
 
-def _with_part(lines: DataFrame, parts: int) -> DataFrame:
-    """Number the lines' stretches of arrival, which hold about equally many lines each."""
+def _with_part(lines: DataFrame, size: int, parts: int) -> DataFrame:
+    """Number the lines' stretches of arrival, which hold about equally many lines each.
+
+    Where to cut is estimated from some of the arrivals. That affects only how even the parts are.
+    """
     timed = lines.withColumn("arrival", F.unix_micros("received_at").cast("double"))
+    some = timed.sample(min(1.0, _ARRIVALS_PER_CUT * parts / max(size, 1)), seed=0)
     shares = [number / parts for number in range(1, parts)]
-    cuts = timed.approxQuantile("arrival", shares, relativeError=0.01 / parts) or [0.0]
+    cuts = some.approxQuantile("arrival", shares, relativeError=0.01 / parts) or [0.0]
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     numbered = Bucketizer(splits=splits, inputCol="arrival", outputCol="part").transform(timed)
     return numbered.select(*lines.columns, F.col("part").cast("int"))

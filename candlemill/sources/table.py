@@ -12,6 +12,7 @@ its own rows. All reading, folding and writing is done by Spark. A table takes o
 
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, field, replace
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -117,6 +118,11 @@ class Table:
         names = rows.select(self.kind.partitioning.of_row().alias(PARTITION)).distinct()
         return sorted(row[0] for row in names.select(F.col(PARTITION).cast("string")).collect())
 
+    def partitions_since(self, day: date | None) -> list[str]:
+        """Names of the stored partitions that can hold rows of ``day`` or later; all for None."""
+        first = min(self.kind.partitioning.covering([day.isoformat()])) if day else ""
+        return [name for name in self.version().partitions if name >= first]
+
     def read(
         self,
         partitions: Iterable[str] | None = None,

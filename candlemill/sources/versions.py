@@ -3,7 +3,6 @@
 import json
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
 
 from candlemill.sources.files import Location, OwnPath
 
@@ -46,10 +45,6 @@ class Version:
     def partitions(self) -> list[str]:
         return sorted(partitions_in(self.layers))
 
-    def days_since(self, first: date | None) -> list[str]:
-        """The partitions of a table that is divided by day, from ``first`` on or else all."""
-        return [day for day in self.partitions if first is None or day >= first.isoformat()]
-
     def holds(self, batch: MicroBatch | None) -> bool:
         """Whether that micro-batch has been written already."""
         return batch is not None and self.batches.get(batch.stream, -1) >= batch.number

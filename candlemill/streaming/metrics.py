@@ -1,10 +1,15 @@
-"""Jobs that watch the health of a feed."""
+"""Jobs that watch the health of a feed.
+
+They hold one row of state per window, so they can afford to wait a long ``disorder`` for lines out
+of order. With None they wait for ever, which suits a recording whose files come in any order.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from candlemill.functions.periods import DAY
 from candlemill.operators.feed import BAR_LIFETIME, MILLIS, FeedFormat, parse_lines
 from candlemill.sources import catalog
 from candlemill.streaming.runtime import DEFAULT_INTERVAL, Interval, start_upserts
@@ -17,11 +22,12 @@ def start_throughput_job(
     metrics: str,
     checkpoint: str,
     interval: Interval = DEFAULT_INTERVAL,
+    disorder: timedelta | None = DAY,
     lifetime: timedelta = BAR_LIFETIME,
     feed_format: FeedFormat = MILLIS,
 ) -> StreamingQuery:
     """Keep a table of lines, ticks, rejects, late ticks and rate per 30 seconds of arrival."""
-    updates = feed_throughput(parse_lines(lines, feed_format), lifetime=lifetime)
+    updates = feed_throughput(parse_lines(lines, feed_format), disorder, lifetime=lifetime)
     return start_upserts(updates, metrics, catalog.THROUGHPUT, checkpoint, interval, "update")
 
 
@@ -31,8 +37,9 @@ def start_delay_job(
     metrics: str,
     checkpoint: str,
     interval: Interval = DEFAULT_INTERVAL,
+    disorder: timedelta | None = DAY,
     feed_format: FeedFormat = MILLIS,
 ) -> StreamingQuery:
     """Keep a table of how late each hour's ticks came, for choosing how long bars stay open."""
-    updates = feed_delays(parse_lines(lines, feed_format))
+    updates = feed_delays(parse_lines(lines, feed_format), disorder)
     return start_upserts(updates, metrics, catalog.DELAYS, checkpoint, interval, "update")

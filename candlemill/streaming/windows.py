@@ -2,7 +2,8 @@
 
 State is expired by the *arrival clock*, the greatest ``received_at`` of any line so far. The ticks'
 own times would not do: one tick dated next year would expire every open bar, and a feed of pings
-would never close one. Lines must therefore come in order of arrival, as they do from a live feed.
+would never close one. Lines must therefore come in order of arrival, as they do from a live feed,
+or trail the clock by no more than the ``disorder`` that an aggregation is given.
 """
 
 from datetime import timedelta
@@ -18,9 +19,6 @@ from candlemill.operators.sketches import quantiles
 IN_ORDER = timedelta()
 DELAY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
-# Metrics hold one row of state per window, so they can afford to wait for lines out of order.
-_METRICS_WATERMARK = "1 day"
-
 
 def tumbling_bars(
     parsed: DataFrame,
@@ -37,7 +35,7 @@ def tumbling_bars(
     open_for = (whole_minutes(length) - 1) * MINUTE + lifetime
     # A tick arriving at the very moment of expiry still counts, so the clock runs just behind.
     clocked = parsed.withColumn("clock", shift("received_at", -MICROSECOND))
-    clocked = clocked.withWatermark("clock", f"{disorder.total_seconds():f} seconds")
+    clocked = clocked.withWatermark("clock", _interval(disorder))
     # Written as one condition on the clock, the filter stays above the watermark, so late and
     # invalid lines move the clock before they are dropped.
     on_time = F.col("clock") < F.coalesce(bar_expiry(lifetime), "clock")
@@ -54,23 +52,34 @@ def tumbling_bars(
 
 
 def feed_throughput(
-    parsed: DataFrame, length: timedelta = 30 * SECOND, lifetime: timedelta = BAR_LIFETIME
+    parsed: DataFrame,
+    disorder: timedelta | None,
+    length: timedelta = 30 * SECOND,
+    lifetime: timedelta = BAR_LIFETIME,
 ) -> DataFrame:
     """Counts of lines and their rate for every interval of arrival that holds a line."""
-    counts = _by_arrival(parsed.filter(is_line()), length).agg(*line_counts(lifetime))
+    counts = _by_arrival(parsed.filter(is_line()), length, disorder).agg(*line_counts(lifetime))
     rate = (F.col("line_count") / length.total_seconds()).alias("lines_per_second")
     return counts.select(F.col("window.start").alias("interval_start"), "*", rate).drop("window")
 
 
-def feed_delays(parsed: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+def feed_delays(
+    parsed: DataFrame, disorder: timedelta | None, rank_error: float = 0.0005
+) -> DataFrame:
     """The ``DELAY_QUANTILES`` of the ticks that arrived in each hour."""
     delays = parsed.filter(F.isnotnull("tx_time")).select("received_at", delay_ms())
-    figures = _by_arrival(delays, HOUR).agg(
+    figures = _by_arrival(delays, HOUR, disorder).agg(
         tick_count(), *quantiles("delay_ms", DELAY_QUANTILES, rank_error)
     )
     return figures.select(F.col("window.start").alias("hour_start"), "*").drop("window")
 
 
-def _by_arrival(lines: DataFrame, length: timedelta) -> GroupedData:
-    window = F.window("received_at", f"{length // SECOND} seconds")
-    return lines.withWatermark("received_at", _METRICS_WATERMARK).groupBy(window)
+def _by_arrival(lines: DataFrame, length: timedelta, disorder: timedelta | None) -> GroupedData:
+    """Lines per window of arrival. Without a limit on ``disorder``, no window is forgotten."""
+    if disorder is not None:
+        lines = lines.withWatermark("received_at", _interval(disorder))
+    return lines.groupBy(F.window("received_at", _interval(length)))
+
+
+def _interval(length: timedelta) -> str:
+    return f"{length.total_seconds():f} seconds"

@@ -239,6 +239,15 @@ def test_a_jump_is_measured_from_the_price_before_a_stop_and_raised_once(
     assert_rows(alerts, [(4, 100.0, 0.25), (7, 126.0, -0.5)])
 
 
+def test_metrics_of_a_recording_lose_no_line_however_its_files_are_ordered(spark, feed, paths):
+    for day in ("2024-04-09", "2024-04-10", "2024-04-02", "2024-04-09"):
+        feed.deliver((f"{day} 10:00:01", "A", 1, f"{day} 10:00:00"))
+    feed.run(metrics.start_delay_job, **paths("metrics", "checkpoint"), disorder=None)
+    counts = {"2024-04-02": 1, "2024-04-09": 2, "2024-04-10": 1}
+    expected = [(at(f"{day} 10:00"), count, *[1_000] * 3) for day, count in counts.items()]
+    assert_rows(stored(spark, paths.metrics), expected)
+
+
 def test_the_metrics_table_is_up_to_date_after_every_batch(spark, feed, paths):
     job = paths("metrics", "checkpoint")
     feed.deliver(("10:00:00", "A", 1, "10:00:00"))
