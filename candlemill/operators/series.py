@@ -156,6 +156,7 @@ class Series:
         return inner.unionByName(outer).drop(SLICE, *margins)
 
 
-# A symbol has one tick per instant and one bar per minute, which bounds the size of a slice.
+# The tables' keys bound the size of a slice, however busy a symbol is: an hour holds at most 3.6
+# million ticks of whole milliseconds, and a week 10,080 minute bars.
 TICK_SERIES = Series("tx_time", HOUR)
-BAR_SERIES = Series("batch_time", DAY)
+BAR_SERIES = Series("batch_time", 7 * DAY)

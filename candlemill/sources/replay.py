@@ -12,19 +12,19 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.periods import MINUTE, floor_time
 from candlemill.sources.scratch import scratch_folder
 
 # A part becomes one micro-batch, so this bounds the work and the new state of each task.
 _MOST_LINES_PER_CORE = 2_000_000
 _LEAST_LINES_PER_FILE = 20_000
-_ARRIVALS_PER_CUT = 1_000
 
 
 class Replay:
     """A feed staged in the shared folder, to be used in a ``with`` block that removes it again.
 
-    It is cut into ``least_parts``, and more once a part would overfill the cluster. Lines with the
-    same ``received_at`` stay together, so a feed with few distinct arrivals can have fewer parts.
+    It is cut into ``least_parts``, and more once a part would overfill the cluster. Lines that
+    arrived in the same minute stay together, so a short feed can have fewer parts.
     """
 
     def __init__(self, lines: DataFrame, least_parts: int = 2) -> None:
@@ -35,7 +35,7 @@ class Replay:
         size, cores = lines.count(), spark.sparkContext.defaultParallelism
         parts = max(least_parts, math.ceil(size / (cores * _MOST_LINES_PER_CORE)))
         lines_per_file = max(_LEAST_LINES_PER_FILE, math.ceil(size / (parts * cores)))
-        writer = _with_part(lines, size, parts).write.option("maxRecordsPerFile", lines_per_file)
+        writer = _with_part(lines, parts).write.option("maxRecordsPerFile", lines_per_file)
         writer.partitionBy("part").parquet(self._staged.path)
 
         numbers = (name.removeprefix("part=") for name in self._staged.names("part="))
@@ -64,15 +64,13 @@ class Replay:
         return self._stream
 
 
-def _with_part(lines: DataFrame, size: int, parts: int) -> DataFrame:
-    """Number the lines' stretches of arrival, which hold about equally many lines each.
-
-    Where to cut is estimated from some of the arrivals. That affects only how even the parts are.
-    """
-    timed = lines.withColumn("arrival", F.unix_micros("received_at").cast("double"))
-    some = timed.sample(min(1.0, _ARRIVALS_PER_CUT * parts / max(size, 1)), seed=0)
+def _with_part(lines: DataFrame, parts: int) -> DataFrame:
+    """Number the lines' stretches of arrival, which hold about equally many lines each."""
+    minute = F.unix_seconds(floor_time("received_at", MINUTE))
+    timed = lines.withColumn("arrival", minute.cast("double"))
     shares = [number / parts for number in range(1, parts)]
-    cuts = some.approxQuantile("arrival", shares, relativeError=0.01 / parts) or [0.0]
+    minutes = timed.groupBy("arrival").count()
+    cuts = minutes.agg(F.percentile("arrival", shares, F.col("count"))).first()[0] or [0.0]
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     numbered = Bucketizer(splits=splits, inputCol="arrival", outputCol="part").transform(timed)
     return numbered.select(*lines.columns, F.col("part").cast("int"))
