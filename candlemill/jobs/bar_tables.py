@@ -50,6 +50,8 @@ def build_bar_tables(
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown mode {mode!r}; choose from {WRITE_MODES}")
+    if mode == "overwrite" and since:
+        raise ValueError("overwriting would drop the bars of earlier days; use mode 'upsert'")
     minutes, hours, days = (table.create() for table in bar_tables(spark, target).values())
     if mode == "error" and any(table.version().layers for table in (minutes, hours, days)):
         raise FileExistsError(f"{target} already holds bars; use mode 'overwrite' or 'upsert'")

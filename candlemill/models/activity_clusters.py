@@ -41,9 +41,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 4) ->
     features = array_to_vector(F.array(shares))
     points = materialize(profiles, "profiles").withColumn("features", features)
     if points.isEmpty():
-        members = points.withColumn("cluster_id", F.lit(0))
-    else:
-        members = _best_model(points, clusters, starts).transform(points)
+        unplaced = {"cluster_id": F.lit(0), "distance": F.lit(0.0)}
+        return points.select("symbol", "tick_count").withColumns(unplaced)
+    members = _best_model(points, clusters, starts).transform(points)
     # One row per cluster, so it is safe to broadcast.
     means = members.groupBy("cluster_id").agg(*(F.avg(s).alias(f"mean_{s}") for s in shares))
     distance = F.sqrt(sum(F.pow(F.col(s) - F.col(f"mean_{s}"), 2) for s in shares))

@@ -2,6 +2,7 @@
 
 Trades bounce between bid and ask, so a bar that closed at its low tends to be followed by a rise.
 All features are signs or shares: they mean the same at any price, and a faulty bar cannot dominate.
+They also take few values, so the fit iterates over counts of equal examples and not over the bars.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -26,21 +27,21 @@ def predict_direction(bars: DataFrame, scored_days: int = 7) -> Scored:
     The errors are mean squared ones; the baseline is the share of rises in the training rows.
     """
     examples = materialize(_examples(bars), "direction-examples")
-    last_day = floor_time(F.max("next_time"), DAY)
-    usable = bars.filter(has_finite_prices()).select(F.col("batch_time").alias("next_time"))
-    cutoff_micros = usable.agg(F.unix_micros(shift(last_day, (1 - scored_days) * DAY))).first()[0]
+    last_day = floor_time(F.max("batch_time"), DAY)
+    first_scored = F.unix_micros(shift(last_day, (1 - scored_days) * DAY))
+    cutoff_micros = bars.filter(has_finite_prices()).agg(first_scored).first()[0]
     cutoff = F.timestamp_micros(F.lit(cutoff_micros).cast("long"))
 
     features = [F.col(name) for name in examples.columns if name.startswith("feature_")]
-    training = examples.filter(F.col("next_time") < cutoff).select(
-        F.col("went_up").cast("double").alias("label"),
-        array_to_vector(F.array(*features)).alias("features"),
-    )
-    size, rises = training.agg(F.count("*"), F.sum("label")).first()
-    share_of_rises = rises / size if size else 0.5
+    label = F.col("went_up").cast("double").alias("label")
+    patterns = examples.filter(F.col("next_time") < cutoff).groupBy(label, *features).count()
+    training = materialize(patterns, "direction-patterns")
+    share = training.agg(F.sum(F.col("label") * F.col("count")) / F.sum("count")).first()[0]
+    share_of_rises = 0.5 if share is None else share
     probability = F.lit(share_of_rises)
-    if size and 0 < rises < size:
-        model = LogisticRegression(regParam=_REGULARIZATION, tol=1e-4).fit(training)
+    if share is not None and 0 < share < 1:
+        regression = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=1e-4)
+        model = regression.fit(training.withColumn("features", array_to_vector(F.array(*features))))
         probability = 1 / (1 + F.exp(-linear_combination(features, model)))
 
     held_out = examples.filter(F.col("batch_time") >= cutoff)

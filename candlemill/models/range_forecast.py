@@ -35,7 +35,8 @@ def forecast_ranges(days: DataFrame, scored_days: int = 14, least_history: int =
     examples = history.filter(F.col("earlier_days") >= least_history)
     training = examples.filter(~is_scored)
 
-    levels = F.percentile_approx(finite_or_null("log_range"), [0.0, 0.5, 0.75])
+    # Rounding keeps the distinct values few. Unlike a sketch, it gives every run the same levels.
+    levels = F.percentile(F.round(finite_or_null("log_range"), 5), [0.0, 0.5, 0.75])
     size, quantiles = training.agg(F.count("*"), levels).first()
     least, median, upper_quartile = quantiles or (0.0, 0.0, 1.0)
     clip = _CLIP_MULTIPLE * upper_quartile

@@ -57,7 +57,7 @@ def read_source(
         partitions = table.partitions_since(since) if days is None else covering(days)
         rows = table.read(partitions, sieve=sieve)
     else:
-        return (spark.read.schema(schema) if schema else spark.read).parquet(source)
+        rows = (spark.read.schema(schema) if schema else spark.read).parquet(source)
     return rows.select([rows[one.name].cast(one.dataType) for one in schema]) if schema else rows
 
 
@@ -81,6 +81,11 @@ def _once_each(_: TableKind) -> list[Column]:
     return [F.count("*")]
 
 
+def _last_line_wins(_: TableKind) -> list[Column]:
+    """Adopted ticks have no line, and lose to any."""
+    return latest_values(["price", "line_no"], F.coalesce("line_no", F.lit(-(2**63))))
+
+
 def _update_tick(_: TableKind) -> list[Column]:
     """A later write sets the price, and the other columns only if it has a value for them."""
     details = (
@@ -120,7 +125,7 @@ TICK_ARCHIVE = _define(
     schema=schemas.TRADE,
     key=TICK_KEY,
     partitioning=ByDay("tx_time"),
-    fold=_greatest_wins("line_no"),
+    fold=_last_line_wins,
     tie_breakers=schema_of(line_no=LONG),
 )
 LATE_TICKS = _define(

@@ -36,6 +36,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
+    def is_file(self) -> bool:
+        return self._system.getFileStatus(self._handle).isFile()
+
     def size(self) -> int:
         """Bytes in the file, or in all files under the folder."""
         return self._system.getContentSummary(self._handle).getLength()
@@ -47,6 +50,11 @@ class Location:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._handle))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def last_match(self, pattern: str) -> "Location | None":
+        """The entry that sorts last among those that match a glob; cheap however many there are."""
+        entries = self._system.globStatus((self / pattern)._handle)
+        return self / entries[-1].getPath().getName() if entries else None
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._handle)
 

@@ -17,6 +17,8 @@ INPUT_SCHEMAS = {
 }
 
 _BYTES_PER_CORE = 128 << 20
+# By default Spark silently skips a new file that is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -26,7 +28,9 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``INPUT_SCHEMAS``, from a data folder."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    schema = INPUT_SCHEMAS[name]
+    # Spark would add a column for each level of partition folders.
+    return spark.read.schema(schema).parquet(input_path(data_dir, name)).select(schema.names)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,15 +42,18 @@ def stream_rows(
     spark: SparkSession, schema: StructType, path: str, limit_batches: bool = True
 ) -> DataFrame:
     """Follow Parquet files as a stream, oldest first."""
-    if not Location(spark, path).exists():
+    source = Location(spark, path)
+    if not source.exists():
         raise FileNotFoundError(f"nothing to follow at {path}")
     reader = file_stream_reader(spark, limit_batches).schema(schema)
     # A stream cannot be opened on a single file, but it can on a pattern that matches only that.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}" if name.endswith(".parquet") else path)
+    parent, slash, name = source.path.rpartition("/")
+    pattern = f"{parent}{slash}{{{name}}}" if source.is_file() else path
+    return reader.parquet(pattern).select(schema.names)
 
 
 def file_stream_reader(spark: SparkSession, limit_batches: bool) -> DataStreamReader:
     """With ``limit_batches``, a backlog of files is cut into batches sized to the cluster."""
     limit = spark.sparkContext.defaultParallelism * _BYTES_PER_CORE
-    return spark.readStream.options(**({"maxBytesPerTrigger": limit} if limit_batches else {}))
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return reader.option("maxBytesPerTrigger", limit) if limit_batches else reader

@@ -45,8 +45,13 @@ def spooled_lines(spark: SparkSession, folder: str, limit_batches: bool = True)
 
 def broker_lines(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """Feed lines from a Kafka topic; needs Spark's Kafka connector on the class path."""
-    source = {"kafka.bootstrap.servers": servers, "subscribe": topic, **options}
-    return lines_of_records(spark.readStream.format("kafka").options(**source).load())
+    source = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        # Splits the partition of a busy symbol over several tasks.
+        "minPartitions": spark.sparkContext.defaultParallelism,
+    }
+    return lines_of_records(spark.readStream.format("kafka").options(**source | options).load())
 
 
 def lines_of_records(records: DataFrame) -> DataFrame:

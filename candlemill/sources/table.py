@@ -229,7 +229,7 @@ class Table:
         for layer in layers:
             if layer.adopted:
                 live = self.kind.partitioning.selects(layer.partitions)
-                rows = reader.parquet(layer.folder).filter(live)
+                rows = reader.parquet(layer.folder).filter(live).select(self.kind.stored.names)
                 parts.append(rows.withColumn(WRITE_NO, F.lit(0).cast(LONG)))
             else:
                 paths += [self._partition_path(layer.folder, name) for name in layer.partitions]

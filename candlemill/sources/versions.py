@@ -52,10 +52,11 @@ class Version:
 
 def read_version(root: Location, number: int | None = None) -> Version:
     """The given version of the table at ``root``, by default the newest."""
-    names = (root / "versions").names("v") if number is None else [_file_name(number)]
-    if not names:
+    folder = root / "versions"
+    file = folder.last_match("v*.json") if number is None else folder / _file_name(number)
+    if file is None:
         return Version()
-    content = json.loads((root / "versions" / names[-1]).read_text())
+    content = json.loads(file.read_text())
     return Version(**content | {"layers": [Layer(**layer) for layer in content["layers"]]})
 
 

@@ -41,6 +41,8 @@ def test_building_bars_refuses_a_filled_target_unless_told_to_overwrite(spark, p
         bar_tables.build_bar_tables(spark, **job)
     with pytest.raises(ValueError, match="unknown mode"):
         bar_tables.build_bar_tables(spark, **job, mode="append")
+    with pytest.raises(ValueError, match="earlier days"):
+        bar_tables.build_bar_tables(spark, **job, mode="overwrite", since=date(2024, 4, 2))
     assert bar_tables.read_bar_tables(spark, paths.bars).count() == 3
     bar_tables.build_bar_tables(spark, **job, mode="overwrite")
     assert_matches_sql(bar_tables.read_bar_tables(spark, paths.bars), awkward_dir, BATCH_BARS_SQL)

@@ -1,5 +1,6 @@
 """Live sources, replays, and the service that runs by the wall clock. The lines are made up."""
 
+import os
 import time
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
@@ -14,7 +15,7 @@ from candlemill.schemas import FEED_LINE
 from candlemill.session import session_setting
 from candlemill.sources import live
 from candlemill.sources.catalog import open_table
-from candlemill.sources.inputs import read_input, stream_input
+from candlemill.sources.inputs import input_path, read_input, stream_input, stream_rows
 from candlemill.sources.replay import Replay
 from candlemill.streaming.runtime import CATCH_UP, Job, await_jobs, start_batches, start_together
 from candlemill.streaming.service import start_live_service, start_spool
@@ -47,6 +48,23 @@ def test_a_missing_recording_is_an_error_and_not_an_empty_feed(spark, paths):
         stream_input(spark, paths.nowhere, "feed_lines")
 
 
+def test_a_recording_can_have_partition_folders(spark, paths):
+    lines = frame(spark, FEED_LINE, [(1, at("10:00"), "#ping")])
+    writer = lines.withColumn("receiver", lines.line_no).write.partitionBy("receiver")
+    writer.parquet(input_path(paths.data, "feed_lines"))
+    stream = stream_input(spark, paths.data, "feed_lines")
+    assert batches_of(stream, paths.checkpoint) == [lines.toArrow().to_pylist()]
+
+
+def test_old_files_of_a_recording_are_not_skipped(spark, feed, paths):
+    stream = stream_rows(spark, FEED_LINE, str(feed.folder))
+    feed.deliver(("10:00", "new"))
+    batches_of(stream, paths.checkpoint)
+    feed.deliver(("10:00", "restored from a backup"))
+    os.utime(feed.folder / "2.parquet", (0, at("2024-01-01").timestamp()))
+    assert len(batches_of(stream, paths.checkpoint)) == 1
+
+
 def test_a_replay_brings_every_line_once_in_order_of_arrival(spark, paths, awkward_dir):
     with Replay(read_input(spark, awkward_dir, "feed_lines"), least_parts=12) as replay:
         batches = [batch for lines in replay for batch in batches_of(lines, paths.checkpoint)]

@@ -15,7 +15,7 @@ from candlemill.sources.table import Table
 from candlemill.sources.versions import MicroBatch, publish_version
 from tests.compare import assert_rows, assert_same_rows, plan_of
 from tests.crashes import Crash
-from tests.rows import at, bar, frame
+from tests.rows import at, bar, frame, trades
 
 MONDAY, TUESDAY = "2024-04-01", "2024-04-02"
 
@@ -140,6 +140,25 @@ def test_few_changes_to_adopted_files_shuffle_only_their_own_keys(spark, sample_
         table.adopt(input_path(sample_dir, "ticks"))
 
 
+def test_files_with_partition_folders_of_their_own_can_be_read_and_adopted(
+    spark, paths, table, ticks
+):
+    rows = [tick("A", MONDAY, 1.0, 7), tick("A", TUESDAY, 3.0)]
+    files = input_path(paths.data, "ticks")
+    ticks(*rows).withColumn("venue", F.lit("X")).write.partitionBy("venue", "symbol").parquet(files)
+    assert_rows(read_input(spark, paths.data, "ticks"), rows)
+    assert_rows(catalog.read_source(spark, files, TICK), rows)
+    table.adopt(files).upsert(ticks(tick("A", MONDAY, 2.0)))
+    assert_rows(table.read(), [tick("A", MONDAY, 2.0, 7), rows[1]])
+
+
+def test_an_adopted_archive_keeps_the_ticks_that_no_line_replaces(spark, paths):
+    trades(spark, ("A", "10:00", 1.0), ("B", "10:00", 2.0)).write.parquet(paths.files)
+    archive = Table(spark, paths.archive, catalog.TICK_ARCHIVE).adopt(paths.files)
+    archive.upsert(trades(spark, ("A", "10:00", 3.0)).withColumn("line_no", F.lit(-5)))
+    assert_rows(archive.read(), [("A", at("10:00"), 3.0), ("B", at("10:00"), 2.0)])
+
+
 @pytest.mark.parametrize("buckets", [64, 1 << 22], ids=["crowded", "roomy"])
 def test_a_key_filter_never_rules_out_a_partner(spark, awkward_dir, monkeypatch, buckets):
     monkeypatch.setattr("candlemill.operators.key_filter.BUCKETS", buckets)
