@@ -71,6 +71,7 @@ FEED_JOBS = {
     "stream-alerts": quotes.start_alert_job,
     "stream-throughput": metrics.start_throughput_job,
     "stream-delays": metrics.start_delay_job,
+    "stream-silences": metrics.start_silence_job,
 }
 
 

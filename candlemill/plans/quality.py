@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import quality
 from candlemill.operators.feed import parse_ticks
+from candlemill.operators.market_days import classify_days
 from candlemill.operators.spellings import rare_spellings
 from candlemill.plans.common import (
     FEED_OHLC_SQL,
@@ -89,6 +90,31 @@ FROM (
 """
 
 
+def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of the history as trading, weekend or closed, to find holidays and missed loads."""
+    return classify_days(read_input(spark, data_dir, "ticks"))
+
+
+TRADING_CALENDAR_SQL = f"""
+WITH days AS (
+    SELECT unnest(generate_series(min(tx_time)::DATE, max(tx_time)::DATE, INTERVAL 1 DAY))::DATE
+        AS trade_date
+    FROM ticks
+), counted AS (
+    SELECT trade_date, count(tx_time) AS tick_count,
+        count(*) FILTER ({in_session_sql("tx_time")}) AS session_ticks
+    FROM days LEFT JOIN ticks ON tx_time::DATE = trade_date GROUP BY trade_date
+), compared AS (
+    SELECT *, quantile_disc(session_ticks, 0.5) FILTER (isodow(trade_date) <= 5)
+        OVER (ORDER BY trade_date ROWS BETWEEN 14 PRECEDING AND 14 FOLLOWING) AS usual_ticks
+    FROM counted
+)
+SELECT *, CASE WHEN isodow(trade_date) > 5 THEN 'weekend'
+    WHEN 10 * session_ticks > usual_ticks THEN 'trading' ELSE 'closed' END AS kind
+FROM compared
+"""
+
+
 def bar_lifetime_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ticks and bars the live job would miss with each of several bar lifetimes."""
     return quality.lifetime_costs(parse_ticks(read_input(spark, data_dir, "feed_lines")))

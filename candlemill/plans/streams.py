@@ -227,6 +227,28 @@ def stream_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow_feed(spark, data_dir, metrics.start_delay_job, "metrics", disorder=None)
 
 
+def stream_silent_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row whenever a symbol falls silent for half an hour after a spell of ten ticks or more."""
+    return _replay_feed(spark, data_dir, metrics.start_silence_job, "silences")
+
+
+SILENCES_SQL = f"""
+WITH {FEED_SQL}, gaps AS (
+    SELECT *, minute - lag(minute) OVER (PARTITION BY symbol ORDER BY minute) AS gap
+    FROM (SELECT *, date_trunc('minute', received_at) AS minute FROM feed)
+), numbered AS (
+    SELECT *, count(*) FILTER (gap >= INTERVAL 30 MINUTE)
+        OVER (PARTITION BY symbol ORDER BY minute) AS spell
+    FROM gaps
+)
+SELECT symbol, min(received_at) AS first_arrival, max(received_at) AS last_arrival,
+    count(*) AS tick_count
+FROM numbered GROUP BY symbol, spell
+HAVING count(*) >= 10
+    AND max(minute) + INTERVAL 30 MINUTE <= (SELECT max(received_at) FROM feed_lines)
+"""
+
+
 def stream_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute bars with tick counts, built through a clean stop, a crash and its replay."""
     paths = fresh_paths(spark, "bars", "checkpoint")

@@ -293,6 +293,13 @@ DELAYS = _define(
     partitioning=ByMonth("hour_start"),
     fold=_last_write_wins,
 )
+SILENCES = _define(
+    "silences",
+    schema=schema_of(symbol=TEXT, first_arrival=TIME, last_arrival=TIME, tick_count=LONG),
+    key=["symbol", "last_arrival"],
+    partitioning=ByMonth("last_arrival"),
+    fold=None,
+)
 
 # Input that was set aside. A row is its own key, so handing the same input in again adds nothing.
 

@@ -1,19 +1,20 @@
 """Jobs that watch the health of a feed.
 
-They hold one row of state per window, so they can afford to wait a long ``disorder`` for lines out
-of order. With None they wait for ever, which suits a recording whose files come in any order.
+Rates and delays take one row of state per window, so they can afford to wait a long ``disorder``
+for lines out of order. With None they wait for ever, which suits a recording with unordered files.
 """
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.functions.periods import DAY
+from candlemill.functions.periods import DAY, MINUTE
 from candlemill.operators.feed import BAR_LIFETIME, MILLIS, FeedFormat, parse_lines
 from candlemill.sources import catalog
 from candlemill.streaming.runtime import DEFAULT_INTERVAL, Interval, start_upserts
-from candlemill.streaming.windows import feed_delays, feed_throughput
+from candlemill.streaming.windows import IN_ORDER, ended_spells, feed_delays, feed_throughput
 
 
 def start_throughput_job(
@@ -43,3 +44,23 @@ def start_delay_job(
     """Keep a table of how late each hour's ticks came, for choosing how long bars stay open."""
     updates = feed_delays(parse_lines(lines, feed_format), disorder)
     return start_upserts(updates, metrics, catalog.DELAYS, checkpoint, interval, "update")
+
+
+def start_silence_job(
+    lines: DataFrame,
+    *,
+    silences: str,
+    checkpoint: str,
+    interval: Interval = DEFAULT_INTERVAL,
+    silence: timedelta = 30 * MINUTE,
+    least_ticks: int = 10,
+    disorder: timedelta = IN_ORDER,
+    feed_format: FeedFormat = MILLIS,
+) -> StreamingQuery:
+    """Append a row whenever a symbol falls silent after a spell of at least ``least_ticks``.
+
+    That shows a halt, or a symbol that the feed has lost, while the rest of the feed looks healthy.
+    """
+    spells = ended_spells(parse_lines(lines, feed_format), silence, disorder)
+    notable = spells.filter(F.col("tick_count") >= least_ticks)
+    return start_upserts(notable, silences, catalog.SILENCES, checkpoint, interval)

@@ -11,7 +11,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from candlemill.functions.periods import HOUR, MICROSECOND, MINUTE, SECOND, shift, whole_minutes
+from candlemill.functions.periods import (
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    SECOND,
+    floor_time,
+    shift,
+    whole_minutes,
+)
 from candlemill.operators.bars import bar_key, sequenced_ohlc, tick_count
 from candlemill.operators.feed import BAR_LIFETIME, bar_expiry, delay_ms, is_line, line_counts
 from candlemill.operators.sketches import quantiles
@@ -51,6 +59,29 @@ def tumbling_bars(
     )
 
 
+def ended_spells(parsed: DataFrame, silence: timedelta, disorder: timedelta) -> DataFrame:
+    """Each spell of a symbol's ticks, once none has arrived for ``silence``; for append mode.
+
+    Silences are measured between whole minutes of arrival. So tasks reduce a busy symbol to a row
+    per minute before its spell is put together.
+    """
+    # Spark joins sessions that merely touch, but a spell has ended once the silence is full.
+    spell = F.session_window("minute", _interval(whole_minutes(silence) * MINUTE - SECOND))
+    # Invalid lines have no symbol. They move the clock, and are dropped as spells without ticks.
+    return (
+        parsed.withColumn("minute", floor_time("received_at", MINUTE))
+        .withWatermark("minute", _interval(disorder))
+        .groupBy("symbol", spell)
+        .agg(
+            F.min("received_at").alias("first_arrival"),
+            F.max("received_at").alias("last_arrival"),
+            F.count("tx_time").alias("tick_count"),
+        )
+        .filter(F.col("tick_count") > 0)
+        .drop("session_window")
+    )
+
+
 def feed_throughput(
     parsed: DataFrame,
     disorder: timedelta | None,

@@ -11,6 +11,7 @@ import pytest
 
 from candlemill.functions.periods import SECOND
 from candlemill.operators.feed import MILLIS
+from candlemill.plans.streams import ON_TIME_BARS_SQL, live_socket_bars_job
 from candlemill.schemas import FEED_LINE
 from candlemill.session import session_setting
 from candlemill.sources import live
@@ -21,7 +22,7 @@ from candlemill.streaming.runtime import CATCH_UP, Job, await_jobs, start_batche
 from candlemill.streaming.service import start_live_service, start_spool
 from candlemill.streaming.snapshot import snapshot_step
 from candlemill.streaming.steps import start_steps
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same_table, run_sql
 from tests.rows import at, frame, input_rows, line, stored
 
 PATIENCE_SECONDS = 120
@@ -123,6 +124,12 @@ def test_the_service_fills_all_its_tables_until_it_is_stopped(spark, paths):
     assert_rows(tables["quarantine"].read().select("raw_line"), [("#ping",)])
 
 
+@pytest.mark.parametrize("plan", [live_socket_bars_job])
+def test_the_service_works_through_a_backlog_without_losing_a_bar(data_dir, plan, result):
+    sql = f"SELECT *, batch_time > now() - INTERVAL 2 MINUTE AS is_live FROM ({ON_TIME_BARS_SQL})"
+    assert_same_table(result, run_sql(data_dir, sql))
+
+
 def test_heartbeats_expire_bars_while_the_feed_is_idle(spark, feed, paths):
     steps = [snapshot_step(spark, paths.snapshot, preview_rows=0)]
     feed.deliver(("10:00:01", "A", 1, "10:00:00"))

@@ -36,6 +36,7 @@ SQL_OF_PLAN = {
     quality.reconcile_batch_and_feed: quality.RECONCILIATION_SQL,
     quality.audit_stored_bars: quality.BAR_FAULTS_SQL,
     quality.tick_quality_report: quality.TICK_QUALITY_SQL,
+    quality.trading_calendar: quality.TRADING_CALENDAR_SQL,
     quality.bar_lifetime_costs: quality.LIFETIME_COSTS_SQL,
     quality.feed_resends: quality.FEED_RESENDS_SQL,
     quality.misspelled_symbols: quality.RARE_SPELLINGS_SQL,
@@ -61,6 +62,7 @@ SQL_OF_PLAN = {
     streams.stream_bar_revisions: streams.BAR_REVISIONS_SQL,
     streams.stream_late_ticks: streams.LATE_TICKS_SQL,
     streams.stream_feed_throughput: streams.FEED_THROUGHPUT_SQL,
+    streams.stream_silent_symbols: streams.SILENCES_SQL,
     streams.stream_crash_recovery: streams.COUNTED_FEED_BARS_SQL,
     streams.stream_hour_day_bars: streams.HOUR_AND_DAY_BARS_SQL,
     streams.stream_latest_prices: streams.QUOTE_BOARD_SQL,

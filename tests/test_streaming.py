@@ -259,3 +259,16 @@ def test_the_metrics_table_is_up_to_date_after_every_batch(spark, feed, paths):
         stored(spark, paths.metrics),
         [(at("10:00:00"), 3, 2, 1, 1, 0.1), (at("10:00:30"), 1, 0, 1, 0, 1 / 30)],
     )
+
+
+def test_a_silence_is_reported_once_as_soon_as_it_is_full(spark, feed, paths):
+    job = {"least_ticks": 2, **paths("silences", "checkpoint")}
+    for arrival in ("10:00:10", "10:00:20", "10:00:30"):
+        feed.deliver((arrival, "A", 1, arrival))
+    feed.deliver(("10:00:40", "RARE", 1, "10:00:40"), ("10:29:59", "#ping"))
+    feed.run(metrics.start_silence_job, **job)
+    assert stored(spark, paths.silences).isEmpty()
+
+    feed.deliver(("10:30:00", "A", 1, "10:30:00"), ("10:30:00", "A", 1, "10:30:00"))
+    feed.run(metrics.start_silence_job, **job)
+    assert_rows(stored(spark, paths.silences), [("A", at("10:00:10"), at("10:00:30"), 3)])
