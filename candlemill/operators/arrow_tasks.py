@@ -1,7 +1,6 @@
 """Helpers for the few operators that finish their work in NumPy, on Arrow batches."""
 
 import sys
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +17,6 @@ def numbers(rows: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     return rows.column(name).to_numpy(zero_copy_only=False)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], starts: str) -> Iterator[pa.RecordBatch]:
-    """Regroup sorted batches so that no group, begun where ``starts`` is true, is cut in two."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        cuts = np.flatnonzero(numbers(batch, starts))
-        if len(cuts) and (held or cuts[-1]):
-            yield pa.concat_batches([*held, batch.slice(0, cuts[-1])])
-            held = [batch.slice(cuts[-1])]
-        elif batch.num_rows:
-            held.append(batch)
-    if held:
-        yield pa.concat_batches(held)
-
-
 def dense_rows(cells: pa.Array | pa.ChunkedArray, days: np.ndarray, fill: float) -> np.ndarray:
     """A matrix with a row per list of ``(day, value)`` cells and a column per one of ``days``.
 

@@ -132,11 +132,11 @@ def _bars_for_each(
         by_piece.agg(*timed_ohlc(finite_or_null("price")), tick_count())
         .select("*", F.inline(F.array(*copies)))
         .groupBy(label, "symbol", bucket)
-        .agg(*_joined_ohlc("open_time", "close_time"), F.sum("tick_count").alias("tick_count"))
+        .agg(*joined_ohlc("open_time", "close_time"), F.sum("tick_count").alias("tick_count"))
     )
 
 
-def _joined_ohlc(opened: str, closed: str) -> list[Column]:
+def joined_ohlc(opened: str, closed: str) -> list[Column]:
     """Aggregates for the four prices of bars that never tie in when they opened or closed."""
     return [
         F.min_by("open", opened).alias("open"),
@@ -213,7 +213,7 @@ def roll_up(bars: DataFrame, period: Period, *extra: Column) -> DataFrame:
         if name in bars.columns
     ]
     by_period = finer.groupBy(bar_key(period, "finer_time"))
-    return by_period.agg(*_joined_ohlc("finer_time", "finer_time"), *times, *extra)
+    return by_period.agg(*joined_ohlc("finer_time", "finer_time"), *times, *extra)
 
 
 def live_bars(bars: DataFrame, as_of: Column, lifetime: timedelta = SNAPSHOT_LIFETIME) -> DataFrame:

@@ -6,7 +6,9 @@ begins can only end on one of the slice's *records*: ticks that set a new high o
 
 1. Every slice works out, for each record, how it would end if the incoming bar closed there.
 2. One pass per symbol over the records alone picks the true case for one slice after the other.
-3. Every slice, now knowing the bar that it starts in, numbers its ticks.
+3. Every slice, now knowing the bar that it starts in, cuts its ticks into pieces of bars.
+
+A slice travels as one row with a list of its ticks, which halves the cost of handing it to NumPy.
 """
 
 import math
@@ -19,18 +21,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.prices import is_positive
-from candlemill.operators.arrow_tasks import numbers, send_with_tasks, whole_groups
-from candlemill.operators.bars import tick_count, timed_ohlc
+from candlemill.operators.arrow_tasks import numbers, send_with_tasks
+from candlemill.operators.bars import joined_ohlc
 from candlemill.operators.series import SLICE, TICK_SERIES, Series
-from candlemill.schemas import DOUBLE, LONG, TEXT, TIME, TRADE, schema_of
+from candlemill.schemas import DOUBLE, LONG, OHLC, TEXT, TIME, schema_of
 
 # An open bar. Between two bars the open is NaN and the extremes are neutral.
 _BAR = schema_of(bar_no=LONG, open=DOUBLE, high=DOUBLE, low=DOUBLE)
 _NO_BAR = (math.nan, -math.inf, math.inf)
 
-_RECORD = schema_of(TRADE, schema_of(**{SLICE: TIME}), _BAR)
-_INCOMING = schema_of(schema_of(symbol=TEXT, **{SLICE: TIME}), _BAR)
-_NUMBERED = schema_of(TRADE, bar_no=LONG)
+_SLICE = schema_of(symbol=TEXT, **{SLICE: TIME})
+_RECORD = schema_of(_SLICE, schema_of(tx_time=TIME, price=DOUBLE), _BAR)
+_INCOMING = schema_of(_SLICE, _BAR)
+_PIECE = schema_of(
+    schema_of(symbol=TEXT, bar_no=LONG), OHLC, open_time=TIME, close_time=TIME, tick_count=LONG
+)
+
+# Small slices are worked on together, about this many ticks at a time.
+_TICKS_AT_ONCE = 10_000
 
 
 def bars_by_range(
@@ -42,10 +50,12 @@ def bars_by_range(
     """
     if not 0 < percent < 100:
         raise ValueError("percent must lie between 0 and 100")
-    sliced = series.sliced(ticks.filter(is_positive("price")).select(TRADE.names))
-    records = series.in_slice_order(sliced).mapInArrow(
-        partial(_outcomes_of_records, percent=percent), _RECORD
+    slices = (
+        series.sliced(ticks.filter(is_positive("price")))
+        .groupBy(SLICE, "symbol")
+        .agg(F.collect_list(F.struct("tx_time", "price")).alias("ticks"))
     )
+    records = slices.mapInArrow(partial(_outcomes_of_records, percent=percent), _RECORD)
 
     slice_before = F.lag(SLICE).over(Window.partitionBy("symbol").orderBy("tx_time"))
     incoming = (
@@ -56,10 +66,17 @@ def bars_by_range(
         .mapInArrow(partial(_incoming_bars, percent=percent), _INCOMING)
     )
 
-    numbered = series.in_slice_order(sliced.join(incoming, series.slice_key)).mapInArrow(
-        partial(_number_ticks, percent=percent), _NUMBERED
+    bars = (
+        slices.join(incoming, [SLICE, "symbol"])
+        .mapInArrow(partial(_pieces_of_bars, percent=percent), _PIECE)
+        .groupBy("symbol", "bar_no")
+        .agg(
+            *joined_ohlc("open_time", "close_time"),
+            F.min("open_time").alias("open_time"),
+            F.max("close_time").alias("close_time"),
+            F.sum("tick_count").alias("tick_count"),
+        )
     )
-    bars = numbered.groupBy("symbol", "bar_no").agg(*timed_ohlc(), tick_count())
     return bars.withColumn("complete", _has_ranged(bars.open, bars.high, bars.low, percent))
 
 
@@ -68,14 +85,28 @@ def _has_ranged(opening, high, low, percent):
     return high - low >= opening * percent / 100
 
 
+def _unpacked(
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]]:
+    """Some slices at a time, their ticks in order, and the row of the slice that owns each tick."""
+    for batch in batches:
+        sizes = batch.column("ticks").value_lengths().to_numpy()
+        portion = np.cumsum(sizes) // _TICKS_AT_ONCE
+        _, firsts, counts = np.unique(portion, return_index=True, return_counts=True)
+        for first, count in zip(firsts, counts):
+            slices = batch.slice(first, count)
+            ticks = pa.RecordBatch.from_struct_array(slices.column("ticks").flatten())
+            owner = np.repeat(np.arange(count), sizes[first : first + count])
+            yield slices, ticks.take(np.lexsort((numbers(ticks, "tx_time"), owner))), owner
+
+
 def _outcomes_of_records(
     batches: Iterable[pa.RecordBatch], percent: float
 ) -> Iterator[pa.RecordBatch]:
     """For each record: the bars that would close from it on, and the bar then left open."""
-    for batch in whole_groups(batches, "starts_slice"):
-        prices, starts = numbers(batch, "price"), numbers(batch, "starts_slice")
-        bounds = np.append(np.flatnonzero(starts), len(prices))
-        begin, end = (np.repeat(side, np.diff(bounds)) for side in (bounds[:-1], bounds[1:]))
+    for slices, ticks, owner in _unpacked(batches):
+        prices = numbers(ticks, "price")
+        begin, end = (np.searchsorted(owner, owner, side) for side in ("left", "right"))
         closing, high, low = _bars_from_every_tick(prices, end, percent)
 
         # Follow the bars from every tick to the last one that starts in the slice, by doubling.
@@ -91,8 +122,9 @@ def _outcomes_of_records(
         left_open = goes_on & (closing[tail] == end[tail])
         bar = [np.where(left_open, x[tail], none) for x, none in zip((prices, high, low), _NO_BAR)]
         bars_closed = 1 + np.where(goes_on, closed[restart] + ~left_open, 0)
-        ticks = batch.select([*TRADE.names, SLICE]).take(record)
-        yield pa.record_batch([*ticks.columns, bars_closed, *bar], names=_RECORD.names)
+        keys, found = slices.select(_SLICE.names).take(owner[record]), ticks.take(record)
+        columns = [*keys.columns, *found.columns, bars_closed, *bar]
+        yield pa.record_batch(columns, names=_RECORD.names)
 
 
 def _is_record(prices: np.ndarray, begin: np.ndarray, percent: float) -> np.ndarray:
@@ -158,27 +190,48 @@ def _incoming_bars(batches: Iterable[pa.RecordBatch], percent: float) -> Iterato
                 if _has_ranged(*bar, percent):
                     bar_no, bar, settled = bar_no + bars_closed, bar_left_open, True
         if found:
-            slices = batch.filter(batch.column("starts_slice")).select(["symbol", SLICE])
+            slices = batch.filter(batch.column("starts_slice")).select(_SLICE.names)
             bars = map(pa.array, zip(*found))
             yield pa.record_batch([*slices.columns, *bars], names=_INCOMING.names)
 
 
-def _number_ticks(batches: Iterable[pa.RecordBatch], percent: float) -> Iterator[pa.RecordBatch]:
-    """Give each tick its ``bar_no``, starting every slice from its incoming bar."""
-    bar_no, bar = 0, _NO_BAR
-    for batch in batches:
-        incoming = _rows(batch.filter(batch.column("starts_slice")), *_BAR.names)
-        bar_numbers = []
-        for starts_slice, price in _rows(batch, "starts_slice", "price"):
-            if starts_slice:
-                bar_no, *bar = next(incoming)
-            bar_numbers.append(bar_no)
-            _, high, low = bar
-            if not low <= price <= high:
-                bar = _with_tick(bar, price)
-                if _has_ranged(*bar, percent):
-                    bar_no, bar = bar_no + 1, _NO_BAR
-        yield batch.select(TRADE.names).append_column("bar_no", pa.array(bar_numbers, pa.int64()))
+def _pieces_of_bars(batches: Iterable[pa.RecordBatch], percent: float) -> Iterator[pa.RecordBatch]:
+    """One row for each bar and slice that have ticks in common."""
+    for slices, ticks, owner in _unpacked(batches):
+        prices, starts_slice = numbers(ticks, "price"), np.diff(owner, prepend=-1) > 0
+        bar_no = _bar_numbers(prices, starts_slice, _rows(slices, *_BAR.names), percent)
+        first = np.flatnonzero(starts_slice | (np.diff(bar_no, prepend=0) > 0))
+        last = np.append(first[1:], len(prices)) - 1
+        yield pa.record_batch(
+            {
+                "symbol": slices.column("symbol").take(owner[first]),
+                "bar_no": bar_no[first],
+                "open": prices[first],
+                "high": np.maximum.reduceat(prices, first),
+                "low": np.minimum.reduceat(prices, first),
+                "close": prices[last],
+                "open_time": ticks.column("tx_time").take(first),
+                "close_time": ticks.column("tx_time").take(last),
+                "tick_count": last - first + 1,
+            }
+        )
+
+
+def _bar_numbers(
+    prices: np.ndarray, starts_slice: np.ndarray, incoming: Iterator[tuple], percent: float
+) -> np.ndarray:
+    """Each tick's ``bar_no``, starting every slice from its incoming bar."""
+    bar_no, bar, found = 0, _NO_BAR, []
+    for is_first, price in zip(starts_slice.tolist(), prices.tolist()):
+        if is_first:
+            bar_no, *bar = next(incoming)
+        found.append(bar_no)
+        _, high, low = bar
+        if not low <= price <= high:
+            bar = _with_tick(bar, price)
+            if _has_ranged(*bar, percent):
+                bar_no, bar = bar_no + 1, _NO_BAR
+    return np.array(found)
 
 
 def _with_tick(bar: tuple[float, float, float], price: float) -> tuple[float, float, float]:

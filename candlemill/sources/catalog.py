@@ -58,7 +58,12 @@ def read_source(
         rows = table.read(partitions, sieve=sieve)
     else:
         rows = (spark.read.schema(schema) if schema else spark.read).parquet(source)
-    return rows.select([rows[one.name].cast(one.dataType) for one in schema]) if schema else rows
+    if schema is None:
+        return rows
+    # Even a cast that changes nothing would keep two uses of the rows from sharing a shuffle.
+    mistyped = [one for one in schema if rows.schema[one.name].dataType != one.dataType]
+    casts = {one.name: rows[one.name].cast(one.dataType) for one in mistyped}
+    return rows.withColumns(casts).select(schema.names)
 
 
 def _define(name: str, **details) -> TableKind:

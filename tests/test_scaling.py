@@ -5,9 +5,14 @@ import re
 import pytest
 
 from candlemill.operators.bars import build_bars
+from candlemill.operators.quality import mark_spikes
+from candlemill.operators.range_bars import bars_by_range
+from candlemill.operators.ticks import clamped_level
 from candlemill.plans import bars, feed, market, stored_bars, ticks
 from candlemill.plans.registry import all_plans
-from candlemill.sources.inputs import read_input
+from candlemill.schemas import TRADE
+from candlemill.sources.catalog import read_source
+from candlemill.sources.inputs import input_path, read_input
 from tests.compare import plan_of
 
 
@@ -20,6 +25,15 @@ def test_no_plan_pairs_all_rows_or_calls_python_row_by_row(plan, physical_plan):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan)
 
 
+@pytest.mark.parametrize("operator", [mark_spikes, clamped_level, bars_by_range])
+def test_both_passes_over_a_history_share_one_scan_and_shuffle(spark, awkward_dir, operator):
+    rows = operator(read_source(spark, input_path(awkward_dir, "ticks"), TRADE))
+    rows.toArrow()
+    executed = plan_of(rows).partition("Initial Plan")[0]
+    assert "ReusedExchange" in executed
+    assert executed.count("FileScan") == 1
+
+
 def test_bars_read_three_columns_and_are_reduced_before_their_one_shuffle(spark, sample_dir):
     plan = plan_of(build_bars(read_input(spark, sample_dir, "ticks"), "minute"))
     assert "ReadSchema: struct<symbol:string,tx_time:timestamp,price:double>" in plan
