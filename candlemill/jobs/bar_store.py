@@ -81,8 +81,8 @@ def repair_late_ticks(
 
     ``since`` leaves out the ticks of earlier days. A second run finds nothing to change.
     """
-    late_table = Table(spark, late, catalog.LATE_TICKS)
-    bar_table = Table(spark, bars, catalog.MINUTE_BARS)
+    late_table = Table(spark, late, catalog.LATE_TICKS).require()
+    bar_table = Table(spark, bars, catalog.MINUTE_BARS).require()
     days = late_table.partitions_since(since)
     live = bar_table.read(days, tie_breakers=True)
     repaired = materialize(repair_bars(live, build_feed_bars(late_table.read(days))), "repaired")

@@ -77,9 +77,9 @@ def refresh_bar_tables(
     which no merge can do, so touched minutes are rebuilt from their ticks, and touched hours and
     days from their minutes. Days that the load doesn't name aren't read.
     """
+    tables = {period: table.require() for period, table in bar_tables(spark, target).items()}
     loaded = read_source(spark, load, TRADE).filter(has_key())
     touched = materialize(loaded.select(bar_key("minute")).distinct(), "touched-minutes")
-    tables = bar_tables(spark, target)
     dates = tables["minute"].partitions_of(touched)
 
     def replace_touched(period: str, bars: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def settle_archive(
     The feed's price wins, and a stored tick keeps its other columns. ``since`` leaves out earlier
     days. Settling twice equals settling once.
     """
-    archived = Table(spark, archive, catalog.TICK_ARCHIVE)
+    archived = Table(spark, archive, catalog.TICK_ARCHIVE).require()
     rows = archived.read(archived.partitions_since(since))
     return _upsert_and_count(Table(spark, ticks, catalog.TICKS), rows.to(TICK))
 
@@ -94,7 +94,7 @@ def retire_ticks(
     The newest day and the ``keep_days`` before it stay. Ticks that are loaded for a day after its
     retirement are merged into its bars by the next run. Returns the retired days.
     """
-    tick_table = Table(spark, ticks, catalog.TICKS)
+    tick_table = Table(spark, ticks, catalog.TICKS).require()
     bar_table = Table(spark, archive, catalog.COUNTED_BARS).create()
     stored = tick_table.version()
     retirement = stored.notes.get(_RETIREMENTS_NOTE, 0) + 1

@@ -99,6 +99,12 @@ class Table:
             self._publish(version, [])
         return self
 
+    def require(self) -> "Table":
+        """Fail unless the table exists, so that a mistyped path doesn't pass for an empty table."""
+        if self.version().number == 0:
+            raise FileNotFoundError(f"no table at {self.root.path}")
+        return self
+
     def adopt(self, parquet_path: str) -> "Table":
         """Start a new table from Parquet files with one row per key, without copying them.
 

@@ -26,6 +26,7 @@ DEFAULT_INTERVAL = 30 * SECOND
 
 _POLL_SECONDS = 0.1
 _BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+_COMPRESSED_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
 
 
 def start_batches(
@@ -36,16 +37,22 @@ def start_batches(
     mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` with every micro-batch. After a crash the last one can come again."""
-    stream_id = _stream_id(Location(stream.sparkSession, checkpoint))
+    spark = stream.sparkSession
+    stream_id = _stream_id(Location(spark, checkpoint))
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if interval is CATCH_UP:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{interval // MILLISECOND} milliseconds")
     writer = writer.foreachBatch(lambda rows, number: handle(rows, MicroBatch(stream_id, number)))
-    # Only in append mode can a batch without data have output. Otherwise it would merely evict
-    # state, which the next batch does anyway.
-    with session_setting(stream.sparkSession, _BATCHES_WITHOUT_DATA, mode == "append"):
+    # The query keeps the settings that it starts with.
+    with (
+        # Only in append mode can a batch without data have output. Otherwise it would merely evict
+        # state, which the next batch does anyway.
+        session_setting(spark, _BATCHES_WITHOUT_DATA, mode == "append"),
+        # A batch is cached too briefly for compression to pay.
+        session_setting(spark, _COMPRESSED_CACHE, False),
+    ):
         return writer.start()
 
 

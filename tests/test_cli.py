@@ -73,6 +73,22 @@ def test_from_a_folder_of_text_to_the_tick_table(spark, run, paths):
     assert_rows(spark.read.parquet(paths.output), [("A", at("10:00:00.700"), 2.0, None, None)])
 
 
+def test_after_the_close_live_and_batch_bars_agree(spark, run, feed, paths):
+    feed.deliver(("10:00:31", "A", 5, "10:00:30"), ("10:09:00", "A", 8, "10:00:10"))
+    run("stream-live", source=feed.folder, **paths("root", "checkpoint"), interval="catch-up")
+    live_bars, today = f"{paths.root}/bars", "2024-04-02"
+    assert_rows(stored(spark, live_bars).select("open"), [(5.0,)])
+
+    run("repair-bars", late=f"{paths.root}/late", bars=live_bars, since=today)
+    run("settle-feed", archive=f"{paths.root}/archive", ticks=paths.ticks, since=today)
+    run("build-bars", source=paths.ticks, target=paths.bars, mode="upsert", since=today)
+    run("retire-ticks", ticks=paths.ticks, archive=paths.retired)
+    run("compact-table", table=live_bars)
+    whole = ("A", at("10:00"), 8.0, 8.0, 5.0, 5.0)
+    for table in (live_bars, f"{paths.bars}/minute"):
+        assert_rows(stored(spark, table).select(BAR.names), [whole])
+
+
 def test_a_plan_writes_to_the_catalog_and_leaves_no_scratch_behind(spark, run, awkward_dir):
     scratch = shared_folder(spark) / "candlemill"
     kept = materialize(spark.range(3), "made-before")

@@ -81,6 +81,20 @@ def test_an_interrupted_and_repeated_load_equals_one_load(
     assert report.records_per_second > 0
 
 
+def test_a_mistyped_path_does_not_pass_for_an_empty_table(spark, paths):
+    Table(spark, paths.late, catalog.LATE_TICKS).create()
+    ticks = trades(spark, ("A", "10:00", 1.0))
+    jobs = {
+        tick_store.retire_ticks: {"ticks": paths.typo, "archive": paths.archive},
+        tick_store.settle_archive: {"archive": paths.typo, "ticks": paths.ticks},
+        bar_store.repair_late_ticks: {"late": paths.late, "bars": paths.typo},
+        bar_tables.refresh_bar_tables: {"load": ticks, "ticks": ticks, "target": paths.typo},
+    }
+    for job, options in jobs.items():
+        with pytest.raises(FileNotFoundError, match="typo"):
+            job(spark, **options)
+
+
 def test_a_load_creates_a_missing_table(spark, paths):
     records = frame(spark, TICK_LOAD, [(2, "A", NAN, at("10:00")), (1, "A", 1.0, at("10:00"))])
     tick_store.load_ticks(spark, source=records, **paths("target", "rejects"))
