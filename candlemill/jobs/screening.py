@@ -1,13 +1,14 @@
 """Jobs that set suspect input aside."""
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.periods import Period
+from candlemill.functions.periods import HOUR
 from candlemill.operators.feed import MILLIS, FeedFormat, parse_lines, rejected_lines
-from candlemill.operators.quality import bars_without_spikes, condense_sound_ticks, mark_spikes
+from candlemill.operators.spikes import despike
 from candlemill.schemas import FEED_LINE, TRADE
 from candlemill.sources import catalog
 from candlemill.sources.catalog import Source, read_source
@@ -30,11 +31,9 @@ def quarantine_lines(
 
 
 def despike_ticks(
-    spark: SparkSession, *, ticks: Source, spikes: str, period: Period = "hour"
+    spark: SparkSession, *, ticks: Source, spikes: str, period: timedelta = HOUR
 ) -> DataFrame:
     """Write the ticks that look mistyped to the table at ``spikes``; returns bars without them."""
-    marked = mark_spikes(read_source(spark, ticks, TRADE))
-    condensed = materialize(condense_sound_ticks(marked, period), "despiked")
-    found = condensed.filter(F.isnotnull("spike")).select("symbol", "spike.*")
-    Table(spark, spikes, catalog.SPIKES).overwrite(found)
-    return bars_without_spikes(condensed)
+    bars = materialize(despike(read_source(spark, ticks, TRADE), period), "despiked")
+    Table(spark, spikes, catalog.SPIKES).overwrite(bars.select("symbol", F.inline("spikes")))
+    return bars.drop("spikes")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.periods import (
@@ -12,7 +12,6 @@ from candlemill.functions.periods import (
     MINUTE,
     REGULAR_SESSION,
     SECOND,
-    Period,
     TradingSession,
     floor_time,
     micros,
@@ -22,11 +21,11 @@ from candlemill.functions.periods import (
     shift,
     utc_date,
 )
-from candlemill.functions.prices import has_finite_prices, is_finite, is_positive
-from candlemill.operators.bars import bar_key, build_bars, build_feed_bars, ohlc, tick_count
+from candlemill.functions.prices import has_finite_prices, is_finite
+from candlemill.operators.bars import bar_key, build_bars, build_feed_bars, tick_count
 from candlemill.operators.feed import is_late
 from candlemill.operators.series import SLICE, TICK_SERIES, Series, previous
-from candlemill.schemas import BAR_KEY, PRICES, TICK_KEY, TRADE
+from candlemill.schemas import BAR_KEY, PRICES, TICK_KEY
 from candlemill.sources.scratch import materialize
 
 CANDIDATE_LIFETIMES = (1, 2, 3, 5, 10, 60, 1_440)
@@ -89,56 +88,6 @@ def tick_quality(ticks: DataFrame, session: TradingSession = REGULAR_SESSION) ->
     )
 
 
-def mark_spikes(
-    ticks: DataFrame, reach: int = 5, tolerance: float = 0.2, series: Series = TICK_SERIES
-) -> DataFrame:
-    """Give each positive price a ``reference`` and tell by ``is_spike`` if it strays too far.
-
-    The reference is the median of the tick and up to ``reach`` ticks on either side.
-    """
-
-    def neighbours(window: WindowSpec) -> dict[str, Column]:
-        return {"nearby": F.collect_list("price").over(window.rowsBetween(-reach, reach))}
-
-    nearby, count = F.col("nearby"), F.size("nearby")
-    lower, upper = (F.get(nearby, F.shiftright(place, 1)) for place in (count - 1, count))
-    ratio = F.col("price") / F.col("reference")
-    priced = ticks.filter(is_positive("price")).select(TRADE.names)
-    return (
-        series.look_around(priced, reach, reach, neighbours)
-        .withColumn("nearby", F.sort_array(nearby))
-        .withColumn("reference", F.when(lower == upper, lower).otherwise((lower + upper) / 2))
-        .withColumn("is_spike", (ratio > 1 + tolerance) | (ratio < 1 - tolerance))
-        .drop("nearby")
-    )
-
-
-def condense_sound_ticks(marked: DataFrame, period: Period = "hour") -> DataFrame:
-    """Reduce the ticks that ``mark_spikes`` passed to bars, and keep each ``spike`` as a row.
-
-    The result is small enough to store, and yields both the bars and the list of spikes.
-    """
-    details = ["tx_time", "price", "reference"]
-    of_spikes = (F.when(F.col("is_spike"), F.col(name)).alias(f"spike_{name}") for name in details)
-    spike = F.struct(*(F.col(f"spike_{name}").alias(name) for name in details))
-    return (
-        marked.groupBy(*bar_key(period), *of_spikes)
-        .agg(*ohlc(), tick_count())
-        .withColumn("spike", F.when(F.isnotnull("spike_tx_time"), spike))
-        .select(*BAR_KEY, *PRICES, "tick_count", "spike")
-    )
-
-
-def bars_without_spikes(condensed: DataFrame) -> DataFrame:
-    """The bars in ``condense_sound_ticks``; a period of nothing but spikes has null prices."""
-    sound = F.isnull("spike")
-    return condensed.groupBy(BAR_KEY).agg(
-        *(F.max(F.when(sound, F.col(name))).alias(name) for name in PRICES),
-        F.sum(F.when(sound, F.col("tick_count")).otherwise(0)).alias("tick_count"),
-        F.count("spike").alias("spike_count"),
-    )
-
-
 def reconcile(history: DataFrame, feed: DataFrame) -> DataFrame:
     """Per symbol and day, count the minutes in which stored ticks and feed ticks agree or not."""
     prices = F.struct(*PRICES)

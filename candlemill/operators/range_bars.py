@@ -50,11 +50,7 @@ def bars_by_range(
     """
     if not 0 < percent < 100:
         raise ValueError("percent must lie between 0 and 100")
-    slices = (
-        series.sliced(ticks.filter(is_positive("price")))
-        .groupBy(SLICE, "symbol")
-        .agg(F.collect_list(F.struct("tx_time", "price")).alias("ticks"))
-    )
+    slices = series.packed(ticks.filter(is_positive("price")), "price")
     records = slices.mapInArrow(partial(_outcomes_of_records, percent=percent), _RECORD)
 
     slice_before = F.lag(SLICE).over(Window.partitionBy("symbol").orderBy("tx_time"))
@@ -67,7 +63,7 @@ def bars_by_range(
     )
 
     bars = (
-        slices.join(incoming, [SLICE, "symbol"])
+        slices.join(incoming, series.slice_key)
         .mapInArrow(partial(_pieces_of_bars, percent=percent), _PIECE)
         .groupBy("symbol", "bar_no")
         .agg(

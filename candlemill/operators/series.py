@@ -107,6 +107,14 @@ class Series:
         placed = reduce(operator.and_, map(F.isnotnull, self.slice_key))
         return rows.withColumn(SLICE, floor_time(self.time, self.slice_length)).filter(placed)
 
+    def packed(self, rows: DataFrame, *values: str) -> DataFrame:
+        """One row per slice, with the time and ``values`` of its ``ticks`` as an unordered list.
+
+        A list is as bounded as a slice, and the shuffle moves one record per task and slice.
+        """
+        ticks = F.collect_list(F.struct(self.time, *values)).alias("ticks")
+        return self.sliced(rows).groupBy(SLICE, *self.keys).agg(ticks)
+
     def in_slice_order(self, sliced: DataFrame) -> DataFrame:
         """Each slice's rows together and in order, the first marked by ``starts_slice``.
 

@@ -5,8 +5,8 @@ import re
 import pytest
 
 from candlemill.operators.bars import build_bars
-from candlemill.operators.quality import mark_spikes
 from candlemill.operators.range_bars import bars_by_range
+from candlemill.operators.spikes import despike
 from candlemill.operators.ticks import clamped_level
 from candlemill.plans import bars, feed, market, stored_bars, ticks
 from candlemill.plans.registry import all_plans
@@ -25,7 +25,7 @@ def test_no_plan_pairs_all_rows_or_calls_python_row_by_row(plan, physical_plan):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan)
 
 
-@pytest.mark.parametrize("operator", [mark_spikes, clamped_level, bars_by_range])
+@pytest.mark.parametrize("operator", [despike, clamped_level, bars_by_range])
 def test_both_passes_over_a_history_share_one_scan_and_shuffle(spark, awkward_dir, operator):
     rows = operator(read_source(spark, input_path(awkward_dir, "ticks"), TRADE))
     rows.toArrow()

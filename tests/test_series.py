@@ -2,16 +2,18 @@
 
 import math
 import random
+import statistics
 from datetime import timedelta
 from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.functions.periods import DAY, MINUTE, SECOND
+from candlemill.functions.periods import DAY, HOUR, MINUTE, SECOND
 from candlemill.operators.range_bars import bars_by_range
 from candlemill.operators.recurrence import DecayingSum, with_decaying_sums
 from candlemill.operators.series import Series, greatest_before, previous, rows_before
+from candlemill.operators.spikes import despike
 from candlemill.operators.ticks import clamped_level
 from candlemill.operators.valuation import deepest_drawdowns
 from candlemill.plans.bars import range_bars
@@ -130,6 +132,18 @@ def test_skipping_slices_never_misses_the_deepest_drawdown(ticks, series):
     assert_rows(deepest_drawdowns(ticks, series), expected)
 
 
+@pytest.mark.parametrize("period", [3 * SECOND, HOUR], ids=["tiny", "hour"])
+def test_spikes_are_judged_by_neighbours_in_other_bars(ticks, period):
+    expected = []
+    for symbol, times, prices in histories(TICKS):
+        for n, price in enumerate(prices):
+            reference = statistics.median(prices[max(n - 5, 0) : n + 6])
+            if not 0.8 <= price / reference <= 1.2:
+                expected.append((symbol, times[n], price, reference))
+    assert expected
+    assert_rows(despike(ticks, period).select("symbol", F.inline("spikes")), expected)
+
+
 def test_range_bars_run_across_slices(ticks, series):
     assert_rows(bars_by_range(ticks, series=series), range_bars_by_loop(TICKS))
 
