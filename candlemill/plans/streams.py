@@ -10,15 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.jobs.text_files import export_feed_text
 from candlemill.jobs.tick_store import settle_archive
 from candlemill.operators.bars import labelled
-from candlemill.operators.feed import DECIMAL
 from candlemill.plans.common import (
     FEED_OHLC_SQL,
     FEED_SQL,
-    FINITE_TICKS_SQL,
-    OHLC_SQL,
     POSITIVE_TICKS_SQL,
     TIMES_SQL,
     fresh_paths,
@@ -30,7 +26,6 @@ from candlemill.schemas import BAR_KEY, FEED_LINE
 from candlemill.session import session_setting
 from candlemill.sources.catalog import open_table
 from candlemill.sources.inputs import input_path, read_input, stream_input, stream_rows
-from candlemill.sources.live import spooled_lines
 from candlemill.sources.replay import Replay
 from candlemill.streaming import bursts, intake, merging, metrics, quotes, revisions, stateful
 from candlemill.streaming.drill import run_recovery_drill
@@ -148,21 +143,6 @@ FROM ticks FULL JOIN ({TICK_ARCHIVE_SQL}) AS archived USING (symbol, tx_time)
 """
 
 
-def replay_history_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the tick history as feed text, stream those files, and return their minute bars."""
-    ticks, folder = input_path(data_dir, "ticks"), fresh_paths(spark, "folder")
-    export = export_feed_text(spark, ticks=ticks, feed_format=DECIMAL, **folder)
-    lines = spooled_lines(spark, export["path"])
-    return _run(merging.start_counted_bars_job, lines, "bars", feed_format=DECIMAL)
-
-
-REPLAYED_BARS_SQL = rf"""
-SELECT symbol, date_trunc('minute', tx_time) AS batch_time, {OHLC_SQL}, {TIMES_SQL},
-    count(*) AS tick_count
-FROM {FINITE_TICKS_SQL} WHERE regexp_full_match(symbol, '[^,\r\n]+') GROUP BY ALL
-"""
-
-
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each minute bar exactly once, when it can no longer change."""
     return _replay_feed(spark, data_dir, stateful.start_closed_bars_job, "bars")

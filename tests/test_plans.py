@@ -57,7 +57,6 @@ SQL_OF_PLAN = {
     streams.stream_state_job: streams.ON_TIME_BARS_SQL,
     streams.stream_tick_archive: streams.TICK_ARCHIVE_SQL,
     streams.settle_feed_into_history: streams.SETTLED_TICKS_SQL,
-    streams.replay_history_as_text: streams.REPLAYED_BARS_SQL,
     streams.stream_closed_bars: streams.CLOSED_BARS_SQL,
     streams.stream_bar_revisions: streams.BAR_REVISIONS_SQL,
     streams.stream_late_ticks: streams.LATE_TICKS_SQL,
