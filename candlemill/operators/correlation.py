@@ -177,9 +177,7 @@ def _correlate_centred(one: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def _best_in_tile(tile: _Tile, count: int) -> pa.Table:
     def best_of_rows(side: _Tile) -> pa.Table:
-        peer = np.argsort(-side.correlation, axis=1, kind="stable")[:, :count]
-        row, place = np.nonzero(~np.isnan(np.take_along_axis(side.correlation, peer, axis=1)))
-        column = peer[row, place]
+        row, column = _greatest_cells(side.correlation, count)
         return pa.table(
             {
                 "symbol": side.rows.take(row),
@@ -193,6 +191,14 @@ def _best_in_tile(tile: _Tile, count: int) -> pa.Table:
     return pa.concat_tables(map(best_of_rows, sides))
 
 
+def _greatest_cells(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row has its ``count`` greatest numbers; ties go to the earlier column."""
+    left = np.ascontiguousarray(np.where(np.isnan(values), -np.inf, values))
+    for _ in range(min(count, left.shape[1])):
+        left[np.arange(len(left)), left.argmax(axis=1)] = -np.inf
+    return np.nonzero(left < values)
+
+
 def _links_in_tile(tile: _Tile, threshold: float) -> pa.Table:
     """Link every symbol straight to the first row that it is connected to inside the tile."""
     row, column = np.nonzero(tile.correlation >= threshold)
