@@ -7,6 +7,7 @@ Beyond" (2014). It takes a logarithmic number of passes in practice and never ad
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.operators.skew import spread_join
 from candlemill.sources.scratch import materialize
 
 
@@ -19,7 +20,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = materialize(_proper(downward), "components")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "components")
+        edges = materialize(_large_star(edges), "components")
+        edges = materialize(_small_star(edges), "components")
     return edges
 
 
@@ -27,14 +29,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
     root = F.coalesce("least", "root").alias("root")
-    return edges.join(onward, "root", "left").select("node", root)
+    return spread_join(edges, onward, ["root"], by="node", how="left").select("node", root)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its lesser neighbours to the least of them."""
     node = F.explode(F.array("node", "root")).alias("node")
-    tied = edges.join(_least_neighbours(edges), "node").select(node, F.col("least").alias("root"))
-    return _proper(tied)
+    tied = spread_join(edges, _least_neighbours(edges), ["node"], by="root")
+    return _proper(tied.select(node, F.col("least").alias("root")))
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
