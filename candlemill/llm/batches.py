@@ -115,13 +115,23 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def document_key() -> Column:
+    """Tells documents apart even where ids are null or repeated. Sorts by id, with nulls last."""
+    doc_id = F.col("doc_id")
+    return F.struct(doc_id.isNull().alias("nameless"), doc_id, F.xxhash64("text").alias("version"))
+
+
 def add_text_columns(
     docs: DataFrame,
-    compute: Callable[[Texts], Sequence[pa.Array]],
+    compute: Callable[..., Sequence[pa.Array]],
     added: str,
     keep_text: bool = True,
+    using: Sequence[str] = (),
 ) -> DataFrame:
-    """``docs`` with the columns that ``compute`` derives from the texts, without a shuffle."""
+    """``docs`` with the ``added`` columns, without a shuffle.
+
+    ``compute`` gets the ``Texts`` of some rows and their columns named in ``using``.
+    """
     fields = StructType.fromDDL(added)
     kept = docs.withColumn("_text", whole_text()).drop(*fields.names)
     kept = kept if keep_text else kept.drop("text")
@@ -129,8 +139,8 @@ def add_text_columns(
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, "_text"):
-            columns = [*rows.drop_columns("_text").columns, *compute(texts)]
-            yield pa.record_batch(columns, names=schema.names)
+            computed = compute(texts, *map(rows.column, using))
+            yield pa.record_batch([*rows.drop_columns("_text").columns, *computed], schema.names)
 
     return kept.mapInArrow(extend, schema)
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.llm.bpe import encode_texts
+from candlemill.llm.jaccard import near_duplicate_components
 from candlemill.llm.packing import pack_documents
+from candlemill.llm.repeats import remove_repeats
 from candlemill.llm.word_cache import tokenizer_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -32,6 +34,24 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles and its component of near duplicates."""
+    return near_duplicate_components(read_table(spark, data_dir, "documents"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start)
+    return remove_repeats(docs, as_bytes=True).select(
+        "doc_id",
+        (F.length("text") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
 def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in windows of 4096 tokens."""
     return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
