@@ -40,7 +40,10 @@ class Texts:
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each run of bytes other than ASCII white space starts and ends."""
-        solid = (self.data != 32) & (self.data - np.uint8(9) > 4)
+        return self.runs((self.data != 32) & (self.data - np.uint8(9) > 4))
+
+    def runs(self, solid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each run of the bytes in a mask starts and ends. None crosses into another text."""
         joined = np.zeros(len(solid) + 1, bool)
         joined[1:-1] = solid[:-1] & solid[1:]
         joined[self.bounds] = False

@@ -23,13 +23,18 @@ def eight_bytes(data: bytes) -> np.ndarray:
     return np.ndarray((len(data),), "<u8", data + bytes(8), strides=(1,))
 
 
+def leading_bytes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The first eight bytes, or all if fewer, of each of these stretches as one integer."""
+    return eight_bytes(data)[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+
 def word_hashes(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each of these words, whatever its length, with A to Z in lower case."""
     blocks = (ends - starts + 7) // 8
     word = owners(blocks)
     at = starts[word] + 8 * ranges(np.zeros_like(blocks), blocks)
     left = ends[word] - at
-    values = eight_bytes(texts.data.tobytes().lower())[at] & _LOW_BYTES[np.minimum(left, 8)]
+    values = leading_bytes(texts.data.tobytes().lower(), at, left)
     mixed = mix(mix(values) + left.astype(np.uint64) * GOLDEN)
     return np.add.reduceat(mixed, bounds_of(blocks)[:-1])
 

@@ -4,18 +4,28 @@ Each is a function of ``(spark, data_dir)``. The folder holds ``documents.parque
 ``labels.parquet`` and ``embeddings.parquet``. Bulky outputs are reported as digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.llm import pii, secret_scan
 from candlemill.llm.bpe import encode_texts
+from candlemill.llm.expressions import count_if, span_list
 from candlemill.llm.jaccard import near_duplicate_components
+from candlemill.llm.language import fit_languages, identify_languages
 from candlemill.llm.packing import pack_documents
+from candlemill.llm.pii_examples import starter_examples
+from candlemill.llm.quality_model import Discriminant, fit_quality, score_quality
+from candlemill.llm.quality_rules import MEASURES, apply_rules
 from candlemill.llm.repeats import remove_repeats
+from candlemill.llm.search import top_k
 from candlemill.llm.word_cache import tokenizer_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+LEAST_QUALITY = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -62,3 +72,83 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     pieces = pack_documents(docs, tokenizer_path(WORD_TOKENIZER), END_OF_DOCUMENT)
     stretch = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
     return pieces.select(*stretch, "sequence_id", "offset", "source", "ids")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what patterns find, and all spans."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    return _span_report(pii.find_personal_data(docs, starter_tagger(spark)), pii.PATTERNS)
+
+
+def starter_tagger(spark: SparkSession) -> pii.Tagger:
+    """A tagger of personal data, trained on the examples that come with the library."""
+    return pii.fit_tagger(starter_examples(spark))
+
+
+def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 100, the ten others of greatest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_k(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+TOP_INNER_PRODUCTS_SQL = """
+WITH usable AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS weights
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scored AS (
+    SELECT q.vec_id AS query_id, r.vec_id, list_dot_product(q.weights, r.weights)::BIGINT AS score
+    FROM usable q JOIN usable r ON q.vec_id <> r.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a network that never saw the quarter that is ``held_out``."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(4) == 2)
+    network = fit_languages(docs.filter(~F.col("held_out")))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), network).drop("text")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those that patterns find, and all spans."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    return _span_report(secret_scan.find_secrets(docs), secret_scan.PATTERNS)
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repetitions, and whether the rules keep it."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    return apply_rules(docs).select("doc_id", *MEASURES, "base_failed", "kept")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that never saw the fifth that is ``held_out``."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    scored = score_quality(docs, quality_model(spark, data_dir))
+    predicted = (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", predicted)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> Discriminant:
+    """The discriminant of a folder's labelled documents, with a fifth of them held out."""
+    labels = read_table(spark, data_dir, "labels").filter(_fold(5) != 0)
+    return fit_quality(read_table(spark, data_dir, "documents"), labels)
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _span_report(found: DataFrame, kinds: Iterable[str]) -> DataFrame:
+    base = F.filter("spans", lambda span: span.base)
+
+    def count(kind: str) -> Column:
+        return count_if(base, lambda span: span.kind == kind).cast("long").alias(f"n_{kind}")
+
+    digest, spans = F.sha2(span_list(base), 256), span_list(F.col("spans"))
+    return found.select("doc_id", *map(count, kinds), digest.alias("base_sha256"), spans.alias("spans"))
