@@ -63,10 +63,11 @@ def _with_leaders(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         postings = work.store(_group_postings(sets), "prefixes")
 
         first_pairs = work.store(_pairs_with_leading_groups(sets, postings, share), "pairs")
-        roots = component_roots(work.store(_verified(first_pairs, sets, share), "links"))
+        roots = component_roots(_verified(first_pairs, sets, share))
         members = work.store(_in_components(sets, roots).select("set", "group", "root"), "members")
         last_pairs = work.store(_pairs_across_components(members, postings, share, work), "pairs")
-        roots = component_roots(roots.union(_verified(last_pairs, sets, share)))
+        if not last_pairs.isEmpty():
+            roots = component_roots(roots.union(_verified(last_pairs, sets, share)))
 
         placed = work.store(_in_components(sets, roots).select("digest", "least", "root"), "placed")
         leaders = placed.groupBy("root").agg(F.min("least").alias("leader"))
@@ -121,9 +122,9 @@ def _pairs_across_components(
     members: DataFrame, postings: DataFrame, share: Fraction, work: Workspace
 ) -> DataFrame:
     """All pairs of sets whose groups pass the filters and whose components differ."""
-    cells = work.store(members.select("group", "root").distinct(), "cells")
-    one_root = F.when(F.count("*") == 1, F.min("root")).alias("root")
-    postings = work.store(postings.join(cells.groupBy("group").agg(one_root), "group"), "prefixes")
+    one_root = F.when(F.min("root") == F.max("root"), F.min("root")).alias("root")
+    rooted = postings.join(members.groupBy("group").agg(one_root), "group")
+    postings = work.store(rooted.drop("head", "typicality"), "prefixes")
 
     # Two groups of a shingle's largest component need not meet, so one side is always an outsider.
     sizes = postings.groupBy("shingle", "root").count()
@@ -135,7 +136,8 @@ def _pairs_across_components(
     new = _differ("root", "other.root") & _differ("before", "other.before")
     group_pairs = _ordered(met.filter(new & _may_link(share)), "group", "other.group").distinct()
 
-    far_cells = spread_join(cells.toDF("b", "b_root"), group_pairs, ["b"], by="b_root")
+    cells = members.select("group", "root").distinct().toDF("b", "b_root")
+    far_cells = spread_join(cells, group_pairs, ["b"], by="b_root")
     near = spread_join(members.toDF("a_set", "a", "a_root"), far_cells, ["a"], by="a_set")
     apart = near.filter(F.col("a_root") != F.col("b_root"))
     both = spread_join(members.toDF("b_set", "b", "b_root"), apart, ["b", "b_root"], by="b_set")

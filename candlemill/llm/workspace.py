@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.session import session_setting
 from candlemill.sources.files import OwnPath
 from candlemill.sources.scratch import scratch_folder
 
@@ -21,9 +20,12 @@ class Workspace:
         self._passing: list[OwnPath] = []
 
     def __enter__(self) -> "Workspace":
+        self._freed_before = self._spark.conf.get(_FREE_SHUFFLES)
+        self._spark.conf.set(_FREE_SHUFFLES, True)
         return self
 
     def __exit__(self, *_: object) -> None:
+        self._spark.conf.set(_FREE_SHUFFLES, self._freed_before)
         for folder in self._passing:
             folder.remove()
 
@@ -37,6 +39,5 @@ class Workspace:
         return self._write(rows, scratch_folder(self._spark, purpose))
 
     def _write(self, rows: DataFrame, folder: OwnPath) -> DataFrame:
-        with session_setting(self._spark, _FREE_SHUFFLES, True):
-            rows.write.parquet(folder.path, compression="zstd")
+        rows.write.parquet(folder.path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(folder.path)
