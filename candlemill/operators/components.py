@@ -1,30 +1,57 @@
 """Connected components of a graph, for chains of any length.
 
-This is the alternating star contraction of Kiveris et al., "Connected Components in MapReduce and
-Beyond" (2014). It takes a logarithmic number of passes in practice and never adds links.
+Tasks first contract a bounded share of the links each. What they leave between them is joined by the
+alternating star contraction of Kiveris et al., "Connected Components in MapReduce and Beyond"
+(2014), which takes a logarithmic number of passes in practice and never adds links.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.operators.arrow_tasks import send_with_tasks
 from candlemill.operators.skew import spread_join
 from candlemill.sources.scratch import materialize
 
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """For a frame of two columns of linked nodes: each ``node`` with its component's least node.
 
     That least node, the ``root``, gets no row of its own.
     """
-    ends = links.columns
-    downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialize(_proper(downward), "components")
+    edges = materialize(links.toDF("node", "root").dropna(), "components")
+    shares = edges.repartition(max(math.ceil(edges.count() / links_per_task), 1))
+    edges = materialize(shares.mapInArrow(_contract, edges.schema), "components")
     while not _are_stars(edges):
         edges = materialize(_large_star(edges), "components")
         edges = materialize(_small_star(edges), "components")
     return edges
 
 
+def stars(nodes: pa.Array, one_end: np.ndarray, other_end: np.ndarray) -> pa.Table:
+    """For links between places in ``nodes``: each ``node`` with the first that it is connected to."""
+    root = np.arange(len(nodes))
+    while (root[one_end] != root[other_end]).any():
+        ends = root[one_end], root[other_end]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root != root[root]).any():
+            root = root[root]
+    node = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.table({"node": nodes.take(node), "root": nodes.take(root[node])})
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if share := list(batches):
+        ends = pa.Table.from_batches(share).columns
+        nodes = pa.chunked_array([chunk for end in ends for chunk in end.chunks]).unique().sort()
+        yield from stars(nodes, *(pc.index_in(end, nodes).to_numpy() for end in ends)).to_batches()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
@@ -36,18 +63,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its lesser neighbours to the least of them."""
     node = F.explode(F.array("node", "root")).alias("node")
     tied = spread_join(edges, _least_neighbours(edges), ["node"], by="root")
-    return _proper(tied.select(node, F.col("least").alias("root")))
+    return tied.select(node, F.col("least").alias("root")).filter("node != root").distinct()
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _proper(edges: DataFrame) -> DataFrame:
-    return edges.filter(F.col("node") != F.col("root")).distinct()
-
-
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has two roots, and no root has a root of its own."""
     mentions = edges.select("node").union(edges.select("root").distinct())
     return mentions.groupBy("node").count().filter(F.col("count") > 1).isEmpty()
+
+
+send_with_tasks(__name__)
