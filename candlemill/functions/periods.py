@@ -4,9 +4,9 @@ Everything here is arithmetic on the UTC instant, so neither the machine's nor t
 zone can change a result.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,10 +87,24 @@ def utc_midnight(date: Column | str) -> Column:
     return F.timestamp_micros(F.unix_date(date).cast("long") * micros(DAY))
 
 
-def within_days(time: Column | str, first_day: str, last_day: str) -> Column:
-    """Whether ``time`` falls in a range of UTC days, both ends given as ISO dates and included."""
-    first, last = (utc_midnight(F.lit(day).cast("date")) for day in (first_day, last_day))
-    return (as_column(time) >= first) & (as_column(time) < shift(last, DAY))
+def on_days(time: Column | str, days: Iterable[str]) -> Column:
+    """Whether ``time`` falls on one of some UTC days, given as ISO dates.
+
+    Each run of days becomes a pair of plain bounds, since only those reach a Parquet scan.
+    """
+    numbers = {(datetime.fromisoformat(day) - datetime(1970, 1, 1)).days for day in days}
+    starts = sorted(number for number in numbers if number - 1 not in numbers)
+    ends = sorted(number + 1 for number in numbers if number + 1 not in numbers)
+
+    def midnight(number: int) -> Column:
+        return F.timestamp_micros(F.lit(number * micros(DAY)))
+
+    def any_of(runs: list[tuple[int, int]]) -> Column:
+        if len(runs) > 1:
+            return any_of(runs[: len(runs) // 2]) | any_of(runs[len(runs) // 2 :])
+        return (as_column(time) >= midnight(runs[0][0])) & (as_column(time) < midnight(runs[0][1]))
+
+    return any_of(list(zip(starts, ends))) if numbers else F.lit(False)
 
 
 def local_date(time: Column | str, zone: str) -> Column:

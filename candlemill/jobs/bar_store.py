@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.periods import DAY, within_days
+from candlemill.functions.periods import DAY
 from candlemill.functions.prices import is_finite
 from candlemill.operators.bars import (
     SNAPSHOT_LIFETIME,
@@ -18,8 +18,8 @@ from candlemill.schemas import PARTIAL_BAR, TIMED_BAR, TRADE
 from candlemill.session import run_together
 from candlemill.sources import catalog
 from candlemill.sources.catalog import Source, read_source
+from candlemill.sources.published import table_at
 from candlemill.sources.scratch import materialize
-from candlemill.sources.table import Table
 
 LOG_NOTE = "log_entries"
 
@@ -29,7 +29,7 @@ def merge_partial_bars(spark: SparkSession, *, log: Source, bars: str) -> DataFr
 
     Returns every touched bar with its ``action``: insert, update or unchanged.
     """
-    table = Table(spark, bars, catalog.MINUTE_BARS).create()
+    table = table_at(spark, bars, catalog.MINUTE_BARS).create()
     partials = read_source(spark, log, PARTIAL_BAR)
     # A merged bar keeps the stored one's tie breakers, so that it wins every tie by being later.
     stored = table.read(table.partitions_of(partials), tie_breakers=True)
@@ -44,7 +44,7 @@ def compact_log(spark: SparkSession, *, log: str, bars: str) -> dict:
     The version notes which entries it holds, so the log's owner knows how far it can be trimmed;
     that note is also returned. Days that the log doesn't touch keep their files.
     """
-    table = Table(spark, bars, catalog.MINUTE_BARS).create()
+    table = table_at(spark, bars, catalog.MINUTE_BARS).create()
     partials = read_source(spark, log, PARTIAL_BAR)
     entries = partials.agg(
         F.min("batch_id").alias("first_batch_id"),
@@ -69,9 +69,8 @@ def backfill_bars(
     if last_day < first_day:
         raise ValueError("the range of days is empty")
     days = [(first_day + n * DAY).isoformat() for n in range((last_day - first_day).days + 1)]
-    in_range = within_days("tx_time", days[0], days[-1])
-    priced = read_source(spark, ticks, TRADE, days).filter(in_range & is_finite("price"))
-    Table(spark, bars, catalog.MINUTE_BARS).replace_partitions(days, build_timed_bars(priced))
+    priced = read_source(spark, ticks, TRADE, days).filter(is_finite("price"))
+    table_at(spark, bars, catalog.MINUTE_BARS).replace_partitions(days, build_timed_bars(priced))
 
 
 def repair_late_ticks(
@@ -81,9 +80,9 @@ def repair_late_ticks(
 
     ``since`` leaves out the ticks of earlier days. A second run finds nothing to change.
     """
-    late_table = Table(spark, late, catalog.LATE_TICKS).require()
-    bar_table = Table(spark, bars, catalog.MINUTE_BARS).require()
-    days = late_table.partitions_since(since)
+    late_table = table_at(spark, late, catalog.LATE_TICKS).require()
+    bar_table = table_at(spark, bars, catalog.MINUTE_BARS).require()
+    days = late_table.partitions_between(since)
     live = bar_table.read(days, tie_breakers=True)
     repaired = materialize(repair_bars(live, build_feed_bars(late_table.read(days))), "repaired")
     bar_table.upsert(repaired)
@@ -110,6 +109,6 @@ def cut_snapshot(
         raise ValueError("as_of needs a time zone")
     else:
         moment = F.lit(as_of)
-    table = Table(spark, snapshot, catalog.SNAPSHOT)
+    table = table_at(spark, snapshot, catalog.SNAPSHOT)
     table.overwrite(live_bars(stored, moment, lifetime))
     return table.read()

@@ -1,36 +1,37 @@
 """Jobs that build the minute, hour and day tables and keep them in step with the ticks."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.periods import utc_midnight
+from candlemill.functions.periods import period_start
 from candlemill.functions.prices import has_finite_prices
 from candlemill.operators.bars import bar_key, build_bars, labelled, roll_up
-from candlemill.operators.key_filter import KeyFilter
 from candlemill.operators.ticks import has_key
-from candlemill.schemas import BAR_KEY, TIMED_BAR, TRADE
+from candlemill.schemas import TIMED_BAR, TRADE
 from candlemill.session import run_together
 from candlemill.sources import catalog
 from candlemill.sources.catalog import Source, read_source
+from candlemill.sources.external import member
+from candlemill.sources.published import table_at
 from candlemill.sources.scratch import materialize
 from candlemill.sources.table import Table
 
 WRITE_MODES = ("error", "overwrite", "upsert")
 
+_BUILD_NOTE = "build_begun"
 _KINDS = {"minute": catalog.FINE_BARS, "hour": catalog.COARSE_BARS, "day": catalog.COARSE_BARS}
 
 
-def bar_tables(spark: SparkSession, folder: str) -> dict[str, Table]:
-    """The minute, hour and day tables in a folder, finest first."""
-    return {period: Table(spark, f"{folder}/{period}", kind) for period, kind in _KINDS.items()}
+def bar_tables(spark: SparkSession, target: str) -> dict[str, Table]:
+    """The minute, hour and day tables under a target, finest first."""
+    return {name: table_at(spark, member(target, name), kind) for name, kind in _KINDS.items()}
 
 
-def read_bar_tables(spark: SparkSession, folder: str) -> DataFrame:
+def read_bar_tables(spark: SparkSession, target: str) -> DataFrame:
     """The rows of all three tables, each led by its ``granularity``."""
-    return labelled({period: table.read() for period, table in bar_tables(spark, folder).items()})
+    return labelled({period: table.read() for period, table in bar_tables(spark, target).items()})
 
 
 def build_bar_tables(
@@ -45,27 +46,24 @@ def build_bar_tables(
 
     Mode ``error`` refuses a target that holds bars, ``overwrite`` replaces them all, and ``upsert``
     replaces only the minutes that the source has and the bars above them. ``since`` leaves out the
-    ticks of earlier days, for a nightly upsert. The ticks are read once: hours and days come from
-    the minutes.
+    ticks of earlier days, for a nightly upsert. The ticks are read once: hours come from the
+    minutes, and days from the hours. An interrupted build can be run again in any mode.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown mode {mode!r}; choose from {WRITE_MODES}")
     if mode == "overwrite" and since:
         raise ValueError("overwriting would drop the bars of earlier days; use mode 'upsert'")
     minutes, hours, days = (table.create() for table in bar_tables(spark, target).values())
-    if mode == "error" and any(table.version().layers for table in (minutes, hours, days)):
+    # Days are written last, so a build that has begun and left none was interrupted.
+    interrupted = _BUILD_NOTE in minutes.version().notes and not days.version().layers
+    filled = any(table.version().layers for table in (minutes, hours, days))
+    if mode == "error" and filled and not interrupted:
         raise FileExistsError(f"{target} already holds bars; use mode 'overwrite' or 'upsert'")
     write = Table.upsert if mode == "upsert" else Table.overwrite
     ticks = read_source(spark, source, TRADE, since=since)
-    if since:
-        ticks = ticks.filter(F.col("tx_time") >= utc_midnight(F.lit(since)))
-    new_minutes = write(minutes, build_bars(ticks, "minute"))
-    whole_days = minutes.read(new_minutes.partitions)
-    run_together(
-        spark,
-        lambda: write(hours, roll_up(whole_days, "hour")),
-        lambda: write(days, roll_up(whole_days, "day")),
-    )
+    dates = write(minutes, build_bars(ticks, "minute"), notes={_BUILD_NOTE: True}).partitions
+    new_hours = write(hours, roll_up(minutes.read(dates), "hour"))
+    write(days, roll_up(hours.read_layer(new_hours), "day"))
 
 
 def refresh_bar_tables(
@@ -82,18 +80,21 @@ def refresh_bar_tables(
     touched = materialize(loaded.select(bar_key("minute")).distinct(), "touched-minutes")
     dates = tables["minute"].partitions_of(touched)
 
-    def replace_touched(period: str, bars: DataFrame) -> DataFrame:
-        keys = touched.select(bar_key(period, "batch_time"))
-        return tables[period].read_layer(tables[period].upsert(bars.join(keys, BAR_KEY, "semi")))
+    def in_touched(period: str, rows: DataFrame, time: str) -> DataFrame:
+        keys = touched.select(bar_key(period, "batch_time")).toDF("symbol", "touched")
+        dated = rows.withColumn("touched", period_start(time, period))
+        return dated.join(keys, keys.columns, "semi")
+
+    def store(period: str, bars: DataFrame) -> DataFrame:
+        return tables[period].read_layer(tables[period].upsert(bars))
 
-    near_load = partial(KeyFilter(touched, BAR_KEY).candidates, key=bar_key("minute"))
-    nearby_ticks = read_source(spark, ticks, TRADE, dates, sieve=near_load)
-    minutes = replace_touched("minute", build_bars(nearby_ticks, "minute"))
+    touched_ticks = in_touched("minute", read_source(spark, ticks, TRADE, dates), "tx_time")
+    minutes = store("minute", build_bars(touched_ticks, "minute"))
     whole_days = tables["minute"].read(dates)
     hours, days = run_together(
         spark,
-        lambda: replace_touched("hour", roll_up(whole_days, "hour")),
-        lambda: replace_touched("day", roll_up(whole_days, "day")),
+        lambda: store("hour", in_touched("hour", roll_up(whole_days, "hour"), "batch_time")),
+        lambda: store("day", in_touched("day", roll_up(whole_days, "day"), "batch_time")),
     )
     return labelled({"minute": minutes, "hour": hours, "day": days})
 
@@ -103,7 +104,8 @@ def roll_up_stored_bars(spark: SparkSession, *, source: Source, target: str) ->
 
     Minute bars with an unusable price are left out; ``minute_bars`` counts the others.
     """
-    hours, days = (Table(spark, f"{target}/{p}", catalog.ROLLED_UP_BARS) for p in ("hour", "day"))
+    targets = (member(target, period) for period in ("hour", "day"))
+    hours, days = (table_at(spark, own, catalog.ROLLED_UP_BARS) for own in targets)
     minutes = read_source(spark, source, TIMED_BAR).filter(has_finite_prices())
     hours.overwrite(roll_up(minutes, "hour", F.count("*").alias("minute_bars")))
     days.overwrite(roll_up(hours.read(), "day", F.sum("minute_bars").alias("minute_bars")))

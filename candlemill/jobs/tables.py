@@ -1,29 +1,52 @@
-"""Housekeeping for tables of any kind."""
+"""Reading tables of any kind, and housekeeping for them."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from candlemill.sources.catalog import KINDS, open_table
-from candlemill.sources.table import Table
+from candlemill.sources.catalog import KINDS, Source, open_table, read_source, time_of
+from candlemill.sources.published import table_at
 
 
 def create_table(spark: SparkSession, *, table: str, kind: str, adopt: str | None = None) -> None:
     """Create a table unless it exists. With ``adopt`` it starts as those Parquet files."""
     if kind not in KINDS:
         raise ValueError(f"unknown kind {kind!r}; choose from {sorted(KINDS)}")
-    handle = Table(spark, table, KINDS[kind]).create()
+    handle = table_at(spark, table, KINDS[kind]).create()
     if adopt:
         handle.adopt(adopt)
 
 
-def read_table(spark: SparkSession, *, table: str) -> DataFrame:
-    """Read a table's newest version."""
-    return open_table(spark, table).read()
+def read_table(
+    spark: SparkSession,
+    *,
+    table: Source,
+    symbols: list[str] | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Read the bars or ticks of some symbols, from a start up to but not including an end.
+
+    A part that is left out sets no limit, and times must have a zone. Only the days in the range
+    are opened, and the filters reach the scan, which skips row groups by their statistics.
+    """
+    if any(moment and moment.tzinfo is None for moment in (start, end)):
+        raise ValueError("start and end need a time zone")
+    since, until = (moment and moment.astimezone(UTC).date() for moment in (start, end))
+    rows = read_source(spark, table, since=since, until=until)
+    if symbols is not None:
+        rows = rows.filter(F.col("symbol").isin(symbols))
+    if start:
+        rows = rows.filter(time_of(rows) >= F.lit(start))
+    return rows.filter(time_of(rows) < F.lit(end)) if end else rows
 
 
 def compact_table(spark: SparkSession, *, table: str) -> dict[str, list[str]]:
     """Rewrite a table's partitions that lie in several layers, so that reads need no shuffle.
 
-    Returns those partitions, and the folders that the table no longer needs. They aren't removed.
+    It can run beside the stream that feeds the table. Returns those partitions, and the folders that
+    the newest version doesn't need. They aren't removed: readers and writers may still be at them.
     """
     handle = open_table(spark, table)
     return {"compacted": handle.compact(), "unused_folders": handle.unused_folders()}

@@ -8,10 +8,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.functions.periods import DAY, utc_date
 from candlemill.operators.bars import build_timed_bars
-from candlemill.operators.key_filter import KeyFilter
 from candlemill.operators.merge import change_action
-from candlemill.operators.ticks import has_key, last_writes
+from candlemill.operators.ticks import days_of, has_key, last_writes
 from candlemill.schemas import TICK, TICK_KEY, TICK_LOAD, TRADE
 from candlemill.session import run_together
 from candlemill.sources import catalog
@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 _RETIREMENTS_NOTE = "retirements"
 _LAST_RETIREMENT_NOTE = "last_retirement"
+_HORIZON_NOTE = "retired_before"
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ def preview_load(spark: SparkSession, *, source: Source, ticks: Source) -> DataF
     update or unchanged.
     """
     records = read_source(spark, source, TICK_LOAD)
-    stored = KeyFilter(records, TICK_KEY).candidates(read_source(spark, ticks, TRADE), TICK_KEY)
+    stored = read_source(spark, ticks, TRADE, days_of(records.filter(has_key())))
     before = stored.select(*TICK_KEY, F.struct("price").alias("before"))
     action = change_action(F.col("before"), F.struct("price"))
     return (
@@ -55,17 +56,21 @@ def load_ticks(spark: SparkSession, *, source: Source, target: str, rejects: str
     """Upsert the load records at ``source`` into the tick table, creating it if it is missing.
 
     Per symbol and time the record with the greatest ``load_seq`` sets the price; a stored tick
-    keeps its other columns. Records without a full key go to the table at ``rejects``. The load
-    becomes visible as a whole, and loading twice equals loading once.
+    keeps its other columns. Records go to the table at ``rejects`` instead if they lack a full
+    ``key``, or if their day is ``retired``: its bars can no longer tell a new tick from one that they
+    have counted. The load becomes visible as a whole, and loading twice equals loading once.
     """
     started = time.perf_counter()
     table = Table(spark, target, catalog.TICKS).create()
     records = read_source(spark, source, TICK_LOAD)
-    keyless = records.filter(~has_key()).distinct()
+    horizon = _horizon(table)
+    retired = utc_date("tx_time") < F.lit(horizon) if horizon else F.lit(False)
+    judged = records.withColumn("reason", F.when(~has_key(), "key").when(retired, "retired"))
+    unfit = judged.filter(F.isnotnull("reason")).distinct()
     written, rejected = run_together(
         spark,
-        lambda: _upsert_and_count(table, last_writes(records, "load_seq").to(TICK)),
-        lambda: _upsert_and_count(Table(spark, rejects, catalog.REJECTED_LOADS), keyless),
+        lambda: _upsert_and_count(table, last_writes(records.filter(~retired), "load_seq").to(TICK)),
+        lambda: _upsert_and_count(Table(spark, rejects, catalog.REJECTED_LOADS), unfit),
     )
     seconds = time.perf_counter() - started
     report = LoadReport(written, rejected, round(seconds, 3), round(written / seconds, 1))
@@ -79,11 +84,12 @@ def settle_archive(
     """Upsert the ticks that the streaming jobs archived into the tick table; returns their number.
 
     The feed's price wins, and a stored tick keeps its other columns. ``since`` leaves out earlier
-    days. Settling twice equals settling once.
+    days, and those that are retired stay in the archive alone. Settling twice equals settling once.
     """
     archived = Table(spark, archive, catalog.TICK_ARCHIVE).require()
-    rows = archived.read(archived.partitions_since(since))
-    return _upsert_and_count(Table(spark, ticks, catalog.TICKS), rows.to(TICK))
+    table = Table(spark, ticks, catalog.TICKS)
+    first_day = max(filter(None, (since, _horizon(table))), default=None)
+    return _upsert_and_count(table, archived.read(archived.partitions_between(first_day)).to(TICK))
 
 
 def retire_ticks(
@@ -91,8 +97,8 @@ def retire_ticks(
 ) -> list[str]:
     """Condense old ticks into minute bars at ``archive`` and drop them from the tick table.
 
-    The newest day and the ``keep_days`` before it stay. Ticks that are loaded for a day after its
-    retirement are merged into its bars by the next run. Returns the retired days.
+    The newest day and the ``keep_days`` before it stay. The table notes how far it is retired, so
+    that loads and settlements cannot bring a counted tick back. Returns the retired days.
     """
     tick_table = Table(spark, ticks, catalog.TICKS).require()
     bar_table = Table(spark, archive, catalog.COUNTED_BARS).create()
@@ -112,10 +118,18 @@ def retire_ticks(
         note = {"run": this_run, "from_version": bar_table.version().number}
         bars = build_timed_bars(tick_table.read(old_days))
         bar_table.upsert(bars, notes={_LAST_RETIREMENT_NOTE: note})
-        tick_table.replace_partitions(old_days, None, notes={_RETIREMENTS_NOTE: retirement})
+        horizon = max(date.fromisoformat(old_days[-1]) + DAY, _horizon(tick_table) or date.min)
+        done = {_RETIREMENTS_NOTE: retirement, _HORIZON_NOTE: horizon.isoformat()}
+        tick_table.replace_partitions(old_days, None, notes=done)
     log.info("retired %d days of %s", len(old_days), ticks)
     return old_days
 
 
+def _horizon(ticks: Table) -> date | None:
+    """The first day after those that have been retired."""
+    noted = ticks.version().notes.get(_HORIZON_NOTE)
+    return date.fromisoformat(noted) if noted else None
+
+
 def _upsert_and_count(table: Table, rows: DataFrame) -> int:
     return table.read_layer(table.upsert(rows)).count()

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.periods import HOUR, REGULAR_SESSION, TradingSession, floor_time
+from candlemill.functions.periods import REGULAR_SESSION, TradingSession, on_days, utc_date
 from candlemill.functions.prices import is_finite
-from candlemill.operators.key_filter import KeyFilter
 from candlemill.operators.series import TICK_SERIES, Series, earlier, so_far
 from candlemill.schemas import TICK_KEY, TRADE
+from candlemill.sources.scratch import materialize
 
 
 def latest_values(columns: list[str], order: Column | str) -> list[Column]:
@@ -20,6 +20,12 @@ def has_key() -> Column:
     return F.col("symbol").isNotNull() & (F.col("symbol") != "") & F.col("tx_time").isNotNull()
 
 
+def days_of(ticks: DataFrame) -> list[str]:
+    """The UTC days that have a tick, as ISO dates."""
+    days = ticks.select(utc_date("tx_time").alias("day")).distinct()
+    return [day for (day,) in days.select(F.col("day").cast("string")).collect()]
+
+
 def last_writes(ticks: DataFrame, sequence: str) -> DataFrame:
     """One tick per symbol and time: the one with the greatest ``sequence``, whatever its price."""
     by_key = ticks.filter(has_key()).groupBy(TICK_KEY)
@@ -54,19 +60,18 @@ def latest_prices(ticks: DataFrame) -> DataFrame:
 def overlay_feed(history: DataFrame, feed: DataFrame) -> DataFrame:
     """One tick per symbol and time from the history and the feed, marked by ``from_feed``.
 
-    The feed's last line wins; the history counts only where the feed has nothing. Only those hours
-    of the history in which the feed has ticks are shuffled.
+    The feed's last line wins; the history counts only where the feed has nothing. Only those days
+    of the history on which the feed has ticks are shuffled.
     """
     stored = history.filter(is_finite("price")).select(*TICK_KEY, F.col("price").alias("stored"))
-    hour = [floor_time("tx_time", HOUR)]
-    feed_hours = KeyFilter(feed, hour)
-    overlapping, alone = feed_hours.candidates(stored, hour), feed_hours.others(stored, hour)
-    both = overlapping.unionByName(feed.select(*TRADE.names, "line_no"), allowMissingColumns=True)
+    feed = materialize(feed.select(*TRADE.names, "line_no"), "feed-ticks")
+    overlaps = on_days("tx_time", days_of(feed))
+    both = stored.filter(overlaps).unionByName(feed, allowMissingColumns=True)
     decided = both.groupBy(TICK_KEY).agg(
         F.coalesce(F.max_by("price", "line_no"), F.max("stored")).alias("price"),
         (F.count("line_no") > 0).alias("from_feed"),
     )
-    return decided.union(alone.withColumn("from_feed", F.lit(False)))
+    return decided.union(stored.filter(~overlaps).withColumn("from_feed", F.lit(False)))
 
 
 def clamped_level(

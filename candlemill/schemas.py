@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -11,6 +12,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()
 LONG = LongType()
@@ -34,6 +36,7 @@ BAR = schema_of(schema_of(symbol=TEXT, batch_time=TIME), OHLC)
 TIMED_BAR = schema_of(BAR, open_time=TIME, close_time=TIME)
 PARTIAL_BAR = schema_of(schema_of(batch_id=LONG), TIMED_BAR)
 BAR_CSV_LINE = schema_of(row_no=LONG, raw_line=TEXT)
+CORPORATE_ACTION = schema_of(action_id=LONG, symbol=TEXT, effective_date=DATE, ratio=DOUBLE)
 
 TICK_KEY = ["symbol", "tx_time"]
 BAR_KEY = ["symbol", "batch_time"]

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from candlemill import schemas
+from candlemill.functions.periods import DAY, on_days, shift, utc_midnight
 from candlemill.operators.merge import merged_values
 from candlemill.operators.ticks import latest_values
 from candlemill.schemas import BAR_KEY, DOUBLE, INT, LONG, TEXT, TICK_KEY, TIME, schema_of
+from candlemill.sources.external import External
 from candlemill.sources.files import Location
 from candlemill.sources.partitions import UNDIVIDED, ByDay, ByMonth, OpenOrByDay
-from candlemill.sources.table import WRITE_NO, Sieve, Table, TableKind
+from candlemill.sources.table import WRITE_NO, Table, TableKind
 from candlemill.sources.versions import read_version
 
-# What a batch job reads: the path of one of these tables, the path of plain Parquet, a table in
-# Spark's catalog as ``table:NAME``, or rows from anywhere else.
+# What a batch job reads: the path of one of these tables, the path of plain Parquet, anything that
+# ``External`` can name, or rows from anywhere else.
 Source = str | DataFrame
-CATALOG_PREFIX = "table:"
 
 KINDS: dict[str, TableKind] = {}
 
@@ -40,26 +41,40 @@ def read_source(
     schema: StructType | None = None,
     days: list[str] | None = None,
     since: date | None = None,
-    sieve: Sieve | None = None,
+    until: date | None = None,
 ) -> DataFrame:
     """The columns of ``schema``, or all, from a source.
 
-    A list of ``days``, a first day ``since`` and a ``sieve`` spare a table the work on rows that
-    the caller has no use for. Other sources ignore them, so the caller must filter as well.
+    A list of UTC ``days``, a first day ``since`` and a last day ``until`` select ticks and bars by
+    their time. A table then opens only those partitions, and any scan gets them as plain bounds.
     """
     if isinstance(source, DataFrame):
         rows = source
-    elif source.startswith(CATALOG_PREFIX):
-        rows = spark.table(source.removeprefix(CATALOG_PREFIX))
+    elif outer := External.parse(source):
+        rows = outer.read(spark, schema)
     elif read_version(Location(spark, source)).kind:
         table = open_table(spark, source)
         covering = table.kind.partitioning.covering
-        partitions = table.partitions_since(since) if days is None else covering(days)
-        rows = table.read(partitions, sieve=sieve)
+        rows = table.read(table.partitions_between(since, until) if days is None else covering(days))
     else:
         rows = (spark.read.schema(schema) if schema else spark.read).parquet(source)
-    if schema is None:
-        return rows
+    rows = _typed(rows, schema) if schema else rows
+    if days is not None:
+        rows = rows.filter(on_days(time_of(rows), days))
+    if since:
+        rows = rows.filter(time_of(rows) >= utc_midnight(F.lit(since)))
+    return rows.filter(time_of(rows) < shift(utc_midnight(F.lit(until)), DAY)) if until else rows
+
+
+def time_of(rows: DataFrame) -> Column:
+    """The time in the key of ticks or bars, or else the first time that the rows have."""
+    times = [column.name for column in rows.schema if column.dataType == TIME]
+    if not times:
+        raise ValueError(f"none of {rows.columns} is a time")
+    return F.col(next((name for name in ("tx_time", "batch_time") if name in times), times[0]))
+
+
+def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
     # Even a cast that changes nothing would keep two uses of the rows from sharing a shuffle.
     mistyped = [one for one in schema if rows.schema[one.name].dataType != one.dataType]
     casts = {one.name: rows[one.name].cast(one.dataType) for one in mistyped}
@@ -248,7 +263,7 @@ BURSTS = _define(
     tie_breakers=schema_of(_SEQUENCES, is_open=BooleanType()),
 )
 
-# Quotes and alerts
+# Quotes, alerts and trades
 
 QUOTE_BOARD = _define(
     "quotes",
@@ -274,6 +289,20 @@ ALERTS = _define(
     partitioning=ByMonth("tx_time"),
     fold=None,
 )
+BACKTEST_TRADES = _define(
+    "backtest trades",
+    schema=schema_of(
+        symbol=TEXT,
+        entry_time=TIME,
+        entry_price=DOUBLE,
+        exit_time=TIME,
+        exit_price=DOUBLE,
+        equity=DOUBLE,
+    ),
+    key=["symbol", "entry_time"],
+    partitioning=ByMonth("entry_time"),
+    fold=None,
+)
 
 # Feed metrics
 
@@ -309,6 +338,7 @@ SILENCES = _define(
 # Input that was set aside. A row is its own key, so handing the same input in again adds nothing.
 
 _QUARANTINED_LINE = schema_of(schemas.FEED_LINE, reason=TEXT)
+_REJECTED_LOAD = schema_of(schemas.TICK_LOAD, reason=TEXT)
 _DAMAGED_CSV_LINE = schema_of(schemas.BAR_CSV_LINE, reason=TEXT)
 
 QUARANTINE = _define(
@@ -320,8 +350,8 @@ QUARANTINE = _define(
 )
 REJECTED_LOADS = _define(
     "rejected load records",
-    schema=schemas.TICK_LOAD,
-    key=schemas.TICK_LOAD.names,
+    schema=_REJECTED_LOAD,
+    key=_REJECTED_LOAD.names,
     partitioning=UNDIVIDED,
     fold=_once_each,
 )

@@ -1,8 +1,8 @@
 """Folders of text or CSV files for other programs to read.
 
-Each export is written under a hidden name and then renamed to the next number, ``export-000002``.
-The highest number is the folder's content: a second export replaces the first in one step, and one
-that fails leaves the first in place. Earlier exports stay on disk for the folder's owner to remove.
+An export is written under a hidden name and then renamed, so the folder holds the newest export
+alone, and one that fails leaves the last in place. The export that it replaces is moved to
+``_NAME.candlemill/replaced`` beside the folder, for its owner to remove.
 """
 
 from collections.abc import Callable
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from candlemill.sources.files import Location
 
-_PREFIX = "export-"
+_MARK = "_candlemill_export"
 
 # Quoting as in RFC 4180, with no trimming. Null is an empty field and empty text is "".
 _CSV_DIALECT = {
@@ -29,28 +29,24 @@ _CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSZ"
 
 
 def publish_export(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
-    """Let ``write`` fill a new path, make that the current export, and return where it is."""
-    root = Location(spark, folder)
-    draft = root.new_child("_draft")
+    """Let ``write`` fill a new path, and make that the folder, whose path is returned.
+
+    A folder that holds anything but an earlier export is refused.
+    """
+    target = Location(spark, folder)
+    if target.names() and not (target / _MARK).exists():
+        raise FileExistsError(f"{folder} holds files that are not an export")
+    sidecar = target.sidecar()
+    draft = sidecar.new_child("draft")
     try:
         write(draft.path)
-        numbers = [int(name.removeprefix(_PREFIX)) for name in root.names(_PREFIX)]
-        target = root / f"{_PREFIX}{max(numbers, default=0) + 1:06d}"
-        draft.move_to(target)
+        (draft / _MARK).publish_text("")
+        target.replace_by(draft, aside=sidecar / "replaced")
     finally:
         draft.remove()
     return target.path
 
 
-def current_export(spark: SparkSession, folder: str) -> str:
-    """The path of the folder's newest export."""
-    root = Location(spark, folder)
-    names = root.names(_PREFIX)
-    if not names:
-        raise FileNotFoundError(f"no export in {folder}")
-    return (root / names[-1]).path
-
-
 def export_csv(rows: DataFrame, folder: str) -> str:
     """Write CSV files with a header from which ``read_csv_export`` gets back exactly ``rows``."""
     writer = rows.write.options(**_CSV_DIALECT, timestampFormat=_CSV_TIME_FORMAT)
@@ -58,8 +54,8 @@ def export_csv(rows: DataFrame, folder: str) -> str:
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the folder's newest CSV export. A damaged file is an error."""
+    """The rows of a CSV export. A damaged file is an error."""
     # Unless nullValue is something that no field holds, Spark reads "" as null too.
     reader = spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid4().hex)
     strict = reader.options(mode="FAILFAST", enforceSchema=False)
-    return strict.schema(schema).csv(current_export(spark, folder))
+    return strict.schema(schema).csv(folder)

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames don't offer, on any file system Spark can reach."""
 
+import os
 from functools import cached_property
 from uuid import uuid4
 
@@ -39,10 +40,6 @@ class Location:
     def is_file(self) -> bool:
         return self._system.getFileStatus(self._handle).isFile()
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files under the folder."""
-        return self._system.getContentSummary(self._handle).getLength()
-
     def names(self, prefix: str = "") -> list[str]:
         """Sorted names of the entries that start with ``prefix``; none if the folder is missing."""
         if not self.exists():
@@ -65,16 +62,29 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> "OwnPath":
-        """Create the file so that it appears whole or not at all. It must not exist yet."""
+    def publish_text(self, text: str) -> None:
+        """Create the file so that it appears whole or not at all. It must not exist yet.
+
+        Of two writers that race, one is refused on local disks and on HDFS. An object store whose
+        rename overwrites can let both through.
+        """
         draft = Location(self.spark, self.path.rpartition("/")[0]).new_child("_draft")
         stream = self._system.create(draft._handle, False)
         try:
-            stream.write(text.encode())
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            if self._system.getUri().getScheme() == "file":
+                os.link(draft._handle.toUri().getPath(), self._handle.toUri().getPath())
+            else:
+                draft.move_to(self)
         finally:
-            stream.close()
-        draft.move_to(self)
-        return OwnPath(self.spark, self.path)
+            draft.remove()
+
+    def set_time(self, millis: int) -> None:
+        """Set the time of the last change, by which streams order their files."""
+        self._system.setTimes(self._handle, millis, -1)
 
     def move_to(self, target: "Location") -> None:
         """Rename within one file system, refusing to replace anything."""
@@ -83,6 +93,26 @@ class Location:
         if not self._system.rename(self._handle, target._handle):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def replace_by(self, successor: "Location", aside: "Location") -> None:
+        """Move this into the folder ``aside``, and ``successor`` here; either may be missing."""
+        earlier = aside.new_child(self.name) if self.exists() else None
+        if earlier:
+            aside.make_folder()
+            self.move_to(earlier)
+        try:
+            if successor.exists():
+                self._system.mkdirs(self._handle.getParent())
+                successor.move_to(self)
+        except OSError:
+            if earlier:
+                earlier.move_to(self)
+            raise
+
+    def sidecar(self) -> "Location":
+        """A hidden folder beside this one, for what its readers must not see."""
+        parent, _, name = self.absolute().rpartition("/")
+        return Location(self.spark, f"{parent}/_{name}.candlemill")
+
     def new_child(self, prefix: str) -> "OwnPath":
         """A path inside this folder under a name that nothing else has used."""
         return OwnPath(self.spark, f"{self.path}/{prefix}-{uuid4().hex}")

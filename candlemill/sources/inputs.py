@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
+from candlemill.sources.external import External
 from candlemill.sources.files import Location
 
 INPUT_SCHEMAS = {
@@ -14,6 +15,8 @@ INPUT_SCHEMAS = {
     "stored_bars": schemas.TIMED_BAR,
     "partial_bars": schemas.PARTIAL_BAR,
     "bar_csv_lines": schemas.BAR_CSV_LINE,
+    "unadjusted_bars": schemas.BAR,
+    "corporate_actions": schemas.CORPORATE_ACTION,
 }
 
 _BYTES_PER_CORE = 128 << 20
@@ -38,22 +41,21 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_rows(spark, INPUT_SCHEMAS[name], input_path(data_dir, name))
 
 
-def stream_rows(
-    spark: SparkSession, schema: StructType, path: str, limit_batches: bool = True
-) -> DataFrame:
-    """Follow Parquet files as a stream, oldest first."""
+def stream_rows(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """Follow Parquet files as a stream, oldest first, or anything that ``External`` can name."""
+    if outer := External.parse(path):
+        return outer.load(file_stream_reader(spark), schema).select(schema.names)
     source = Location(spark, path)
     if not source.exists():
         raise FileNotFoundError(f"nothing to follow at {path}")
-    reader = file_stream_reader(spark, limit_batches).schema(schema)
+    reader = file_stream_reader(spark).schema(schema)
     # A stream cannot be opened on a single file, but it can on a pattern that matches only that.
     parent, slash, name = source.path.rpartition("/")
     pattern = f"{parent}{slash}{{{name}}}" if source.is_file() else path
     return reader.parquet(pattern).select(schema.names)
 
 
-def file_stream_reader(spark: SparkSession, limit_batches: bool) -> DataStreamReader:
-    """With ``limit_batches``, a backlog of files is cut into batches sized to the cluster."""
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that cuts a backlog of files into batches sized to the cluster."""
     limit = spark.sparkContext.defaultParallelism * _BYTES_PER_CORE
-    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
-    return reader.option("maxBytesPerTrigger", limit) if limit_batches else reader
+    return spark.readStream.options(maxFileAge=_ANY_AGE, maxBytesPerTrigger=limit)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candlemill.functions.periods import utc_date, within_days
+from candlemill.functions.periods import on_days, utc_date
 
 
 class Partitioning:
@@ -25,6 +25,11 @@ class Partitioning:
         """The partitions that can hold rows of the given UTC days."""
         return ["all"]
 
+    def between(self, names: list[str], first_day: str, last_day: str) -> list[str]:
+        """Those of the named partitions that can hold rows of a range of UTC days."""
+        first, last = self.covering([first_day]), self.covering([last_day])
+        return [name for name in names if name in first or first[-1] <= name <= last[-1]]
+
 
 @dataclass(frozen=True)
 class ByDay(Partitioning):
@@ -37,8 +42,7 @@ class ByDay(Partitioning):
         return utc_date(self.time)
 
     def selects(self, names: list[str]) -> Column:
-        # Only plain bounds on the column reach the Parquet scan.
-        return within_days(self.time, min(names), max(names)) & super().selects(names)
+        return on_days(self.time, names)
 
     def covering(self, days: list[str]) -> list[str]:
         return days

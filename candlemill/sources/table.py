@@ -7,10 +7,12 @@ Parquet has no primary key and cannot be changed in place. So every write goes t
     <table>/data/<layer>/part=2024-03-27/*.parquet
 
 A reader sees one version whole, a write that fails changes nothing, and an upsert costs as much as
-its own rows. All reading, folding and writing is done by Spark. A table takes one writer at a time.
+its own rows. All reading, folding and writing is done by Spark. No file is ever removed, so a reader
+may take as long as it likes.
 """
 
 from collections.abc import Callable, Collection, Iterable
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import reduce
@@ -19,39 +21,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.operators.key_filter import KeyFilter
 from candlemill.schemas import LONG, schema_of
-from candlemill.sources.files import Location, OwnPath
+from candlemill.sources.files import Location
 from candlemill.sources.partitions import Partitioning
 from candlemill.sources.versions import (
     Layer,
     MicroBatch,
     Version,
-    base_and_changes,
-    estimated_bytes,
+    contents,
     narrowed,
-    partitions_in,
     publish_version,
     read_version,
+    unsettled,
+    version_file,
+    without,
 )
 
 # Stored with each row, so that a fold can tell earlier writes from later ones.
 WRITE_NO = "write_no"
 PARTITION = "part"
 
-# A stream adds a layer per micro-batch. This many of them are rewritten as one, and this many of
-# those once more; so a row is rewritten twice and reads stay cheap.
-LAYERS_PER_MERGE = 16
-# A replaced layer stays for this many more versions, for readers that are still scanning it.
-VERSIONS_KEPT = 64
-# While changes are smaller than this share of the rows below them, and few enough for a key filter
-# to tell them apart, scanning those rows twice to shuffle only the changed keys is the cheaper way.
-_FEW_CHANGES_SHARE = 1 / 3
-_FEW_CHANGES_BYTES = 64 << 20
-
-# Keeps or drops rows by their key alone.
-Sieve = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class TableKind:
@@ -83,20 +72,22 @@ class Table:
         self.spark = spark
         self.kind = kind
         self.root = Location(spark, path)
-        self._last_use_of_own_paths: dict[OwnPath, int] = {}
+        self._newest_known = Version()
 
     def version(self) -> Version:
         """The newest version."""
-        version = read_version(self.root)
+        version = self._newest_known if self._newest_known.number else read_version(self.root)
+        while version_file(self.root, version.number + 1).exists():
+            version = read_version(self.root, version.number + 1)
+        self._newest_known = version
         if version.kind not in (None, self.kind.name):
             raise ValueError(f"{self.root.path} holds {version.kind}, not {self.kind.name}")
         return version
 
     def create(self) -> "Table":
         """Create the table, empty, unless it exists."""
-        version = self.version()
-        if version.number == 0:
-            self._publish(version, [])
+        if self.version().number == 0:
+            self._commit([], [])
         return self
 
     def require(self) -> "Table":
@@ -110,13 +101,11 @@ class Table:
 
         The files are never changed or removed, and must stay while the table refers to them.
         """
-        version = self.version()
-        if version.layers:
+        if self.version().layers:
             raise FileExistsError(f"{self.root.path} already holds rows")
         files = Location(self.spark, parquet_path)
         names = self.partitions_of(self.spark.read.schema(self.kind.schema).parquet(files.path))
-        layer = Layer(files.absolute(), names, files.size() // max(len(names), 1), adopted=True)
-        self._publish(version, [layer])
+        self._commit([], [Layer(files.absolute(), names, adopted=True)])
         return self
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -124,25 +113,15 @@ class Table:
         names = rows.select(self.kind.partitioning.of_row().alias(PARTITION)).distinct()
         return sorted(row[0] for row in names.select(F.col(PARTITION).cast("string")).collect())
 
-    def partitions_since(self, day: date | None) -> list[str]:
-        """Names of the stored partitions that can hold rows of ``day`` or later; all for None."""
-        first = min(self.kind.partitioning.covering([day.isoformat()])) if day else ""
-        return [name for name in self.version().partitions if name >= first]
+    def partitions_between(self, first_day: date | None, last_day: date | None = None) -> list[str]:
+        """Names of the stored partitions that can hold rows of these days; None sets no limit."""
+        first, last = (first_day or date.min).isoformat(), (last_day or date.max).isoformat()
+        return self.kind.partitioning.between(self.version().partitions, first, last)
 
-    def read(
-        self,
-        partitions: Iterable[str] | None = None,
-        tie_breakers: bool = False,
-        sieve: Sieve | None = None,
-    ) -> DataFrame:
-        """The newest version, one row per key.
-
-        Only the named partitions' files are scanned, and only what ``sieve`` keeps is shuffled.
-        """
+    def read(self, partitions: Iterable[str] | None = None, tie_breakers: bool = False) -> DataFrame:
+        """The newest version, one row per key. Only the named partitions' files are scanned."""
         layers = self.version().layers
-        if partitions is not None:
-            layers = narrowed(layers, set(partitions))
-        rows = self._folded(layers, sieve)
+        rows = self._folded(layers if partitions is None else narrowed(layers, partitions))
         return rows if tie_breakers else rows.select(self.kind.schema.names)
 
     def read_layer(self, layer: Layer) -> DataFrame:
@@ -180,17 +159,19 @@ class Table:
         return self._write(self.version(), partitions, rows, batch, notes)
 
     def compact(self) -> list[str]:
-        """Rewrite the partitions that hold changes, so that reads needn't fold; returns them."""
+        """Rewrite the partitions that hold changes, so that reads needn't fold; returns them.
+
+        A stream may go on upserting meanwhile, and its rows count as the later writes.
+        """
         version = self.version()
-        changed = partitions_in(base_and_changes(version.layers)[1])
-        if changed:
-            self._write(version, changed, self._folded(narrowed(version.layers, changed)))
+        changed = unsettled(version.layers)
+        if gone := narrowed(version.layers, changed):
+            self._commit(gone, [self._write_layer(self._folded(gone), version.number)])
         return sorted(changed)
 
     def roll_back(self, number: int) -> None:
-        """Publish the content of an earlier version again."""
-        earlier = read_version(self.root, number)
-        self._publish(replace(earlier, number=self.version().number), earlier.layers)
+        """Publish the rows of an earlier version again."""
+        self._commit(self.version().layers, read_version(self.root, number).layers)
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest version doesn't need, for the table's owner to clear away."""
@@ -207,26 +188,13 @@ class Table:
     def _partition_path(self, folder: str, partition: str) -> str:
         return f"{self.root.path}/data/{folder}/{PARTITION}={partition}"
 
-    def _folded(self, layers: list[Layer], sieve: Sieve | None = None) -> DataFrame:
-        """One row per key. Rows that no change can concern go past the shuffle."""
-
-        def scan(some: list[Layer]) -> DataFrame:
-            return sieve(self._scan(some)) if sieve else self._scan(some)
-
-        base, changes = base_and_changes(layers) if self.kind.fold else (layers, [])
-        changed, key = partitions_in(changes), self.kind.key
-        settled, below = narrowed(base, partitions_in(base) - changed), narrowed(base, changed)
-        parts = [scan(settled)] if settled or not changes else []
-        if changes:
-            few = min(_FEW_CHANGES_SHARE * estimated_bytes(below), _FEW_CHANGES_BYTES)
-            if estimated_bytes(changes) < few and not sieve:
-                older, newer = scan(below), scan(changes)
-                changed_keys = KeyFilter(newer, key)
-                parts.append(changed_keys.others(older, key))
-                contested = changed_keys.candidates(older, key).union(newer)
-            else:
-                contested = scan(below + changes)
-            parts.append(contested.groupBy(key).agg(*self.kind.fold(self.kind)))
+    def _folded(self, layers: list[Layer]) -> DataFrame:
+        """One row per key. Only partitions that were written more than once are shuffled."""
+        changed = narrowed(layers, unsettled(layers)) if self.kind.fold else []
+        settled = without(layers, changed)
+        parts = [self._scan(settled)] if settled or not changed else []
+        if changed:
+            parts.append(self._scan(changed).groupBy(self.kind.key).agg(*self.kind.fold(self.kind)))
         return reduce(DataFrame.union, (part.select(self.kind.stored.names) for part in parts))
 
     def _scan(self, layers: list[Layer]) -> DataFrame:
@@ -264,68 +232,53 @@ class Table:
     ) -> Layer | None:
         if version.holds(batch):
             return None
-        layers = narrowed(version.layers, set(version.partitions) - set(dropped))
-        if batch:
-            layers = self._merge_small_layers(layers, version.number)
         added = None
         if rows is not None:
-            layer = self._write_layer(rows, version.number + 1, micro_batches=1 if batch else 0)
+            # A micro-batch spans few partitions, and is written as it lies.
+            layer = self._write_layer(rows, version.number + 1, rebalance=batch is None)
             added = replace(layer, repeats_keys=repeats_keys)
-            layers.append(added)
-        self._publish(version, layers, batch, notes)
+        self._commit(narrowed(version.layers, dropped), [added] if added else [], batch, notes)
         return added
 
-    def _write_layer(self, rows: DataFrame, write_no: int, micro_batches: int) -> Layer:
+    def _write_layer(self, rows: DataFrame, write_no: int, rebalance: bool = True) -> Layer:
         missing = set(self.kind.schema.names) - set(rows.columns)
         if missing:
             raise ValueError(f"rows for a table of {self.kind.name} lack {sorted(missing)}")
         folder = (self.root / "data").new_child(f"{write_no:010d}")
-        self._last_use_of_own_paths[folder] = write_no
-        partitioning = self.kind.partitioning
-        placed = self._stamped(rows, write_no).withColumn(PARTITION, partitioning.of_row())
-        # A micro-batch spans few partitions and is written as it lies. Anything larger is
-        # rebalanced, which gives a quiet day one file and a busy day as many as it needs.
-        if partitioning.has_many_partitions and micro_batches != 1:
+        placed = self._placed(self._stamped(rows, write_no), rebalance)
+        placed.write.partitionBy(PARTITION).parquet(folder.path)
+        return Layer(folder.name, _partitions_on_disk(folder))
+
+    def _placed(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        """Add the partition. Rebalancing gives a quiet day one file and a busy day what it needs."""
+        placed = rows.withColumn(PARTITION, self.kind.partitioning.of_row())
+        if rebalance and self.kind.partitioning.has_many_partitions:
             placed = placed.hint("rebalance", PARTITION)
             placed = placed.sortWithinPartitions(PARTITION, *self.kind.key)
-        placed.write.partitionBy(PARTITION).parquet(folder.path)
-        names = _partitions_on_disk(folder)
-        return Layer(folder.name, names, folder.size() // max(len(names), 1), micro_batches)
-
-    def _merge_small_layers(self, layers: list[Layer], write_no: int) -> list[Layer]:
-        for size in (1, LAYERS_PER_MERGE):
-            older, newest = layers[:-LAYERS_PER_MERGE], layers[-LAYERS_PER_MERGE:]
-            if [layer.micro_batches for layer in newest] == [size] * LAYERS_PER_MERGE:
-                merged = self._write_layer(self._folded(newest), write_no, size * LAYERS_PER_MERGE)
-                layers = [*older, merged]
-        return layers
-
-    def _publish(
+        return placed
+
+    def _commit(
         self,
-        previous: Version,
-        layers: list[Layer],
+        gone: list[Layer],
+        added: list[Layer],
         batch: MicroBatch | None = None,
         notes: dict | None = None,
     ) -> None:
-        version = Version(
-            number=previous.number + 1,
-            kind=self.kind.name,
-            layers=[layer for layer in layers if layer.partitions],
-            batches=previous.batches | ({batch.stream: batch.number} if batch else {}),
-            notes=previous.notes | (notes or {}),
-        )
-        self._last_use_of_own_paths[publish_version(self.root, version)] = version.number
-        self._remove_own_stale_paths(version)
-
-    def _remove_own_stale_paths(self, version: Version) -> None:
-        """Remove what this handle wrote and no recent version needs."""
-        live = {layer.folder for layer in version.layers}
-        for path, last_use in list(self._last_use_of_own_paths.items()):
-            if path.name in live:
-                self._last_use_of_own_paths[path] = version.number
-            elif version.number - last_use > VERSIONS_KEPT:
-                path.remove()
-                del self._last_use_of_own_paths[path]
+        """Apply a change to the newest version, unless another writer has replaced the same rows."""
+        while not (newest := self.version()).holds(batch):
+            if not contents(gone) <= contents(newest.layers):
+                raise RuntimeError(f"another job has rewritten {self.root.path}; run this again")
+            version = Version(
+                number=newest.number + 1,
+                kind=self.kind.name,
+                layers=without(newest.layers, gone) + [one for one in added if one.partitions],
+                batches=newest.batches | ({batch.stream: batch.number} if batch else {}),
+                notes=newest.notes | (notes or {}),
+            )
+            with suppress(FileExistsError):
+                publish_version(self.root, version)
+                self._newest_known = version
+                return
 
 
 def _partitions_on_disk(folder: Location) -> list[str]:

@@ -1,10 +1,11 @@
 """Version files: small JSON lists of the Parquet folders that make up a table."""
 
 import json
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 
-from candlemill.sources.files import Location, OwnPath
+from candlemill.sources.files import Location
 
 
 @dataclass(frozen=True)
@@ -21,9 +22,6 @@ class Layer:
 
     folder: str
     partitions: list[str]
-    bytes_per_partition: int
-    micro_batches: int = 0
-    """How many micro-batches the folder holds; none if a batch job wrote it."""
     repeats_keys: bool = False
     adopted: bool = False
     """Whether ``folder`` is the full path of files that the table doesn't own."""
@@ -36,14 +34,13 @@ class Version:
     number: int = 0
     kind: str | None = None
     layers: list[Layer] = field(default_factory=list)
-    """Oldest first."""
     batches: dict[str, int] = field(default_factory=dict)
     """The last micro-batch that each stream has written."""
     notes: dict = field(default_factory=dict)
 
     @property
     def partitions(self) -> list[str]:
-        return sorted(partitions_in(self.layers))
+        return sorted({name for _, name in contents(self.layers)})
 
     def holds(self, batch: MicroBatch | None) -> bool:
         """Whether that micro-batch has been written already."""
@@ -52,47 +49,43 @@ class Version:
 
 def read_version(root: Location, number: int | None = None) -> Version:
     """The given version of the table at ``root``, by default the newest."""
-    folder = root / "versions"
-    file = folder.last_match("v*.json") if number is None else folder / _file_name(number)
+    file = (root / "versions").last_match("v*.json") if number is None else version_file(root, number)
     if file is None:
         return Version()
     content = json.loads(file.read_text())
     return Version(**content | {"layers": [Layer(**layer) for layer in content["layers"]]})
 
 
-def publish_version(root: Location, version: Version) -> OwnPath:
-    """Make ``version`` visible. This fails if another writer has taken its number."""
-    target = root / "versions" / _file_name(version.number)
-    return target.publish_text(json.dumps(asdict(version)))
+def publish_version(root: Location, version: Version) -> None:
+    """Make ``version`` visible; ``FileExistsError`` if another writer has taken its number."""
+    version_file(root, version.number).publish_text(json.dumps(asdict(version)))
 
 
-def partitions_in(layers: Iterable[Layer]) -> set[str]:
-    """The partitions that any of the layers holds."""
-    return {name for layer in layers for name in layer.partitions}
+def version_file(root: Location, number: int) -> Location:
+    return root / f"versions/v{number:010d}.json"
 
 
-def estimated_bytes(layers: Iterable[Layer]) -> int:
-    """Roughly how large the layers' files are."""
-    return sum(layer.bytes_per_partition * len(layer.partitions) for layer in layers)
+def contents(layers: Iterable[Layer]) -> set[tuple[str, str]]:
+    """Each folder with each of its partitions."""
+    return {(layer.folder, name) for layer in layers for name in layer.partitions}
 
 
-def narrowed(layers: Iterable[Layer], partitions: set[str]) -> list[Layer]:
+def narrowed(layers: Iterable[Layer], partitions: Iterable[str]) -> list[Layer]:
     """What the layers hold of the given partitions."""
-    parts = (replace(one, partitions=sorted(partitions & set(one.partitions))) for one in layers)
+    wanted = set(partitions)
+    parts = (replace(one, partitions=sorted(wanted & set(one.partitions))) for one in layers)
     return [layer for layer in parts if layer.partitions]
 
 
-def base_and_changes(layers: Iterable[Layer]) -> tuple[list[Layer], list[Layer]]:
-    """Split layers into a base, which has no key twice, and whatever was written on top of it."""
-    base, changes, seen = [], [], set()
-    for layer in layers:
-        own = set(layer.partitions)
-        first_written = set() if layer.repeats_keys else own - seen
-        base += narrowed([layer], first_written)
-        changes += narrowed([layer], own - first_written)
-        seen |= own
-    return base, changes
+def without(layers: list[Layer], gone: list[Layer]) -> list[Layer]:
+    """What is left of the layers when the partitions that ``gone`` names are taken from them."""
+    dropped = {layer.folder: layer.partitions for layer in gone}
+    rests = (narrowed([one], set(one.partitions) - set(dropped.get(one.folder, ()))) for one in layers)
+    return [layer for rest in rests for layer in rest]
 
 
-def _file_name(number: int) -> str:
-    return f"v{number:010d}.json"
+def unsettled(layers: list[Layer]) -> set[str]:
+    """The partitions that can hold a key more than once."""
+    writes = Counter(name for _, name in contents(layers))
+    repeating = contents(layer for layer in layers if layer.repeats_keys)
+    return {name for name, count in writes.items() if count > 1} | {name for _, name in repeating}

@@ -48,6 +48,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         stored_bars=maker.stored_bars(),
         partial_bars=maker.partial_bars(),
         bar_csv_lines=maker.csv_lines(),
+        unadjusted_bars=maker.day_bars(),
+        corporate_actions=maker.notices(),
     )
 
 
@@ -125,6 +127,16 @@ class _Maker:
             rows.append((number, self.sometimes(0.08, [header, *JUNK], text)))
         return rows
 
+    def day_bars(self) -> list[tuple]:
+        keys = {(self.symbol(), _FIRST_DAY + timedelta(days=self.pick(range(30)))) for _ in range(200)}
+        return [(*key, *(self.price() for _ in range(4))) for key in sorted(keys)]
+
+    def notices(self) -> list[tuple]:
+        ratios = [2.0, 0.1, 1.0, 1.5, *BAD_PRICES[:7]]
+        days = [None, *(self.time().date() for _ in range(12))]
+        rows = [(n, self.symbol() or None, self.pick(days), self.pick(ratios)) for n in range(300)]
+        return self.shuffled(rows + rows[::9])
+
     def csv_field(self, value: object) -> str:
         if isinstance(value, datetime):
             value = f"{value:%Y-%m-%d %H:%M:%S}.{value.microsecond // 1000:03d}+0000"

@@ -1,6 +1,6 @@
 """Failures on purpose, at the moments at which they could do the most harm."""
 
-from candlemill.sources.files import Location, OwnPath
+from candlemill.sources.files import Location
 from candlemill.sources.versions import Version, publish_version
 
 
@@ -20,7 +20,7 @@ class Crashes:
     def after_write_shows(self, table: str) -> None:
         self._becomes_visible[table] = True
 
-    def publish(self, root: Location, version: Version) -> OwnPath:
+    def publish(self, root: Location, version: Version) -> None:
         """Stands in for ``publish_version``."""
         if root.path not in self._becomes_visible:
             return publish_version(root, version)

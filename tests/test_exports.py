@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from candlemill.schemas import TICK, TRADE
-from candlemill.sources.exports import current_export, export_csv, read_csv_export
+from candlemill.sources.exports import export_csv, read_csv_export
 from tests.compare import assert_rows, assert_same_rows
 from tests.rows import INF, NAN, at, frame, trades
 
@@ -38,8 +38,6 @@ def test_a_standard_reader_finds_a_header_and_the_same_text_in_every_file(spark,
 
 
 def test_a_second_export_replaces_the_first_unless_it_fails(spark, paths):
-    with pytest.raises(FileNotFoundError):
-        current_export(spark, paths.folder)
     first, second = trades(spark, ("A", "10:00", 1.0)), trades(spark, ("B", "10:00", 2.0))
     export_csv(first, paths.folder)
     export_csv(second, paths.folder)
@@ -47,4 +45,16 @@ def test_a_second_export_replaces_the_first_unless_it_fails(spark, paths):
     with pytest.raises(SparkRuntimeException):
         export_csv(failing, paths.folder)
     assert_same_rows(read_csv_export(spark, paths.folder, TRADE), second)
-    assert not list(Path(paths.folder).glob("_draft*"))
+    for recursive in (False, True):
+        plain = spark.read.csv(paths.folder, header=True, recursiveFileLookup=recursive)
+        assert_rows(plain.select("symbol"), [("B",)])
+    assert not any(entry.is_dir() for entry in Path(paths.folder).iterdir())
+    assert not list(Path(paths.folder).parent.rglob("draft*"))
+
+
+def test_a_folder_with_other_files_is_left_alone(spark, paths):
+    Path(paths.folder).mkdir()
+    Path(paths.folder, "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        export_csv(trades(spark, ("A", "10:00", 1.0)), paths.folder)
+    assert [file.name for file in Path(paths.folder).iterdir()] == ["notes.txt"]

@@ -48,6 +48,17 @@ def test_building_bars_refuses_a_filled_target_unless_told_to_overwrite(spark, p
     assert_matches_sql(bar_tables.read_bar_tables(spark, paths.bars), awkward_dir, BATCH_BARS_SQL)
 
 
+@pytest.mark.parametrize("dies_at", ["hour", "day"])
+def test_an_interrupted_build_runs_again_in_its_default_mode(spark, paths, crashes, dies_at):
+    job = {"source": trades(spark, ("A", "10:00", 1.0)), "target": paths.bars}
+    bar_tables.bar_tables(spark, paths.bars)[dies_at].create()
+    crashes.before_write_shows(f"{paths.bars}/{dies_at}")
+    with pytest.raises(Crash):
+        bar_tables.build_bar_tables(spark, **job)
+    bar_tables.build_bar_tables(spark, **job)
+    assert bar_tables.read_bar_tables(spark, paths.bars).count() == 3
+
+
 def test_upserted_minutes_extend_the_hour_and_the_day_that_they_fall_in(spark, paths):
     morning = trades(spark, ("A", "2024-04-01 10:00", 9.0), ("A", "10:00", 5.0))
     later = trades(spark, ("A", "2024-04-01 10:00", 1.0), ("A", "10:30", 7.0))
@@ -143,6 +154,18 @@ def test_ticks_loaded_for_a_retired_day_join_its_bars(spark, paths):
     assert_rows(bars, [(8.0, 5.0, 2)])
 
 
+def test_a_retired_tick_cannot_be_loaded_or_settled_a_second_time(spark, paths):
+    old, new = at("2024-01-02 10:00"), at("10:00")
+    records = frame(spark, TICK_LOAD, [(1, "A", 5.0, old), (2, "A", 1.0, new)])
+    Table(spark, paths.feed, catalog.TICK_ARCHIVE).upsert(records)
+    for _ in range(2):
+        tick_store.load_ticks(spark, source=records, target=paths.ticks, rejects=paths.rejects)
+        tick_store.settle_archive(spark, archive=paths.feed, ticks=paths.ticks)
+        tick_store.retire_ticks(spark, **paths("ticks", "archive"))
+    assert_rows(stored(spark, paths.archive).select("batch_time", "tick_count"), [(old, 1)])
+    assert_rows(stored(spark, paths.rejects), [(1, "A", 5.0, old, "retired")])
+
+
 def test_merging_partial_bars_twice_changes_nothing(spark, awkward_dir, bar_table):
     job = {"log": input_path(awkward_dir, "partial_bars"), "bars": bar_table}
     bar_store.merge_partial_bars(spark, **job)

@@ -63,7 +63,7 @@ def test_a_shift_by_a_day_is_24_hours_even_when_the_clocks_change(spark):
 def test_a_range_of_days_includes_both_ends(spark):
     inside = ["2024-03-09", "2024-03-10 23:59:59.999999"]
     moments = times(spark, *inside, "2024-03-08 23:59:59.999999", "2024-03-11")
-    kept = moments.filter(periods.within_days("tx_time", "2024-03-09", "2024-03-10"))
+    kept = moments.filter(periods.on_days("tx_time", ["2024-03-09", "2024-03-10"]))
     assert_rows(kept, [(at(moment),) for moment in inside])
 
 

@@ -1,15 +1,16 @@
 """Upserts, versions and compaction of keyed Parquet tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from candlemill.operators.key_filter import KeyFilter
-from candlemill.schemas import TICK, TICK_KEY
+from candlemill.schemas import TICK
 from candlemill.sources import catalog
 from candlemill.sources.catalog import open_table
+from candlemill.sources.files import Location
 from candlemill.sources.inputs import input_path, read_input
 from candlemill.sources.table import Table
 from candlemill.sources.versions import MicroBatch, publish_version
@@ -98,23 +99,42 @@ def test_a_micro_batch_is_written_once_per_stream(spark, paths):
     assert table.read().first().tick_count == 3
 
 
-def test_a_long_stream_leaves_few_folders_and_removes_only_its_own(spark, paths, monkeypatch):
-    monkeypatch.setattr("candlemill.sources.table.LAYERS_PER_MERGE", 2)
-    monkeypatch.setattr("candlemill.sources.table.VERSIONS_KEPT", 1)
-    earlier_run = Table(spark, paths.bars, catalog.COUNTED_BARS)
-    replaced = earlier_run.upsert(one_tick_bar(spark, 99.0, 0))
-    earlier_run.replace_partitions(replaced.partitions, None)
+def test_a_reader_outlasts_a_compaction_and_a_hundred_micro_batches(table, ticks):
+    for number in range(2):
+        table.upsert(ticks(tick("A", MONDAY, float(number))), MicroBatch("feed", number))
+    before = table.read()
+    table.compact()
+    for number in range(2, 102):
+        table.replace_partitions([MONDAY], None, MicroBatch("feed", number))
+    assert_rows(before, [tick("A", MONDAY, 1.0)])
+
+
+def test_only_one_of_many_racing_writers_gets_a_file(spark, paths):
+    file = Location(spark, paths.folder) / "contested"
+    with ThreadPoolExecutor(8) as pool:
+        attempts = {str(n): pool.submit(file.publish_text, str(n)) for n in range(8)}
+    assert [text for text, attempt in attempts.items() if not attempt.exception()] == [file.read_text()]
+    assert Location(spark, paths.folder).names() == ["contested"]
 
-    table = Table(spark, paths.bars, catalog.COUNTED_BARS)
-    for number in range(7):
-        table.upsert(one_tick_bar(spark, float(number), number), MicroBatch("feed", number))
 
-    whole = bar("A", "10:00", (0.0, 6.0, 0.0, 6.0), "10:00:00", "10:00:06")
-    assert_rows(table.read(), [(*whole, 7)])
-    assert [layer.micro_batches for layer in table.version().layers] == [4, 2, 1]
-    on_disk = {folder.name for folder in Path(paths.bars, "data").iterdir()}
-    assert replaced.folder in on_disk
-    assert len(on_disk) == 6
+def test_a_compaction_runs_beside_a_stream_but_not_beside_another(spark, paths, monkeypatch):
+    stream, compactor = (Table(spark, paths.bars, catalog.COUNTED_BARS) for _ in range(2))
+    write_layer = compactor._write_layer
+
+    def compact_while(interruption) -> None:
+        def write_slowly(*arguments):
+            interruption()
+            return write_layer(*arguments)
+
+        monkeypatch.setattr(compactor, "_write_layer", write_slowly)
+        compactor.compact()
+
+    for second in (1, 2):
+        stream.upsert(one_tick_bar(spark, float(second), second))
+    compact_while(lambda: stream.upsert(one_tick_bar(spark, 9.0, 2)))
+    with pytest.raises(RuntimeError, match="another job"):
+        compact_while(stream.compact)
+    assert_rows(stream.read().select("open", "close", "tick_count"), [(1.0, 9.0, 3)])
 
 
 def test_compaction_rewrites_only_changed_days_and_spares_readers_the_shuffle(table, ticks):
@@ -128,12 +148,13 @@ def test_compaction_rewrites_only_changed_days_and_spares_readers_the_shuffle(ta
     assert unused == [("data", first.folder, f"part={MONDAY}"), ("data", second.folder)]
 
 
-def test_few_changes_to_adopted_files_shuffle_only_their_own_keys(spark, sample_dir, table):
+def test_changes_to_adopted_files_shuffle_only_their_own_days(spark, sample_dir, table):
     history = read_input(spark, sample_dir, "ticks")
     corrected = (F.col("tx_time") < at("2024-02-06")) & (F.col("volume") == 100)
     table.adopt(input_path(sample_dir, "ticks"))
     table.upsert(history.filter(corrected).withColumns({"price": F.lit(1), "volume": F.lit(None)}))
-    assert "LeftAnti" in plan_of(table.read())
+    untouched, _, folded = plan_of(table.read()).partition("Exchange")
+    assert (untouched.count("FileScan"), folded.count("FileScan")) == (1, 2)
     price = F.when(corrected, 1.0).otherwise(F.col("price"))
     assert_same_rows(table.read(), history.withColumn("price", price))
     with pytest.raises(FileExistsError):
@@ -157,14 +178,3 @@ def test_an_adopted_archive_keeps_the_ticks_that_no_line_replaces(spark, paths):
     archive = Table(spark, paths.archive, catalog.TICK_ARCHIVE).adopt(paths.files)
     archive.upsert(trades(spark, ("A", "10:00", 3.0)).withColumn("line_no", F.lit(-5)))
     assert_rows(archive.read(), [("A", at("10:00"), 3.0), ("B", at("10:00"), 2.0)])
-
-
-@pytest.mark.parametrize("buckets", [64, 1 << 22], ids=["crowded", "roomy"])
-def test_a_key_filter_never_rules_out_a_partner(spark, awkward_dir, monkeypatch, buckets):
-    monkeypatch.setattr("candlemill.operators.key_filter.BUCKETS", buckets)
-    history, loads = (read_input(spark, awkward_dir, name) for name in ("ticks", "tick_loads"))
-    loaded = KeyFilter(loads, TICK_KEY)
-    others = loaded.others(history, TICK_KEY)
-    assert not others.isEmpty()
-    assert others.join(loads, TICK_KEY).isEmpty()
-    assert_same_rows(loaded.candidates(history, TICK_KEY).union(others), history)
