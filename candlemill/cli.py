@@ -9,26 +9,35 @@ from dataclasses import asdict, is_dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.jobs import bar_store, bar_tables, screening, tables, text_files, tick_store
+from candlemill.jobs import (
+    backtest,
+    bar_store,
+    bar_tables,
+    screening,
+    tables,
+    text_files,
+    tick_store,
+)
 from candlemill.operators.feed import FEED_FORMATS, FeedFormat
 from candlemill.plans.registry import all_plans
 from candlemill.schemas import FEED_LINE, PARTIAL_BAR
 from candlemill.session import build_session
 from candlemill.sources import live
-from candlemill.sources.catalog import CATALOG_PREFIX
+from candlemill.sources.external import External
 from candlemill.sources.inputs import stream_rows
-from candlemill.sources.scratch import scratch_scope
+from candlemill.sources.scratch import scratch_folder, scratch_scope
 from candlemill.streaming import (
     bursts,
     intake,
     merging,
     metrics,
+    publishing,
     quotes,
     revisions,
     service,
     snapshot,
+    spool,
     stateful,
 )
 from candlemill.streaming.runtime import CATCH_UP, Interval, await_jobs
@@ -51,6 +60,7 @@ BATCH_JOBS = {
     "restore-bars": text_files.restore_bars,
     "quarantine-lines": screening.quarantine_lines,
     "despike-ticks": screening.despike_ticks,
+    "backtest": backtest.backtest_breakouts,
     "create-table": tables.create_table,
     "read-table": tables.read_table,
     "compact-table": tables.compact_table,
@@ -73,6 +83,10 @@ FEED_JOBS = {
     "stream-delays": metrics.start_delay_job,
     "stream-silences": metrics.start_silence_job,
 }
+PARTIAL_BAR_JOBS = {
+    "stream-roll-up": merging.start_roll_up_job,
+    "stream-publish": publishing.start_publish_job,
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -107,8 +121,9 @@ def build_parser() -> argparse.ArgumentParser:
             _add_output_option(command)
     for name, job in FEED_JOBS.items():
         _add_feed_options(add_command(name, job, _run_feed_job))
-    roll_up = add_command("stream-roll-up", merging.start_roll_up_job, _run_roll_up_job)
-    roll_up.add_argument("--source", required=True, help="folder of partial bars, as Parquet")
+    for name, job in PARTIAL_BAR_JOBS.items():
+        command = add_command(name, job, _run_partial_bar_job)
+        command.add_argument("--source", required=True, help="the partial bars to follow")
 
     plan = commands.add_parser("plan", help="Run a ready-made plan over a folder of input tables.")
     plan.add_argument("name", choices=sorted(all_plans()), metavar="name", help="%(choices)s")
@@ -164,6 +179,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=read,
+        nargs="+" if parameter.annotation in (list[str], list[str] | None) else None,
         metavar=value_name,
         default=default,
         required=default is parameter.empty,
@@ -172,7 +188,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def _add_output_option(command: argparse.ArgumentParser) -> None:
-    where = "a new folder for all rows as Parquet, or table:NAME to append them to a catalog table"
+    where = "a new folder for all rows as Parquet, or a table: or format: target to append to"
     command.add_argument("--output", help=f"{where}; by default the first rows are shown")
 
 
@@ -182,6 +198,9 @@ def _add_feed_options(command: argparse.ArgumentParser) -> None:
     kinds.add_argument("--text", action="store_true", help="the folder holds text, not Parquet")
     kinds.add_argument("--socket", metavar="HOST:PORT", help="spool this socket into the folder")
     kinds.add_argument("--brokers", metavar="HOST:PORT,...", help="read the topic from Kafka")
+    command.add_argument(
+        "--option", action="append", type=_setting, default=[], help="for Kafka, as KEY=VALUE"
+    )
 
 
 def _job_options(arguments: argparse.Namespace) -> dict:
@@ -197,23 +216,33 @@ def _run_plan(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run_feed_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    feeders: list[StreamingQuery] = []
-    # The live service's heartbeats would overtake a backlog that comes in several batches.
-    limit_batches = arguments.job is not service.start_live_service
-    if arguments.socket:
-        host, _, port = arguments.socket.rpartition(":")
-        text = live.socket_text(spark, host, int(port))
-        feeders.append(service.start_spool(text, arguments.source))
+    feeders = []
     if arguments.socket or arguments.text:
-        lines = live.spooled_lines(spark, arguments.source, limit_batches)
+        text, folder, progress = _text_source(spark, arguments)
+        if arguments.interval is CATCH_UP:
+            await_jobs(spool.start_spool(text, folder, progress, CATCH_UP))
+        else:
+            feeders.append(spool.start_spool(text, folder, progress))
+        lines = spool.spooled_lines(spark, folder)
     elif arguments.brokers:
-        lines = live.broker_lines(spark, arguments.brokers, arguments.source)
+        lines = live.broker_lines(spark, arguments.brokers, arguments.source, **dict(arguments.option))
     else:
-        lines = stream_rows(spark, FEED_LINE, arguments.source, limit_batches)
-    await_jobs(feeders, arguments.job(lines, **_job_options(arguments)))
+        lines = stream_rows(spark, FEED_LINE, arguments.source)
+    await_jobs(*feeders, arguments.job(lines, **_job_options(arguments)))
+
+
+def _text_source(spark: SparkSession, arguments: argparse.Namespace) -> tuple[DataFrame, str, str]:
+    """The text, the folder of its spool, and the spool's checkpoint."""
+    if arguments.text:
+        own = f"{arguments.checkpoint}/spool"
+        return live.text_files(spark, arguments.source), f"{own}/lines", f"{own}/progress"
+    # A socket has nothing to resume from, so its checkpoint is new on every start.
+    host, _, port = arguments.socket.rpartition(":")
+    progress = scratch_folder(spark, "spool").path
+    return live.socket_text(spark, host, int(port)), arguments.source, progress
 
 
-def _run_roll_up_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _run_partial_bar_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     partials = stream_rows(spark, PARTIAL_BAR, arguments.source)
     await_jobs(arguments.job(partials, **_job_options(arguments)))
 
@@ -222,8 +251,8 @@ def _report(result: object, arguments: argparse.Namespace) -> None:
     if isinstance(result, DataFrame):
         if not arguments.output:
             result.show(truncate=30)
-        elif arguments.output.startswith(CATALOG_PREFIX):
-            result.write.saveAsTable(arguments.output.removeprefix(CATALOG_PREFIX), mode="append")
+        elif outer := External.parse(arguments.output):
+            outer.append(result)
         else:
             result.write.parquet(arguments.output)
     elif result is not None:

@@ -6,9 +6,11 @@ from their checkpoint for the next.
 """
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.jobs.tick_store import settle_archive
 from candlemill.operators.bars import labelled
@@ -21,22 +23,26 @@ from candlemill.plans.common import (
     stored_bar_table,
     tick_table,
 )
-from candlemill.plans.stored_bars import BAR_COLUMNS_SQL, MERGED_SQL
-from candlemill.schemas import BAR_KEY, FEED_LINE
+from candlemill.plans.stored_bars import BAR_COLUMNS_SQL, COMPACTED_BARS_SQL, MERGED_SQL
+from candlemill.schemas import BAR_KEY, TIMED_BAR
 from candlemill.session import session_setting
 from candlemill.sources.catalog import open_table
-from candlemill.sources.inputs import input_path, read_input, stream_input, stream_rows
+from candlemill.sources.external import External
+from candlemill.sources.inputs import input_path, read_input, stream_input
 from candlemill.sources.replay import Replay
 from candlemill.streaming import bursts, intake, merging, metrics, quotes, revisions, stateful
 from candlemill.streaming.drill import run_recovery_drill
-from candlemill.streaming.runtime import CATCH_UP, Job, await_jobs
+from candlemill.streaming.publishing import start_publish_job
+from candlemill.streaming.runtime import CATCH_UP, await_jobs
 from candlemill.streaming.service import start_live_service
 from candlemill.streaming.snapshot import start_snapshot_job
 
+_Job = Callable[..., StreamingQuery]
+
 _FEED_BARS_SQL = f"SELECT symbol, batch_time, {FEED_OHLC_SQL}, {TIMES_SQL} FROM feed"
 
 
-def _catch_up(job: Callable[..., Job], stream: DataFrame, **arguments) -> None:
+def _catch_up(job: _Job, stream: DataFrame, **arguments) -> None:
     """Run ``job`` to the end of ``stream``."""
     spark = stream.sparkSession
     # A stream's state stores are fixed when it starts, and each commits files in every batch.
@@ -46,24 +52,20 @@ def _catch_up(job: Callable[..., Job], stream: DataFrame, **arguments) -> None:
     await_jobs(started)
 
 
-def _run(
-    job: Callable[..., Job], stream: DataFrame, result: str, *others: str, **given
-) -> DataFrame:
+def _run(job: _Job, stream: DataFrame, result: str, *others: str, **given) -> DataFrame:
     """``_catch_up`` with fresh tables; returns the rows of the one named ``result``."""
     arguments = fresh_paths(stream.sparkSession, result, *others, "checkpoint") | given
     _catch_up(job, stream, **arguments)
     return open_table(stream.sparkSession, arguments[result]).read()
 
 
-def _follow_feed(
-    spark: SparkSession, data_dir: str, job: Callable[..., Job], *tables: str, **given
-) -> DataFrame:
+def _follow_feed(spark: SparkSession, data_dir: str, job: _Job, *tables: str, **given) -> DataFrame:
     """``_run`` on the recorded feed's files."""
     return _run(job, stream_input(spark, data_dir, "feed_lines"), *tables, **given)
 
 
 def _replay_feed(
-    spark: SparkSession, data_dir: str, job: Callable[..., Job], result: str, *others: str
+    spark: SparkSession, data_dir: str, job: _Job, result: str, *others: str
 ) -> DataFrame:
     """``_run`` on the recorded feed's lines in order of arrival."""
     paths = fresh_paths(spark, result, *others, "checkpoint")
@@ -111,7 +113,7 @@ def live_socket_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the bar table. ``is_live`` tells which bars the wall clock has left in the snapshot.
     """
     root, checkpoint = fresh_paths(spark, "tables", "checkpoint").values()
-    backlog = stream_rows(spark, FEED_LINE, input_path(data_dir, "feed_lines"), limit_batches=False)
+    backlog = stream_input(spark, data_dir, "feed_lines")
     _catch_up(start_live_service, backlog, root=root, checkpoint=checkpoint, preview_rows=0)
     live = open_table(spark, f"{root}/snapshot").read().select(*BAR_KEY, F.lit(1).alias("is_live"))
     bars = open_table(spark, f"{root}/bars").read().join(live, BAR_KEY, "left")
@@ -261,6 +263,24 @@ FROM partial_bars AS p, (VALUES ('hour'), ('day')) AS periods(granularity) GROUP
 """
 
 
+def publish_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the bars as a catalog table and as files, keep both current, and read them plainly."""
+    paths, name = fresh_paths(spark, "catalog", "files", "checkpoint"), f"bars_{uuid4().hex}"
+    targets = [
+        str(External("table", name, {"path": paths["catalog"]})),
+        str(External("format", "parquet", {"path": paths["files"]})),
+    ]
+    partials, bars = stream_input(spark, data_dir, "partial_bars"), input_path(data_dir, "stored_bars")
+    _catch_up(start_publish_job, partials, bars=bars, targets=targets, checkpoint=paths["checkpoint"])
+    found = {"catalog": spark.table(name), "files": spark.read.parquet(paths["files"])}
+    return labelled({kind: rows.select(TIMED_BAR.names) for kind, rows in found.items()}, "target")
+
+
+PUBLISHED_BARS_SQL = f"""
+SELECT * FROM (VALUES ('catalog'), ('files')) AS targets(target), ({COMPACTED_BARS_SQL})
+"""
+
+
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quote board: each symbol's newest price and its change from the stored history."""
     lines, history = stream_input(spark, data_dir, "feed_lines"), input_path(data_dir, "ticks")

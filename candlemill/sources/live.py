@@ -1,46 +1,46 @@
-"""Live feeds, brought into the shape ``(line_no, received_at, raw_line)`` that the jobs read.
+"""Live feeds, and how they become the ``(line_no, received_at, raw_line)`` that the jobs read.
 
-Numbers and arrival times come from the source itself and not from the job that reads it. So all
-jobs on one feed agree on which tick is late, and a backlog keeps its times after a restart.
+Numbers and arrival times come from a broker, or from the spool that text passes through, and not
+from the job that reads them. So all jobs on one feed agree on which tick is late, and a backlog
+keeps its times after a restart.
 """
 
-from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.periods import SECOND, shift
-from candlemill.operators.arrow_tasks import numbers, send_with_tasks
 from candlemill.sources.inputs import file_stream_reader
 
 # How far heartbeats trail the wall clock, so that they don't overtake lines still on their way.
 HEARTBEAT_LAG = 10 * SECOND
 
 _MOST_BROKER_PARTITIONS = 1 << 16
+_RECORDS_PER_CORE = 2_000_000
 
 
 def socket_text(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Text lines from a TCP server, in order. They cannot be read twice, so spool them first."""
-    return spark.readStream.format("socket").options(host=host, port=port, numPartitions=1).load()
+    """Text for the spool from a TCP server. A line arrives when its micro-batch begins."""
+    lines = spark.readStream.format("socket").options(host=host, port=port, numPartitions=1).load()
+    return stamped_text(lines)
 
 
-def spooled_lines(spark: SparkSession, folder: str, limit_batches: bool = True) -> DataFrame:
-    """Feed lines from text files that appear whole in a folder; a file's time is their arrival.
+def stamped_text(lines: DataFrame) -> DataFrame:
+    """Text for the spool from a stream of ``value`` in one partition, stamped with the wall clock."""
+    place = {"received_at": F.current_timestamp(), "file": F.lit(""), "split": F.lit(0)}
+    return lines.withColumnRenamed("value", "raw_line").withColumns(place)
 
-    Lines are numbered from their file's time in nanoseconds plus their split's place in the file.
-    """
-    written = F.col("_metadata.file_modification_time")
-    first_number = F.unix_micros(written) * 1_000 + F.col("_metadata.file_block_start")
-    files = file_stream_reader(spark, limit_batches).text(folder)
-    lines = files.select(
-        first_number.alias("line_no"),
-        written.alias("received_at"),
+
+def text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Text for the spool from files that appear whole in a folder; their time is the arrival."""
+    lines = file_stream_reader(spark).text(folder)
+    return lines.select(
         F.col("value").alias("raw_line"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
     )
-    return lines.mapInArrow(_count_up_equal_numbers, lines.schema)
 
 
 def broker_lines(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
@@ -50,6 +50,7 @@ def broker_lines(spark: SparkSession, servers: str, topic: str, **options: str)
         "subscribe": topic,
         # Splits the partition of a busy symbol over several tasks.
         "minPartitions": spark.sparkContext.defaultParallelism,
+        "maxOffsetsPerTrigger": spark.sparkContext.defaultParallelism * _RECORDS_PER_CORE,
     }
     return lines_of_records(spark.readStream.format("kafka").options(**source | options).load())
 
@@ -64,25 +65,8 @@ def lines_of_records(records: DataFrame) -> DataFrame:
 
 
 def with_heartbeats(lines: DataFrame, lag: timedelta = HEARTBEAT_LAG) -> DataFrame:
-    """Add a row with nothing but the wall clock to every micro-batch, even if the feed is idle.
-
-    The feed's batches must not be limited in size, or a heartbeat would overtake its backlog.
-    """
+    """Add a row with nothing but the wall clock to every micro-batch, even if the feed is idle."""
     triggers = lines.sparkSession.readStream.format("rate-micro-batch")
     once_per_batch = triggers.options(rowsPerBatch=1, numPartitions=1).load()
     heartbeats = once_per_batch.select(shift(F.current_timestamp(), -lag).alias("received_at"))
     return lines.unionByName(heartbeats, allowMissingColumns=True)
-
-
-def _count_up_equal_numbers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each run of one ``line_no`` into consecutive numbers that start with it."""
-    last_base, last_place = None, 0
-    for batch in filter(len, batches):
-        base, row = numbers(batch, "line_no"), np.arange(batch.num_rows)
-        starts_run = np.append(base[0] != last_base, base[1:] != base[:-1])
-        place = row - np.maximum.accumulate(np.where(starts_run, row, -last_place - 1))
-        last_base, last_place = base[-1], place[-1]
-        yield batch.set_column(0, batch.schema.field(0), pa.array(base + place))
-
-
-send_with_tasks(__name__)

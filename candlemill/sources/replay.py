@@ -8,6 +8,7 @@ without a shuffle, and moves one part at a time into the folder that the stream
 import math
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +33,16 @@ class Replay:
         self._folder = scratch_folder(spark, "replay")
         self._staged, self._inbox = self._folder / "staged", self._folder / "inbox"
 
-        size, cores = lines.count(), spark.sparkContext.defaultParallelism
+        minute = F.unix_seconds(floor_time("received_at", MINUTE)).cast("double")
+        timed = lines.withColumn("arrival", minute)
+        minutes = timed.groupBy("arrival").count().toArrow().sort_by("arrival")
+        counts = minutes["count"].to_numpy()
+        size, cores = int(counts.sum()), spark.sparkContext.defaultParallelism
         parts = max(least_parts, math.ceil(size / (cores * _MOST_LINES_PER_CORE)))
         lines_per_file = max(_LEAST_LINES_PER_FILE, math.ceil(size / (parts * cores)))
-        writer = _with_part(lines, parts).write.option("maxRecordsPerFile", lines_per_file)
+        first_minutes = np.searchsorted(counts.cumsum(), np.arange(1, parts) * size / parts, "right")
+        cuts = np.unique(minutes["arrival"].to_numpy()[first_minutes]).tolist() if size else [0.0]
+        writer = _with_part(timed, cuts).write.option("maxRecordsPerFile", lines_per_file)
         writer.partitionBy("part").parquet(self._staged.path)
 
         numbers = (name.removeprefix("part=") for name in self._staged.names("part="))
@@ -64,13 +71,7 @@ class Replay:
         return self._stream
 
 
-def _with_part(lines: DataFrame, parts: int) -> DataFrame:
-    """Number the lines' stretches of arrival, which hold about equally many lines each."""
-    minute = F.unix_seconds(floor_time("received_at", MINUTE))
-    timed = lines.withColumn("arrival", minute.cast("double"))
-    shares = [number / parts for number in range(1, parts)]
-    minutes = timed.groupBy("arrival").count()
-    cuts = minutes.agg(F.percentile("arrival", shares, F.col("count"))).first()[0] or [0.0]
-    splits = [-math.inf, *sorted(set(cuts)), math.inf]
-    numbered = Bucketizer(splits=splits, inputCol="arrival", outputCol="part").transform(timed)
-    return numbered.select(*lines.columns, F.col("part").cast("int"))
+def _with_part(timed: DataFrame, cuts: list[float]) -> DataFrame:
+    """Replace ``arrival`` by the number of the stretch between two cuts that it lies in."""
+    parts = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="arrival", outputCol="part")
+    return parts.transform(timed).withColumn("part", F.col("part").cast("int")).drop("arrival")

@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.periods import MINUTE, micros, micros_between
 from candlemill.operators.bars import build_feed_bars
-from candlemill.operators.feed import BAR_LIFETIME, MILLIS, FeedFormat, is_late
+from candlemill.operators.feed import BAR_LIFETIME, MILLIS, FeedFormat
 from candlemill.operators.merge import merged_feed_values
 from candlemill.operators.series import earlier, so_far
 from candlemill.sources import catalog
 from candlemill.sources.partitions import OpenOrByDay
-from candlemill.sources.table import Table
+from candlemill.sources.published import table_at
 from candlemill.streaming.runtime import DEFAULT_INTERVAL, Interval
 from candlemill.streaming.steps import CLOCK_NOTE, FeedBatch, start_steps
 
@@ -36,7 +36,7 @@ def start_burst_job(
 
     Late ticks are ignored. A tick that arrives out of order can unite two bursts.
     """
-    table = Table(lines.sparkSession, bursts, catalog.BURSTS).create()
+    table = table_at(lines.sparkSession, bursts, catalog.BURSTS).create()
 
     def extend(batch: FeedBatch) -> None:
         clock = batch.arrival_clock(table)
@@ -44,8 +44,7 @@ def start_burst_job(
             return
         # No gap within a period as long as the silence can end a burst, so ticks are reduced to
         # such bars before they meet by symbol.
-        on_time = batch.parsed.filter(~is_late(lifetime))
-        pieces = build_feed_bars(on_time, silence).drop("batch_time")
+        pieces = build_feed_bars(batch.on_time, silence).drop("batch_time")
         running = table.read([OpenOrByDay.OPEN], tie_breakers=True).drop("is_open")
         can_grow = F.unix_micros("close_time") >= clock - micros(lifetime + silence)
         united = unite(pieces.unionByName(running), silence).withColumn("is_open", can_grow)

@@ -16,7 +16,7 @@ from candlemill.operators.feed import (
     valid_ticks,
 )
 from candlemill.sources import catalog
-from candlemill.sources.table import Table
+from candlemill.sources.published import table_at
 from candlemill.streaming.runtime import DEFAULT_INTERVAL, Interval, start_upserts
 from candlemill.streaming.steps import FeedBatch, FeedCounts, Step, start_steps
 
@@ -25,7 +25,7 @@ _COUNTS_NOTE = "feed_counts"
 
 def feed_totals(spark: SparkSession, archive: str) -> FeedCounts:
     """The counts of all lines behind a tick archive, exact across restarts."""
-    notes = Table(spark, archive, catalog.TICK_ARCHIVE).version().notes
+    notes = table_at(spark, archive, catalog.TICK_ARCHIVE).version().notes
     return FeedCounts(**notes.get(_COUNTS_NOTE, {}))
 
 
@@ -34,7 +34,7 @@ def archive_step(spark: SparkSession, archive: str) -> Step:
 
     Its readers see one tick per symbol and time: that of the line with the greatest number.
     """
-    table = Table(spark, archive, catalog.TICK_ARCHIVE).create()
+    table = table_at(spark, archive, catalog.TICK_ARCHIVE).create()
 
     def append(batch: FeedBatch) -> None:
         if batch.counts.line_count:
@@ -46,7 +46,7 @@ def archive_step(spark: SparkSession, archive: str) -> Step:
 
 def quarantine_step(spark: SparkSession, quarantine: str) -> Step:
     """Set a batch's invalid lines aside, each with its reason."""
-    table = Table(spark, quarantine, catalog.QUARANTINE).create()
+    table = table_at(spark, quarantine, catalog.QUARANTINE).create()
 
     def append(batch: FeedBatch) -> None:
         if batch.counts.reject_count:
@@ -57,7 +57,7 @@ def quarantine_step(spark: SparkSession, quarantine: str) -> Step:
 
 def late_tick_step(spark: SparkSession, late: str) -> Step:
     """Set a batch's late ticks aside."""
-    table = Table(spark, late, catalog.LATE_TICKS).create()
+    table = table_at(spark, late, catalog.LATE_TICKS).create()
 
     def append(batch: FeedBatch) -> None:
         if batch.counts.late_count:

@@ -25,17 +25,23 @@ from candlemill.operators.feed import (
 from candlemill.operators.merge import merged_values, slide
 from candlemill.session import cached, run_together
 from candlemill.sources import catalog
-from candlemill.sources.table import Table
+from candlemill.sources.published import table_at
 from candlemill.sources.versions import MicroBatch
 from candlemill.streaming.intake import archive_step, quarantine_step
 from candlemill.streaming.runtime import DEFAULT_INTERVAL, Interval, start_batches
-from candlemill.streaming.steps import Step, start_steps
+from candlemill.streaming.steps import FeedBatch, Step, start_steps
 
 
-def merge_step(spark: SparkSession, bars: str) -> Step:
+def merge_step(spark: SparkSession, bars: str, late_too: bool = True) -> Step:
     """Upsert the minute bars of a batch's ticks, merging them with the stored ones."""
-    table = Table(spark, bars, catalog.MINUTE_BARS).create()
-    return lambda batch: table.upsert(build_feed_bars(valid_ticks(batch.parsed)), batch.id)
+    table = table_at(spark, bars, catalog.MINUTE_BARS).create()
+
+    def merge(batch: FeedBatch) -> None:
+        ticks = valid_ticks(batch.parsed) if late_too else batch.on_time
+        if batch.counts.tick_count:
+            table.upsert(build_feed_bars(ticks), batch.id)
+
+    return merge
 
 
 def start_merge_job(
@@ -73,7 +79,7 @@ def start_counted_bars_job(
     publishes the batch's number together with its rows and ignores a number that it already holds.
     ``after_write`` is called once a batch is visible and before Spark saves its progress.
     """
-    table = Table(lines.sparkSession, bars, catalog.COUNTED_BARS).create()
+    table = table_at(lines.sparkSession, bars, catalog.COUNTED_BARS).create()
 
     def add(ticks: DataFrame, batch: MicroBatch) -> None:
         table.upsert(build_feed_bars(ticks), batch)
@@ -99,7 +105,7 @@ def start_sliding_bars_job(
     are copied into the overlapping periods.
     """
     minutes = whole_minutes(length)
-    table = Table(lines.sparkSession, bars, catalog.SLIDING_BARS).create()
+    table = table_at(lines.sparkSession, bars, catalog.SLIDING_BARS).create()
 
     def add(ticks: DataFrame, batch: MicroBatch) -> None:
         table.upsert(slide(build_feed_bars(ticks), minutes), batch)
@@ -119,7 +125,7 @@ def start_roll_up_job(
     """Keep hour and day bars up to date from a stream of partial minute bars."""
     spark = partials.sparkSession
     tables = {
-        period: Table(spark, path, catalog.GROWING_COARSE_BARS).create()
+        period: table_at(spark, path, catalog.GROWING_COARSE_BARS).create()
         for period, path in (("hour", hours), ("day", days))
     }
 

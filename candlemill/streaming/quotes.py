@@ -13,8 +13,8 @@ from candlemill.operators.ticks import latest_prices
 from candlemill.schemas import TICK_KEY, TRADE
 from candlemill.session import cached
 from candlemill.sources import catalog
+from candlemill.sources.published import table_at
 from candlemill.sources.scratch import materialize
-from candlemill.sources.table import Table
 from candlemill.sources.versions import MicroBatch
 from candlemill.streaming.runtime import DEFAULT_INTERVAL, Interval, start_batches
 
@@ -36,11 +36,14 @@ def start_quote_job(
     they stand when the job starts. An older tick that arrives late never replaces a newer one.
     """
     spark = lines.sparkSession
-    table = Table(spark, board, catalog.QUOTE_BOARD).create()
+    table = table_at(spark, board, catalog.QUOTE_BOARD).create()
     closes = materialize(standing_closes(catalog.read_source(spark, history, TRADE)), "closes")
+    last_closes = materialize(closes.filter(F.isnull("replaced_on")), "last-closes")
 
     def update(ticks: DataFrame, batch: MicroBatch) -> None:
-        table.upsert(newest_quotes(ticks, closes), batch)
+        newest = F.max(F.struct("tx_time", "line_no", "price")).alias("tick")
+        with cached(ticks.groupBy("symbol").agg(newest).select("symbol", "tick.*")) as quotes:
+            table.upsert(with_changes(quotes, closes_for(quotes, last_closes, closes)), batch)
 
     return start_batches(parse_ticks(lines, feed_format), update, checkpoint, interval)
 
@@ -55,10 +58,16 @@ def standing_closes(ticks: DataFrame) -> DataFrame:
     )
 
 
-def newest_quotes(ticks: DataFrame, closes: DataFrame) -> DataFrame:
-    """Each symbol's last feed tick, with the one of ``standing_closes`` that applies on its day."""
-    newest = F.max(F.struct("tx_time", "line_no", "price")).alias("tick")
-    quotes = ticks.groupBy("symbol").agg(newest).select("symbol", "tick.*")
+def closes_for(quotes: DataFrame, last_closes: DataFrame, closes: DataFrame) -> DataFrame:
+    """Each symbol's last close, and the older ``closes`` only as far back as a quote needs them."""
+    day, own = utc_date("tx_time"), F.col("symbol") == F.col("closed_symbol")
+    behind = quotes.join(last_closes, own & (day <= F.col("closed_on")))
+    oldest = behind.agg(F.min(day)).first()[0]
+    return last_closes.union(closes.filter(F.col("replaced_on") >= oldest)) if oldest else last_closes
+
+
+def with_changes(quotes: DataFrame, closes: DataFrame) -> DataFrame:
+    """Give each quote the one of ``standing_closes`` that applies on its day, and its change."""
     day = utc_date("tx_time")
     stands = (F.col("closed_on") < day) & (day <= F.coalesce("replaced_on", day))
     return quotes.join(closes, (F.col("symbol") == F.col("closed_symbol")) & stands, "left").select(
@@ -83,8 +92,8 @@ def start_alert_job(
     pass all of a busy symbol's ticks through one task.
     """
     spark = lines.sparkSession
-    table = Table(spark, alerts, catalog.ALERTS).create()
-    newest = Table(spark, f"{checkpoint}/newest-prices", catalog.NEWEST_PRICES).create()
+    table = table_at(spark, alerts, catalog.ALERTS).create()
+    newest = table_at(spark, f"{checkpoint}/newest-prices", catalog.NEWEST_PRICES).create()
 
     def check(ticks: DataFrame, batch: MicroBatch) -> None:
         # The known prices have no arrival, which ranks them before all of the batch's ticks.

@@ -14,7 +14,7 @@ from candlemill.operators.series import so_far
 from candlemill.schemas import BAR_KEY
 from candlemill.session import cached
 from candlemill.sources import catalog
-from candlemill.sources.table import Table
+from candlemill.sources.published import table_at
 from candlemill.sources.versions import MicroBatch
 from candlemill.streaming.runtime import Interval, start_batches
 from candlemill.streaming.stateful import STATE_INTERVAL
@@ -35,7 +35,7 @@ def start_revision_job(
     The stretches are ``revise_every`` long and cut by ``received_at``, not by micro-batch. If a
     batch ends inside one, the next batch appends that revision again, and readers see the later.
     """
-    log = Table(lines.sparkSession, revisions, catalog.BAR_REVISIONS).create()
+    log = table_at(lines.sparkSession, revisions, catalog.BAR_REVISIONS).create()
 
     def append(ticks: DataFrame, batch: MicroBatch) -> None:
         stretch = floor_time("received_at", revise_every).alias("interval_start")

@@ -4,9 +4,10 @@ Every job takes a ``checkpoint`` folder, from which it resumes, and an ``interva
 micro-batches. An interval of ``CATCH_UP`` works through what the source holds and then stops.
 """
 
+import logging
 from collections.abc import Callable
-from contextlib import ExitStack
 from datetime import timedelta
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -15,16 +16,19 @@ from pyspark.sql.streaming import StreamingQuery
 from candlemill.functions.periods import MILLISECOND, SECOND
 from candlemill.session import session_setting
 from candlemill.sources.files import Location
-from candlemill.sources.table import Table, TableKind
+from candlemill.sources.published import table_at
+from candlemill.sources.table import TableKind
 from candlemill.sources.versions import MicroBatch
 
+log = logging.getLogger(__name__)
+
 Interval = timedelta | None
-Job = StreamingQuery | list[StreamingQuery]
 
 CATCH_UP: Interval = None
 DEFAULT_INTERVAL = 30 * SECOND
 
 _POLL_SECONDS = 0.1
+_POLLS_PER_REPORT = 100
 _BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 _COMPRESSED_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
 
@@ -65,7 +69,7 @@ def start_upserts(
     mode: str = "append",
 ) -> StreamingQuery:
     """Upsert a stream's output into a table, each micro-batch exactly once."""
-    table = Table(stream.sparkSession, path, kind).create()
+    table = table_at(stream.sparkSession, path, kind).create()
 
     def upsert(rows: DataFrame, batch: MicroBatch) -> None:
         if table.version().holds(batch):
@@ -77,27 +81,32 @@ def start_upserts(
     return start_batches(stream, upsert, checkpoint, interval, mode)
 
 
-def start_together(*starts: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
-    """Start all the queries of one job, or none of them."""
-    with ExitStack() as undo:
-        queries = []
-        for start in starts:
-            queries.append(start())
-            undo.callback(queries[-1].stop)
-        undo.pop_all()
-    return queries
+def await_jobs(*jobs: StreamingQuery, until: Callable[[], bool] = lambda: False) -> int:
+    """Wait until all jobs have ended or ``until`` holds. If one fails, stop all and raise.
+
+    Logs and returns how often a job dropped rows because their window had been closed. Spark counts
+    those after each task has aggregated its lines, so the lines themselves can be more.
+    """
+    dropped: dict[tuple[str, int], int] = {}
 
+    def report_drops() -> None:
+        for progress in (progress for job in jobs for progress in job.recentProgress):
+            rows = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if rows and (progress.id, progress.batchId) not in dropped:
+                dropped[progress.id, progress.batchId] = rows
+                log.warning("batch %d dropped %d rows; raise disorder", progress.batchId, rows)
 
-def await_jobs(*jobs: Job, until: Callable[[], bool] = lambda: False) -> None:
-    """Wait until all jobs have ended or ``until`` holds. If one fails, stop all and raise."""
-    queries = [query for job in jobs for query in (job if isinstance(job, list) else [job])]
     try:
-        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            if until():
+        for poll in count(1):
+            if all([job.awaitTermination(_POLL_SECONDS) for job in jobs]) or until():
                 break
+            if poll % _POLLS_PER_REPORT == 0:
+                report_drops()
     finally:
-        for query in queries:
-            query.stop()
+        for job in jobs:
+            job.stop()
+    report_drops()
+    return sum(dropped.values())
 
 
 def _stream_id(checkpoint: Location) -> str:

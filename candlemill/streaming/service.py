@@ -5,58 +5,42 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.functions.periods import MINUTE, SECOND
-from candlemill.operators.feed import MILLIS, FeedFormat
-from candlemill.sources.files import Location
+from candlemill.operators.feed import BAR_LIFETIME, MILLIS, FeedFormat
+from candlemill.sources.external import member
 from candlemill.sources.live import with_heartbeats
-from candlemill.sources.scratch import scratch_folder
 from candlemill.streaming.intake import archive_step, late_tick_step, quarantine_step
-from candlemill.streaming.runtime import Interval, start_batches, start_together
+from candlemill.streaming.merging import merge_step
+from candlemill.streaming.runtime import Interval
 from candlemill.streaming.snapshot import PREVIEW_ROWS, snapshot_step
-from candlemill.streaming.stateful import STATE_INTERVAL, start_open_bars_job
+from candlemill.streaming.stateful import STATE_INTERVAL
 from candlemill.streaming.steps import start_steps
 
 
-def start_spool(text: DataFrame, folder: str, interval: Interval = 2 * SECOND) -> StreamingQuery:
-    """Copy a stream of text that cannot be read twice, such as a socket's, into text files.
-
-    Any number of jobs can then follow the folder, and resume from it after a stop. The copying
-    itself has nothing to resume from, so it gets a new checkpoint on every start.
-    """
-    spark = text.sparkSession
-    Location(spark, folder).make_folder()
-
-    def append(rows: DataFrame, _) -> None:
-        rows.write.mode("append").text(folder)
-
-    return start_batches(text, append, scratch_folder(spark, "spool").path, interval)
-
-
 def start_live_service(
     lines: DataFrame,
     *,
     root: str,
     checkpoint: str,
     interval: Interval = STATE_INTERVAL,
-    disorder: timedelta = MINUTE,
+    lifetime: timedelta = BAR_LIFETIME,
     feed_format: FeedFormat = MILLIS,
     preview_rows: int = PREVIEW_ROWS,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep bars, snapshot, archive, late ticks and quarantine of a live feed, by the wall clock.
 
     The tables lie under ``root`` as ``bars``, ``snapshot``, ``archive``, ``late`` and
-    ``quarantine``. Heartbeats move the clock, so bars expire on time even while the feed is idle.
-    ``disorder`` is how far a partition of the feed may trail the others without missing its bars.
+    ``quarantine``. Heartbeats expire the snapshot's bars on time even while the feed is idle.
+
+    Every tick goes either into its bar or into ``late``, by when it arrived and not by when it is
+    read. The service holds no state in memory, so a backlog, a slow upload or a lagging partition
+    loses nothing, in batches of any size.
     """
-    spark, feed = lines.sparkSession, with_heartbeats(lines)
+    spark = lines.sparkSession
     steps = [
-        archive_step(spark, f"{root}/archive"),
-        quarantine_step(spark, f"{root}/quarantine"),
-        late_tick_step(spark, f"{root}/late"),
-        snapshot_step(spark, f"{root}/snapshot", preview_rows=preview_rows),
+        merge_step(spark, member(root, "bars"), late_too=False),
+        late_tick_step(spark, member(root, "late")),
+        archive_step(spark, member(root, "archive")),
+        quarantine_step(spark, member(root, "quarantine")),
+        snapshot_step(spark, member(root, "snapshot"), preview_rows=preview_rows),
     ]
-    bars = {"bars": f"{root}/bars", "checkpoint": f"{checkpoint}/bars", "disorder": disorder}
-    return start_together(
-        lambda: start_open_bars_job(feed, **bars, interval=interval, feed_format=feed_format),
-        lambda: start_steps(feed, steps, f"{checkpoint}/store", interval, feed_format),
-    )
+    return start_steps(with_heartbeats(lines), steps, checkpoint, interval, feed_format, lifetime)

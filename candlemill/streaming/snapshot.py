@@ -12,7 +12,7 @@ from candlemill.operators.feed import MILLIS, FeedFormat, valid_ticks
 from candlemill.operators.merge import merged_feed_values
 from candlemill.schemas import BAR_KEY
 from candlemill.sources import catalog
-from candlemill.sources.table import Table
+from candlemill.sources.published import table_at
 from candlemill.streaming.intake import quarantine_step
 from candlemill.streaming.runtime import DEFAULT_INTERVAL, Interval
 from candlemill.streaming.steps import CLOCK_NOTE, FeedBatch, Step, start_steps
@@ -31,7 +31,7 @@ def snapshot_step(
     A live bar survives batches that bring it no tick, and a failed write leaves the previous
     snapshot in place. The newest ``preview_rows`` bars are printed.
     """
-    table = Table(spark, snapshot, catalog.SNAPSHOT).create()
+    table = table_at(spark, snapshot, catalog.SNAPSHOT).create()
 
     def replace(batch: FeedBatch) -> None:
         clock = batch.arrival_clock(table)

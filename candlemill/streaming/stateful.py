@@ -1,18 +1,26 @@
 """Jobs that hold open bars in Spark's state store and forget them when they expire."""
 
+import logging
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.functions.periods import MINUTE, SECOND
-from candlemill.operators.feed import BAR_LIFETIME, MILLIS, FeedFormat, parse_lines
+from candlemill.functions.periods import MINUTE, SECOND, micros
+from candlemill.operators.bars import build_feed_bars
+from candlemill.operators.feed import BAR_LIFETIME, MILLIS, FeedFormat, bar_expiry, parse_lines
 from candlemill.sources import catalog
-from candlemill.streaming.intake import start_archive_job
-from candlemill.streaming.runtime import Interval, start_together, start_upserts
+from candlemill.sources.published import table_at
+from candlemill.streaming.intake import archive_step, quarantine_step
+from candlemill.streaming.runtime import Interval, start_upserts
+from candlemill.streaming.steps import CLOCK_NOTE, FeedBatch, Step, start_steps
 from candlemill.streaming.windows import IN_ORDER, tumbling_bars
 
+log = logging.getLogger(__name__)
+
+STRAGGLERS_NOTE = "stragglers"
 STATE_INTERVAL = 20 * SECOND
 
 
@@ -27,35 +35,41 @@ def start_state_job(
     lifetime: timedelta = BAR_LIFETIME,
     disorder: timedelta = IN_ORDER,
     feed_format: FeedFormat = MILLIS,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Archive a feed's ticks and upsert the full value of every minute bar that a batch touches.
 
     Late ticks are archived but change no bar. Their number is logged per batch and summed up by
-    ``intake.feed_totals``. If lines can be read after others that arrived later, ``disorder`` says
-    by how much at most. Returns the query for the bars and the one for the archive.
+    ``intake.feed_totals``. Bars wait a further ``disorder`` for lines that are read after others
+    that arrived later. A tick that is on time but read later still is merged into the stored bar.
     """
-    shared = {"interval": interval, "lifetime": lifetime, "feed_format": feed_format}
-    start_bars = partial(start_open_bars_job, bars=bars, disorder=disorder, **shared)
-    start_archive = partial(start_archive_job, archive=archive, quarantine=quarantine, **shared)
-    return start_together(
-        lambda: start_bars(lines, checkpoint=f"{checkpoint}/bars"),
-        lambda: start_archive(lines, checkpoint=f"{checkpoint}/archive"),
-    )
+    spark = lines.sparkSession
+    steps = [
+        _open_bars_step(spark, bars, disorder),
+        archive_step(spark, archive),
+        quarantine_step(spark, quarantine),
+    ]
+    open_bars = partial(tumbling_bars, lifetime=lifetime, disorder=disorder)
+    return start_steps(lines, steps, checkpoint, interval, feed_format, lifetime, open_bars)
 
 
-def start_open_bars_job(
-    lines: DataFrame,
-    *,
-    bars: str,
-    checkpoint: str,
-    interval: Interval = STATE_INTERVAL,
-    lifetime: timedelta = BAR_LIFETIME,
-    disorder: timedelta = IN_ORDER,
-    feed_format: FeedFormat = MILLIS,
-) -> StreamingQuery:
-    """Upsert the full value of every minute bar that a micro-batch touches, once per batch."""
-    updates = tumbling_bars(parse_lines(lines, feed_format), MINUTE, lifetime, disorder)
-    return start_upserts(updates, bars, catalog.MINUTE_BARS, checkpoint, interval, "update")
+def _open_bars_step(spark: SparkSession, bars: str, disorder: timedelta) -> Step:
+    """Upsert the updated bars, and those of the *stragglers*, whose bar the state has forgotten."""
+    table = table_at(spark, bars, catalog.MINUTE_BARS).create()
+
+    def upsert(batch: FeedBatch) -> None:
+        notes, rows, count = table.version().notes, batch.updates, 0
+        clock = notes.get(CLOCK_NOTE)
+        if clock is not None and batch.counts.tick_count and batch.first_arrival < clock:
+            forgotten = F.unix_micros(bar_expiry(batch.lifetime)) < clock - micros(disorder)
+            stragglers = batch.on_time.filter(forgotten)
+            if count := stragglers.count():
+                log.warning("batch %d: %d ticks were read after their bar", batch.id.number, count)
+                rows = rows.unionByName(build_feed_bars(stragglers))
+        total = notes.get(STRAGGLERS_NOTE, 0) + count
+        notes = {CLOCK_NOTE: batch.arrival_clock(table), STRAGGLERS_NOTE: total}
+        table.upsert(rows, batch.id, notes, repeats_keys=count > 0)
+
+    return upsert
 
 
 def start_closed_bars_job(
@@ -68,6 +82,9 @@ def start_closed_bars_job(
     disorder: timedelta = IN_ORDER,
     feed_format: FeedFormat = MILLIS,
 ) -> StreamingQuery:
-    """Append each minute bar to a table exactly once, when no tick can change it any more."""
+    """Append each minute bar to a table exactly once, when no tick can change it any more.
+
+    Lines must be read at most ``disorder`` out of order; ``await_jobs`` reports any that aren't.
+    """
     closed = tumbling_bars(parse_lines(lines, feed_format), MINUTE, lifetime, disorder)
     return start_upserts(closed, bars, catalog.CLOSED_BARS, checkpoint, interval, "append")

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.operators.feed import BAR_LIFETIME, FeedFormat, line_counts, parse_lines
+from candlemill.operators.feed import (
+    BAR_LIFETIME,
+    FeedFormat,
+    is_late,
+    line_counts,
+    parse_lines,
+)
 from candlemill.session import cached, run_together
 from candlemill.sources.table import Table
 from candlemill.sources.versions import MicroBatch
@@ -47,8 +53,16 @@ class FeedBatch:
     lifetime: timedelta
     """How long after its minute's start a tick may arrive without counting as late."""
     counts: FeedCounts
+    first_arrival: int | None
     last_arrival: int | None
-    """In microseconds since the epoch; None if the batch is empty."""
+    """Both in microseconds since the epoch; None if the batch is empty."""
+    updates: DataFrame | None
+    """The rows that the job's stateful aggregation, if it has one, changed in this batch."""
+
+    @property
+    def on_time(self) -> DataFrame:
+        """The ticks that aren't late."""
+        return self.parsed.filter(~is_late(self.lifetime))
 
     def arrival_clock(self, table: Table) -> int | None:
         """The latest arrival in this batch or in the ``CLOCK_NOTE`` that earlier ones left."""
@@ -66,18 +80,31 @@ def start_steps(
     interval: Interval,
     feed_format: FeedFormat,
     lifetime: timedelta = BAR_LIFETIME,
+    aggregate: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Run ``steps`` on every micro-batch of feed lines, and log each batch's counts."""
-    summary = [F.unix_micros(F.max("received_at")), *line_counts(lifetime)]
-
-    def handle(parsed: DataFrame, batch_id: MicroBatch) -> None:
-        with cached(parsed):
-            last_arrival, *counts = parsed.agg(*summary).first()
-            batch = FeedBatch(batch_id, parsed, lifetime, FeedCounts(*counts), last_arrival)
+    """Run ``steps`` on every micro-batch of feed lines, and log each batch's counts.
+
+    ``aggregate`` makes a stateful aggregation of the parsed stream. It runs in the same query, so
+    the steps get its updates together with exactly the lines that it has just seen.
+    """
+    arrivals = (F.unix_micros(pick("received_at")) for pick in (F.min, F.max))
+    summary = [*arrivals, *line_counts(lifetime)]
+
+    def handle(rows: DataFrame, batch_id: MicroBatch) -> None:
+        with cached(rows):
+            first, last, *counts = rows.agg(*summary).first()
+            parsed, updates = rows, None
+            if aggregate:
+                parsed = rows.filter(F.isnull("update")).drop("update")
+                updates = rows.filter(F.isnotnull("update")).select("update.*")
+            batch = FeedBatch(batch_id, parsed, lifetime, FeedCounts(*counts), first, last, updates)
             log.info("batch %d: %s", batch_id.number, batch.counts)
             run_together(lines.sparkSession, *(partial(step, batch) for step in steps))
 
     # Only invalid lines need their text, which would be most of the cache.
     text = F.when(F.isnull("tx_time"), F.col("raw_line"))
     stream = parse_lines(lines, feed_format).withColumn("raw_line", text)
-    return start_batches(stream, handle, checkpoint, interval)
+    if aggregate:
+        packed = aggregate(stream).select(F.struct("*").alias("update"))
+        stream = stream.unionByName(packed, allowMissingColumns=True)
+    return start_batches(stream, handle, checkpoint, interval, "update" if aggregate else "append")

@@ -8,10 +8,11 @@ or trail the clock by no more than the ``disorder`` that an aggregation is given
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from candlemill.functions.periods import (
+    DAY,
     HOUR,
     MICROSECOND,
     MINUTE,
@@ -27,6 +28,10 @@ from candlemill.operators.sketches import quantiles
 IN_ORDER = timedelta()
 DELAY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
+# Spark's watermark starts at 1970 and drops anything earlier. So the clocks that it watches run
+# ahead by this much, which is more than the time from the year 1 to then.
+_AHEAD = 720_000 * DAY
+
 
 def tumbling_bars(
     parsed: DataFrame,
@@ -42,16 +47,16 @@ def tumbling_bars(
     """
     open_for = (whole_minutes(length) - 1) * MINUTE + lifetime
     # A tick arriving at the very moment of expiry still counts, so the clock runs just behind.
-    clocked = parsed.withColumn("clock", shift("received_at", -MICROSECOND))
+    clocked = parsed.withColumn("clock", shift("received_at", _AHEAD - MICROSECOND))
     clocked = clocked.withWatermark("clock", _interval(disorder))
     # Written as one condition on the clock, the filter stays above the watermark, so late and
     # invalid lines move the clock before they are dropped.
-    on_time = F.col("clock") < F.coalesce(bar_expiry(lifetime), "clock")
+    on_time = F.col("clock") < F.coalesce(bar_expiry(_AHEAD + lifetime), "clock")
     # Spark evicts by the grouping column that has the watermarked column's metadata.
     return (
         clocked.filter(on_time)
         .select(*bar_key(length), "tx_time", "price", "line_no")
-        .withColumn("expires_at", shift("batch_time", open_for))
+        .withColumn("expires_at", shift("batch_time", _AHEAD + open_for))
         .withMetadata("expires_at", clocked.schema["clock"].metadata)
         .groupBy("symbol", "batch_time", "expires_at")
         .agg(*sequenced_ohlc(), tick_count())
@@ -69,7 +74,7 @@ def ended_spells(parsed: DataFrame, silence: timedelta, disorder: timedelta) ->
     spell = F.session_window("minute", _interval(whole_minutes(silence) * MINUTE - SECOND))
     # Invalid lines have no symbol. They move the clock, and are dropped as spells without ticks.
     return (
-        parsed.withColumn("minute", floor_time("received_at", MINUTE))
+        parsed.withColumn("minute", shift(floor_time("received_at", MINUTE), _AHEAD))
         .withWatermark("minute", _interval(disorder))
         .groupBy("symbol", spell)
         .agg(
@@ -91,7 +96,7 @@ def feed_throughput(
     """Counts of lines and their rate for every interval of arrival that holds a line."""
     counts = _by_arrival(parsed.filter(is_line()), length, disorder).agg(*line_counts(lifetime))
     rate = (F.col("line_count") / length.total_seconds()).alias("lines_per_second")
-    return counts.select(F.col("window.start").alias("interval_start"), "*", rate).drop("window")
+    return counts.select(_start(length).alias("interval_start"), "*", rate).drop("window")
 
 
 def feed_delays(
@@ -102,14 +107,20 @@ def feed_delays(
     figures = _by_arrival(delays, HOUR, disorder).agg(
         tick_count(), *quantiles("delay_ms", DELAY_QUANTILES, rank_error)
     )
-    return figures.select(F.col("window.start").alias("hour_start"), "*").drop("window")
+    return figures.select(_start(HOUR).alias("hour_start"), "*").drop("window")
 
 
 def _by_arrival(lines: DataFrame, length: timedelta, disorder: timedelta | None) -> GroupedData:
     """Lines per window of arrival. Without a limit on ``disorder``, no window is forgotten."""
+    lines = lines.withColumn("clock", shift("received_at", _AHEAD - _AHEAD % length))
     if disorder is not None:
-        lines = lines.withWatermark("received_at", _interval(disorder))
-    return lines.groupBy(F.window("received_at", _interval(length)))
+        lines = lines.withWatermark("clock", _interval(disorder))
+    return lines.groupBy(F.window("clock", _interval(length)))
+
+
+def _start(length: timedelta) -> Column:
+    """The true start of a window of ``_by_arrival``."""
+    return shift("window.start", _AHEAD % length - _AHEAD)
 
 
 def _interval(length: timedelta) -> str:

@@ -11,12 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from candlemill.schemas import FEED_LINE, TRADE
 from candlemill.sources.catalog import open_table
 from candlemill.sources.inputs import INPUT_SCHEMAS, input_path
-from candlemill.streaming.runtime import CATCH_UP, Job, await_jobs
+from candlemill.streaming.runtime import CATCH_UP, await_jobs
 
 NAN, INF = float("nan"), float("inf")
 
@@ -111,7 +112,7 @@ class HandFeed:
             rows.append((self._lines, at(arrival), line(*fields) if fields[1:] else fields[0]))
         self.deliver_rows(rows)
 
-    def run(self, start: Callable[..., Job], **options) -> Job:
+    def run(self, start: Callable[..., StreamingQuery], **options) -> StreamingQuery:
         """Start a job, let it work through the deliveries so far, and stop it."""
         job = start(self.stream, interval=CATCH_UP, **options)
         await_jobs(job)

@@ -11,6 +11,7 @@ from candlemill import cli
 from candlemill.plans.bars import BATCH_BARS_SQL
 from candlemill.plans.ticks import MAX_DRAWDOWN_SQL
 from candlemill.schemas import BAR
+from candlemill.sources import live
 from candlemill.sources.exports import read_csv_export
 from candlemill.sources.inputs import input_path
 from candlemill.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
@@ -30,7 +31,7 @@ def run(spark, capsys):
 
 def test_every_command_explains_itself(capsys):
     parser = cli.build_parser()
-    for command in [*cli.BATCH_JOBS, *cli.FEED_JOBS, "stream-roll-up", "plan"]:
+    for command in [*cli.BATCH_JOBS, *cli.FEED_JOBS, *cli.PARTIAL_BAR_JOBS, "plan"]:
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([command, "--help"])
         assert f"candlemill {command}" in capsys.readouterr().out
@@ -53,7 +54,7 @@ def test_from_tick_files_to_a_csv_export_of_day_bars(spark, run, paths, awkward_
     run("create-table", table=paths.ticks, kind="ticks", adopt=input_path(awkward_dir, "ticks"))
     run("build-bars", source=paths.ticks, target=paths.bars)
     printed = run("export-csv", table=f"{paths.bars}/day", folder=paths.export)
-    assert Path(json.loads(printed)).parent == Path(paths.export)
+    assert json.loads(printed) == paths.export
     day_bars = f"SELECT * EXCLUDE (granularity) FROM ({BATCH_BARS_SQL}) WHERE granularity = 'day'"
     assert_matches_sql(read_csv_export(spark, paths.export, BAR), awkward_dir, day_bars)
 
@@ -73,6 +74,18 @@ def test_from_a_folder_of_text_to_the_tick_table(spark, run, paths):
     assert_rows(spark.read.parquet(paths.output), [("A", at("10:00:00.700"), 2.0, None, None)])
 
 
+def test_a_socket_is_spooled_and_followed(spark, run, paths, monkeypatch):
+    # A file with a made-up line stands in for the socket, so that no port is opened.
+    Path(paths.wire).mkdir()
+    Path(paths.wire, "sent.txt").write_text("A,1,2024-04-02 10:00:00.7\nA,2,2024-04-02 10:00:00.7")
+    wires = {("feed.example", 9999): live.stamped_text(spark.readStream.text(paths.wire))}
+    monkeypatch.setattr(live, "socket_text", lambda _, *address: wires[address])
+    targets = paths("source", "archive", "quarantine", "checkpoint")
+    run("stream-archive", socket="feed.example:9999", **targets, interval="catch-up")
+    assert_rows(stored(spark, paths.archive), [("A", at("10:00:00.007"), 2.0)])
+    assert "|     A|" in run("read-table", "--symbols", "A", "B", table=paths.archive)
+
+
 def test_after_the_close_live_and_batch_bars_agree(spark, run, feed, paths):
     feed.deliver(("10:00:31", "A", 5, "10:00:30"), ("10:09:00", "A", 8, "10:00:10"))
     run("stream-live", source=feed.folder, **paths("root", "checkpoint"), interval="catch-up")

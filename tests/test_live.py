@@ -8,6 +8,7 @@ from itertools import pairwise
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.periods import SECOND
 from candlemill.operators.feed import MILLIS
@@ -18,10 +19,12 @@ from candlemill.sources import live
 from candlemill.sources.catalog import open_table
 from candlemill.sources.inputs import input_path, read_input, stream_input, stream_rows
 from candlemill.sources.replay import Replay
-from candlemill.streaming.runtime import CATCH_UP, Job, await_jobs, start_batches, start_together
-from candlemill.streaming.service import start_live_service, start_spool
+from candlemill.streaming.intake import feed_totals, start_archive_job
+from candlemill.streaming.runtime import CATCH_UP, await_jobs, start_batches
+from candlemill.streaming.service import start_live_service
 from candlemill.streaming.snapshot import snapshot_step
-from candlemill.streaming.steps import start_steps
+from candlemill.streaming.spool import spooled_lines, start_spool
+from candlemill.streaming.steps import FeedCounts, start_steps
 from tests.compare import assert_rows, assert_same_table, run_sql
 from tests.rows import at, frame, input_rows, line, stored
 
@@ -38,12 +41,25 @@ def batches_of(stream, checkpoint: str) -> list[list[dict]]:
     return seen
 
 
-def run_until(job: Job, reached: Callable[[], bool]) -> None:
+def run_until(job: StreamingQuery, reached: Callable[[], bool]) -> None:
     deadline = time.monotonic() + PATIENCE_SECONDS
     await_jobs(job, until=lambda: reached() or time.monotonic() > deadline)
     assert reached()
 
 
+def upload(folder: str, name: str, moment: datetime, *texts: str) -> None:
+    Path(folder).mkdir(exist_ok=True)
+    Path(folder, name).write_text("\n".join(texts))
+    os.utime(Path(folder, name), (0, moment.timestamp()))
+
+
+def spooled(spark, paths):
+    """Spool what has been uploaded to ``paths.wire`` so far, and follow the spool."""
+    text = live.text_files(spark, paths.wire)
+    await_jobs(start_spool(text, paths.spool, paths.spool_progress, CATCH_UP))
+    return spooled_lines(spark, paths.spool)
+
+
 def test_a_missing_recording_is_an_error_and_not_an_empty_feed(spark, paths):
     with pytest.raises(FileNotFoundError):
         stream_input(spark, paths.nowhere, "feed_lines")
@@ -86,16 +102,31 @@ def test_lines_that_arrived_together_are_replayed_together(spark, paths):
 
 def test_spooled_lines_are_numbered_in_their_order_across_splits(spark, paths):
     texts = [f"line {number}" for number in range(500)]
-    Path(paths.wire).mkdir()
-    Path(paths.wire, "sent.txt").write_text("\n".join(texts))
-    await_jobs(start_spool(spark.readStream.text(paths.wire), paths.spool, CATCH_UP))
-    with (
-        session_setting(spark, "spark.sql.files.maxPartitionBytes", 1_000),
-        session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 37),
-    ):
-        (rows,) = batches_of(live.spooled_lines(spark, paths.spool), paths.checkpoint)
-    by_number = {row["line_no"]: row["raw_line"] for row in rows}
-    assert [by_number[number] for number in sorted(by_number)] == texts
+    upload(paths.wire, "z.txt", at("10:00"), *texts[:300])
+    upload(paths.wire, "a.txt", at("10:01"), *texts[300:])
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 1_000):
+        (rows,) = batches_of(spooled(spark, paths), paths.checkpoint)
+    assert sorted((row["line_no"], row["raw_line"]) for row in rows) == list(enumerate(texts))
+
+
+@pytest.mark.parametrize("restart", [False, True], ids=["one batch", "across a restart"])
+def test_files_with_one_time_keep_their_order_and_all_their_rejects(spark, paths, restart):
+    for name, price, archive_now in (("a.txt", 1, restart), ("b.txt", 2, True)):
+        upload(paths.wire, name, at("10:00:01"), line("A", price, "10:00"), "#ping")
+        if archive_now:
+            job = paths("archive", "quarantine", "checkpoint")
+            await_jobs(start_archive_job(spooled(spark, paths), **job, interval=CATCH_UP))
+    assert_rows(stored(spark, paths.archive), [("A", at("10:00"), 2.0)])
+    assert_rows(stored(spark, paths.quarantine).select("line_no"), [(1,), (3,)])
+
+
+def test_the_spool_does_not_write_a_replayed_batch_again(spark, paths):
+    upload(paths.wire, "a.txt", at("10:00"), "once")
+    spooled(spark, paths)
+    for record in Path(paths.spool_progress, "commits").iterdir():
+        record.unlink()
+    (rows,) = batches_of(spooled(spark, paths), paths.checkpoint)
+    assert [row["raw_line"] for row in rows] == ["once"]
 
 
 def test_broker_records_are_numbered_in_the_order_of_their_partition(spark):
@@ -109,16 +140,15 @@ def test_broker_records_are_numbered_in_the_order_of_their_partition(spark):
 
 def test_the_service_fills_all_its_tables_until_it_is_stopped(spark, paths):
     now = datetime.now(UTC)
-    Path(paths.spool).mkdir()
     texts = [line("NOW", 1, now), line("LATE", 2, now - timedelta(hours=1)), "#ping"]
-    Path(paths.spool, "first.txt").write_text("\n".join(texts))
-    lines = live.spooled_lines(spark, paths.spool, limit_batches=False)
+    upload(paths.wire, "first.txt", now, *texts)
+    lines = spooled(spark, paths)
     job = start_live_service(lines, **paths("root", "checkpoint"), interval=SECOND, preview_rows=0)
     symbols = {"bars": ["NOW"], "snapshot": ["NOW"], "late": ["LATE"], "archive": ["NOW", "LATE"]}
     tables = {name: open_table(spark, f"{paths.root}/{name}") for name in [*symbols, "quarantine"]}
     run_until(job, lambda: all(table.version().layers for table in tables.values()))
 
-    assert not any(query.isActive for query in job)
+    assert not job.isActive
     for name, expected in symbols.items():
         assert_rows(tables[name].read().select("symbol"), [(symbol,) for symbol in expected])
     assert_rows(tables["quarantine"].read().select("raw_line"), [("#ping",)])
@@ -137,21 +167,24 @@ def test_heartbeats_expire_bars_while_the_feed_is_idle(spark, feed, paths):
     assert stored(spark, paths.snapshot).count() == 1
 
     Path(paths.silence).mkdir()
-    idle = live.with_heartbeats(live.spooled_lines(spark, paths.silence, limit_batches=False))
+    idle = live.with_heartbeats(spooled_lines(spark, paths.silence))
     job = start_steps(idle, steps, paths.idle_checkpoint, SECOND, MILLIS)
     run_until(job, lambda: not open_table(spark, paths.snapshot).version().layers)
 
 
-def test_a_job_starts_all_its_queries_or_none(spark, feed, paths):
-    started = []
-
-    def sound():
-        started.append(start_batches(feed.stream, lambda *_: None, paths.checkpoint, SECOND))
-        return started[0]
+def test_a_tick_that_is_on_time_but_read_minutes_later_reaches_its_bar(spark, paths):
+    now, job = datetime.now(UTC), paths("root", "checkpoint") | {"preview_rows": 0}
+    for symbol, moment in (("A", now), ("B", now), ("SLOW", now - timedelta(minutes=6))):
+        upload(paths.wire, f"{symbol}.txt", moment, line(symbol, 1, moment))
+        await_jobs(start_live_service(spooled(spark, paths), **job, interval=CATCH_UP))
+    assert_rows(stored(spark, f"{paths.root}/bars").select("symbol"), [("A",), ("B",), ("SLOW",)])
+    assert feed_totals(spark, f"{paths.root}/archive") == FeedCounts(3, 3, 0, 0)
 
-    def faulty():
-        raise ValueError("planned failure")
 
-    with pytest.raises(ValueError, match="planned"):
-        start_together(sound, faulty)
-    assert not started[0].isActive
+def test_the_service_takes_a_backlog_in_several_batches_without_state(spark, feed, paths):
+    for second in range(4):
+        feed.deliver((f"10:00:1{second}", "A", second, f"10:00:0{second}"))
+    job = feed.run(start_live_service, **paths("root", "checkpoint"), preview_rows=0)
+    assert len(job.recentProgress) == 4
+    assert not job.lastProgress.stateOperators
+    assert_rows(stored(spark, f"{paths.root}/bars").select("open", "close"), [(0.0, 3.0)])

@@ -16,6 +16,7 @@ from candlemill.sources.inputs import read_input
 from candlemill.sources.table import Table
 from candlemill.streaming import bursts, intake, merging, metrics, quotes, revisions, stateful
 from candlemill.streaming.drill import run_recovery_drill
+from candlemill.streaming.runtime import CATCH_UP, await_jobs
 from candlemill.streaming.snapshot import start_snapshot_job
 from candlemill.streaming.steps import FeedCounts
 from tests.compare import assert_matches_sql, assert_rows
@@ -93,7 +94,7 @@ def test_the_state_job_writes_whole_bars_and_forgets_expired_ones(spark, feed, p
     feed.deliver(("10:03:00", "#ping"))
     feed.deliver(("10:03:00", "A", 8, "10:00:10"), ("10:03:00.001", "A", 99, "10:00:20"))
     feed.deliver(("10:03:01", "#ping"))
-    bar_query, _ = feed.run(stateful.start_state_job, **job)
+    bar_query = feed.run(stateful.start_state_job, **job)
 
     whole = bar("A", "10:00", (8.0, 8.0, 4.0, 4.0), "10:00:10", "10:00:40")
     table = open_table(spark, paths.bars)
@@ -105,11 +106,49 @@ def test_the_state_job_writes_whole_bars_and_forgets_expired_ones(spark, feed, p
 
 
 def test_a_bar_waits_for_lines_that_are_read_out_of_order(spark, feed, paths):
+    job = paths("bars", "archive", "quarantine", "checkpoint")
     feed.deliver(("10:00:31", "A", 5, "10:00:30"), ("10:03:50", "#ping"))
     feed.deliver(("10:04:00", "#ping"))
     feed.deliver(("10:03:00", "A", 8, "10:00:10"))
-    feed.run(stateful.start_open_bars_job, **paths("bars", "checkpoint"), disorder=MINUTE)
+    feed.run(stateful.start_state_job, **job, disorder=MINUTE)
+    assert open_table(spark, paths.bars).version().notes[stateful.STRAGGLERS_NOTE] == 0
+    assert_rows(stored(spark, paths.bars).select("open", "close"), [(8.0, 5.0)])
+
+
+def deliver_a_straggler(feed: HandFeed) -> None:
+    feed.deliver(("10:00:31", "A", 5, "10:00:30"), ("10:06:00", "#ping"))
+    feed.deliver(("10:07:00", "#ping"))
+    feed.deliver(("10:00:11", "A", 8, "10:00:10"))
+
+
+def test_a_tick_whose_bar_is_forgotten_is_counted_and_still_merged(spark, feed, paths):
+    deliver_a_straggler(feed)
+    feed.run(stateful.start_state_job, **paths("bars", "archive", "quarantine", "checkpoint"))
     assert_rows(stored(spark, paths.bars).select("open", "close"), [(8.0, 5.0)])
+    assert open_table(spark, paths.bars).version().notes[stateful.STRAGGLERS_NOTE] == 1
+
+
+def test_a_tick_whose_bar_is_already_published_is_reported(feed, paths, caplog):
+    deliver_a_straggler(feed)
+    job = stateful.start_closed_bars_job(feed.stream, **paths("bars", "checkpoint"), interval=CATCH_UP)
+    assert await_jobs(job) == 1
+    assert "dropped 1 rows" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("start", "tables", "options", "rows"),
+    [
+        (stateful.start_state_job, ["bars", "archive", "quarantine"], {}, 3),
+        (stateful.start_closed_bars_job, ["bars"], {}, 2),
+        (metrics.start_silence_job, ["silences"], {"least_ticks": 1}, 2),
+        (metrics.start_throughput_job, ["metrics"], {}, 3),
+    ],
+)
+def test_arrivals_before_1970_count_like_any_other(spark, feed, paths, start, tables, options, rows):
+    for moment in ("1969-07-20 18:00", "1969-07-20 19:00", "1969-07-20 20:00"):
+        feed.deliver((moment, "A", 1, moment))
+    feed.run(start, **paths(*tables, "checkpoint"), **options)
+    assert stored(spark, getattr(paths, tables[0])).count() == rows
 
 
 def test_a_bar_closes_by_the_arrival_of_any_line_and_never_by_a_ticks_date(spark, feed, paths):
@@ -133,7 +172,7 @@ def test_late_ticks_are_set_aside_once_and_repair_the_live_bars(spark, feed, pat
     crashes.after_write_shows(paths.late)
     run_into_crash(feed, intake.start_late_tick_job, **paths("late", "checkpoint"))
     feed.run(intake.start_late_tick_job, **paths("late", "checkpoint"))
-    feed.run(stateful.start_open_bars_job, bars=paths.bars, checkpoint=paths.bar_checkpoint)
+    feed.run(stateful.start_state_job, **paths("bars", "archive", "quarantine"), checkpoint=paths.own)
 
     repaired = repair_late_ticks(spark, **paths("late", "bars"))
     changes = [("A", 1, "update"), ("C", 1, "insert")]
@@ -219,6 +258,15 @@ def test_an_older_tick_never_replaces_a_quote(spark, feed, paths):
     )
 
 
+def test_older_closes_are_read_only_for_a_quote_that_needs_one(spark):
+    history = trades(spark, *(("A", f"2024-04-0{day} 10:00", float(day)) for day in (1, 2, 3)))
+    closes = quotes.standing_closes(history)
+    last = closes.filter("replaced_on IS NULL")
+    assert quotes.closes_for(trades(spark, ("A", "2024-04-04", 1.0)), last, closes) is last
+    needed = quotes.closes_for(trades(spark, ("A", "2024-04-03", 1.0)), last, closes)
+    assert_rows(needed.select("previous_close"), [(2.0,), (3.0,)])
+
+
 def test_a_jump_is_measured_from_the_price_before_a_stop_and_raised_once(
     spark, feed, paths, crashes
 ):
