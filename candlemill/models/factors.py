@@ -1,8 +1,9 @@
 """The common factors of daily returns, by principal components.
 
-The returns form a matrix of few days and many symbols. Its day-by-day Gram matrix has the same
-variances as the symbol-by-symbol covariance, but its size depends only on the calendar. Spark sums
-it over the symbols, only that sum is decomposed locally, and Spark projects every symbol onto it.
+The returns form a matrix of days and symbols, and its strongest directions among the days are found
+by a block Krylov method. In each pass Spark multiplies a few trial directions by the matrix and its
+transpose, symbol by symbol, and what is left unexplained becomes the next trial. Nothing as large as
+days by days or symbols by symbols is ever held.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,12 +18,13 @@ from candlemill.operators.arrow_tasks import dense_rows, send_with_tasks
 from candlemill.operators.returns import known_returns
 from candlemill.sources.scratch import materialize
 
-# Sixteen years of daily returns; the Gram matrix then takes 288 MB.
-MOST_DAYS = 6_000
-
 _LOADINGS = "symbol string, factor int, loading double, variance_share double"
 # A smaller share of the total variance is rounding noise.
 _LEAST_SHARE = 1e-12
+_TOLERANCE = 1e-10
+_TRIALS_PER_PASS = 64
+_DIRECTIONS_KEPT = 4 * _TRIALS_PER_PASS
+_SYMBOLS_AT_ONCE = 256
 
 
 def principal_factors(
@@ -36,18 +38,12 @@ def principal_factors(
     columns = materialize(_centred_returns(days, least_days, limit), "centred-returns")
     calendar = columns.select(F.explode("cells.day")).distinct().collect()
     all_days = np.array(sorted(day for (day,) in calendar))
-    if len(all_days) > MOST_DAYS:
-        raise ValueError(f"{len(all_days)} days of returns; give at most {MOST_DAYS}")
-
-    variances, directions = np.linalg.eigh(_gram_matrix(columns, all_days))
-    strongest = np.argsort(-variances)[:count]
-    strongest = strongest[variances[strongest] > _LEAST_SHARE * variances.sum()]
-    project = partial(
-        _loadings,
-        days=all_days,
-        weights=directions[:, strongest] / np.sqrt(variances[strongest]),
-        shares=variances[strongest] / variances.sum(),
-    )
+    total = columns.select(F.inline("cells")).agg(F.sum(F.pow("value", 2))).first()[0] or 0.0
+
+    variances, directions = _strongest_directions(columns, all_days, count)
+    real = variances > _LEAST_SHARE * total
+    weights = directions[:, real] / np.sqrt(variances[real])
+    project = partial(_loadings, days=all_days, weights=weights, shares=variances[real] / total)
     return columns.mapInArrow(project, _LOADINGS)
 
 
@@ -66,31 +62,51 @@ def _centred_returns(days: DataFrame, least_days: int, limit: float) -> DataFram
     )
 
 
-def _gram_matrix(columns: DataFrame, days: np.ndarray) -> np.ndarray:
-    parts = columns.select("cells").mapInArrow(
-        partial(_partial_gram, days=days), "entry long, value double"
-    )
-    total = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-    gram = np.zeros(len(days) ** 2)
-    gram[total["entry"].to_numpy()] = total["value"].to_numpy()
-    return gram.reshape(len(days), len(days))
-
-
-def _partial_gram(batches: Iterable[pa.RecordBatch], days: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One task's share of the lower triangle, which is all that the decomposition reads."""
-    gram = np.zeros((len(days), len(days)))
+def _strongest_directions(
+    columns: DataFrame, days: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` greatest eigenvalues of the days' Gram matrix, and their vectors."""
+    basis = images = np.zeros((len(days), 0))
+    variances = np.zeros(0)
+    trials = np.random.default_rng(0).normal(size=(len(days), max(_TRIALS_PER_PASS, 2 * count)))
+    while basis.shape[1] < len(days):
+        fresh = np.linalg.qr(np.hstack([basis, trials]))[0][:, basis.shape[1] :]
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, _times_gram(columns, days, fresh)])
+        variances, rotation = np.linalg.eigh(basis.T @ images)
+        best = np.argsort(-variances)[: max(_DIRECTIONS_KEPT, 2 * count)]
+        variances, basis, images = variances[best], basis @ rotation[:, best], images @ rotation[:, best]
+        trials = (images - basis * variances)[:, : trials.shape[1]]
+        if np.linalg.norm(trials[:, :count]) <= _TOLERANCE * variances[0]:
+            break
+    return variances[:count], basis[:, :count]
+
+
+def _times_gram(columns: DataFrame, days: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = np.zeros_like(directions)
+        for _, returns in _dense_returns(batches, days):
+            product += returns.T @ (returns @ directions)
+        yield pa.record_batch({"entry": np.arange(product.size), "value": product.ravel()})
+
+    parts = columns.select("cells").mapInArrow(multiply, "entry long, value double")
+    total = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow().sort_by("entry")
+    return total["value"].to_numpy().reshape(directions.shape)
+
+
+def _dense_returns(
+    batches: Iterable[pa.RecordBatch], days: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     for batch in batches:
-        returns = dense_rows(batch.column("cells"), days, 0.0)
-        gram += returns.T @ returns
-    entries = np.flatnonzero(np.tril(gram))
-    yield pa.record_batch({"entry": entries, "value": gram.ravel()[entries]})
+        for first in range(0, len(batch), _SYMBOLS_AT_ONCE):
+            symbols = batch.slice(first, _SYMBOLS_AT_ONCE)
+            yield symbols, dense_rows(symbols.column("cells"), days, 0.0)
 
 
 def _loadings(
     batches: Iterable[pa.RecordBatch], days: np.ndarray, weights: np.ndarray, shares: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        loadings = dense_rows(batch.column("cells"), days, 0.0) @ weights
+    for batch, returns in _dense_returns(batches, days):
+        loadings = returns @ weights
         for factor, share in enumerate(shares):
             yield pa.record_batch(
                 {

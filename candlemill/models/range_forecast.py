@@ -20,14 +20,14 @@ from candlemill.sources.scratch import materialize
 _LOOKBACKS = (1, 5, 20)
 _CLIP_MULTIPLE = 4
 _REGULARIZATION = 1e-4
-_LEAST_TRAINING_ROWS = 30
 
 
 def forecast_ranges(days: DataFrame, scored_days: int = 14, least_history: int = 5) -> Scored:
     """Learn from the ``trading_days`` before the last ``scored_days``, and forecast those.
 
     A day counts once its symbol has ``least_history`` earlier ones. The errors are mean absolute
-    ones; the baseline is the training rows' median range.
+    ones; the baseline is the training rows' median range. Only if no training row has any range,
+    so that there is nothing to fit, is the forecast the median of the symbol's latest ranges.
     """
     history = materialize(_with_features(days), "range-history")
     last_day = F.lit(history.agg(F.unix_date(F.max("trade_date"))).first()[0]).cast("int")
@@ -36,17 +36,16 @@ def forecast_ranges(days: DataFrame, scored_days: int = 14, least_history: int =
     training = examples.filter(~is_scored)
 
     # Rounding keeps the distinct values few. Unlike a sketch, it gives every run the same levels.
-    levels = F.percentile(F.round(finite_or_null("log_range"), 5), [0.0, 0.5, 0.75])
-    size, quantiles = training.agg(F.count("*"), levels).first()
-    least, median, upper_quartile = quantiles or (0.0, 0.0, 1.0)
-    clip = _CLIP_MULTIPLE * upper_quartile
+    levels = F.percentile(F.round(finite_or_null("log_range"), 5), [0.5, 0.75, 1.0])
+    median, upper_quartile, widest = training.agg(levels).first()[0] or (0.0, 0.0, 0.0)
+    clip = _CLIP_MULTIPLE * (upper_quartile or widest or 1.0)
 
     def tamed(name: str) -> Column:
         return F.sqrt(F.least(F.col(name), F.lit(clip)))
 
     features = [tamed(f"median_{length}") for length in _LOOKBACKS]
     estimate = features[-1]
-    if size >= _LEAST_TRAINING_ROWS and least < clip:
+    if widest:
         features.append(is_weekday("trade_date").cast("double"))
         table = training.select(
             tamed("log_range").alias("label"), array_to_vector(F.array(*features)).alias("features")

@@ -1,15 +1,20 @@
 """Which symbols move together, by the correlation of their daily returns.
 
-Every pair is a candidate, but pairs never become rows. Symbols are hashed into blocks of bounded
-size, each task correlates two blocks by a few matrix products, and it returns only what can matter:
-a symbol's best peers in that tile, or one link per symbol that keeps the tile's groups connected.
-The results are exact, and stay small even if a third of all symbols move as one.
+Every pair is a candidate, but pairs never become rows. Symbols are hashed into blocks, each packed
+into one matrix of bounded size. A task correlates two blocks, tile by tile, by a few matrix products
+and returns only what can matter: a symbol's best peers in a tile, or one link per symbol that keeps
+the tile's groups connected. The results are exact, and stay small even if a third of all symbols
+move as one.
+
+The arithmetic stays quadratic in the symbols: each pair is compared on its own common days, so no
+bound from the whole series could rule one out. Each block is sent once to every other.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +23,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.operators.arrow_tasks import dense_rows, send_with_tasks
-from candlemill.operators.components import component_roots
+from candlemill.operators.components import component_roots, stars
+from candlemill.operators.skew import spread_join
 from candlemill.sources.scratch import materialize
 
-SYMBOLS_PER_BLOCK = 1024
+SYMBOLS_PER_BLOCK = 16_384
 LEAST_COMMON_DAYS = 15
 
+_CELLS_PER_BLOCK = 4 << 20
+_SYMBOLS_PER_TILE = 1024
+
 # Correlations are rounded so that ties don't depend on the order of floating-point sums.
 _DECIMALS = 9
 # A variance below this share of the sum of squares has lost too many digits to cancellation.
@@ -78,11 +87,11 @@ def correlated_groups(
     spanning_links = partial(_links_in_tile, threshold=threshold)
     links = _map_tiles(series, spanning_links, "node string, root string", least_days, block_size)
     roots = component_roots(links).withColumnRenamed("node", "symbol")
-    members = series.join(roots, "symbol", "left").select(
-        "symbol", F.coalesce("root", "symbol").alias("group_symbol")
-    )
+    group = F.coalesce("root", "symbol").alias("group_symbol")
+    members = series.join(roots, "symbol", "left").select("symbol", group)
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size")
+    sized = spread_join(members, sizes, ["group_symbol"], by="symbol")
+    return sized.select("symbol", "group_symbol", "group_size")
 
 
 @dataclass(frozen=True)
@@ -107,38 +116,64 @@ def _map_tiles(
     block_size: int,
 ) -> DataFrame:
     eligible = series.filter(F.col("varies") & (F.size("cells") >= least_days))
-    blocks = max(1, math.ceil(series.count() / block_size))
-    tiles = blocks * (blocks + 1) // 2
+    symbols, days = eligible.select(F.posexplode("cells.day")).agg(
+        F.count_if(F.col("pos") == 0), F.count_distinct("col")
+    ).first()
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = min(symbols / _SYMBOLS_PER_TILE, math.sqrt(4 * cores))
+    blocks = math.ceil(max(symbols / block_size, symbols * days / _CELLS_PER_BLOCK, to_fill_cores, 1))
+    by_block = eligible.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
     spread = (
-        eligible.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
+        by_block.groupBy("block")
+        .applyInArrow(_pack, "block long, symbols array<string>, days binary, returns binary")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumn("row_block", F.least("block", "partner"))
-        .withColumn("column_block", F.greatest("block", "partner"))
+        .withColumn("pair", F.least("block", "partner") * blocks + F.greatest("block", "partner"))
     )
 
-    def process(members: pa.Table) -> pa.Table:
-        return summarize(_build_tile(members, least_days))
+    def process(pair: pa.Table) -> pa.Table:
+        return pa.concat_tables(map(summarize, _tiles(pair, least_days)))
 
-    # Tiles are small in bytes but heavy in work, so Spark must not coalesce them by size.
-    tasks = min(tiles, 8 * series.sparkSession.sparkContext.defaultParallelism)
-    tile = ["row_block", "column_block"]
-    return spread.repartition(tasks, *tile).groupBy(tile).applyInArrow(process, schema)
+    # Pairs of blocks are small in bytes but heavy in work, so Spark must not coalesce them by size.
+    tasks = min(blocks * (blocks + 1) // 2, 8 * cores)
+    return spread.repartition(tasks, "pair").groupBy("pair").applyInArrow(process, schema)
 
 
-def _build_tile(members: pa.Table, least_days: int) -> _Tile:
+def _pack(members: pa.Table) -> pa.Table:
+    """A block as one row: its symbols in order, its days, and the matrix of its returns."""
     members = members.sort_by("symbol")
-    rows = members.filter(pc.equal(members["block"], members["row_block"]))
-    columns = members.filter(pc.equal(members["block"], members["column_block"]))
     days = np.unique(pc.struct_field(pc.list_flatten(members["cells"]), "day").to_numpy())
-    left, right = (dense_rows(side["cells"], days, np.nan) for side in (rows, columns))
-    with np.errstate(all="ignore"):
-        correlation, common_days = _correlate(left, right, least_days)
-    symmetric = members["row_block"][0] == members["column_block"][0]
-    if symmetric:
-        np.fill_diagonal(correlation, np.nan)
-        correlation = np.where(np.tri(len(left), dtype=bool), correlation, correlation.T)
-    symbols = (side["symbol"].combine_chunks() for side in (rows, columns))
-    return _Tile(*symbols, correlation, common_days, symmetric)
+    packed = {"days": days.tobytes(), "returns": dense_rows(members["cells"], days, np.nan).tobytes()}
+    block = {"block": members["block"][0].as_py(), "symbols": members["symbol"].to_pylist()}
+    return pa.Table.from_pylist([block | packed])
+
+
+def _tiles(pair: pa.Table, least_days: int) -> Iterator[_Tile]:
+    """The tiles of a block with itself or with another; an empty one if the other has no symbols."""
+    blocks = pair.to_pylist()
+    days = np.unique(np.frombuffer(b"".join(block["days"] for block in blocks), np.int32))
+    strips = [list(_strips(block, days)) for block in blocks]
+    if blocks[0]["block"] == blocks[0]["partner"]:
+        sides = combinations_with_replacement(strips[0], 2)
+    else:
+        nothing = [(pa.array([], pa.string()), np.zeros((0, len(days))))]
+        sides = product(strips[0], strips[1] if len(strips) > 1 else nothing)
+    for (rows, left), (columns, right) in sides:
+        with np.errstate(all="ignore"):
+            correlation, common_days = _correlate(left, right, least_days)
+        if rows is columns:
+            np.fill_diagonal(correlation, np.nan)
+            correlation = np.where(np.tri(len(left), dtype=bool), correlation, correlation.T)
+        yield _Tile(rows, columns, correlation, common_days, symmetric=rows is columns)
+
+
+def _strips(block: dict, days: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """A block's symbols and their returns on ``days``, as many at a time as make a tile's side."""
+    symbols, own_days = pa.array(block["symbols"]), np.frombuffer(block["days"], np.int32)
+    returns = np.full((len(symbols), len(days)), np.nan)
+    returns[:, days.searchsorted(own_days)] = np.frombuffer(block["returns"]).reshape(len(symbols), -1)
+    for first in range(0, len(symbols), _SYMBOLS_PER_TILE):
+        strip = slice(first, first + _SYMBOLS_PER_TILE)
+        yield symbols[strip], returns[strip]
 
 
 def _correlate(
@@ -203,15 +238,7 @@ def _links_in_tile(tile: _Tile, threshold: float) -> pa.Table:
     """Link every symbol straight to the first row that it is connected to inside the tile."""
     row, column = np.nonzero(tile.correlation >= threshold)
     symbols = tile.rows if tile.symmetric else pa.concat_arrays([tile.rows, tile.columns])
-    column += len(symbols) - len(tile.columns)
-    root = np.arange(len(symbols))
-    while (root[row] != root[column]).any():
-        ends = root[row], root[column]
-        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-        while (root != root[root]).any():
-            root = root[root]
-    node = np.flatnonzero(root != np.arange(len(symbols)))
-    return pa.table({"node": symbols.take(node), "root": symbols.take(root[node])})
+    return stars(symbols, row, column + len(symbols) - len(tile.columns))
 
 
 send_with_tasks(__name__)

@@ -5,34 +5,38 @@ tick. The work is nevertheless spread over slices of time, because the bar that
 begins can only end on one of the slice's *records*: ticks that set a new high or low for the slice.
 
 1. Every slice works out, for each record, how it would end if the incoming bar closed there.
-2. One pass per symbol over the records alone picks the true case for one slice after the other.
+2. A relay picks the true case for one slice after the other, by a binary search in its records.
+   A symbol's slices are cut into *legs* of a bounded number of records, each for a task of its own.
+   Real prices have few records and need one leg; a price that creeps by tiny steps needs more.
 3. Every slice, now knowing the bar that it starts in, cuts its ticks into pieces of bars.
-
-A slice travels as one row with a list of its ticks, which halves the cost of handing it to NumPy.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.periods import floor_div
 from candlemill.functions.prices import is_positive
 from candlemill.operators.arrow_tasks import numbers, send_with_tasks
 from candlemill.operators.bars import joined_ohlc
-from candlemill.operators.series import SLICE, TICK_SERIES, Series
+from candlemill.operators.series import SLICE, TICK_SERIES, Series, so_far
 from candlemill.schemas import DOUBLE, LONG, OHLC, TEXT, TIME, schema_of
+from candlemill.sources.scratch import materialize
 
 # An open bar. Between two bars the open is NaN and the extremes are neutral.
 _BAR = schema_of(bar_no=LONG, open=DOUBLE, high=DOUBLE, low=DOUBLE)
 _NO_BAR = (math.nan, -math.inf, math.inf)
 
 _SLICE = schema_of(symbol=TEXT, **{SLICE: TIME})
-_RECORD = schema_of(_SLICE, schema_of(tx_time=TIME, price=DOUBLE), _BAR)
-_INCOMING = schema_of(_SLICE, _BAR)
+# A record is six packed doubles: the slice's high and low up to it, the number of bars that close
+# from it on, and the open, high and low of the bar then left open.
+_RECORDS = f"symbol string, {SLICE} timestamp, size long, records binary"
 _PIECE = schema_of(
     schema_of(symbol=TEXT, bar_no=LONG), OHLC, open_time=TIME, close_time=TIME, tick_count=LONG
 )
@@ -42,28 +46,24 @@ _TICKS_AT_ONCE = 10_000
 
 
 def bars_by_range(
-    ticks: DataFrame, percent: float = 1.0, series: Series = TICK_SERIES
+    ticks: DataFrame,
+    percent: float = 1.0,
+    series: Series = TICK_SERIES,
+    leg_records: int = 1_000_000,
 ) -> DataFrame:
     """Bars that end with the tick that takes high minus low to ``percent`` of their open.
 
-    Only positive prices count. ``complete`` is false for a last bar that never got that far.
+    Only positive prices count. ``complete`` is false for a last bar that never got that far. No task
+    gets more of a symbol's records than ``leg_records`` and one slice's.
     """
     if not 0 < percent < 100:
         raise ValueError("percent must lie between 0 and 100")
     slices = series.packed(ticks.filter(is_positive("price")), "price")
-    records = slices.mapInArrow(partial(_outcomes_of_records, percent=percent), _RECORD)
-
-    slice_before = F.lag(SLICE).over(Window.partitionBy("symbol").orderBy("tx_time"))
-    incoming = (
-        records.repartition("symbol")
-        .withColumn("starts_symbol", slice_before.isNull())
-        .withColumn("starts_slice", ~slice_before.eqNullSafe(F.col(SLICE)))
-        .sortWithinPartitions("symbol", "tx_time")
-        .mapInArrow(partial(_incoming_bars, percent=percent), _INCOMING)
-    )
-
+    records = materialize(slices.mapInArrow(partial(_records, percent=percent), _RECORDS), "records")
+    before = F.lag(F.struct(*_BAR.names)).over(series.across_slices)
+    incoming = _relay(records, series, percent, leg_records).select(*_SLICE.names, _or_none(before))
     bars = (
-        slices.join(incoming, series.slice_key)
+        slices.join(incoming.select(*_SLICE.names, "bar.*"), series.slice_key)
         .mapInArrow(partial(_pieces_of_bars, percent=percent), _PIECE)
         .groupBy("symbol", "bar_no")
         .agg(
@@ -76,65 +76,95 @@ def bars_by_range(
     return bars.withColumn("complete", _has_ranged(bars.open, bars.high, bars.low, percent))
 
 
+def _relay(records: DataFrame, series: Series, percent: float, leg_records: int) -> DataFrame:
+    """The bar that is open at the end of every slice. All symbols run a leg side by side."""
+    ahead = F.sum("size").over(so_far(series.across_slices)) - F.col("size")
+    legs = records.select(*_SLICE.names, floor_div(ahead, leg_records).alias("leg"))
+    run: list[DataFrame] = []
+    for (number,) in sorted(legs.select("leg").distinct().collect()) or [(0,)]:
+        leg = records.join(legs.filter(F.col("leg") == number), _SLICE.names, "semi")
+        if run:
+            last = F.max_by(F.struct(*_BAR.names), SLICE).alias("bar")
+            leg = leg.join(reduce(DataFrame.union, run).groupBy("symbol").agg(last), "symbol", "left")
+        started = leg.withColumn("bar", _or_none(F.col("bar") if run else F.lit(None)))
+        walked = started.groupBy("symbol").applyInArrow(
+            lambda rows: _run_leg(rows.sort_by(SLICE), percent), schema_of(_SLICE, _BAR)
+        )
+        run.append(materialize(walked, "leg"))
+    return reduce(DataFrame.union, run)
+
+
+def _or_none(bar: Column) -> Column:
+    return F.coalesce(bar, F.struct(*map(F.lit, (0, *_NO_BAR))).cast(_BAR)).alias("bar")
+
+
 def _has_ranged(opening, high, low, percent):
     """The rule that ends a bar, for numbers, arrays and columns alike."""
     return high - low >= opening * percent / 100
 
 
-def _unpacked(
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]]:
-    """Some slices at a time, their ticks in order, and the row of the slice that owns each tick."""
+class _Ticks:
+    """The ticks of some slices in order. Each knows its slice, ``owner``, and that slice's ``end``."""
+
+    def __init__(self, slices: pa.RecordBatch, percent: float) -> None:
+        sizes = slices.column("ticks").value_lengths().to_numpy()
+        rows = pa.RecordBatch.from_struct_array(slices.column("ticks").flatten())
+        self.slices, self.owner = slices, np.repeat(np.arange(len(slices)), sizes)
+        self.rows = rows.take(np.lexsort((numbers(rows, "tx_time"), self.owner)))
+        self.prices, self.place = numbers(self.rows, "price"), np.arange(len(rows))
+        self.end = np.cumsum(sizes)[self.owner]
+        self.begin = self.end - sizes[self.owner]
+        self.closing, self.bar_high, self.bar_low = _bars_from_every_tick(self.prices, self.end, percent)
+
+        # The slice's extremes up to each tick.
+        self.high = self.low = self.prices
+        for level in range(int(sizes.max()).bit_length()):
+            earlier = np.maximum(self.place - (1 << level), self.begin)
+            self.high = np.maximum(self.high, self.high[earlier])
+            self.low = np.minimum(self.low, self.low[earlier])
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch], percent: float) -> Iterator[_Ticks]:
     for batch in batches:
-        sizes = batch.column("ticks").value_lengths().to_numpy()
-        portion = np.cumsum(sizes) // _TICKS_AT_ONCE
+        portion = np.cumsum(batch.column("ticks").value_lengths().to_numpy()) // _TICKS_AT_ONCE
         _, firsts, counts = np.unique(portion, return_index=True, return_counts=True)
         for first, count in zip(firsts, counts):
-            slices = batch.slice(first, count)
-            ticks = pa.RecordBatch.from_struct_array(slices.column("ticks").flatten())
-            owner = np.repeat(np.arange(count), sizes[first : first + count])
-            yield slices, ticks.take(np.lexsort((numbers(ticks, "tx_time"), owner))), owner
-
+            yield _Ticks(batch.slice(first, count), percent)
 
-def _outcomes_of_records(
-    batches: Iterable[pa.RecordBatch], percent: float
-) -> Iterator[pa.RecordBatch]:
-    """For each record: the bars that would close from it on, and the bar then left open."""
-    for slices, ticks, owner in _unpacked(batches):
-        prices = numbers(ticks, "price")
-        begin, end = (np.searchsorted(owner, owner, side) for side in ("left", "right"))
-        closing, high, low = _bars_from_every_tick(prices, end, percent)
 
+def _records(batches: Iterable[pa.RecordBatch], percent: float) -> Iterator[pa.RecordBatch]:
+    """A row per slice, with what follows from the incoming bar closing on each of its records."""
+    for ticks in _unpacked(batches, percent):
         # Follow the bars from every tick to the last one that starts in the slice, by doubling.
-        has_next = closing + 1 < end
-        last, closed = np.where(has_next, closing + 1, np.arange(len(prices))), has_next.astype(int)
+        has_next = ticks.closing + 1 < ticks.end
+        last, closed = np.where(has_next, ticks.closing + 1, ticks.place), has_next.astype(int)
         while has_next[last].any():
             closed, last = closed + closed[last], last[last]
 
-        record = np.flatnonzero(_is_record(prices, begin, percent))
-        goes_on = record + 1 < end[record]
+        record = np.flatnonzero(_is_record(ticks, percent))
+        goes_on = record + 1 < ticks.end[record]
         restart = record + goes_on
         tail = last[restart]
-        left_open = goes_on & (closing[tail] == end[tail])
-        bar = [np.where(left_open, x[tail], none) for x, none in zip((prices, high, low), _NO_BAR)]
+        left_open = goes_on & (ticks.closing[tail] == ticks.end[tail])
+        tails = (values[tail] for values in (ticks.prices, ticks.bar_high, ticks.bar_low))
+        bar = (np.where(left_open, values, none) for values, none in zip(tails, _NO_BAR))
         bars_closed = 1 + np.where(goes_on, closed[restart] + ~left_open, 0)
-        keys, found = slices.select(_SLICE.names).take(owner[record]), ticks.take(record)
-        columns = [*keys.columns, *found.columns, bars_closed, *bar]
-        yield pa.record_batch(columns, names=_RECORD.names)
+        table = np.column_stack([ticks.high[record], ticks.low[record], bars_closed, *bar])
+
+        sizes = np.bincount(ticks.owner[record])
+        packed = [own.tobytes() for own in np.split(table, np.cumsum(sizes)[:-1])]
+        keys = ticks.slices.select(_SLICE.names)
+        yield keys.append_column("size", pa.array(sizes)).append_column("records", pa.array(packed))
 
 
-def _is_record(prices: np.ndarray, begin: np.ndarray, percent: float) -> np.ndarray:
+def _is_record(ticks: _Ticks, percent: float) -> np.ndarray:
     """The ticks on which a bar that is open at the start of their slice could end."""
-    place = np.arange(len(prices))
-    high = low = prices[np.maximum(place - 1, begin)]
-    for level in range(int((place - begin).max()).bit_length()):
-        earlier = np.maximum(place - (1 << level), begin)
-        high, low = np.maximum(high, high[earlier]), np.minimum(low, low[earlier])
+    high, low = np.roll(ticks.high, 1), np.roll(ticks.low, 1)
     # A bar that opened far above the slice's first price ends on that tick, so once the slice has
     # ranged enough for this generous bound, no incoming bar can still be open.
-    highest_open = 1.01 * prices[begin] / (1 - percent / 100)
+    highest_open = 1.01 * ticks.prices[ticks.begin] / (1 - percent / 100)
     may_be_open = ~_has_ranged(highest_open, high, low, percent)
-    return (place == begin) | (((prices > high) | (prices < low)) & may_be_open)
+    return (ticks.place == ticks.begin) | (((ticks.high > high) | (ticks.low < low)) & may_be_open)
 
 
 def _bars_from_every_tick(
@@ -169,74 +199,61 @@ def _bars_from_every_tick(
     return reached, high, low
 
 
-def _incoming_bars(batches: Iterable[pa.RecordBatch], percent: float) -> Iterator[pa.RecordBatch]:
-    """Walk each symbol's records and give every slice the bar that is open when it begins."""
-    bar_no, bar, settled = 0, _NO_BAR, False
-    for batch in batches:
-        found = []
-        rows = _rows(batch, "starts_symbol", "starts_slice", "price", *_BAR.names)
-        for starts_symbol, starts_slice, price, bars_closed, *bar_left_open in rows:
-            if starts_symbol:
-                bar_no, bar = 0, _NO_BAR
-            if starts_slice:
-                found.append((bar_no, *bar))
-                settled = False
-            if not settled:
-                bar = _with_tick(bar, price)
-                if _has_ranged(*bar, percent):
-                    bar_no, bar, settled = bar_no + bars_closed, bar_left_open, True
-        if found:
-            slices = batch.filter(batch.column("starts_slice")).select(_SLICE.names)
-            bars = map(pa.array, zip(*found))
-            yield pa.record_batch([*slices.columns, *bars], names=_INCOMING.names)
+def _run_leg(slices: pa.Table, percent: float) -> pa.Table:
+    """Carry a symbol's open bar through consecutive slices, and note it after each."""
+    (bar_no, *bar), found = slices["bar"][0].as_py().values(), []
+
+    def widened(record: int) -> tuple[float, float, float]:
+        opening = records[0] if math.isnan(bar[0]) else bar[0]
+        return opening, max(bar[1], records[record]), min(bar[2], records[record + 1])
+
+    for packed in slices["records"].to_numpy():
+        records = memoryview(packed).cast("d")
+        starts = range(0, len(records), 6)
+        closing = bisect_left(starts, True, key=lambda at: _has_ranged(*widened(at), percent))
+        closed, *bar = records[6 * closing + 2 : 6 * closing + 6] or (0, *widened(starts[-1]))
+        bar_no += int(closed)
+        found.append((bar_no, *bar))
+    columns = [*slices.select(_SLICE.names).columns, *map(pa.array, zip(*found))]
+    return pa.table(columns, names=[*_SLICE.names, *_BAR.names])
 
 
 def _pieces_of_bars(batches: Iterable[pa.RecordBatch], percent: float) -> Iterator[pa.RecordBatch]:
     """One row for each bar and slice that have ticks in common."""
-    for slices, ticks, owner in _unpacked(batches):
-        prices, starts_slice = numbers(ticks, "price"), np.diff(owner, prepend=-1) > 0
-        bar_no = _bar_numbers(prices, starts_slice, _rows(slices, *_BAR.names), percent)
-        first = np.flatnonzero(starts_slice | (np.diff(bar_no, prepend=0) > 0))
-        last = np.append(first[1:], len(prices)) - 1
+    for ticks in _unpacked(batches, percent):
+        closes = _closing_ticks(ticks, percent)
+        closed_before = np.cumsum(closes) - closes
+        first = np.flatnonzero((ticks.place == ticks.begin) | np.roll(closes, 1))
+        last, owner = np.append(first[1:], len(closes)) - 1, ticks.owner[first]
+        in_slice = closed_before[first] - closed_before[ticks.begin[first]]
         yield pa.record_batch(
             {
-                "symbol": slices.column("symbol").take(owner[first]),
-                "bar_no": bar_no[first],
-                "open": prices[first],
-                "high": np.maximum.reduceat(prices, first),
-                "low": np.minimum.reduceat(prices, first),
-                "close": prices[last],
-                "open_time": ticks.column("tx_time").take(first),
-                "close_time": ticks.column("tx_time").take(last),
+                "symbol": ticks.slices.column("symbol").take(owner),
+                "bar_no": numbers(ticks.slices, "bar_no")[owner] + in_slice,
+                "open": ticks.prices[first],
+                "high": np.maximum.reduceat(ticks.prices, first),
+                "low": np.minimum.reduceat(ticks.prices, first),
+                "close": ticks.prices[last],
+                "open_time": ticks.rows.column("tx_time").take(first),
+                "close_time": ticks.rows.column("tx_time").take(last),
                 "tick_count": last - first + 1,
             }
         )
 
 
-def _bar_numbers(
-    prices: np.ndarray, starts_slice: np.ndarray, incoming: Iterator[tuple], percent: float
-) -> np.ndarray:
-    """Each tick's ``bar_no``, starting every slice from its incoming bar."""
-    bar_no, bar, found = 0, _NO_BAR, []
-    for is_first, price in zip(starts_slice.tolist(), prices.tolist()):
-        if is_first:
-            bar_no, *bar = next(incoming)
-        found.append(bar_no)
-        _, high, low = bar
-        if not low <= price <= high:
-            bar = _with_tick(bar, price)
-            if _has_ranged(*bar, percent):
-                bar_no, bar = bar_no + 1, _NO_BAR
-    return np.array(found)
-
-
-def _with_tick(bar: tuple[float, float, float], price: float) -> tuple[float, float, float]:
-    opening, high, low = bar
-    return price if math.isnan(opening) else opening, max(high, price), min(low, price)
-
-
-def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
-    return zip(*(numbers(batch, name).tolist() for name in names))
+def _closing_ticks(ticks: _Ticks, percent: float) -> np.ndarray:
+    """Mark where the incoming bar closes, then the 1, 2, 4, ... closes after those marked."""
+    opening, high, low = (numbers(ticks.slices, name)[ticks.owner] for name in _BAR.names[1:])
+    opening = np.where(np.isnan(opening), ticks.prices[ticks.begin], opening)
+    ranged = _has_ranged(opening, np.maximum(high, ticks.high), np.minimum(low, ticks.low), percent)
+    nowhere = len(ranged)
+    closes = np.append(ranged & ((ticks.place == ticks.begin) | ~np.roll(ranged, 1)), True)
+    next_close = np.append(ticks.closing[1:], nowhere)
+    jump = np.append(np.where(next_close < ticks.end, next_close, nowhere), nowhere)
+    while not closes[jump[closes]].all():
+        closes[jump[closes]] = True
+        jump = jump[jump]
+    return closes[:-1]
 
 
 send_with_tasks(__name__)

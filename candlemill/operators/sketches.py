@@ -36,12 +36,9 @@ def active_symbols(
     the default gives a standard error of 0.8 percent.
     """
     # Symbols are hashed because the sketch would skip an empty string.
-    hours = (
-        ticks.groupBy(floor_time("tx_time", HOUR).alias("hour"), F.xxhash64("symbol").alias("id"))
-        .agg(tick_count())
-        .groupBy("hour")
-        .agg(F.sum("tick_count").alias("ticks"), F.hll_sketch_agg("id", precision).alias("sketch"))
-    )
+    sketch = F.hll_sketch_agg(F.xxhash64("symbol"), precision).alias("sketch")
+    by_hour = ticks.groupBy(floor_time("tx_time", HOUR).alias("hour"))
+    hours = by_hour.agg(F.count("*").alias("ticks"), sketch)
     copies = (
         F.struct(F.lit(name).alias("granularity"), period_start("hour", name).alias("period_start"))
         for name in periods

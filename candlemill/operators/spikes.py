@@ -5,13 +5,15 @@ borrows a few prices from the bars around it. Nearly always all those prices lie
 no tick can be a spike and no median has to be worked out.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.periods import HOUR
+from candlemill.functions.periods import HOUR, MICROSECOND, micros
 from candlemill.functions.prices import is_positive
+from candlemill.operators.bars import bar_key, joined_ohlc
 from candlemill.operators.series import SLICE, TICK_SERIES, Series
 
 
@@ -24,7 +26,8 @@ def despike(
     ``reach`` ticks on either side. A bar of nothing but spikes has null prices.
     """
     if period > TICK_SERIES.slice_length:
-        raise ValueError("despike bars of at most an hour, and roll those up")
+        part = math.gcd(micros(period), micros(TICK_SERIES.slice_length)) * MICROSECOND
+        return _rolled_up(despike(ticks, part, reach, tolerance), period)
     series = Series("tx_time", period)
     bars = series.packed(ticks.filter(is_positive("price")), "price")
     bars = _with_neighbours(bars.withColumn("ticks", F.sort_array("ticks")), series, reach)
@@ -63,6 +66,15 @@ def despike(
     )
 
 
+def _rolled_up(bars: DataFrame, period: timedelta) -> DataFrame:
+    """Longer bars from despiked ones, so that no row has to hold the ticks of a long period."""
+    counts = (F.sum(name).alias(name) for name in ("tick_count", "spike_count"))
+    spikes = F.sort_array(F.flatten(F.collect_list("spikes"))).alias("spikes")
+    timed = bars.withColumn("priced", F.when(F.col("tick_count") > 0, F.col("batch_time")))
+    by_period = timed.groupBy(bar_key(period, "batch_time"))
+    return by_period.agg(*joined_ohlc("priced", "priced"), *counts, spikes)
+
+
 def _with_neighbours(bars: DataFrame, series: Series, reach: int) -> DataFrame:
     """Add ``nearby``: the ``borrowed`` prices before a bar, its own, and those after it."""
 

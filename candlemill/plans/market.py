@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators import correlation, returns, sketches
-from candlemill.plans.common import OHLC_SQL, POSITIVE_TICKS_SQL, read_trading_days
-from candlemill.sources.inputs import read_input
+from candlemill.jobs.backtest import backtest_breakouts
+from candlemill.operators import correlation, returns, risk, sketches
+from candlemill.plans.common import OHLC_SQL, POSITIVE_TICKS_SQL, fresh_paths, read_trading_days
+from candlemill.sources.inputs import input_path, read_input
 
 _DAYS_SQL = f"""
 days AS (
@@ -154,3 +155,35 @@ SELECT trade_date, symbol, (sum(count(*)) OVER (PARTITION BY trade_date))::BIGIN
 FROM (SELECT symbol, tx_time::DATE AS trade_date FROM ticks)
 GROUP BY trade_date, symbol QUALIFY 100 * estimated_ticks >= day_ticks
 """
+
+
+def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's hourly loss against its 95 percent value at risk and expected shortfall."""
+    return risk.historical_risk(read_input(spark, data_dir, "ticks"))
+
+
+VALUE_AT_RISK_SQL = f"""
+WITH losses AS (
+    SELECT symbol, batch_time, 1 - close / lag(close) OVER hours AS loss
+    FROM (
+        SELECT symbol, date_trunc('hour', tx_time) AS batch_time, {OHLC_SQL}
+        FROM {POSITIVE_TICKS_SQL} GROUP BY ALL
+    ) WINDOW hours AS (PARTITION BY symbol ORDER BY batch_time) QUALIFY loss IS NOT NULL
+), tails AS (
+    SELECT *, if(len(past) >= 20, list_reverse_sort(past)[:(len(past) + 19) // 20], NULL) AS worst
+    FROM (
+        SELECT *, list(loss) OVER (
+            PARTITION BY symbol ORDER BY batch_time ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING
+        ) AS past FROM losses
+    )
+)
+SELECT symbol, batch_time, loss, worst[-1] AS value_at_risk, list_avg(worst) AS expected_shortfall,
+    loss > worst[-1] AS breached
+FROM tails
+"""
+
+
+def backtest_breakout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade of a rule that buys 20-bar highs and sells 10-bar lows, with its equity."""
+    source = input_path(data_dir, "ticks")
+    return backtest_breakouts(spark, source=source, **fresh_paths(spark, "target"))

@@ -1,15 +1,19 @@
 """Maintaining and serving the stored table of minute bars."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.periods import DAY, utc_date
 from candlemill.jobs import bar_store
 from candlemill.jobs.bar_tables import roll_up_stored_bars
+from candlemill.jobs.tables import read_table
 from candlemill.jobs.text_files import export_table, restore_bars
-from candlemill.operators.bars import build_feed_bars, fill_gaps, newest_bars
+from candlemill.operators.bars import build_feed_bars, fill_gaps, labelled, newest_bars
 from candlemill.operators.feed import is_late, late_ticks, parse_ticks
 from candlemill.operators.merge import fold_partials
+from candlemill.operators.splits import adjust_for_splits
 from candlemill.plans.common import (
     FEED_OHLC_SQL,
     FEED_SQL,
@@ -248,3 +252,54 @@ SELECT symbol, batch_time, open, high, low, close,
     (row_number() OVER (PARTITION BY symbol ORDER BY batch_time DESC))::INT AS recency
 FROM {FINITE_BARS_SQL} QUALIFY recency <= 60
 """
+
+
+def read_bar_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three typical look-ups: four days of a symbol, all of its history, and the latest market."""
+
+    def in_march(day: int, hour: int) -> datetime:
+        return datetime(2024, 3, day, hour, tzinfo=UTC)
+
+    requests = {
+        "chart": {"symbols": ["QJQ"], "start": in_march(11, 12), "end": in_march(15, 12)},
+        "history": {"symbols": ["QJQ"]},
+        "market": {"start": in_march(28, 16)},
+    }
+    bars = read_input(spark, data_dir, "stored_bars")
+    answers = {name: read_table(spark, table=bars, **wanted) for name, wanted in requests.items()}
+    return labelled(answers, "request")
+
+
+REQUESTED_BARS_SQL = f"""
+SELECT request, {BAR_COLUMNS_SQL}
+FROM stored_bars, (VALUES ('chart'), ('history'), ('market')) AS requests(request)
+WHERE CASE request
+    WHEN 'market' THEN batch_time >= '2024-03-28 16:00:00'
+    WHEN 'history' THEN symbol = 'QJQ'
+    ELSE symbol = 'QJQ' AND batch_time >= '2024-03-11 12:00:00' AND batch_time < '2024-03-15 12:00:00'
+END
+"""
+
+
+def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older day bars at prices per share of today, after all stock splits since."""
+    bars = read_input(spark, data_dir, "unadjusted_bars")
+    return adjust_for_splits(bars, read_input(spark, data_dir, "corporate_actions"))
+
+
+ADJUSTED_BARS_SQL = """
+WITH splits AS (
+    SELECT symbol, effective_date, last(ratio ORDER BY action_id) AS ratio FROM corporate_actions
+    WHERE isfinite(ratio) AND ratio > 0
+        AND effective_date <= (SELECT max(batch_time)::DATE FROM unadjusted_bars)
+    GROUP BY ALL
+), factors AS (
+    SELECT b.symbol, batch_time, coalesce(product(ratio ORDER BY effective_date), 1) AS split_factor
+    FROM unadjusted_bars AS b
+    LEFT JOIN splits AS s ON b.symbol = s.symbol AND effective_date > batch_time::DATE
+    GROUP BY ALL
+)
+SELECT symbol, batch_time, open / split_factor AS open, high / split_factor AS high,
+    low / split_factor AS low, close / split_factor AS close, split_factor
+FROM unadjusted_bars JOIN factors USING (symbol, batch_time)
+"""

@@ -20,6 +20,8 @@ SUMMED_COLUMNS = {
     "correlation",
     "ema_12",
     "ema_26",
+    "equity",
+    "expected_shortfall",
     "ha_high",
     "ha_low",
     "ha_open",

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from candlemill.operators.components import component_roots
 from candlemill.operators.correlation import closest_peers, correlated_groups
 from candlemill.plans.common import read_trading_days
@@ -11,6 +13,11 @@ from tests.compare import assert_matches_sql, assert_rows
 from tests.rows import frame
 
 
+@pytest.fixture(autouse=True)
+def small_tiles(monkeypatch):
+    monkeypatch.setattr("candlemill.operators.correlation._SYMBOLS_PER_TILE", 5)
+
+
 def test_peers_do_not_depend_on_the_blocks(spark, sample_dir):
     peers = closest_peers(read_trading_days(spark, sample_dir), block_size=16)
     assert_matches_sql(peers, sample_dir, CORRELATED_PEERS_SQL)
@@ -27,9 +34,10 @@ def test_blocks_may_be_empty_or_hold_only_twins(spark, awkward_dir):
     assert_matches_sql(correlated_groups(days, block_size=2), awkward_dir, COMOVING_GROUPS_SQL)
 
 
-def test_components_follow_long_chains_and_wide_stars(spark):
+@pytest.mark.parametrize("links_per_task", [20, 1_000])
+def test_components_follow_long_chains_and_wide_stars(spark, links_per_task):
     chain = random.Random(5).sample(range(40), 40)
     star = [(199, leaf) for leaf in range(100, 199)]
     links = [*zip(chain, chain[1:]), *star, *star, (500, 500)]
-    roots = component_roots(frame(spark, schema_of(one=LONG, other=LONG), links))
+    roots = component_roots(frame(spark, schema_of(one=LONG, other=LONG), links), links_per_task)
     assert_rows(roots, [(n, 0) for n in range(1, 40)] + [(n, 100) for n in range(101, 200)])

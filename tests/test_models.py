@@ -3,18 +3,20 @@
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from candlemill.models.activity_clusters import cluster_profiles
 from candlemill.models.direction import predict_direction
+from candlemill.models.factors import principal_factors
 from candlemill.models.range_forecast import forecast_ranges
 from candlemill.models.unusual_days import rank_unusual_days
 from candlemill.operators.returns import trading_days
 from candlemill.plans import models
 from candlemill.plans.common import FINITE_BARS_SQL, POSITIVE_TICKS_SQL, in_session_sql
 from candlemill.plans.market import DAILY_RETURNS_SQL
-from candlemill.schemas import BAR_KEY, DOUBLE, LONG, TEXT, TRADE, schema_of
+from candlemill.schemas import BAR_KEY, DATE, DOUBLE, LONG, TEXT, TRADE, schema_of
 from candlemill.sources.inputs import read_input
 from tests.compare import assert_same_table, run_sql
 from tests.rows import at, frame
@@ -94,6 +96,13 @@ def test_range_forecasts_beat_the_baseline_even_if_many_days_have_a_spike(spark,
     assert scored.model_error < scored.baseline_error
 
 
+def test_ten_training_rows_are_enough_to_learn_that_ranges_alternate(spark):
+    mondays = [("A", date(2024, 1, 1) + timedelta(weeks=n), (0.01, 0.09)[n % 2]) for n in range(17)]
+    scored = forecast_ranges(frame(spark, schema_of(symbol=TEXT, trade_date=DATE, log_range=DOUBLE), mondays))
+    assert scored.rows.count() == 2
+    assert scored.model_error < 0.001
+
+
 @pytest.mark.parametrize("plan", [models.activity_profile_clusters])
 def test_every_profile_lies_in_the_nearest_of_four_clusters(data_dir, sample_dir, plan, result):
     sql = f"""
@@ -140,6 +149,16 @@ def test_factors_equal_a_singular_value_decomposition(data_dir, plan, result):
         np.testing.assert_allclose(rows.variance_share, share)
 
 
+def test_factors_of_more_days_and_symbols_than_one_pass_tries(spark):
+    returns = np.random.default_rng(1).normal(0, 0.01, (6_100, 80))
+    day, symbol = np.indices(returns.shape).reshape(2, -1)
+    cells = {"trade_date": day.astype("datetime64[D]"), "day_return": returns.ravel()}
+    days = spark.createDataFrame(pa.table({"symbol": (symbol + 100).astype(str)} | cells))
+    found = principal_factors(days).toArrow().sort_by([("factor", "ascending"), ("symbol", "ascending")])
+    exact = np.linalg.svd(returns - returns.mean(axis=0), full_matrices=False)[2][:3]
+    np.testing.assert_allclose(np.abs(found["loading"]), np.abs(exact.ravel()), atol=1e-6)
+
+
 @pytest.mark.parametrize("plan", [models.unusual_trading_days])
 def test_every_day_of_an_established_symbol_is_ranked(data_dir, plan, result):
     sql = f"""

@@ -33,6 +33,7 @@ SQL_OF_PLAN = {
     market.correlated_peers: market.CORRELATED_PEERS_SQL,
     market.comoving_groups: market.COMOVING_GROUPS_SQL,
     market.approx_busiest_symbols: market.BUSIEST_SYMBOLS_SQL,
+    market.value_at_risk: market.VALUE_AT_RISK_SQL,
     quality.reconcile_batch_and_feed: quality.RECONCILIATION_SQL,
     quality.audit_stored_bars: quality.BAR_FAULTS_SQL,
     quality.tick_quality_report: quality.TICK_QUALITY_SQL,
@@ -52,6 +53,9 @@ SQL_OF_PLAN = {
     stored_bars.restore_bars_from_csv: stored_bars.RESTORED_BARS_SQL,
     stored_bars.gap_filled_bars: stored_bars.GAP_FILLED_BARS_SQL,
     stored_bars.recent_bars: stored_bars.RECENT_BARS_SQL,
+    stored_bars.read_bar_range: stored_bars.REQUESTED_BARS_SQL,
+    stored_bars.split_adjusted_bars: stored_bars.ADJUSTED_BARS_SQL,
+    streams.publish_bars_job: streams.PUBLISHED_BARS_SQL,
     streams.stream_merge_job: streams.FEED_MERGED_BARS_SQL,
     streams.stream_snapshot_job: streams.LAST_SNAPSHOT_SQL,
     streams.stream_state_job: streams.ON_TIME_BARS_SQL,

@@ -4,16 +4,18 @@ import re
 
 import pytest
 
+from candlemill.jobs.tick_store import preview_load
 from candlemill.operators.bars import build_bars
-from candlemill.operators.range_bars import bars_by_range
 from candlemill.operators.spikes import despike
 from candlemill.operators.ticks import clamped_level
 from candlemill.plans import bars, feed, market, stored_bars, ticks
 from candlemill.plans.registry import all_plans
-from candlemill.schemas import TRADE
+from candlemill.schemas import TICK_LOAD, TRADE
+from candlemill.session import session_setting
 from candlemill.sources.catalog import read_source
 from candlemill.sources.inputs import input_path, read_input
 from tests.compare import plan_of
+from tests.rows import at, frame
 
 
 def shuffles(plan: str) -> int:
@@ -25,7 +27,7 @@ def test_no_plan_pairs_all_rows_or_calls_python_row_by_row(plan, physical_plan):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan)
 
 
-@pytest.mark.parametrize("operator", [despike, clamped_level, bars_by_range])
+@pytest.mark.parametrize("operator", [despike, clamped_level])
 def test_both_passes_over_a_history_share_one_scan_and_shuffle(spark, awkward_dir, operator):
     rows = operator(read_source(spark, input_path(awkward_dir, "ticks"), TRADE))
     rows.toArrow()
@@ -55,6 +57,19 @@ def test_a_line_is_matched_once_and_never_shuffled(spark, sample_dir):
     assert (plan.count("RLIKE"), shuffles(plan)) == (1, 0)
 
 
+def test_a_preview_scans_only_the_days_of_its_load(spark, sample_dir):
+    load = frame(spark, TICK_LOAD, [(1, "A", 1.0, at("2024-02-06")), (2, "A", 1.0, at("2024-03-06"))])
+    preview = preview_load(spark, source=load, ticks=input_path(sample_dir, "ticks"))
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", 1_000):
+        pushed = plan_of(preview).partition("PushedFilters")[2]
+    assert re.search(r"Or\(And\(GreaterThanOrEqual\(tx_time.*LessThan\(tx_time,2024-03-07", pushed)
+
+
+def test_symbols_are_sketched_before_the_first_shuffle(spark, sample_dir):
+    plan = plan_of(market.approx_active_symbols(spark, sample_dir))
+    assert "partial_hll_sketch_agg" in plan.rpartition("Exchange")[2]
+
+
 def test_price_filters_reach_the_scan(spark, sample_dir):
     pushed = plan_of(ticks.latest_prices(spark, sample_dir)).partition("PushedFilters")[2]
     assert "IsNotNull(price)" in pushed

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.functions.periods import DAY, HOUR, MINUTE, SECOND
+from candlemill.operators import range_bars as ranging
 from candlemill.operators.range_bars import bars_by_range
 from candlemill.operators.recurrence import DecayingSum, with_decaying_sums
 from candlemill.operators.series import Series, greatest_before, previous, rows_before
@@ -20,7 +21,7 @@ from candlemill.plans.bars import range_bars
 from candlemill.schemas import TICK_KEY, TRADE
 from candlemill.session import session_setting
 from tests.compare import assert_rows, assert_table_rows
-from tests.rows import at, frame, grouped, input_rows
+from tests.rows import at, frame, grouped, input_rows, trades
 
 
 def made_up_ticks() -> list[dict]:
@@ -132,7 +133,7 @@ def test_skipping_slices_never_misses_the_deepest_drawdown(ticks, series):
     assert_rows(deepest_drawdowns(ticks, series), expected)
 
 
-@pytest.mark.parametrize("period", [3 * SECOND, HOUR], ids=["tiny", "hour"])
+@pytest.mark.parametrize("period", [3 * SECOND, HOUR, DAY], ids=["tiny", "hour", "day"])
 def test_spikes_are_judged_by_neighbours_in_other_bars(ticks, period):
     expected = []
     for symbol, times, prices in histories(TICKS):
@@ -144,6 +145,27 @@ def test_spikes_are_judged_by_neighbours_in_other_bars(ticks, period):
     assert_rows(despike(ticks, period).select("symbol", F.inline("spikes")), expected)
 
 
+def test_a_despiked_day_opens_with_its_first_sound_tick(spark):
+    prices = {"09:00": 90.0, "10:00": 10.0, "11:00": 11.0, "12:00": 10.5, "13:00": 1.0}
+    bars = despike(trades(spark, *(("A", *tick) for tick in prices.items())), DAY)
+    assert_rows(bars.drop("spikes"), [("A", at("00:00"), 10.0, 11.0, 10.0, 10.5, 3, 2)])
+
+
+def test_no_task_gets_all_records_of_a_slowly_rising_symbol(spark, monkeypatch):
+    rising = [("UP", at("10:00") + n * SECOND, 100 + n / 2048) for n in range(6_000)]
+    run_leg = ranging._run_leg
+
+    def bounded(slices, percent):
+        if sum(slices["size"].to_pylist()) > 1_500 + 60:
+            raise OverflowError("a leg is too long")
+        return run_leg(slices, percent)
+
+    monkeypatch.setattr(ranging, "_run_leg", bounded)
+    options = {"series": Series("tx_time", MINUTE), "leg_records": 1_500}
+    found = bars_by_range(frame(spark, TRADE, rising), **options)
+    assert_rows(found, range_bars_by_loop([dict(zip(TRADE.names, tick)) for tick in rising]))
+
+
 def test_range_bars_run_across_slices(ticks, series):
     assert_rows(bars_by_range(ticks, series=series), range_bars_by_loop(TICKS))
 
