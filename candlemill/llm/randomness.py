@@ -67,9 +67,13 @@ def _uniform_classes(token: Column, alphabet: Column) -> Column:
 
 
 def _runs(values: Column, size: Column) -> Column:
-    """Whether runs in the lower and upper half of the alphabet end as often as with a fair coin."""
-    upper, pairs = size / 2, F.size(values) - 1
-    changes = count_if(values, lambda v, at: (v >= upper) != (F.get(values, at - 1) >= upper))
+    """Whether runs of odd and of even values end as often as with a fair coin.
+
+    Runs of high and low values would say much the same as the serial correlation, and Fisher's
+    method needs independent tests.
+    """
+    pairs = F.size(values) - 1
+    changes = count_if(values, lambda v, at: (v + F.get(values, at - 1)) % 2 == 1)
     return 2 * _normal_tail(F.abs(2 * changes - pairs) / F.sqrt(pairs))
 
 
