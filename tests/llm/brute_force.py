@@ -43,3 +43,48 @@ def repeats(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]
             runs.append((start, at + length))
         found.append(runs)
     return found
+
+
+def measures(text: str | None) -> tuple[int, int, int, int, int]:
+    words = WORD.findall(text or "")
+    lines = [line for line in (text or "").split("\n") if WORD.search(line)]
+    windows = list(zip(words, words[1:], words[2:]))
+    counts = Counter(windows)
+    covered = {at + step for at, own in enumerate(windows) if counts[own] > 1 for step in range(3)}
+    symbols = len(re.findall("[#*$%&|<>]", text or ""))
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
+
+
+def pattern_spans(text: str | None, patterns: dict) -> list[tuple[str, int, int]]:
+    found = [
+        (kind, *match.span())
+        for kind, (pattern, passes) in patterns.items()
+        for match in re.finditer(pattern, text or "", re.ASCII)
+        if passes(match)
+    ]
+    return sorted(found, key=lambda span: span[1])
+
+
+def _digits(match: re.Match) -> str:
+    return re.sub("[^0-9]", "", match[0])
+
+
+def _passes_luhn(digits: str) -> bool:
+    doubled = "".join(str(int(digit) * (1 + at % 2)) for at, digit in enumerate(reversed(digits)))
+    return sum(map(int, doubled)) % 10 == 0
+
+
+PERSONAL = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match[0].split("."))) <= 255),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(_digits(m)) <= 19 and _passes_luhn(_digits(m))),
+    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(_digits(match)) <= 15),
+}
+SECRET = {
+    "assign": (
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        lambda match: len(match[2]) >= 12,
+    ),
+    "access": ("AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 18),
+    "hex": ("[0-9a-f]+", lambda match: len(match[0]) >= 16),
+}
