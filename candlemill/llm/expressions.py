@@ -27,20 +27,22 @@ def count_if(values: Column, condition: Callable) -> Column:
     return F.size(F.filter(values, condition))
 
 
-def running_sums(values: Column) -> Column:
-    """The running sums of a non-empty array of integers, by shifts that double in length.
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sums or maxima of an array of counts, by shifts that double in length.
 
     Appending to an array element by element would take quadratic time.
     """
 
-    def add_shifted(sums: Column, power: Column) -> Column:
-        shift = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - shift), F.lit(0)))
+    def take_in_shifted(so_far: Column, power: Column) -> Column:
+        def earlier(at: Column) -> Column:
+            return F.coalesce(F.get(so_far, at - F.pow(2, power).cast("int")), F.lit(0))
+
+        return F.transform(so_far, lambda own, at: combine(own, earlier(at)))
 
     def powers(items: Column) -> Column:
-        return F.sequence(F.lit(0), F.log2(F.size(items)).cast("int"))
+        return F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int"))
 
-    return let(values, lambda items: F.aggregate(powers(items), items, add_shifted))
+    return let(values, lambda items: F.aggregate(powers(items), items, take_in_shifted))
 
 
 def span_list(spans: Column) -> Column:

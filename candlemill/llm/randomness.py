@@ -30,7 +30,7 @@ def encoding_of(token: Column) -> Column:
     A token of only letters or only digits counts as base 62: words and numbers fit the small
     alphabets by accident, and are then plainly not uniform.
     """
-    fits = (F.when(F.btrim(token, F.lit(letters)) == "", name) for name, letters in ALPHABETS.items())
+    fits = (F.when(F.btrim(token, F.lit(own)) == "", name) for name, own in ALPHABETS.items())
     return F.coalesce(F.when(token.rlike("^([A-Za-z]++|[0-9]++)$"), "base62"), *fits)
 
 
@@ -40,9 +40,13 @@ def p_value(token: Column, encoding: Column) -> Column:
     def battery(alphabet: Column) -> Column:
         size = F.length(alphabet)
         values = F.transform(F.split(token, ""), lambda letter: F.position(letter, alphabet) - 1)
-        tests = (_uniform_letters, _runs, _serial_correlation)
-        of_values = let(values, lambda own: F.array(*(test(own, size) for test in tests)))
-        return _fisher(F.array_append(of_values, _uniform_classes(token, alphabet)), len(tests) + 1)
+        classes = _uniform_classes(token, alphabet)
+
+        def combined(own: Column) -> Column:
+            letters, serial = _uniform_letters(own, size), _serial_correlation(own, size)
+            return _fisher([letters, classes, _runs(own), serial])
+
+        return let(values, combined)
 
     named = (F.when(encoding == name, letters) for name, letters in ALPHABETS.items())
     return let(F.coalesce(*named), battery)
@@ -62,11 +66,11 @@ def _uniform_classes(token: Column, alphabet: Column) -> Column:
         expected = F.regexp_count(alphabet, members) / F.length(alphabet) * F.length(token)
         return let(expected, lambda mean: F.pow(F.regexp_count(token, members) - mean, 2) / mean)
 
-    terms = F.array(*(F.when(alphabet.rlike(members), term(F.lit(members))) for members in _CLASSES))
+    terms = F.array(*(F.when(alphabet.rlike(own), term(F.lit(own))) for own in _CLASSES))
     return let(F.array_compact(terms), lambda own: _chi_squared_tail(total(own), F.size(own) - 1))
 
 
-def _runs(values: Column, size: Column) -> Column:
+def _runs(values: Column) -> Column:
     """Whether runs of odd and of even values end as often as with a fair coin.
 
     Runs of high and low values would say much the same as the serial correlation, and Fisher's
@@ -85,11 +89,12 @@ def _serial_correlation(values: Column, size: Column) -> Column:
     return 2 * _normal_tail(F.abs(total(products)) / variance / F.sqrt(F.size(values) - 1))
 
 
-def _fisher(p_values: Column, count: int) -> Column:
-    surprise = total(F.transform(p_values, lambda p: -F.log(F.greatest(p, F.lit(1e-300)))))
-    return let(
-        surprise, lambda x: F.exp(-x) * sum(F.pow(x, k) / math.factorial(k) for k in range(count))
-    )
+def _fisher(p_values: list[Column]) -> Column:
+    def tail(surprise: Column) -> Column:
+        terms = (F.pow(surprise, k) / math.factorial(k) for k in range(len(p_values)))
+        return F.exp(-surprise) * sum(terms)
+
+    return let(-sum(F.log(F.greatest(p, F.lit(1e-300))) for p in p_values), tail)
 
 
 def _chi_squared_tail(statistic: Column, freedom: Column) -> Column:

@@ -6,11 +6,13 @@ the others are reported. It runs over the whole corpus, separately for each enco
 length, since the tests' power grows with the length.
 """
 
+import operator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.llm.batches import whole_text
-from candlemill.llm.expressions import SPANS, let, running_sums
+from candlemill.llm.expressions import SPANS, let, running
 from candlemill.llm.randomness import encoding_of, p_value
 
 # An assignment counts if its value, group 2, has ``_LEAST_VALUE`` characters.
@@ -42,46 +44,52 @@ def find_secrets(docs: DataFrame, min_length: int = 20, false_rate: float = 0.01
     def looks_random(token: Column) -> Column:
         return let(_tested(token), lambda own: own.step > _limit(limits, own.stratum))
 
-    def all_spans(text: Column, base: Column) -> Column:
-        def is_new(match: Column) -> Column:
-            return ~F.exists(base, lambda span: (span.start <= match.start) & (match.end <= span.end))
+    def all_spans(text: Column) -> Column:
+        found = {kind: _matches(text, pattern) for kind, pattern in PATTERNS.items()}
+        found["assign"] = F.filter(found["assign"], _has_long_value)
+        found["random"] = F.filter(_matches(text, candidate), lambda own: looks_random(own.token))
+        return F.sort_array(F.concat(*(_ranked(found[kind], kind) for kind in KINDS)))
 
-        added = F.filter(_matches(text, candidate), lambda match: looks_random(match.token))
-        return F.sort_array(F.concat(base, _ranked(F.filter(added, is_new), "random")))
+    spans = let(let(whole_text(), all_spans), _without_echoes)
+    named = F.transform(spans, lambda span: F.struct(span.kind, span.start, span.end, span.base))
+    return docs.withColumn("spans", named.cast(SPANS))
 
-    def named(span: Column) -> Column:
-        return F.struct(F.get(F.lit(KINDS), span.rank), span.start, span.end, span.rank < len(PATTERNS))
 
-    spans = let(whole_text(), lambda text: let(_base_spans(text), lambda base: all_spans(text, base)))
-    return docs.withColumn("spans", F.transform(spans, named).cast(SPANS))
+def _matches(text: Column, pattern: str) -> Column:
+    """The ``token`` and ``end`` of each leftmost match that overlaps no earlier one."""
 
+    def placed(tokens: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), 1, F.size(tokens))
+        steps = F.zip_with(gaps, tokens, lambda gap, token: F.length(gap) + F.length(token))
+        zipped = F.arrays_zip(tokens.alias("token"), running(steps, operator.add).alias("end"))
+        return F.when(F.size(tokens) > 0, zipped).otherwise(F.array())
 
-def _base_spans(text: Column) -> Column:
-    def has_long_value(match: Column) -> Column:
-        return F.length(F.regexp_extract(match.token, PATTERNS["assign"], 2)) >= _LEAST_VALUE
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
-    found = {kind: _matches(text, pattern) for kind, pattern in PATTERNS.items()}
-    found["assign"] = F.filter(found["assign"], has_long_value)
-    return F.concat(*(_ranked(matches, kind) for kind, matches in found.items()))
 
+def _has_long_value(match: Column) -> Column:
+    return F.length(F.regexp_extract(match.token, PATTERNS["assign"], 2)) >= _LEAST_VALUE
 
-def _matches(text: Column, pattern: str) -> Column:
-    """The ``token``, ``start`` and ``end`` of each leftmost match that overlaps no earlier one."""
 
-    def placed(tokens: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), 1, F.size(tokens))
-        ends = running_sums(F.zip_with(gaps, tokens, lambda gap, own: F.length(gap) + F.length(own)))
-        return F.when(F.size(tokens) > 0, F.zip_with(tokens, ends, match)).otherwise(F.array())
+def _ranked(matches: Column, kind: str) -> Column:
+    """Spans of one kind, with their fields in the order by which they sort."""
 
-    def match(token: Column, end: Column) -> Column:
-        return F.struct(token.alias("token"), (end - F.length(token)).alias("start"), end.alias("end"))
+    def span(match: Column) -> Column:
+        start = (match.end - F.length(match.token)).alias("start")
+        about = {"rank": KINDS.index(kind), "kind": kind, "base": kind in PATTERNS}
+        fixed = (F.lit(value).alias(name) for name, value in about.items())
+        return F.struct(start, *fixed, match.end.alias("end"))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
+    return F.transform(matches, span)
 
 
-def _ranked(matches: Column, kind: str) -> Column:
-    rank = F.lit(KINDS.index(kind)).alias("rank")
-    return F.transform(matches, lambda m: F.struct(m.start.alias("start"), rank, m.end.alias("end")))
+def _without_echoes(spans: Column) -> Column:
+    """Drop the random spans that lie within a pattern's."""
+    ends = F.transform(spans, lambda span: F.when(span.base, span.end).otherwise(0))
+    return let(
+        running(ends, F.greatest),
+        lambda reach: F.filter(spans, lambda span, at: span.base | (span.end > F.get(reach, at))),
+    )
 
 
 def _tested(token: Column) -> Column:
@@ -98,7 +106,8 @@ def _tested(token: Column) -> Column:
 def _dismissal_limits(docs: DataFrame, candidate: str, false_rate: float) -> dict[str, int]:
     """The greatest step that is dismissed in each stratum, of which there are about 200 at most."""
     tokens = docs.select(F.explode(F.regexp_extract_all(whole_text(), F.lit(candidate), 0)))
-    counts = tokens.select(F.inline(F.array(_tested(F.col("col"))))).groupBy("stratum", "step").count()
+    tested = tokens.select(F.inline(F.array(_tested(F.col("col")))))
+    counts = tested.groupBy("stratum", "step").count()
     stratum = Window.partitionBy("stratum")
     share = F.sum("count").over(stratum.orderBy("step")) / F.sum("count").over(stratum)
     passed = counts.withColumn("bar", false_rate * _STEPS * share).filter("step <= bar")
@@ -107,4 +116,5 @@ def _dismissal_limits(docs: DataFrame, candidate: str, false_rate: float) -> dic
 
 def _limit(limits: dict[str, int], stratum: Column) -> Column:
     """The first step is always dismissed: rounding hides how small its p-values are."""
-    return F.coalesce(*(F.when(stratum == name, max(step, 1)) for name, step in limits.items()), F.lit(1))
+    known = (F.when(stratum == name, max(step, 1)) for name, step in limits.items())
+    return F.coalesce(*known, F.lit(1))
