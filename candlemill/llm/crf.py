@@ -1,7 +1,7 @@
 """Inference in a linear-chain conditional random field, for many sequences at once.
 
-``emissions[token, label]`` scores a label at a token, and ``transitions[earlier, later]`` two labels
-in a row. The tokens of all sequences lie end to end.
+``emissions[token, label]`` scores a label at a token, and ``transitions[earlier, later]`` two
+labels in a row. The tokens of all sequences lie end to end.
 """
 
 from collections.abc import Iterator

@@ -23,7 +23,9 @@ from candlemill.operators.components import component_roots
 from candlemill.operators.skew import spread_join
 
 
-def near_duplicate_components(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
+def near_duplicate_components(
+    docs: DataFrame, width: int = 5, threshold: float = 0.75
+) -> DataFrame:
     """For every row of ``(doc_id, text)``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Words are split at ASCII white space, with A to Z in lower case. A document's set is its
@@ -110,7 +112,8 @@ def _pairs_with_leading_groups(sets: DataFrame, postings: DataFrame, share: Frac
     picked by lot.
     """
     described = F.struct("head", "size", "rest")
-    two = F.array(F.max_by(described, F.struct("typicality", "group")), F.max_by(described, "group"))
+    most_typical = F.max_by(described, F.struct("typicality", "group"))
+    two = F.array(most_typical, F.max_by(described, "group"))
     leading = postings.groupBy("shingle").agg(two.alias("two"), F.count("*").alias("groups"))
     met = spread_join(postings, leading.filter(F.col("groups") > 1), ["shingle"], by="group")
     passed = met.withColumn("other", F.explode("two")).filter(_may_link(share))
@@ -129,7 +132,8 @@ def _pairs_across_components(
     # Two groups of a shingle's largest component need not meet, so one side is always an outsider.
     sizes = postings.groupBy("shingle", "root").count()
     largest = sizes.groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-    outsiders = spread_join(postings, largest, ["shingle"], by="group").filter(_differ("root", "main"))
+    beside_main = spread_join(postings, largest, ["shingle"], by="group")
+    outsiders = beside_main.filter(_differ("root", "main"))
     other = F.struct("group", "root", "size", "rest", "before").alias("other")
     met = spread_join(postings, outsiders.select("shingle", other), ["shingle"], by="group")
     # Groups that also share the shingle before this one have met there.
@@ -148,7 +152,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
     """The pairs that link. Each side is looked up on its own, since either may be a hot key."""
 
     def with_set(side: str, other: str) -> DataFrame:
-        described = sets.select("set", "size", "shared").toDF(side, f"{side}_size", f"{side}_shared")
+        names = side, f"{side}_size", f"{side}_shared"
+        described = sets.select("set", "size", "shared").toDF(*names)
         return spread_join(pairs, described, [side], by=other)
 
     both = with_set("a", "b").join(with_set("b", "a"), ["a", "b"])

@@ -73,7 +73,8 @@ class ByteNetwork:
         found = np.zeros((len(text), len(self.languages)))
         for at in range(0, len(text), _BATCH):
             batch = slice(at, at + _BATCH)
-            _, found[batch] = self.classify(self.responses(_windows(texts, starts[batch], left[batch])))
+            windows = _windows(texts, starts[batch], left[batch])
+            _, found[batch] = self.classify(self.responses(windows))
         weights = np.minimum(left, WINDOW) / texts.lengths[text]
         return sum_into_rows(text[:, None], found * weights[:, None], len(texts))
 
@@ -137,7 +138,7 @@ def _has_letter() -> Column:
 
 
 def _windows(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A column of bytes per window, with those that its last filters overhang, padded at its end."""
+    """A column of bytes per window, with those that its last filters overhang, then padding."""
     offsets = np.arange(WINDOW + max(_WIDTHS) - 1)[:, None]
     data = texts.data.take(starts + offsets, mode="clip").astype(np.intp)
     return np.where(offsets < lengths, data, _PADDING)
@@ -149,7 +150,7 @@ def _sample(labelled: DataFrame, per_language: int, most_rows: int, seed: int) -
     room = F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0))
     excerpt = F.substring("text", F.pmod("lot", room + 1).cast("int") + 1, _EXCERPT_CHARS)
     drawn = usable.withColumn("lot", F.xxhash64(F.lit(seed), "text")).withColumn("text", excerpt)
-    # Spark applies this limit in every task before the shuffle, so a dominant language is no hot key.
+    # Spark applies this limit in every task before the shuffle, so no language is a hot key.
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text"))
     chosen = drawn.withColumn("place", place).filter(F.col("place") <= per_language)
     return chosen.orderBy("place", "lang").limit(most_rows).toArrow()

@@ -52,7 +52,10 @@ def _is_card(text: str) -> bool:
 # Each kind's pattern, and the test that a match must pass. The optional domain and the lookbehind
 # keep a search from starting over inside a long run, which would take quadratic time.
 PATTERNS = {
-    "email": (r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?", lambda text: "@" in text),
+    "email": (
+        r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?",
+        lambda text: "@" in text,
+    ),
     "ip": (r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address),
     "card": (r"[0-9](?:[ -]?[0-9])++", _is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 10 <= len(_digits(text)) <= 15),
@@ -61,7 +64,7 @@ PATTERNS = {
 
 @dataclass(frozen=True)
 class Tagger:
-    """A linear-chain field. Label 0 is outside; 2k + 1 begins the k-th kind and 2k + 2 continues it.
+    """A trained field. Label 0 is outside; 2k + 1 begins the k-th kind and 2k + 2 continues it.
 
     ``weights[place, feature, label]`` scores a feature of the token at that place of the context.
     Feature 0 stands for the edge of the line.
@@ -78,7 +81,9 @@ class Tagger:
         known = [(row, self.features[name]) for row, name in listed if name in self.features]
         return tuple(np.array([*known, (len(tokens.features), 0)]).T)
 
-    def emissions(self, context: list[np.ndarray], rows: np.ndarray, known: np.ndarray) -> np.ndarray:
+    def emissions(
+        self, context: list[np.ndarray], rows: np.ndarray, known: np.ndarray
+    ) -> np.ndarray:
         """Each token's score for each label, from the types at the places of its ``context``."""
         tables = (sum_into_rows(rows[:, None], own[known], rows[-1] + 1) for own in self.weights)
         return sum(table.astype(np.float32).take(at, axis=0) for table, at in zip(tables, context))
@@ -172,7 +177,7 @@ def _all_spans(texts: Texts, tagger: Tagger) -> list[list[Span]]:
         found[at] += _pattern_spans(texts[at].decode())
     for at, span in tagger.spans(texts):
         found[at].append(span)
-    return [spans and _without_echoes(sorted(spans, key=lambda span: span.start)) for spans in found]
+    return [_without_echoes(sorted(spans, key=lambda span: span.start)) for spans in found]
 
 
 def _pattern_spans(text: str) -> Iterator[Span]:
@@ -197,7 +202,7 @@ def _masked(text: str, spans: list[Span]) -> str:
 
 
 def _code_points(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-    """These byte positions, and the texts' bounds, in code points from the start of the first text."""
+    """These byte positions, and the texts' bounds, in code points from the very start."""
     inner_bytes = np.flatnonzero(texts.data & 0xC0 == 0x80)
     return [at - np.searchsorted(inner_bytes, at) for at in (starts, ends, texts.bounds)]
 

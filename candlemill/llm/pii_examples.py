@@ -16,12 +16,16 @@ LABELLED = "text string, spans array<struct<kind: string, start: long, end: long
 # In a form, # is a digit, & a number below 256, ~ a word, ^ a word with a capital, ! a word in
 # capitals and * a hexadecimal digest. Braces enclose the personal part, if that is not the whole.
 PERSONAL_FORMS = {
-    "email": ["~@~.com", "~.~@~.~", "~.##@~#.~.~", "^_^@~-~.org", "~ at ~ dot com", "~ [at] ~ [dot] org"],
+    "email": [
+        *("~@~.com", "~.~@~.~", "~.##@~#.~.~", "^_^@~-~.org"),
+        *("~ at ~ dot com", "~ [at] ~ [dot] org"),
+    ],
     "ip": ["&.&.&.&"],
     "card": ["#" * 16, "#" * 15, "#### #### #### ####", "####-####-####-####", "#### ###### #####"],
     "phone": [
         *("+# (###) ###-####", "+## ## #### ####", "+###########", "+#-###-###-####"),
-        *("(###) ###-####", "###-###-####", "###.###.####", "tel: {###-####}", "call {### ### ####}"),
+        *("(###) ###-####", "###-###-####", "###.###.####"),
+        *("tel: {###-####}", "call {### ### ####}"),
     ],
     "id": ["###-##-####", "SSN {#########}", "passport: {#########}"],
     "name": ["Mr. {^ ^}", "Mrs {^}", "Dr. {^}", "Prof. {^ ^}"],
@@ -32,7 +36,8 @@ HARMLESS_FORMS = [
     *("####-##-##", "##/##/####", "##.##.####", "##:##:##", "####-####", "###-###", "#### ####"),
     *("$##.##", "#,###,###", "+#.#%", "+##", "(###)", "#.#", "#.##.#", "version #.#.#.#", "& & &"),
     *("*", 'token = "*"', "~##", "~.~", "https://~.com/~", "@~", "version #.#.#", "version #"),
-    *("~ at ~ ~", "~ at ~ at ~", "at at", "at at at at", "dot ~", "~ dot", "com", "call ~", "miss ~"),
+    *("~ at ~ ~", "~ at ~ at ~", "at at", "at at at at"),
+    *("dot ~", "~ dot", "com", "call ~", "miss ~"),
 ]
 PLAIN_FORMS = ["~"] * 12 + ["~,", "~.", "~. ^", "^", "^ ^", "!", "! !", "~:", "(~)", "at", "~ |"]
 _ENDINGS = ["", "", "", "", ".", ",", "!", ";", ")"]

@@ -52,7 +52,7 @@ def text_statistics(texts: Texts) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Discriminant:
-    """For labels 0 and 1: the mean, the inverted Cholesky factor, and the constant of the density."""
+    """For labels 0 and 1: the mean, the inverted Cholesky factor, and the density's constant."""
 
     means: np.ndarray
     whiteners: np.ndarray
@@ -70,8 +70,8 @@ class Discriminant:
         if not counts.all():
             means, own = [overall_mean] * 2, np.zeros_like(own)
         factors = np.linalg.cholesky((1 - pooling) * own + pooling * sum(scatters) / rows + floor)
-        half_log_determinants = np.log(np.diagonal(factors, axis1=1, axis2=2)).sum(axis=1)
-        return cls(np.array(means), np.linalg.inv(factors), np.log1p(counts) - half_log_determinants)
+        log_volumes = np.log(np.diagonal(factors, axis1=1, axis2=2)).sum(axis=1)
+        return cls(np.array(means), np.linalg.inv(factors), np.log1p(counts) - log_volumes)
 
     def score(self, statistics: np.ndarray) -> np.ndarray:
         """The probability of label 1, from the difference of the two log-densities."""

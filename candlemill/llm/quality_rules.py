@@ -80,7 +80,7 @@ def apply_rules(
 
 
 def order_rules(docs: DataFrame, rules: Mapping[str, Rule], sample_rows: int) -> list[Estimate]:
-    """Take, again and again, the rule that rejects most per second of what the earlier ones left."""
+    """Take, again and again, the rule that rejects most per second of what earlier ones left."""
     fraction = min(1.0, sample_rows / max(docs.count(), 1))
     drawn = docs.select("text").sample(fraction, seed=0).withColumn("text", whole_text())
     verdicts = [rule(F.col("text"), F.col("_measures")) for rule in rules.values()]

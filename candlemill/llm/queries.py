@@ -150,5 +150,6 @@ def _span_report(found: DataFrame, kinds: Iterable[str]) -> DataFrame:
     def count(kind: str) -> Column:
         return count_if(base, lambda span: span.kind == kind).cast("long").alias(f"n_{kind}")
 
-    digest, spans = F.sha2(span_list(base), 256), span_list(F.col("spans"))
-    return found.select("doc_id", *map(count, kinds), digest.alias("base_sha256"), spans.alias("spans"))
+    digest = F.sha2(span_list(base), 256).alias("base_sha256")
+    spans = span_list(F.col("spans")).alias("spans")
+    return found.select("doc_id", *map(count, kinds), digest, spans)

@@ -36,17 +36,19 @@ def top_k(
     """Each query's ``k`` best rows: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs have ``vec_id`` and ``embedding``. A component x weighs ``floor(scale * x)``, so
-    scores are exact integers; those beyond 64 bits stop at the limit. Ties go to the smaller id, and
-    a query never finds its own id. Vectors of different lengths are continued with zeros.
+    scores are exact integers; those beyond 64 bits stop at the limit. Ties go to the smaller id,
+    and a query never finds its own id. Vectors of different lengths are continued with zeros.
 
     A row takes no part if its id or vector is null, or a component is null or not finite. Repeated
-    rows of ``vectors`` are found once each. Of several queries with one id, the least vector counts.
+    rows of ``vectors`` are found once each. Of several queries with one id, the least vector
+    counts.
     """
     unique = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     blocks = max(math.ceil(queries.count() / block_rows), 1)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(vectors.count() / shard_rows), math.ceil(cores / blocks))
-    rows = _usable(vectors).withColumn("shard", _one_of(shards)).withColumn("block", _all_of(blocks))
+    rows = _usable(vectors).withColumn("shard", _one_of(shards))
+    rows = rows.withColumn("block", _all_of(blocks))
     asked = unique.withColumn("block", _one_of(blocks)).withColumn("shard", _all_of(shards))
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:

@@ -103,7 +103,7 @@ def _blocks(
     bounds = np.append(starts, len(keys))
     tags = binary_array(keys.astype(np.uint32), bounds)
     packed = binary_array(np.minimum(counts, 0xFFFFFFFF).astype(np.uint32), bounds)
-    return pa.table([shard[starts], bucket[starts], tags, packed], "shard bucket tags counts".split())
+    return pa.table(dict(shard=shard[starts], bucket=bucket[starts], tags=tags, counts=packed))
 
 
 def _entries(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

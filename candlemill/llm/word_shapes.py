@@ -74,7 +74,8 @@ def _in_tokens(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Letters and digits, single connectors between them, ``+`` before a digit, and ``(ddd)``."""
     solid = _ALPHANUMERIC.take(classes)
     inside = solid.copy()
-    inside[1:-1] |= _CONNECTORS.take(classes[1:-1]) & solid[:-2] & solid[2:] & ~first[1:-1] & ~first[2:]
+    between = solid[:-2] & solid[2:] & ~first[1:-1] & ~first[2:]
+    inside[1:-1] |= between & _CONNECTORS.take(classes[1:-1])
     for match in re.finditer(rb"\+d|\(ddd\)", classes.tobytes()):
         if not first[match.start() + 1 : match.end()].any():
             inside[match.start() : match.end()] = True
@@ -84,7 +85,7 @@ def _in_tokens(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
 def _shapes(
     texts: Texts, classes: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, list[list[str]]]:
-    """Number the distinct shapes: a token's classes with runs of letters as one, and the next byte."""
+    """Number the shapes: a token's classes, with runs of letters as one, and the next byte."""
     edges = np.zeros(len(classes) + 1, np.int8)
     edges[starts] = 1
     edges[ends + ~np.append(texts.first_bytes(), True)[ends]] -= 1

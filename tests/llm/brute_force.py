@@ -22,7 +22,9 @@ def components(texts: dict[int, str | None], width: int = 5, threshold: str = "0
         for shingle in own:
             holders[shingle].append(doc_id)
     group = {doc_id: {doc_id} for doc_id in texts}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    for a, b in {
+        pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)
+    }:
         overlap = len(sets[a] & sets[b])
         if overlap >= Fraction(threshold) * (len(sets[a]) + len(sets[b]) - overlap):
             merged = group[a] | group[b]
@@ -33,7 +35,9 @@ def components(texts: dict[int, str | None], width: int = 5, threshold: str = "0
 def repeats(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]:
     """For each text, the maximal runs of bytes under a window that starts twice or more."""
     encoded = [(text or "").encode() for text in texts]
-    windows = [[hash(data[at : at + length]) for at in range(len(data) - length + 1)] for data in encoded]
+    windows = [
+        [hash(data[at : at + length]) for at in range(len(data) - length + 1)] for data in encoded
+    ]
     counts = Counter(window for own in windows for window in own)
     found = []
     for own in windows:
@@ -77,7 +81,10 @@ def _passes_luhn(digits: str) -> bool:
 PERSONAL = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match[0].split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(_digits(m)) <= 19 and _passes_luhn(_digits(m))),
+    "card": (
+        r"[0-9]([ -]?[0-9])+",
+        lambda m: 14 <= len(_digits(m)) <= 19 and _passes_luhn(_digits(m)),
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(_digits(match)) <= 15),
 }
 SECRET = {

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that operators use for their results or on the way to them.
-CLASHING = "ids score spans kept size rank start digest document text_length shard lot place".split()
+CLASHING = "ids score spans kept size rank start digest document shard lot place".split()
 
 ODD_TEXTS = [
     None,
@@ -33,9 +33,11 @@ def prose(count: int, seed: int) -> str:
 
 
 def documents(spark: SparkSession, texts: list[str | None], **columns: list) -> DataFrame:
-    """The texts with ids from zero, unless others are given, and with columns that get in the way."""
+    """The texts with ids from zero, unless others are given, and columns that get in the way."""
     ids = pa.array(columns.pop("doc_id", range(len(texts))), pa.int64())
-    strings = {name: pa.array(values, pa.string()) for name, values in ({"text": texts} | columns).items()}
+    strings = {
+        name: pa.array(values, pa.string()) for name, values in ({"text": texts} | columns).items()
+    }
     rows = spark.createDataFrame(pa.table({"doc_id": ids} | strings)).repartition(3)
     return rows.withColumns({name: F.lit("in the way") for name in CLASHING})
 

@@ -42,7 +42,9 @@ def test_families_chains_and_pairs_at_the_threshold(spark, monkeypatch):
 @pytest.mark.parametrize(("width", "threshold"), [(1, "0.7"), (2, "0.3")])
 def test_a_tiny_vocabulary_where_everything_is_a_candidate(spark, width, threshold):
     draw = random.Random(width)
-    texts = [" ".join(draw.choices("abcdefghijklmnopqrs", k=draw.randint(3, 12))) for _ in range(300)]
+    texts = [
+        " ".join(draw.choices("abcdefghijklmnopqrs", k=draw.randint(3, 12))) for _ in range(300)
+    ]
     assert_exact(spark, texts, width, threshold)
 
 

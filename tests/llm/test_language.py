@@ -8,7 +8,11 @@ import pytest
 from candlemill.llm.language import UNDETERMINED, ByteNetwork, fit_languages, identify_languages
 from tests.llm.corpora import by_id, documents
 
-SYLLABLES = {"xa": ["ka", "lo", "mi", "té"], "xb": ["akk", "oll", "im", "ét"], "xc": ["kla", "mto", "iéa"]}
+SYLLABLES = {
+    "xa": ["ka", "lo", "mi", "té"],
+    "xb": ["akk", "oll", "im", "ét"],
+    "xc": ["kla", "mto", "iéa"],
+}
 
 
 def sentence(language: str, count: int, draw: random.Random) -> str:
@@ -25,7 +29,9 @@ def network(spark) -> ByteNetwork:
 
 def test_held_out_texts_get_their_language(spark, network):
     draw, languages = random.Random(2), list(SYLLABLES) * 100
-    found = identify_languages(documents(spark, [sentence(own, 3, draw) for own in languages]), network)
+    found = identify_languages(
+        documents(spark, [sentence(own, 3, draw) for own in languages]), network
+    )
     assert network.languages == list(SYLLABLES)
     assert np.mean(np.array(by_id(found, "lang_pred")) == languages) > 0.98
     assert all(1 / 3 < score <= 1 for score in by_id(found, "score"))
@@ -42,7 +48,8 @@ def test_the_whole_text_decides_and_letterless_ones_are_undetermined(spark, netw
 @pytest.mark.parametrize(("lang", "expected"), [(None, (UNDETERMINED, 0)), ("xa", ("xa", 1))])
 def test_no_language_or_only_one(spark, lang, expected):
     docs = documents(spark, ["kalo"] * 2, doc_id=[None] * 2, lang=[lang] * 2)
-    assert identify_languages(docs, fit_languages(docs)).select("lang_pred", "score").collect() == [expected] * 2
+    found = identify_languages(docs, fit_languages(docs))
+    assert found.select("lang_pred", "score").collect() == [expected] * 2
 
 
 def test_gradients_equal_finite_differences():

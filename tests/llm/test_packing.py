@@ -13,6 +13,8 @@ from candlemill.llm.queries import WORD_TOKENIZER
 from candlemill.llm.word_cache import tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
+TOTAL_AND_QUANTUM = st.tuples(st.integers(1, 40), st.integers(UNITS // 9, 9 * UNITS))
+
 
 def stream_by_loop(totals: list[int], quanta: list[int]) -> list[tuple[int, int]]:
     stream, served, deficits = [], [0] * len(totals), [0] * len(totals)
@@ -31,14 +33,16 @@ def pack(docs, **options) -> list[dict]:
     return pieces.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).to_pylist()
 
 
-@given(st.lists(st.tuples(st.integers(1, 40), st.integers(UNITS // 9, 9 * UNITS)), min_size=1, max_size=5))
+@given(st.lists(TOTAL_AND_QUANTUM, min_size=1, max_size=5))
 def test_the_closed_form_is_the_round_robin(queues):
     totals, quanta = map(list, zip(*queues))
     robin = RoundRobin(np.array(totals), np.array(quanta))
     queue, token = np.array(stream_by_loop(totals, quanta)).T
     assert robin.position(queue, token).tolist() == list(range(sum(totals)))
 
-    of, start, length = robin.turns(np.arange(len(totals)), np.zeros(len(totals), int), robin.totals)
+    of, start, length = robin.turns(
+        np.arange(len(totals)), np.zeros(len(totals), int), robin.totals
+    )
     assert np.bincount(of, length).tolist() == totals
     assert (robin.position(of, start + length - 1) - robin.position(of, start) == length - 1).all()
 

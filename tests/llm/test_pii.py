@@ -25,18 +25,31 @@ def test_viterbi_and_forward_backward_equal_trying_every_path():
     best, marginals, moves = [], [], np.zeros((3, 3))
     for own in np.split(emissions, lengths.cumsum()[:-1]):
         paths = np.array(list(product(range(3), repeat=len(own))))
-        scores = own[range(len(own)), paths].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+        scores = own[range(len(own)), paths].sum(1) + transitions[
+            paths[:, :-1],
+            paths[:, 1:],
+        ].sum(1)
         chances = np.exp(scores) / np.exp(scores).sum()
         best += paths[scores.argmax()].tolist()
         marginals += [np.bincount(labels, chances) for labels in paths.T]
         np.add.at(moves, (paths[:, :-1], paths[:, 1:]), chances[:, None])
     assert Chains(lengths).viterbi(emissions, transitions).tolist() == best
-    for found, expected in zip(Chains(lengths).marginals(emissions, transitions), (marginals, moves)):
+    for found, expected in zip(
+        Chains(lengths).marginals(emissions, transitions), (marginals, moves)
+    ):
         np.testing.assert_allclose(found, expected)
 
 
 def test_base_spans_are_those_of_the_plain_patterns(spark, tagger):
-    parts = [*"a.@+- (é😀", "b@c.de", "1.2.3", "256", "0001", "4111 1111 1111 1111", "+1 555 010 0199"]
+    parts = [
+        *"a.@+- (é😀",
+        "b@c.de",
+        "1.2.3",
+        "256",
+        "0001",
+        "4111 1111 1111 1111",
+        "+1 555 010 0199",
+    ]
     draw = random.Random(1)
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=12)) for _ in range(1_000))]
     texts.append(f"{prose(50_000, 1)} 10.0.0.1")
@@ -49,7 +62,9 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, tagger):
 def test_held_out_spans_are_found(spark, tagger):
     held_out = starter_examples(spark, seed=1).withColumnRenamed("spans", "truth")
     rows = list(enumerate(find_personal_data(held_out, tagger).collect()))
-    found, truth = ({(n, *s[:3]) for n, row in rows for s in row[name]} for name in ("spans", "truth"))
+    found, truth = (
+        {(n, *s[:3]) for n, row in rows for s in row[name]} for name in ("spans", "truth")
+    )
     assert len(found & truth) > 0.97 * len(truth)
     assert len(found & truth) > 0.95 * len(found)
 
@@ -60,13 +75,21 @@ def test_the_field_masks_what_patterns_miss_and_leaves_other_numbers(spark, tagg
         "é 4111111111111112 and jo@example.com": "é [CARD] and [EMAIL]",
         "write to jo at example dot com today": "write to [EMAIL] today",
     }
-    clean = ["On 2024-01-02 at 10:30, 1,200,000 people ran version 1.2.3", prose(5_000, 1), "x" * 10**6 + "@"]
+    clean = [
+        "On 2024-01-02 at 10:30, 1,200,000 people ran version 1.2.3",
+        prose(5_000, 1),
+        "x" * 10**6 + "@",
+    ]
     found = by_id(mask_personal_data(documents(spark, [*masked, *clean]), tagger), "text")
     assert found == [*masked.values(), *clean]
 
 
-@pytest.mark.parametrize("rows", [[], [(None, None), ("a b", [None, (None, 0, 1), ("name", 1, None)])]])
+@pytest.mark.parametrize(
+    "rows", [[], [(None, None), ("a b", [None, (None, 0, 1), ("name", 1, None)])]]
+)
 def test_without_labels_only_the_patterns_find_anything(spark, rows):
     untrained = fit_tagger(spark.createDataFrame(rows, LABELLED))
     docs = documents(spark, ["Dr. Example 10.0.0.1"] * 2 + [None], doc_id=[None] * 3)
-    assert sorted(by_id(mask_personal_data(docs, untrained), "text")) == ["", *["Dr. Example [IP]"] * 2]
+    assert sorted(
+        by_id(mask_personal_data(docs, untrained), "text")
+    ) == ["", *["Dr. Example [IP]"] * 2]

@@ -25,7 +25,11 @@ def spoiled(own: list[str], way: int) -> str:
 def test_measures_equal_plain_counting(spark):
     draw = random.Random(1)
     parts = [*"abé😀#<", " ", " ", "\n", "\r\n", "\x0b", " "]
-    texts = [*ODD_TEXTS * 2, prose(100_000, 1), *("".join(draw.choices(parts, k=200)) for _ in range(200))]
+    texts = [
+        *ODD_TEXTS * 2,
+        prose(100_000, 1),
+        *("".join(draw.choices(parts, k=200)) for _ in range(200)),
+    ]
     found = apply_rules(documents(spark, texts)).orderBy("doc_id").select(*MEASURES, "base_failed")
     counted = map(brute_force.measures, texts)
     assert found.collect() == [(*own, own[0] < 50 or 2 * own[4] > own[0]) for own in counted]
@@ -59,13 +63,21 @@ def test_cheap_and_selective_rules_come_first(spark):
         return (F.crc32(F.sha2(F.repeat(text, 50_000), 512)) >= 0) & is_short(text, measures)
 
     rules = {"never": lambda _, m: m.n_words < 0, "slow": is_slowly_found_short, "fast": is_short}
-    order = order_rules(documents(spark, [prose(10 + n % 2 * 10, n) for n in range(100)]), rules, 100)
-    assert [(rule.name, rule.rejects) for rule in order] == [("fast", 0.5), ("never", 0), ("slow", 0)]
+    order = order_rules(
+        documents(spark, [prose(10 + n % 2 * 10, n) for n in range(100)]), rules, 100
+    )
+    assert [
+        (rule.name, rule.rejects) for rule in order
+    ] == [("fast", 0.5), ("never", 0), ("slow", 0)]
 
 
 def test_held_out_junk_is_told_from_prose(spark):
     truth = [int(n % 5 > 0) for n in range(600)]
-    texts = [prose(20 + n, n) if good else spoiled(words(20 + n, n), n % 4) for n, good in enumerate(truth)]
+    texts = [
+        prose(20 + n, n)
+        if good else spoiled(words(20 + n, n), n % 4)
+        for n, good in enumerate(truth)
+    ]
     odd_labels = [(None, 1), (1, None), (1, 7), (5, 1), (5, 0), (10**6, 0)]
     labels = spark.createDataFrame([*list(enumerate(truth))[::3], *odd_labels], LABELS)
     docs = documents(spark, [*texts, *ODD_TEXTS, prose(300_000, 1)])
@@ -82,11 +94,15 @@ def test_scores_equal_the_textbook_formula(spark):
     rows, densities = text_statistics(Texts(pa.array(texts))), []
     pooled = sum(np.cov(rows[own].T, ddof=0) * own.mean() for own in (~good, good))
     for own in (rows[~good], rows[good]):
-        covariance = 0.7 * np.cov(own.T, ddof=0) + 0.3 * pooled + np.diag(0.1 * rows.var(axis=0) + 1e-6)
+        covariance = 0.7 * np.cov(own.T, ddof=0) + 0.3 * pooled + np.diag(
+            0.1 * rows.var(axis=0) + 1e-6
+        )
         away = rows - own.mean(axis=0)
         distances = (away @ np.linalg.inv(covariance) * away).sum(axis=1)
         densities.append((len(own) + 1) * np.exp(-distances / 2) / np.linalg.det(covariance) ** 0.5)
-    assert by_id(score_quality(docs, model), "score") == pytest.approx(densities[1] / sum(densities))
+    assert by_id(
+        score_quality(docs, model), "score"
+    ) == pytest.approx(densities[1] / sum(densities))
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(0, 1), (3, 1)], 0.75)])

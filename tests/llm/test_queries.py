@@ -99,7 +99,10 @@ def test_counts_and_digests_of_what_repeats_leave(spark, corpus_dir, texts):
 
 @pytest.mark.parametrize(
     ("report", "patterns"),
-    [(queries.personal_data_spans, brute_force.PERSONAL), (queries.secret_spans, brute_force.SECRET)],
+    [
+        (queries.personal_data_spans, brute_force.PERSONAL),
+        (queries.secret_spans, brute_force.SECRET),
+    ],
 )
 def test_counts_and_digests_of_spans(spark, corpus_dir, texts, report, patterns):
     rows = report(spark, corpus_dir).collect()
@@ -138,7 +141,9 @@ def test_scans_and_rules_need_neither_python_nor_a_shuffle(spark, corpus_dir, na
 
 def test_the_decisions_of_every_stage_take_effect(spark, corpus_dir, texts, paths):
     good = (row["doc_id"] for row in input_rows(corpus_dir, "labels") if row["quality"])
-    plain = [texts[key] for key in good if len(texts[key]) > 1_500 and not re.search(r"\d", texts[key])]
+    plain = [
+        texts[key] for key in good if len(texts[key]) > 1_500 and not re.search(r"\d", texts[key])
+    ]
     clean, twin, left, right, shared, private = (text[500:1_500] for text in plain[:6])
     # The address is made up for the test.
     given = [clean, "$$$ ".join(clean.split()), twin, f"{twin} more", f"{left}.{shared}"]

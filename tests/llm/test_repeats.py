@@ -31,9 +31,15 @@ def test_repeats_equal_those_of_all_windows(spark, length):
     for seed, size in enumerate(range(length - 30, length + 3), start=100):
         pair = prose(length, seed)[: max(size, 1)]
         texts += [f"{prose(seed, -seed)}<{pair}>", f"[{pair}]{prose(9, seed * seed)}"]
-    texts += [prose(length, 7)[: length - 1], prose(length, 7)[length - 1 : length + 5], prose(length, 7)]
+    texts += [
+        prose(length, 7)[: length - 1],
+        prose(length, 7)[length - 1 : length + 5],
+        prose(length, 7),
+    ]
     found = by_id(find_repeats(documents(spark, texts), length), "repeats")
-    assert [[tuple(run.values()) for run in own] for own in found] == brute_force.repeats(texts, length)
+    assert [
+        [tuple(run.values()) for run in own] for own in found
+    ] == brute_force.repeats(texts, length)
 
 
 def test_what_is_left_is_valid_text_whatever_the_ids(spark):

@@ -14,7 +14,9 @@ SCHEMA = "vec_id long, embedding array<double>, score string, shard string"
 def best_by_loop(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
     def weighted(vectors: list[tuple]) -> list[tuple]:
         known = ((key, own) for key, own in vectors if key is not None and own is not None)
-        finite = ((key, own) for key, own in known if all(x is not None and math.isfinite(x) for x in own))
+        finite = (
+            (key, own) for key, own in known if all(x is not None and math.isfinite(x) for x in own)
+        )
         return [(key, [math.floor(1024 * x) for x in own]) for key, own in finite]
 
     def score(left: list[int], right: list[int]) -> int:
@@ -28,19 +30,37 @@ def best_by_loop(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]
 
 
 def assert_exact(spark, rows: list[tuple], queries: list[tuple], k: int, **sizes: int) -> None:
-    frames = (spark.createDataFrame([(*row, "x", "x") for row in own], SCHEMA) for own in (rows, queries))
+    frames = (
+        spark.createDataFrame([(*row, "x", "x") for row in own], SCHEMA) for own in (rows, queries)
+    )
     assert_rows(top_k(*frames, k, **sizes), best_by_loop(rows, queries, k))
 
 
-@pytest.mark.parametrize(("density", "size"), [(1, 1), (0.1, 1), (1, 1e5)], ids=["dense", "sparse", "large"])
+@pytest.mark.parametrize(
+    ("density", "size"), [(1, 1), (0.1, 1), (1, 1e5)], ids=["dense", "sparse", "large"]
+)
 def test_many_shards_and_blocks_with_ties(spark, density, size):
     draw = random.Random(1)
     values = [size * x for x in (-0.5, -0.0004, 0.25, 0.3)]
-    rows = [(n, [draw.choice(values) * (draw.random() < density) for _ in range(6)]) for n in range(-50, 250)]
+    rows = [
+        (n, [draw.choice(values) * (draw.random() < density) for _ in range(6)])
+        for n in range(-50, 250)
+    ]
     assert_exact(spark, rows, rows[::7], 5, shard_rows=40, block_rows=10)
 
 
 def test_odd_vectors_and_fewer_rows_than_wanted(spark):
-    vectors = [None, [], [None, 1.0], [math.nan], [-math.inf], [0.0], [1.0], [1.0, 2.0], [1e30], [-1e30]]
+    vectors = [
+        None,
+        [],
+        [None, 1.0],
+        [math.nan],
+        [-math.inf],
+        [0.0],
+        [1.0],
+        [1.0, 2.0],
+        [1e30],
+        [-1e30],
+    ]
     rows = [*enumerate(vectors), (None, [1.0]), (7, [1.0, 2.0])]
     assert_exact(spark, rows, rows, 10)

@@ -28,7 +28,16 @@ def keys(encoding: str, length: int, count: int) -> list[str]:
 
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):
-    parts = [*" =:'\"é😀\n", "Token", "API_KEY=", "ſecret=", "passwd: ", "AKIA", "EXAMPLE7", "0badc0de"]
+    parts = [
+        *" =:'\"é😀\n",
+        "Token",
+        "API_KEY=",
+        "ſecret=",
+        "passwd: ",
+        "AKIA",
+        "EXAMPLE7",
+        "0badc0de",
+    ]
     draw = random.Random(1)
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts + parts[-3:] * 3, k=14)) for _ in range(800))]
     texts.append(" é ".join(keys("hex", 16, 5_000)) + prose(50_000, 1))
@@ -39,12 +48,19 @@ def test_base_spans_are_those_of_the_plain_patterns(spark):
 
 
 def test_random_keys_are_added_and_orderly_strings_are_not(spark):
-    secrets = [key for name in list(ALPHABETS)[1:] for size in (24, 40, 200) for key in keys(name, size, 20)]
+    secrets = [
+        key
+        for name in list(ALPHABETS)[1:]
+        for size in (24, 40, 200)
+        for key in keys(name, size, 20)
+    ]
     texts = [f"é {token} x" for token in [*ORDERLY * 10, *secrets]]
     found = by_id(find_secrets(documents(spark, texts)), "spans")
     orderly, drawn = found[: -len(secrets)], found[-len(secrets) :]
     assert [span["kind"] for own in orderly for span in own] == ["hex"] * 10
-    expected = ([{"kind": "random", "start": 2, "end": 2 + len(key), "base": False}] for key in secrets)
+    expected = (
+        [{"kind": "random", "start": 2, "end": 2 + len(key), "base": False}] for key in secrets
+    )
     assert np.mean([own == wanted for own, wanted in zip(drawn, expected)]) > 0.95
 
 
@@ -57,4 +73,6 @@ def test_p_values_of_random_strings_are_about_uniform(spark, encoding, length):
 
 def test_a_huge_key_in_repeated_rows_without_ids(spark):
     docs = documents(spark, keys("base64url", 300_000, 1) * 2, doc_id=[None] * 2)
-    assert [[span["end"] for span in own] for own in by_id(find_secrets(docs), "spans")] == [[300_000]] * 2
+    assert [
+        [span["end"] for span in own] for own in by_id(find_secrets(docs), "spans")
+    ] == [[300_000]] * 2
