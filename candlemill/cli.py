@@ -225,7 +225,8 @@ def _run_feed_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
             feeders.append(spool.start_spool(text, folder, progress))
         lines = spool.spooled_lines(spark, folder)
     elif arguments.brokers:
-        lines = live.broker_lines(spark, arguments.brokers, arguments.source, **dict(arguments.option))
+        options = dict(arguments.option)
+        lines = live.broker_lines(spark, arguments.brokers, arguments.source, **options)
     else:
         lines = stream_rows(spark, FEED_LINE, arguments.source)
     await_jobs(*feeders, arguments.job(lines, **_job_options(arguments)))

@@ -45,8 +45,9 @@ def read_table(
 def compact_table(spark: SparkSession, *, table: str) -> dict[str, list[str]]:
     """Rewrite a table's partitions that lie in several layers, so that reads need no shuffle.
 
-    It can run beside the stream that feeds the table. Returns those partitions, and the folders that
-    the newest version doesn't need. They aren't removed: readers and writers may still be at them.
+    It can run beside the stream that feeds the table. Returns those partitions, and the folders
+    that the newest version doesn't need. They aren't removed: readers and writers may still be at
+    them.
     """
     handle = open_table(spark, table)
     return {"compacted": handle.compact(), "unused_folders": handle.unused_folders()}

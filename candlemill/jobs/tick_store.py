@@ -57,8 +57,8 @@ def load_ticks(spark: SparkSession, *, source: Source, target: str, rejects: str
 
     Per symbol and time the record with the greatest ``load_seq`` sets the price; a stored tick
     keeps its other columns. Records go to the table at ``rejects`` instead if they lack a full
-    ``key``, or if their day is ``retired``: its bars can no longer tell a new tick from one that they
-    have counted. The load becomes visible as a whole, and loading twice equals loading once.
+    ``key``, or if their day is ``retired``: its bars can no longer tell a new tick from one that
+    they have counted. The load becomes visible as a whole, and loading twice equals loading once.
     """
     started = time.perf_counter()
     table = Table(spark, target, catalog.TICKS).create()
@@ -66,10 +66,11 @@ def load_ticks(spark: SparkSession, *, source: Source, target: str, rejects: str
     horizon = _horizon(table)
     retired = utc_date("tx_time") < F.lit(horizon) if horizon else F.lit(False)
     judged = records.withColumn("reason", F.when(~has_key(), "key").when(retired, "retired"))
+    fit = last_writes(records.filter(~retired), "load_seq").to(TICK)
     unfit = judged.filter(F.isnotnull("reason")).distinct()
     written, rejected = run_together(
         spark,
-        lambda: _upsert_and_count(table, last_writes(records.filter(~retired), "load_seq").to(TICK)),
+        lambda: _upsert_and_count(table, fit),
         lambda: _upsert_and_count(Table(spark, rejects, catalog.REJECTED_LOADS), unfit),
     )
     seconds = time.perf_counter() - started

@@ -2,8 +2,8 @@
 
 The returns form a matrix of days and symbols, and its strongest directions among the days are found
 by a block Krylov method. In each pass Spark multiplies a few trial directions by the matrix and its
-transpose, symbol by symbol, and what is left unexplained becomes the next trial. Nothing as large as
-days by days or symbols by symbols is ever held.
+transpose, symbol by symbol, and what is left unexplained becomes the next trial. Nothing as large
+as days by days or symbols by symbols is ever held.
 """
 
 from collections.abc import Iterable, Iterator
@@ -71,10 +71,12 @@ def _strongest_directions(
     trials = np.random.default_rng(0).normal(size=(len(days), max(_TRIALS_PER_PASS, 2 * count)))
     while basis.shape[1] < len(days):
         fresh = np.linalg.qr(np.hstack([basis, trials]))[0][:, basis.shape[1] :]
-        basis, images = np.hstack([basis, fresh]), np.hstack([images, _times_gram(columns, days, fresh)])
+        basis = np.hstack([basis, fresh])
+        images = np.hstack([images, _times_gram(columns, days, fresh)])
         variances, rotation = np.linalg.eigh(basis.T @ images)
         best = np.argsort(-variances)[: max(_DIRECTIONS_KEPT, 2 * count)]
-        variances, basis, images = variances[best], basis @ rotation[:, best], images @ rotation[:, best]
+        variances, rotation = variances[best], rotation[:, best]
+        basis, images = basis @ rotation, images @ rotation
         trials = (images - basis * variances)[:, : trials.shape[1]]
         if np.linalg.norm(trials[:, :count]) <= _TOLERANCE * variances[0]:
             break

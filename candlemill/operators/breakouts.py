@@ -16,10 +16,10 @@ from candlemill.sources.scratch import materialize
 def breakout_trades(
     bars: DataFrame, entry_bars: int = 20, exit_bars: int = 10, series: Series = BAR_SERIES
 ) -> DataFrame:
-    """Every trade of the rule, with the ``equity`` that it and the symbol's earlier ones leave of 1.
+    """Every trade of the rule, with the symbol's ``equity`` after it, which starts at 1.
 
-    A close above the highs of all ``entry_bars`` before it orders a purchase, and one below the lows
-    of the ``exit_bars`` before it a sale. Orders fill at the next bar's open, without costs. A
+    A close above the highs of all ``entry_bars`` before it orders a purchase, and one below the
+    lows of the ``exit_bars`` before it a sale. Orders fill at the next bar's open, without costs. A
     position that is never sold has no ``exit_time`` and is valued at the last close.
     """
     if min(entry_bars, exit_bars) < 1:

@@ -1,7 +1,7 @@
 """Connected components of a graph, for chains of any length.
 
-Tasks first contract a bounded share of the links each. What they leave between them is joined by the
-alternating star contraction of Kiveris et al., "Connected Components in MapReduce and Beyond"
+Tasks first contract a bounded share of the links each. What they leave between them is joined by
+the alternating star contraction of Kiveris et al., "Connected Components in MapReduce and Beyond"
 (2014), which takes a logarithmic number of passes in practice and never adds links.
 """
 
@@ -34,7 +34,7 @@ def component_roots(links: DataFrame, links_per_task: int = 1_000_000) -> DataFr
 
 
 def stars(nodes: pa.Array, one_end: np.ndarray, other_end: np.ndarray) -> pa.Table:
-    """For links between places in ``nodes``: each ``node`` with the first that it is connected to."""
+    """For links between places in ``nodes``: each ``node`` with the first of its component."""
     root = np.arange(len(nodes))
     while (root[one_end] != root[other_end]).any():
         ends = root[one_end], root[other_end]

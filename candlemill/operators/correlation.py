@@ -1,10 +1,10 @@
 """Which symbols move together, by the correlation of their daily returns.
 
 Every pair is a candidate, but pairs never become rows. Symbols are hashed into blocks, each packed
-into one matrix of bounded size. A task correlates two blocks, tile by tile, by a few matrix products
-and returns only what can matter: a symbol's best peers in a tile, or one link per symbol that keeps
-the tile's groups connected. The results are exact, and stay small even if a third of all symbols
-move as one.
+into one matrix of bounded size. A task correlates two blocks, tile by tile, by a few matrix
+products and returns only what can matter: a symbol's best peers in a tile, or one link per symbol
+that keeps the tile's groups connected. The results are exact, and stay small even if a third of all
+symbols move as one.
 
 The arithmetic stays quadratic in the symbols: each pair is compared on its own common days, so no
 bound from the whole series could rule one out. Each block is sent once to every other.
@@ -116,12 +116,12 @@ def _map_tiles(
     block_size: int,
 ) -> DataFrame:
     eligible = series.filter(F.col("varies") & (F.size("cells") >= least_days))
-    symbols, days = eligible.select(F.posexplode("cells.day")).agg(
-        F.count_if(F.col("pos") == 0), F.count_distinct("col")
-    ).first()
+    cells = eligible.select(F.posexplode("cells.day").alias("place", "day"))
+    symbols, days = cells.agg(F.count_if(F.col("place") == 0), F.count_distinct("day")).first()
     cores = series.sparkSession.sparkContext.defaultParallelism
+    to_fit_memory = max(symbols / block_size, symbols * days / _CELLS_PER_BLOCK)
     to_fill_cores = min(symbols / _SYMBOLS_PER_TILE, math.sqrt(4 * cores))
-    blocks = math.ceil(max(symbols / block_size, symbols * days / _CELLS_PER_BLOCK, to_fill_cores, 1))
+    blocks = math.ceil(max(to_fit_memory, to_fill_cores, 1))
     by_block = eligible.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
     spread = (
         by_block.groupBy("block")
@@ -142,13 +142,14 @@ def _pack(members: pa.Table) -> pa.Table:
     """A block as one row: its symbols in order, its days, and the matrix of its returns."""
     members = members.sort_by("symbol")
     days = np.unique(pc.struct_field(pc.list_flatten(members["cells"]), "day").to_numpy())
-    packed = {"days": days.tobytes(), "returns": dense_rows(members["cells"], days, np.nan).tobytes()}
+    returns = dense_rows(members["cells"], days, np.nan)
+    packed = {"days": days.tobytes(), "returns": returns.tobytes()}
     block = {"block": members["block"][0].as_py(), "symbols": members["symbol"].to_pylist()}
     return pa.Table.from_pylist([block | packed])
 
 
 def _tiles(pair: pa.Table, least_days: int) -> Iterator[_Tile]:
-    """The tiles of a block with itself or with another; an empty one if the other has no symbols."""
+    """The tiles of a block with itself or with another; an empty one if that has no symbols."""
     blocks = pair.to_pylist()
     days = np.unique(np.frombuffer(b"".join(block["days"] for block in blocks), np.int32))
     strips = [list(_strips(block, days)) for block in blocks]
@@ -170,7 +171,8 @@ def _strips(block: dict, days: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarra
     """A block's symbols and their returns on ``days``, as many at a time as make a tile's side."""
     symbols, own_days = pa.array(block["symbols"]), np.frombuffer(block["days"], np.int32)
     returns = np.full((len(symbols), len(days)), np.nan)
-    returns[:, days.searchsorted(own_days)] = np.frombuffer(block["returns"]).reshape(len(symbols), -1)
+    packed = np.frombuffer(block["returns"])
+    returns[:, days.searchsorted(own_days)] = packed.reshape(len(symbols), len(own_days))
     for first in range(0, len(symbols), _SYMBOLS_PER_TILE):
         strip = slice(first, first + _SYMBOLS_PER_TILE)
         yield symbols[strip], returns[strip]

@@ -53,15 +53,16 @@ def bars_by_range(
 ) -> DataFrame:
     """Bars that end with the tick that takes high minus low to ``percent`` of their open.
 
-    Only positive prices count. ``complete`` is false for a last bar that never got that far. No task
-    gets more of a symbol's records than ``leg_records`` and one slice's.
+    Only positive prices count. ``complete`` is false for a last bar that never got that far. No
+    task gets more of a symbol's records than ``leg_records`` and one slice's.
     """
     if not 0 < percent < 100:
         raise ValueError("percent must lie between 0 and 100")
     slices = series.packed(ticks.filter(is_positive("price")), "price")
-    records = materialize(slices.mapInArrow(partial(_records, percent=percent), _RECORDS), "records")
+    records = slices.mapInArrow(partial(_records, percent=percent), _RECORDS)
+    outgoing = _relay(materialize(records, "records"), series, percent, leg_records)
     before = F.lag(F.struct(*_BAR.names)).over(series.across_slices)
-    incoming = _relay(records, series, percent, leg_records).select(*_SLICE.names, _or_none(before))
+    incoming = outgoing.select(*_SLICE.names, _or_none(before))
     bars = (
         slices.join(incoming.select(*_SLICE.names, "bar.*"), series.slice_key)
         .mapInArrow(partial(_pieces_of_bars, percent=percent), _PIECE)
@@ -85,7 +86,8 @@ def _relay(records: DataFrame, series: Series, percent: float, leg_records: int)
         leg = records.join(legs.filter(F.col("leg") == number), _SLICE.names, "semi")
         if run:
             last = F.max_by(F.struct(*_BAR.names), SLICE).alias("bar")
-            leg = leg.join(reduce(DataFrame.union, run).groupBy("symbol").agg(last), "symbol", "left")
+            handed_over = reduce(DataFrame.union, run).groupBy("symbol").agg(last)
+            leg = leg.join(handed_over, "symbol", "left")
         started = leg.withColumn("bar", _or_none(F.col("bar") if run else F.lit(None)))
         walked = started.groupBy("symbol").applyInArrow(
             lambda rows: _run_leg(rows.sort_by(SLICE), percent), schema_of(_SLICE, _BAR)
@@ -104,7 +106,7 @@ def _has_ranged(opening, high, low, percent):
 
 
 class _Ticks:
-    """The ticks of some slices in order. Each knows its slice, ``owner``, and that slice's ``end``."""
+    """The ticks of some slices in order. Each has its slice as ``owner``, and its ``end``."""
 
     def __init__(self, slices: pa.RecordBatch, percent: float) -> None:
         sizes = slices.column("ticks").value_lengths().to_numpy()
@@ -114,7 +116,8 @@ class _Ticks:
         self.prices, self.place = numbers(self.rows, "price"), np.arange(len(rows))
         self.end = np.cumsum(sizes)[self.owner]
         self.begin = self.end - sizes[self.owner]
-        self.closing, self.bar_high, self.bar_low = _bars_from_every_tick(self.prices, self.end, percent)
+        opened_here = _bars_from_every_tick(self.prices, self.end, percent)
+        self.closing, self.bar_high, self.bar_low = opened_here
 
         # The slice's extremes up to each tick.
         self.high = self.low = self.prices

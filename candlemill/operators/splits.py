@@ -11,7 +11,8 @@ from candlemill.schemas import BAR_KEY, PRICES
 def effective_splits(notices: DataFrame) -> DataFrame:
     """One ``ratio`` per symbol and ``effective_date``: that of the latest usable notice."""
     usable = notices.dropna(subset=["symbol", "effective_date"]).filter(is_positive("ratio"))
-    return usable.groupBy("symbol", "effective_date").agg(F.max_by("ratio", "action_id").alias("ratio"))
+    latest = F.max_by("ratio", "action_id").alias("ratio")
+    return usable.groupBy("symbol", "effective_date").agg(latest)
 
 
 def adjust_for_splits(bars: DataFrame, notices: DataFrame) -> DataFrame:
@@ -25,7 +26,8 @@ def adjust_for_splits(bars: DataFrame, notices: DataFrame) -> DataFrame:
     listed = F.sort_array(F.collect_list(F.struct("effective_date", "ratio"))).alias("splits")
 
     def times_if_later(factor: Column, split: Column) -> Column:
-        return factor * F.when(split.effective_date > utc_date("batch_time"), split.ratio).otherwise(1)
+        is_later = split.effective_date > utc_date("batch_time")
+        return F.when(is_later, factor * split.ratio).otherwise(factor)
 
     factor = F.coalesce(F.aggregate("splits", F.lit(1.0), times_if_later), F.lit(1.0))
     prices = (F.try_divide(name, "split_factor").alias(name) for name in PRICES)

@@ -276,7 +276,8 @@ FROM stored_bars, (VALUES ('chart'), ('history'), ('market')) AS requests(reques
 WHERE CASE request
     WHEN 'market' THEN batch_time >= '2024-03-28 16:00:00'
     WHEN 'history' THEN symbol = 'QJQ'
-    ELSE symbol = 'QJQ' AND batch_time >= '2024-03-11 12:00:00' AND batch_time < '2024-03-15 12:00:00'
+    ELSE symbol = 'QJQ'
+        AND batch_time >= '2024-03-11 12:00:00' AND batch_time < '2024-03-15 12:00:00'
 END
 """
 

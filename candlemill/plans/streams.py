@@ -264,14 +264,15 @@ FROM partial_bars AS p, (VALUES ('hour'), ('day')) AS periods(granularity) GROUP
 
 
 def publish_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the bars as a catalog table and as files, keep both current, and read them plainly."""
+    """Publish the bars as a catalog table and as files, keep both current, and read them."""
     paths, name = fresh_paths(spark, "catalog", "files", "checkpoint"), f"bars_{uuid4().hex}"
     targets = [
         str(External("table", name, {"path": paths["catalog"]})),
         str(External("format", "parquet", {"path": paths["files"]})),
     ]
-    partials, bars = stream_input(spark, data_dir, "partial_bars"), input_path(data_dir, "stored_bars")
-    _catch_up(start_publish_job, partials, bars=bars, targets=targets, checkpoint=paths["checkpoint"])
+    job = {"bars": input_path(data_dir, "stored_bars"), "checkpoint": paths["checkpoint"]}
+    partials = stream_input(spark, data_dir, "partial_bars")
+    _catch_up(start_publish_job, partials, targets=targets, **job)
     found = {"catalog": spark.table(name), "files": spark.read.parquet(paths["files"])}
     return labelled({kind: rows.select(TIMED_BAR.names) for kind, rows in found.items()}, "target")
 

@@ -55,7 +55,8 @@ def read_source(
     elif read_version(Location(spark, source)).kind:
         table = open_table(spark, source)
         covering = table.kind.partitioning.covering
-        rows = table.read(table.partitions_between(since, until) if days is None else covering(days))
+        partitions = table.partitions_between(since, until) if days is None else covering(days)
+        rows = table.read(partitions)
     else:
         rows = (spark.read.schema(schema) if schema else spark.read).parquet(source)
     rows = _typed(rows, schema) if schema else rows

@@ -66,5 +66,6 @@ def member(target: str, name: str) -> str:
     outer = External.parse(target)
     if outer is None:
         return f"{target}/{name}"
-    options = {key: f"{value}/{name}" if key == "path" else value for key, value in outer.options.items()}
-    return str(replace(outer, name=outer.name + f"_{name}" * outer.in_catalog, options=options))
+    if "path" in outer.options:
+        outer = replace(outer, options=outer.options | {"path": f"{outer.options['path']}/{name}"})
+    return str(replace(outer, name=f"{outer.name}_{name}") if outer.in_catalog else outer)

@@ -27,7 +27,7 @@ def socket_text(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def stamped_text(lines: DataFrame) -> DataFrame:
-    """Text for the spool from a stream of ``value`` in one partition, stamped with the wall clock."""
+    """Text for the spool from a stream of ``value`` in one partition, by the wall clock."""
     place = {"received_at": F.current_timestamp(), "file": F.lit(""), "split": F.lit(0)}
     return lines.withColumnRenamed("value", "raw_line").withColumns(place)
 

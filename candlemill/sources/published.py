@@ -76,7 +76,8 @@ class PublishedTable(Table):
         rows = self._folded(narrowed(version.layers, partitions)).select(self.kind.schema.names)
         options = {key: value for key, value in self._target.options.items() if key != "path"}
         if version.layers:
-            self._placed(rows).write.save(folder.path, self._format, None, PARTITION, **options)
+            writer = self._placed(rows).write.partitionBy(PARTITION)
+            writer.save(folder.path, self._format, **options)
         else:
             rows.write.save((folder / f"{PARTITION}={_EMPTY}").path, self._format, **options)
 
@@ -88,7 +89,8 @@ def _files_of(spark: SparkSession, target: External, kind: TableKind) -> tuple[L
             raise ValueError(f"the target {target} needs the option path")
         return Location(spark, target.options["path"]), target.name
     if not spark.catalog.tableExists(target.name):
-        _no_rows(spark, kind).write.saveAsTable(target.name, "parquet", None, PARTITION, **target.options)
+        writer = _no_rows(spark, kind).write.format("parquet").options(**target.options)
+        writer.partitionBy(PARTITION).saveAsTable(target.name)
     described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [target.name]).collect()
     details = {name: value for name, value, _ in described}
     return Location(spark, details["Location"]), details["Provider"]

@@ -40,7 +40,7 @@ class Replay:
         size, cores = int(counts.sum()), spark.sparkContext.defaultParallelism
         parts = max(least_parts, math.ceil(size / (cores * _MOST_LINES_PER_CORE)))
         lines_per_file = max(_LEAST_LINES_PER_FILE, math.ceil(size / (parts * cores)))
-        first_minutes = np.searchsorted(counts.cumsum(), np.arange(1, parts) * size / parts, "right")
+        first_minutes = counts.cumsum().searchsorted(np.arange(1, parts) * size / parts, "right")
         cuts = np.unique(minutes["arrival"].to_numpy()[first_minutes]).tolist() if size else [0.0]
         writer = _with_part(timed, cuts).write.option("maxRecordsPerFile", lines_per_file)
         writer.partitionBy("part").parquet(self._staged.path)

@@ -7,8 +7,8 @@ Parquet has no primary key and cannot be changed in place. So every write goes t
     <table>/data/<layer>/part=2024-03-27/*.parquet
 
 A reader sees one version whole, a write that fails changes nothing, and an upsert costs as much as
-its own rows. All reading, folding and writing is done by Spark. No file is ever removed, so a reader
-may take as long as it likes.
+its own rows. All reading, folding and writing is done by Spark. No file is ever removed, so a
+reader may take as long as it likes.
 """
 
 from collections.abc import Callable, Collection, Iterable
@@ -118,7 +118,9 @@ class Table:
         first, last = (first_day or date.min).isoformat(), (last_day or date.max).isoformat()
         return self.kind.partitioning.between(self.version().partitions, first, last)
 
-    def read(self, partitions: Iterable[str] | None = None, tie_breakers: bool = False) -> DataFrame:
+    def read(
+        self, partitions: Iterable[str] | None = None, tie_breakers: bool = False
+    ) -> DataFrame:
         """The newest version, one row per key. Only the named partitions' files are scanned."""
         layers = self.version().layers
         rows = self._folded(layers if partitions is None else narrowed(layers, partitions))
@@ -250,7 +252,7 @@ class Table:
         return Layer(folder.name, _partitions_on_disk(folder))
 
     def _placed(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
-        """Add the partition. Rebalancing gives a quiet day one file and a busy day what it needs."""
+        """Add the partition. Rebalancing gives a quiet day one file and a busy day several."""
         placed = rows.withColumn(PARTITION, self.kind.partitioning.of_row())
         if rebalance and self.kind.partitioning.has_many_partitions:
             placed = placed.hint("rebalance", PARTITION)
@@ -264,7 +266,7 @@ class Table:
         batch: MicroBatch | None = None,
         notes: dict | None = None,
     ) -> None:
-        """Apply a change to the newest version, unless another writer has replaced the same rows."""
+        """Apply a change to the newest version, unless another writer replaced the same rows."""
         while not (newest := self.version()).holds(batch):
             if not contents(gone) <= contents(newest.layers):
                 raise RuntimeError(f"another job has rewritten {self.root.path}; run this again")

@@ -49,7 +49,8 @@ class Version:
 
 def read_version(root: Location, number: int | None = None) -> Version:
     """The given version of the table at ``root``, by default the newest."""
-    file = (root / "versions").last_match("v*.json") if number is None else version_file(root, number)
+    folder = root / "versions"
+    file = folder.last_match("v*.json") if number is None else version_file(root, number)
     if file is None:
         return Version()
     content = json.loads(file.read_text())
@@ -79,9 +80,12 @@ def narrowed(layers: Iterable[Layer], partitions: Iterable[str]) -> list[Layer]:
 
 def without(layers: list[Layer], gone: list[Layer]) -> list[Layer]:
     """What is left of the layers when the partitions that ``gone`` names are taken from them."""
-    dropped = {layer.folder: layer.partitions for layer in gone}
-    rests = (narrowed([one], set(one.partitions) - set(dropped.get(one.folder, ()))) for one in layers)
-    return [layer for rest in rests for layer in rest]
+    dropped = contents(gone)
+
+    def rest(layer: Layer) -> list[str]:
+        return [name for name in layer.partitions if (layer.folder, name) not in dropped]
+
+    return [replace(layer, partitions=rest(layer)) for layer in layers if rest(layer)]
 
 
 def unsettled(layers: list[Layer]) -> set[str]:

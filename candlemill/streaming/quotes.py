@@ -62,8 +62,9 @@ def closes_for(quotes: DataFrame, last_closes: DataFrame, closes: DataFrame) ->
     """Each symbol's last close, and the older ``closes`` only as far back as a quote needs them."""
     day, own = utc_date("tx_time"), F.col("symbol") == F.col("closed_symbol")
     behind = quotes.join(last_closes, own & (day <= F.col("closed_on")))
-    oldest = behind.agg(F.min(day)).first()[0]
-    return last_closes.union(closes.filter(F.col("replaced_on") >= oldest)) if oldest else last_closes
+    if oldest := behind.agg(F.min(day)).first()[0]:
+        return last_closes.union(closes.filter(F.col("replaced_on") >= oldest))
+    return last_closes
 
 
 def with_changes(quotes: DataFrame, closes: DataFrame) -> DataFrame:

@@ -128,7 +128,9 @@ class _Maker:
         return rows
 
     def day_bars(self) -> list[tuple]:
-        keys = {(self.symbol(), _FIRST_DAY + timedelta(days=self.pick(range(30)))) for _ in range(200)}
+        keys = {
+            (self.symbol(), _FIRST_DAY + timedelta(days=self.pick(range(30)))) for _ in range(200)
+        }
         return [(*key, *(self.price() for _ in range(4))) for key in sorted(keys)]
 
     def notices(self) -> list[tuple]:

@@ -17,13 +17,16 @@ from tests.rows import at, frame, grouped
 
 def trades_by_loop(bars: list[dict], entry_bars: int, exit_bars: int) -> list[tuple]:
     rows = []
-    for symbol, own in grouped(sorted(bars, key=itemgetter("batch_time")), itemgetter("symbol")).items():
+    in_order = sorted(bars, key=itemgetter("batch_time"))
+    for symbol, own in grouped(in_order, itemgetter("symbol")).items():
         fills = []
         for n, (bar, following) in enumerate(zip(own, own[1:])):
             if len(fills) % 2:
                 acts = all(bar["close"] < old["low"] for old in own[max(n - exit_bars, 0) : n])
             else:
-                acts = n >= entry_bars and all(bar["close"] > old["high"] for old in own[n - entry_bars : n])
+                acts = n >= entry_bars and all(
+                    bar["close"] > old["high"] for old in own[n - entry_bars : n]
+                )
             fills += [(following["batch_time"], following["open"])] * acts
         equity = 1.0
         for entry, sale in zip(fills[::2], [*fills[1::2], (None, own[-1]["close"])]):
@@ -46,8 +49,11 @@ def test_positions_are_held_across_slices(spark, entry_bars, exit_bars):
     for symbol in "ABCDEFGH":
         for n in range(60):
             opening, close = (float(source.randint(10, 20)) for _ in range(2))
-            rows.append((symbol, at("10:00") + n * MINUTE, opening, max(opening, close), min(opening, close), close))
+            low, high = sorted((opening, close))
+            rows.append((symbol, at("10:00") + n * MINUTE, opening, high, low, close))
     expected = trades_by_loop([dict(zip(BAR.names, row)) for row in rows], entry_bars, exit_bars)
     assert {exit_time is None for _, _, _, exit_time, _, _ in expected} == {False, True}
-    found = breakout_trades(frame(spark, BAR, rows), entry_bars, exit_bars, Series("batch_time", 7 * MINUTE))
+    found = breakout_trades(
+        frame(spark, BAR, rows), entry_bars, exit_bars, Series("batch_time", 7 * MINUTE)
+    )
     assert_rows(found, expected)

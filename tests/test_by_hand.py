@@ -1,4 +1,4 @@
-"""The analytics on a few rows whose results were worked out by hand, at the edges of their rules."""
+"""The analytics at the edges of their rules, with results that were worked out by hand."""
 
 import math
 from datetime import date
@@ -35,7 +35,9 @@ TODAY = date(2024, 4, 2)
 def minute_bars(spark, *prices: float | tuple) -> DataFrame:
     """Bars a minute apart, each from its four prices or from one for all."""
     fours = (four if isinstance(four, tuple) else (float(four),) * 4 for four in prices)
-    return frame(spark, BAR, [("A", at("10:00") + n * MINUTE, *four) for n, four in enumerate(fours)])
+    return frame(
+        spark, BAR, [("A", at("10:00") + n * MINUTE, *four) for n, four in enumerate(fours)]
+    )
 
 
 def traded(spark, *rows: tuple) -> DataFrame:
@@ -50,7 +52,9 @@ def feed_ticks(spark, *rows: tuple[str, str, float, str]) -> DataFrame:
 
 
 def days(spark, **closes: list[float]) -> DataFrame:
-    rows = ((name, f"2024-04-0{n}", p) for name, own in closes.items() for n, p in enumerate(own, 1))
+    rows = (
+        (name, f"2024-04-0{n}", p) for name, own in closes.items() for n, p in enumerate(own, 1)
+    )
     return returns.trading_days(trades(spark, *rows))
 
 
@@ -66,7 +70,12 @@ def test_bands_begin_with_the_twentieth_bar_and_vanish_on_equal_closes(spark):
 
 def test_averages_start_at_the_first_close_and_take_their_share_of_a_step(spark):
     lines = indicators.macd(minute_bars(spark, 100, 451))
-    expected = {"ema_12": [100, 154], "ema_26": [100, 126], "macd": [0, 28], "macd_signal": [0, 5.6]}
+    expected = {
+        "ema_12": [100, 154],
+        "ema_26": [100, 126],
+        "macd": [0, 28],
+        "macd_signal": [0, 5.6],
+    }
     for name, values in expected.items():
         assert in_order(lines, name) == pytest.approx(values)
 
@@ -79,13 +88,19 @@ def test_strength_and_range_begin_with_the_fifteenth_bar(spark):
 
 
 def test_a_smoothed_candle_opens_midway_in_the_last(spark):
-    found = indicators.heikin_ashi(minute_bars(spark, (10.0, 16.0, 8.0, 14.0), (20.0, 24.0, 20.0, 24.0)))
-    assert_rows(found.drop("symbol", "batch_time"), [(12.0, 16.0, 8.0, 12.0), (12.0, 24.0, 12.0, 22.0)])
+    found = indicators.heikin_ashi(
+        minute_bars(spark, (10.0, 16.0, 8.0, 14.0), (20.0, 24.0, 20.0, 24.0))
+    )
+    assert_rows(
+        found.drop("symbol", "batch_time"), [(12.0, 16.0, 8.0, 12.0), (12.0, 24.0, 12.0, 22.0)]
+    )
 
 
 def test_bars_by_count_skip_unpriced_ticks_and_end_short(spark):
     found = bars_by_tick_count(traded(spark, (1.0,), (NAN,), (3.0,), (2.0,)), size=2)
-    assert_rows(found.select("bar_no", "open", "close", "tick_count"), [(0, 1.0, 3.0, 2), (1, 2.0, 2.0, 1)])
+    assert_rows(
+        found.select("bar_no", "open", "close", "tick_count"), [(0, 1.0, 3.0, 2), (1, 2.0, 2.0, 1)]
+    )
 
 
 def test_a_large_volume_makes_bar_numbers_skip(spark):
@@ -111,14 +126,18 @@ def test_each_fault_of_a_bar_is_named(spark):
         bar("A", "10:00", (3.0, 2.0, 0.0, 1.0), "10:01", "10:00"),
         bar("B", "10:00:01", (NAN, 2.0, 1.0, 1.0), None, "10:00:02"),
     ]
-    of_a = [("A", fault) for fault in ("non_positive", "price_order", "time_order", "outside_minute")]
+    of_a = [
+        ("A", fault) for fault in ("non_positive", "price_order", "time_order", "outside_minute")
+    ]
     of_b = [("B", fault) for fault in ("missing_price", "missing_time", "unaligned")]
     assert_rows(quality.bar_faults(frame(spark, TIMED_BAR, rows)).drop("batch_time"), of_a + of_b)
 
 
 def test_flaws_of_ticks_are_counted_and_gaps_cross_hours(spark):
     rows = [("A", at("09:29"), None, 1), ("A", at("09:30"), NAN, 0), ("A", at("11:30"), 0.0, None)]
-    assert_rows(quality.tick_quality(frame(spark, TICK, rows)), [("A", TODAY, 3, 1, 1, 1, 2, 1, 7200.0)])
+    assert_rows(
+        quality.tick_quality(frame(spark, TICK, rows)), [("A", TODAY, 3, 1, 1, 1, 2, 1, 7200.0)]
+    )
 
 
 def test_history_and_feed_are_compared_and_overlaid(spark):
@@ -159,7 +178,9 @@ def test_movers_and_breadth_of_a_day(spark):
 
 def test_a_symbol_that_is_half_of_the_market_has_a_beta_of_two(spark):
     market = days(spark, A=[1.0, 2.0, 1.0], FLAT=[1.0] * 3, NEW=[1.0])
-    assert_rows(returns.market_lines(market, least_days=2), [("A", 2, 0.0, 2.0), ("FLAT", 2, 0.0, 0.0)])
+    assert_rows(
+        returns.market_lines(market, least_days=2), [("A", 2, 0.0, 2.0), ("FLAT", 2, 0.0, 0.0)]
+    )
 
 
 def test_a_price_stands_until_the_next_tick(spark):
@@ -168,12 +189,21 @@ def test_a_price_stands_until_the_next_tick(spark):
 
 
 def test_a_tick_exactly_on_a_mark_counts_for_it(spark):
-    found = valuation.prices_at_marks(trades(spark, ("A", "16:00", 1.0), ("A", "16:00:00.001", 2.0)))
+    found = valuation.prices_at_marks(
+        trades(spark, ("A", "16:00", 1.0), ("A", "16:00:00.001", 2.0))
+    )
     assert_rows(found.select("mark_time", "price"), [(at("16:00"), 1.0), (at("16:30"), 2.0)])
 
 
 def test_overwrites_and_the_preview_of_a_load(spark):
-    writes = [(1, "A", 1.0), (2, "A", None), (3, "B", NAN), (3, "B", NAN), (4, "B", NAN), (5, "C", 1.0)]
+    writes = [
+        (1, "A", 1.0),
+        (2, "A", None),
+        (3, "B", NAN),
+        (3, "B", NAN),
+        (4, "B", NAN),
+        (5, "C", 1.0),
+    ]
     load = frame(spark, TICK_LOAD, [(*write, at("10:00")) for write in writes])
     described = ticks.describe_overwrites(load).select("symbol", "writes", "conflicting")
     assert_rows(described, [("A", 2, True), ("B", 2, False), ("C", 1, False)])
@@ -204,6 +234,8 @@ def test_splits_count_before_their_day_unless_withdrawn_or_still_ahead(spark):
 
 def test_the_twenty_first_loss_widens_the_tail_to_two(spark):
     closes = [64.0, 32.0, 24.0, *[24.0] * 18, 12.0, 3.0]
-    risk = historical_risk(frame(spark, TRADE, [("A", at("00:00") + n * HOUR, p) for n, p in enumerate(closes)]))
+    risk = historical_risk(
+        frame(spark, TRADE, [("A", at("00:00") + n * HOUR, p) for n, p in enumerate(closes)])
+    )
     assert in_order(risk, "value_at_risk")[19:] == [None, 0.5, 0.5]
     assert in_order(risk, "breached")[19:] == [None, False, True]

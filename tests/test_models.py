@@ -98,7 +98,9 @@ def test_range_forecasts_beat_the_baseline_even_if_many_days_have_a_spike(spark,
 
 def test_ten_training_rows_are_enough_to_learn_that_ranges_alternate(spark):
     mondays = [("A", date(2024, 1, 1) + timedelta(weeks=n), (0.01, 0.09)[n % 2]) for n in range(17)]
-    scored = forecast_ranges(frame(spark, schema_of(symbol=TEXT, trade_date=DATE, log_range=DOUBLE), mondays))
+    scored = forecast_ranges(
+        frame(spark, schema_of(symbol=TEXT, trade_date=DATE, log_range=DOUBLE), mondays)
+    )
     assert scored.rows.count() == 2
     assert scored.model_error < 0.001
 
@@ -154,7 +156,9 @@ def test_factors_of_more_days_and_symbols_than_one_pass_tries(spark):
     day, symbol = np.indices(returns.shape).reshape(2, -1)
     cells = {"trade_date": day.astype("datetime64[D]"), "day_return": returns.ravel()}
     days = spark.createDataFrame(pa.table({"symbol": (symbol + 100).astype(str)} | cells))
-    found = principal_factors(days).toArrow().sort_by([("factor", "ascending"), ("symbol", "ascending")])
+    found = principal_factors(days).toArrow().sort_by(
+        [("factor", "ascending"), ("symbol", "ascending")]
+    )
     exact = np.linalg.svd(returns - returns.mean(axis=0), full_matrices=False)[2][:3]
     np.testing.assert_allclose(np.abs(found["loading"]), np.abs(exact.ravel()), atol=1e-6)
 

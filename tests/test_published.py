@@ -22,7 +22,9 @@ from tests.rows import HandFeed, at, bar, frame, trades
 
 def test_names_of_outside_data_carry_their_options():
     text = "format:orc?path=/a%26b&compression=zstd"
-    assert External.parse(text) == External("format", "orc", {"path": "/a&b", "compression": "zstd"})
+    assert External.parse(text) == External(
+        "format", "orc", {"path": "/a&b", "compression": "zstd"}
+    )
     assert member(text, "day") == "format:orc?path=/a%26b/day&compression=zstd"
     assert member("table:market.bars", "day") == "table:market.bars_day"
     assert External.parse("hdfs:///table:x") is None
@@ -32,7 +34,9 @@ def test_batch_bars_go_from_orc_to_files_that_need_neither_spark_nor_the_library
     trades(spark, ("A", "10:00", 1.0), ("A", "11:00", 2.0)).write.orc(paths.ticks)
     target = f"format:parquet?path={paths.bars}"
     build_bar_tables(spark, source=trades(spark, ("OLD", "2020-01-01", 1.0)), target=target)
-    build_bar_tables(spark, source=f"format:orc?path={paths.ticks}", target=target, mode="overwrite")
+    build_bar_tables(
+        spark, source=f"format:orc?path={paths.ticks}", target=target, mode="overwrite"
+    )
     days = ds.dataset(f"{paths.bars}/day").to_table()
     assert days.column_names == BAR.names
     assert_table_rows(days, [("A", at("00:00"), 1.0, 2.0, 1.0, 2.0)])
@@ -42,7 +46,9 @@ def test_a_stream_keeps_a_catalog_table_current(spark, feed, paths):
     feed.deliver(("10:00:31", "A", 5, "10:00:30"))
     feed.deliver(("10:00:32", "A", 8, "10:00:10"), ("10:00:32", "B", 1, "2024-04-01 10:00"))
     feed.run(start_merge_job, bars="table:merged", **paths("archive", "quarantine", "checkpoint"))
-    assert_rows(spark.sql("SELECT symbol, open, close FROM merged"), [("A", 8.0, 5.0), ("B", 1.0, 1.0)])
+    assert_rows(
+        spark.sql("SELECT symbol, open, close FROM merged"), [("A", 8.0, 5.0), ("B", 1.0, 1.0)]
+    )
 
 
 def test_publishing_ends_in_the_same_rows_after_a_crash(spark, tmp_path, paths, crashes):
@@ -76,7 +82,9 @@ def test_a_look_up_opens_only_its_days_and_excludes_its_end(spark, paths):
     moments = ["2024-04-01 23:59", "00:00", "12:00", "2024-04-04 00:00"]
     ticks = trades(spark, *((symbol, moment, 1.0) for symbol in "Aa" for moment in moments))
     Table(spark, paths.ticks, catalog.TICKS).upsert(ticks.to(TICK))
-    morning = read_table(spark, table=paths.ticks, symbols=["A"], start=at("00:00"), end=at("12:00"))
+    morning = read_table(
+        spark, table=paths.ticks, symbols=["A"], start=at("00:00"), end=at("12:00")
+    )
     assert_rows(morning.select("symbol", "tx_time"), [("A", at("00:00"))])
     assert all("2024-04-02" in file for file in morning.inputFiles())
     assert read_table(spark, table=paths.ticks, start=at("12:00")).count() == 4

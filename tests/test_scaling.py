@@ -58,7 +58,9 @@ def test_a_line_is_matched_once_and_never_shuffled(spark, sample_dir):
 
 
 def test_a_preview_scans_only_the_days_of_its_load(spark, sample_dir):
-    load = frame(spark, TICK_LOAD, [(1, "A", 1.0, at("2024-02-06")), (2, "A", 1.0, at("2024-03-06"))])
+    load = frame(
+        spark, TICK_LOAD, [(1, "A", 1.0, at("2024-02-06")), (2, "A", 1.0, at("2024-03-06"))]
+    )
     preview = preview_load(spark, source=load, ticks=input_path(sample_dir, "ticks"))
     with session_setting(spark, "spark.sql.maxMetadataStringLength", 1_000):
         pushed = plan_of(preview).partition("PushedFilters")[2]

@@ -130,7 +130,9 @@ def test_a_tick_whose_bar_is_forgotten_is_counted_and_still_merged(spark, feed,
 
 def test_a_tick_whose_bar_is_already_published_is_reported(feed, paths, caplog):
     deliver_a_straggler(feed)
-    job = stateful.start_closed_bars_job(feed.stream, **paths("bars", "checkpoint"), interval=CATCH_UP)
+    job = stateful.start_closed_bars_job(
+        feed.stream, **paths("bars", "checkpoint"), interval=CATCH_UP
+    )
     assert await_jobs(job) == 1
     assert "dropped 1 rows" in caplog.text
 
@@ -144,7 +146,9 @@ def test_a_tick_whose_bar_is_already_published_is_reported(feed, paths, caplog):
         (metrics.start_throughput_job, ["metrics"], {}, 3),
     ],
 )
-def test_arrivals_before_1970_count_like_any_other(spark, feed, paths, start, tables, options, rows):
+def test_arrivals_before_1970_count_like_any_other(
+    spark, feed, paths, start, tables, options, rows
+):
     for moment in ("1969-07-20 18:00", "1969-07-20 19:00", "1969-07-20 20:00"):
         feed.deliver((moment, "A", 1, moment))
     feed.run(start, **paths(*tables, "checkpoint"), **options)
@@ -172,7 +176,9 @@ def test_late_ticks_are_set_aside_once_and_repair_the_live_bars(spark, feed, pat
     crashes.after_write_shows(paths.late)
     run_into_crash(feed, intake.start_late_tick_job, **paths("late", "checkpoint"))
     feed.run(intake.start_late_tick_job, **paths("late", "checkpoint"))
-    feed.run(stateful.start_state_job, **paths("bars", "archive", "quarantine"), checkpoint=paths.own)
+    feed.run(
+        stateful.start_state_job, **paths("bars", "archive", "quarantine"), checkpoint=paths.own
+    )
 
     repaired = repair_late_ticks(spark, **paths("late", "bars"))
     changes = [("A", 1, "update"), ("C", 1, "insert")]

@@ -113,7 +113,9 @@ def test_only_one_of_many_racing_writers_gets_a_file(spark, paths):
     file = Location(spark, paths.folder) / "contested"
     with ThreadPoolExecutor(8) as pool:
         attempts = {str(n): pool.submit(file.publish_text, str(n)) for n in range(8)}
-    assert [text for text, attempt in attempts.items() if not attempt.exception()] == [file.read_text()]
+    assert [
+        text for text, attempt in attempts.items() if not attempt.exception()
+    ] == [file.read_text()]
     assert Location(spark, paths.folder).names() == ["contested"]
 
 
