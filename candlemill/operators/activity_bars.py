@@ -7,16 +7,17 @@ from candlemill.functions.periods import floor_div
 from candlemill.functions.prices import is_finite
 from candlemill.operators.bars import tick_count, timed_ohlc
 from candlemill.operators.series import TICK_SERIES, Series, total_before
+from candlemill.schemas import TRADE
 
 
 def bars_by_tick_count(ticks: DataFrame, size: int = 50, series: Series = TICK_SERIES) -> DataFrame:
     """Bars of ``size`` priced ticks each, numbered from zero; a symbol's last may be shorter."""
-    return _bars_by_amount(ticks, F.lit(1), size, tick_count(), series)
+    return _bars_by_amount(ticks.select(TRADE.names), F.lit(1), size, tick_count(), series)
 
 
 def bars_by_volume(ticks: DataFrame, size: int = 10_000, series: Series = TICK_SERIES) -> DataFrame:
     """Bars of about ``size`` units. Ticks aren't split, so a large one makes numbers skip."""
-    traded = ticks.filter(F.col("volume") > 0)
+    traded = ticks.filter(F.col("volume") > 0).select(*TRADE.names, "volume")
     return _bars_by_amount(traded, F.col("volume"), size, F.sum("volume").alias("volume"), series)
 
 

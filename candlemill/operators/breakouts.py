@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.series import BAR_SERIES, Series, previous, so_far
 from candlemill.schemas import BAR_KEY
-from candlemill.sources.scratch import materialize
 
 
 def breakout_trades(
@@ -39,9 +38,8 @@ def breakout_trades(
     buys = F.when(sells, False).when(F.col("close") > F.col("ceiling"), True).alias("buys")
     around = series.look_around(bars, max(entry_bars, exit_bars), 1, surroundings)
     signals = around.select(*BAR_KEY, buys, "fill_time", "fill_price").filter(F.isnotnull("buys"))
-    fills = series.look_back(materialize(signals, "signals"), held=previous("buys")).filter(
-        F.col("buys") != F.coalesce("held", F.lit(False))
-    )
+    changes = F.col("buys") != F.coalesce("held", F.lit(False))
+    fills = series.look_back(signals, held=previous("buys")).filter(changes)
 
     in_order = Window.partitionBy("symbol").orderBy("batch_time")
     entries = {"entry_time": F.col("fill_time"), "entry_price": F.col("fill_price")}

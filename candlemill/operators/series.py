@@ -115,6 +115,15 @@ class Series:
         ticks = F.collect_list(F.struct(self.time, *values)).alias("ticks")
         return self.sliced(rows).groupBy(SLICE, *self.keys).agg(ticks)
 
+    def shuffled(self, rows: DataFrame) -> DataFrame:
+        """``sliced``, with each slice in one task by a shuffle that all uses of the result share.
+
+        Spark would shuffle once for every set of columns in use, so they travel wrapped together.
+        """
+        values = F.struct(*(name for name in rows.columns if name not in self.slice_key))
+        wrapped = self.sliced(rows).select(*self.slice_key, F.array(values).alias("values"))
+        return wrapped.repartition(*self.slice_key).select(*self.slice_key, F.inline("values"))
+
     def in_slice_order(self, sliced: DataFrame) -> DataFrame:
         """Each slice's rows together and in order, the first marked by ``starts_slice``.
 
@@ -124,8 +133,8 @@ class Series:
         return marked.sortWithinPartitions(*self.slice_key, self.time)
 
     def look_back(self, rows: DataFrame, **lookbacks: Lookback) -> DataFrame:
-        """Slice the rows and add one column per lookback. The rows are shuffled once."""
-        sliced = self.sliced(rows)
+        """Slice the rows and add one column per lookback. They are read and shuffled once."""
+        sliced = self.shuffled(rows)
         earlier_rows, earlier_slices = earlier(self.within_slice), earlier(self.across_slices)
         summaries, carried, own, combined = [], {}, {}, {}
         for name, lookback in lookbacks.items():

@@ -8,7 +8,7 @@ from candlemill.jobs.tick_store import preview_load
 from candlemill.operators.bars import build_bars
 from candlemill.operators.spikes import despike
 from candlemill.operators.ticks import clamped_level
-from candlemill.plans import bars, feed, market, stored_bars, ticks
+from candlemill.plans import bars, feed, indicators, market, stored_bars, ticks
 from candlemill.plans.registry import all_plans
 from candlemill.schemas import TICK_LOAD, TRADE
 from candlemill.session import session_setting
@@ -36,6 +36,21 @@ def test_both_passes_over_a_history_share_one_scan_and_shuffle(spark, awkward_di
     assert executed.count("FileScan") == 1
 
 
+@pytest.mark.parametrize(
+    "build",
+    [
+        bars.tick_count_bars,
+        bars.equal_volume_bars,
+        indicators.ema_macd,
+        indicators.heikin_ashi_bars,
+    ],
+)
+def test_looking_back_scans_its_input_once(spark, awkward_dir, build):
+    rows = build(spark, awkward_dir)
+    rows.toArrow()
+    assert plan_of(rows).partition("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_bars_read_three_columns_and_are_reduced_before_their_one_shuffle(spark, sample_dir):
     plan = plan_of(build_bars(read_input(spark, sample_dir, "ticks"), "minute"))
     assert "ReadSchema: struct<symbol:string,tx_time:timestamp,price:double>" in plan
