@@ -88,10 +88,10 @@ def fit_languages(
 ) -> ByteNetwork:
     """Train on a bounded sample of ``(text, lang)`` rows.
 
-    The sample has up to ``rows_per_language`` rows of each language and ``most_rows`` in all,
-    shared evenly. Hashes of the texts pick the rows and an excerpt of each, so the model doesn't
-    depend on the partitioning. Rows without a language or a letter are ignored; if none is left,
-    the model finds every text undetermined.
+    The sample has up to ``rows_per_language`` distinct texts of each language and ``most_rows`` in
+    all, shared evenly. Hashes of the texts pick the rows and an excerpt of each, so the model
+    doesn't depend on the partitioning. Rows without a language or a letter are ignored; if none is
+    left, the model finds every text undetermined.
     """
     sample = _sample(labelled, rows_per_language, most_rows, seed)
     languages, truth = np.unique(sample["lang"].to_numpy(), return_inverse=True)
@@ -145,12 +145,23 @@ def _windows(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> np.ndarra
 
 
 def _sample(labelled: DataFrame, per_language: int, most_rows: int, seed: int) -> pa.Table:
-    usable = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    usable = usable.filter(F.col("lang").isNotNull() & _has_letter())
+    named = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    named = named.filter(F.isnotnull("lang"))
+    lots = named.withColumn("lot", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1))
+    # Large languages are thinned in the scan, to about twice the rows that they need.
+    largest = F.broadcast(named.groupBy("lang").count().orderBy(F.desc("count")).limit(most_rows))
+    is_drawn = F.col("lot") / 2.0**63 * F.coalesce("count", F.lit(0)) <= 2 * per_language
     room = F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0))
     excerpt = F.substring("text", F.pmod("lot", room + 1).cast("int") + 1, _EXCERPT_CHARS)
-    drawn = usable.withColumn("lot", F.xxhash64(F.lit(seed), "text")).withColumn("text", excerpt)
-    # Spark applies this limit in every task before the shuffle, so no language is a hot key.
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text"))
-    chosen = drawn.withColumn("place", place).filter(F.col("place") <= per_language)
-    return chosen.orderBy("place", "lang").limit(most_rows).toArrow()
+    return (
+        lots.join(largest, "lang", "left")
+        .filter(is_drawn & _has_letter())
+        .select("lang", "lot", excerpt.alias("text"))
+        .distinct()
+        .withColumn("place", place)
+        .filter(F.col("place") <= per_language)
+        .orderBy("place", "lang")
+        .limit(most_rows)
+        .toArrow()
+    )

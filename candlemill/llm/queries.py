@@ -21,16 +21,24 @@ from candlemill.llm.quality_rules import MEASURES, apply_rules
 from candlemill.llm.repeats import remove_repeats
 from candlemill.llm.search import top_k
 from candlemill.llm.word_cache import tokenizer_path
+from candlemill.sources.files import Location
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 LEAST_QUALITY = 0.3
 
+_MEGABYTES_PER_ROW_GROUP = 128
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The given columns of a table in a data folder, or all of them."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns or "*")
+    table = Location(spark, f"{data_dir}/{name}.parquet")
+    rows = spark.read.parquet(table.path).select(*columns or "*")
+    # A small file is a single row group, which would leave all the work to one core.
+    megabytes = table.size() >> 20 if table.is_file() else 0
+    tasks = min(megabytes, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if 1 < megabytes <= _MEGABYTES_PER_ROW_GROUP else rows
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
