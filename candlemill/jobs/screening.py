@@ -12,8 +12,8 @@ from candlemill.operators.spikes import despike
 from candlemill.schemas import FEED_LINE, TRADE
 from candlemill.sources import catalog
 from candlemill.sources.catalog import Source, read_source
+from candlemill.sources.published import table_at
 from candlemill.sources.scratch import materialize
-from candlemill.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +22,7 @@ def quarantine_lines(
     spark: SparkSession, *, lines: Source, quarantine: str, feed_format: FeedFormat = MILLIS
 ) -> dict[str, int]:
     """Add a recorded feed's invalid lines to the quarantine table; returns the count per reason."""
-    table = Table(spark, quarantine, catalog.QUARANTINE)
+    table = table_at(spark, quarantine, catalog.QUARANTINE)
     parsed = parse_lines(read_source(spark, lines, FEED_LINE), feed_format)
     added = table.read_layer(table.upsert(rejected_lines(parsed)))
     counts = dict(sorted(added.groupBy("reason").count().collect()))
@@ -35,5 +35,5 @@ def despike_ticks(
 ) -> DataFrame:
     """Write the ticks that look mistyped to the table at ``spikes``; returns bars without them."""
     bars = materialize(despike(read_source(spark, ticks, TRADE), period), "despiked")
-    Table(spark, spikes, catalog.SPIKES).overwrite(bars.select("symbol", F.inline("spikes")))
+    table_at(spark, spikes, catalog.SPIKES).overwrite(bars.select("symbol", F.inline("spikes")))
     return bars.drop("spikes")

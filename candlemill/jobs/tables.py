@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.sources.catalog import KINDS, Source, open_table, read_source, time_of
-from candlemill.sources.published import table_at
+from candlemill.sources.published import table_at, table_path
 
 
 def create_table(spark: SparkSession, *, table: str, kind: str, adopt: str | None = None) -> None:
@@ -49,5 +49,5 @@ def compact_table(spark: SparkSession, *, table: str) -> dict[str, list[str]]:
     that the newest version doesn't need. They aren't removed: readers and writers may still be at
     them.
     """
-    handle = open_table(spark, table)
+    handle = open_table(spark, table_path(spark, table))
     return {"compacted": handle.compact(), "unused_folders": handle.unused_folders()}

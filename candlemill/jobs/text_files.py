@@ -12,7 +12,7 @@ from candlemill.session import cached, run_together
 from candlemill.sources import catalog
 from candlemill.sources.catalog import Source, read_source
 from candlemill.sources.exports import export_csv, publish_export
-from candlemill.sources.table import Table
+from candlemill.sources.published import table_at
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +50,8 @@ def restore_bars(spark: SparkSession, *, lines: Source, bars: str, rejects: str)
     The last valid line of each key wins. Headers are skipped wherever they stand, and other
     invalid lines go to the table at ``rejects`` with their number and a reason.
     """
-    table = Table(spark, bars, catalog.MINUTE_BARS)
-    damaged = Table(spark, rejects, catalog.DAMAGED_CSV_LINES)
+    table = table_at(spark, bars, catalog.MINUTE_BARS)
+    damaged = table_at(spark, rejects, catalog.DAMAGED_CSV_LINES)
     is_damaged = F.isnotnull("reason")
     parsed = parse_bar_lines(read_source(spark, lines, BAR_CSV_LINE))
     with cached(parsed.withColumn("raw_line", F.when(is_damaged, F.col("raw_line")))) as checked:

@@ -16,6 +16,7 @@ from candlemill.schemas import TICK, TICK_KEY, TICK_LOAD, TRADE
 from candlemill.session import run_together
 from candlemill.sources import catalog
 from candlemill.sources.catalog import Source, read_source
+from candlemill.sources.published import table_at
 from candlemill.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -61,7 +62,7 @@ def load_ticks(spark: SparkSession, *, source: Source, target: str, rejects: str
     they have counted. The load becomes visible as a whole, and loading twice equals loading once.
     """
     started = time.perf_counter()
-    table = Table(spark, target, catalog.TICKS).create()
+    table = table_at(spark, target, catalog.TICKS).create()
     records = read_source(spark, source, TICK_LOAD)
     horizon = _horizon(table)
     retired = utc_date("tx_time") < F.lit(horizon) if horizon else F.lit(False)
@@ -71,7 +72,7 @@ def load_ticks(spark: SparkSession, *, source: Source, target: str, rejects: str
     written, rejected = run_together(
         spark,
         lambda: _upsert_and_count(table, fit),
-        lambda: _upsert_and_count(Table(spark, rejects, catalog.REJECTED_LOADS), unfit),
+        lambda: _upsert_and_count(table_at(spark, rejects, catalog.REJECTED_LOADS), unfit),
     )
     seconds = time.perf_counter() - started
     report = LoadReport(written, rejected, round(seconds, 3), round(written / seconds, 1))
@@ -87,8 +88,8 @@ def settle_archive(
     The feed's price wins, and a stored tick keeps its other columns. ``since`` leaves out earlier
     days, and those that are retired stay in the archive alone. Settling twice equals settling once.
     """
-    archived = Table(spark, archive, catalog.TICK_ARCHIVE).require()
-    table = Table(spark, ticks, catalog.TICKS)
+    archived = table_at(spark, archive, catalog.TICK_ARCHIVE).require()
+    table = table_at(spark, ticks, catalog.TICKS)
     first_day = max(filter(None, (since, _horizon(table))), default=None)
     return _upsert_and_count(table, archived.read(archived.partitions_between(first_day)).to(TICK))
 
@@ -101,8 +102,8 @@ def retire_ticks(
     The newest day and the ``keep_days`` before it stay. The table notes how far it is retired, so
     that loads and settlements cannot bring a counted tick back. Returns the retired days.
     """
-    tick_table = Table(spark, ticks, catalog.TICKS).require()
-    bar_table = Table(spark, archive, catalog.COUNTED_BARS).create()
+    tick_table = table_at(spark, ticks, catalog.TICKS).require()
+    bar_table = table_at(spark, archive, catalog.COUNTED_BARS).create()
     stored = tick_table.version()
     retirement = stored.notes.get(_RETIREMENTS_NOTE, 0) + 1
     this_run = {"ticks": tick_table.root.absolute(), "retirement": retirement}

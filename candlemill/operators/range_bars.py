@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from candlemill.functions.periods import floor_div
 from candlemill.functions.prices import is_positive
@@ -34,6 +35,7 @@ _BAR = schema_of(bar_no=LONG, open=DOUBLE, high=DOUBLE, low=DOUBLE)
 _NO_BAR = (math.nan, -math.inf, math.inf)
 
 _SLICE = schema_of(symbol=TEXT, **{SLICE: TIME})
+_OUTGOING = schema_of(_SLICE, _BAR)
 # A record is six packed doubles: the slice's high and low up to it, the number of bars that close
 # from it on, and the open, high and low of the bar then left open.
 _RECORDS = f"symbol string, {SLICE} timestamp, size long, records binary"
@@ -90,7 +92,7 @@ def _relay(records: DataFrame, series: Series, percent: float, leg_records: int)
             leg = leg.join(handed_over, "symbol", "left")
         started = leg.withColumn("bar", _or_none(F.col("bar") if run else F.lit(None)))
         walked = started.groupBy("symbol").applyInArrow(
-            lambda rows: _run_leg(rows.sort_by(SLICE), percent), schema_of(_SLICE, _BAR)
+            lambda rows: _run_leg(rows.sort_by(SLICE), percent), _OUTGOING
         )
         run.append(materialize(walked, "leg"))
     return reduce(DataFrame.union, run)
@@ -218,7 +220,7 @@ def _run_leg(slices: pa.Table, percent: float) -> pa.Table:
         bar_no += int(closed)
         found.append((bar_no, *bar))
     columns = [*slices.select(_SLICE.names).columns, *map(pa.array, zip(*found))]
-    return pa.table(columns, names=[*_SLICE.names, *_BAR.names])
+    return pa.table(columns, schema=to_arrow_schema(_OUTGOING))
 
 
 def _pieces_of_bars(batches: Iterable[pa.RecordBatch], percent: float) -> Iterator[pa.RecordBatch]:

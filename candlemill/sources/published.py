@@ -23,12 +23,21 @@ def table_at(spark: SparkSession, target: str, kind: TableKind) -> Table:
     return PublishedTable(spark, outer, kind) if outer else Table(spark, target, kind)
 
 
+def table_path(spark: SparkSession, target: str) -> str:
+    """Where the ``Table`` of an existing target lies."""
+    outer = External.parse(target)
+    return (_files_of(spark, outer)[0].sidecar() / "table").path if outer else target
+
+
 class PublishedTable(Table):
     """A table with a plain copy at ``target``, which must be new or published by this library."""
 
     def __init__(self, spark: SparkSession, target: External, kind: TableKind) -> None:
         self._target = target
-        self._folder, self._format = _files_of(spark, target, kind)
+        if target.in_catalog and not spark.catalog.tableExists(target.name):
+            writer = _no_rows(spark, kind).write.format("parquet").options(**target.options)
+            writer.partitionBy(PARTITION).saveAsTable(target.name)
+        self._folder, self._format = _files_of(spark, target)
         self._sidecar = self._folder.sidecar()
         self._written_here: set[str] = set()
         super().__init__(spark, (self._sidecar / "table").path, kind)
@@ -82,15 +91,12 @@ class PublishedTable(Table):
             rows.write.save((folder / f"{PARTITION}={_EMPTY}").path, self._format, **options)
 
 
-def _files_of(spark: SparkSession, target: External, kind: TableKind) -> tuple[Location, str]:
-    """A target's folder and format. A missing catalog table is created."""
+def _files_of(spark: SparkSession, target: External) -> tuple[Location, str]:
+    """A target's folder and format."""
     if not target.in_catalog:
         if "path" not in target.options:
             raise ValueError(f"the target {target} needs the option path")
         return Location(spark, target.options["path"]), target.name
-    if not spark.catalog.tableExists(target.name):
-        writer = _no_rows(spark, kind).write.format("parquet").options(**target.options)
-        writer.partitionBy(PARTITION).saveAsTable(target.name)
     described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [target.name]).collect()
     details = {name: value for name, value, _ in described}
     return Location(spark, details["Location"]), details["Provider"]

@@ -236,8 +236,8 @@ class Table:
             return None
         added = None
         if rows is not None:
-            # A micro-batch spans few partitions, and is written as it lies.
-            layer = self._write_layer(rows, version.number + 1, rebalance=batch is None)
+            # Rows that repeat keys are raw input, which is in order of time already.
+            layer = self._write_layer(rows, version.number + 1, rebalance=not repeats_keys)
             added = replace(layer, repeats_keys=repeats_keys)
         self._commit(narrowed(version.layers, dropped), [added] if added else [], batch, notes)
         return added
@@ -254,7 +254,9 @@ class Table:
     def _placed(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Add the partition. Rebalancing gives a quiet day one file and a busy day several."""
         placed = rows.withColumn(PARTITION, self.kind.partitioning.of_row())
-        if rebalance and self.kind.partitioning.has_many_partitions:
+        # Without adaptive execution, as in stateful streams, a whole day would go to one task.
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        if rebalance and adaptive and self.kind.partitioning.has_many_partitions:
             placed = placed.hint("rebalance", PARTITION)
             placed = placed.sortWithinPartitions(PARTITION, *self.kind.key)
         return placed

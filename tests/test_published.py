@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from candlemill.jobs.bar_tables import build_bar_tables
-from candlemill.jobs.tables import read_table
+from candlemill.jobs.tables import compact_table, read_table
 from candlemill.schemas import BAR, PARTIAL_BAR, TICK, TIMED_BAR
 from candlemill.sources import catalog
 from candlemill.sources.external import External, member
@@ -46,6 +46,7 @@ def test_a_stream_keeps_a_catalog_table_current(spark, feed, paths):
     feed.deliver(("10:00:31", "A", 5, "10:00:30"))
     feed.deliver(("10:00:32", "A", 8, "10:00:10"), ("10:00:32", "B", 1, "2024-04-01 10:00"))
     feed.run(start_merge_job, bars="table:merged", **paths("archive", "quarantine", "checkpoint"))
+    assert compact_table(spark, table="table:merged")["compacted"] == ["2024-04-02"]
     assert_rows(
         spark.sql("SELECT symbol, open, close FROM merged"), [("A", 8.0, 5.0), ("B", 1.0, 1.0)]
     )
