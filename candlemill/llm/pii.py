@@ -146,7 +146,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     A span has a ``kind``, ``start`` and exclusive ``end`` in code points, and ``base``, which is
     true for a match of ``PATTERNS``. The tagger's spans are added unless such a match contains
-    them. Spans are sorted by start, then in the order of ``PATTERNS``, the tagger's last. A null or
+    them. Spans are sorted by start, then by kind as in ``PATTERNS``, other kinds last. A null or
     empty text has none.
     """
 
@@ -177,7 +177,11 @@ def _all_spans(texts: Texts, tagger: Tagger) -> list[list[Span]]:
         found[at] += _pattern_spans(texts[at].decode())
     for at, span in tagger.spans(texts):
         found[at].append(span)
-    return [_without_echoes(sorted(spans, key=lambda span: span.start)) for spans in found]
+    return [sorted(_without_echoes(spans), key=_place) for spans in found]
+
+
+def _place(span: Span) -> tuple[int, int]:
+    return span.start, [*PATTERNS, span.kind].index(span.kind)
 
 
 def _pattern_spans(text: str) -> Iterator[Span]:
@@ -188,6 +192,7 @@ def _pattern_spans(text: str) -> Iterator[Span]:
 
 def _without_echoes(spans: list[Span]) -> list[Span]:
     """Drop the tagger's spans that lie within a pattern's."""
+    spans = sorted(spans, key=lambda span: (span.start, not span.base))
     reaches = accumulate((span.end if span.base else 0 for span in spans), max)
     return [span for span, reach in zip(spans, reaches) if span.base or span.end > reach]
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import zlib
+from concurrent.futures import wait
 from pathlib import Path
 
 import duckdb
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from candlemill.llm import queries
+from candlemill.llm.workspace import Workspace
 from tests.compare import assert_rows, assert_same_table, plan_of
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents
@@ -37,7 +39,11 @@ def empty_runs(spark, run_ahead, corpus_dir, tmp_path_factory) -> dict:
     folder = tmp_path_factory.mktemp("empty-corpus")
     for name in ("documents.parquet", "labels.parquet", "embeddings.parquet"):
         pq.write_table(pq.read_table(f"{corpus_dir}/{name}").slice(0, 0), folder / name)
-    return run_ahead("query", lambda query: query(spark, str(folder)).collect())
+    # The runs overlap, so an outer workspace has to restore the session's settings after them all.
+    with Workspace(spark):
+        runs = run_ahead("query", lambda query: query(spark, str(folder)).collect())
+        wait(runs.values())
+    return runs
 
 
 def library(name: str) -> Tokenizer:
