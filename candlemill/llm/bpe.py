@@ -54,11 +54,15 @@ class Encoder:
             self._origin[vocabulary[first + second]] = (rank, left, right)
         self._compatible: dict[int, bool] = {}
 
+        # A match is a token, its length, and the match of the longest token that it begins with.
         self._automaton = ahocorasick.Automaton()
         reachable = self._reachable_tokens(vocabulary)
-        for symbols, token in vocabulary.items():
-            if token in reachable:
-                self._automaton.add_word(symbols, (token, len(symbols)))
+        for symbols in sorted(vocabulary, key=len):
+            if vocabulary[symbols] in reachable:
+                prefixes = (symbols[:-cut] for cut in range(1, len(symbols)))
+                known = (self._automaton.get(prefix, None) for prefix in prefixes)
+                shorter = next(filter(None, known), None)
+                self._automaton.add_word(symbols, (vocabulary[symbols], len(symbols), shorter))
         self._automaton.make_automaton()
 
         self._splitter = ByteLevel(add_prefix_space=False, use_regex=True)
@@ -79,16 +83,16 @@ class Encoder:
 
     def _backtrack(self, symbols: str) -> list[int]:
         # Matches come by rising end, so the last of each start is its longest.
-        untried = [[] for _ in symbols]
+        untried = [None] * len(symbols)
         for end, match in self._automaton.iter(symbols):
-            untried[end + 1 - match[1]].append(match)
+            untried[end + 1 - match[1]] = match
         tokens, starts, at, size = [], [], 0, len(symbols)
         while at < size:
             if not untried[at]:
                 tokens.pop()
                 at = starts.pop()
                 continue
-            token, length = untried[at].pop()
+            token, length, untried[at] = untried[at]
             if not tokens or self._are_compatible(tokens[-1], token):
                 tokens.append(token)
                 starts.append(at)

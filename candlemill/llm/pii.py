@@ -24,6 +24,7 @@ from candlemill.llm.learning import descend, sum_into_rows
 from candlemill.llm.word_shapes import Tokens
 
 _CONTEXT = (-2, -1, 0, 1, 2)
+_TOKENS_PER_CUT = 1024
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_()})
 
 
@@ -92,7 +93,8 @@ class Tagger:
         """The spans on the best paths in order, each with the number of its text."""
         tokens = Tokens.of(texts)
         scores = self.emissions([*map(tokens.types_at, _CONTEXT)], *self.feature_numbers(tokens))
-        labels = Chains(tokens.line_lengths).viterbi(scores, self.transitions.astype(np.float32))
+        chains = Chains(_cut_long_lines(tokens.line_lengths, scores))
+        labels = chains.viterbi(scores, self.transitions.astype(np.float32))
 
         continues = np.zeros(len(labels) + 1, bool)
         continues[1:-1] = labels[1:] == (labels[:-1] + 1) // 2 * 2
@@ -169,6 +171,19 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return add_text_columns(docs, mask, "text string")
 
 
+def _cut_long_lines(lengths: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Cut every ``_TOKENS_PER_CUT`` tokens of a line where they are most clearly outside a span.
+
+    The parts are then decoded side by side, instead of one token at a time.
+    """
+    cuts, long = [bounds_of(lengths)], lengths > _TOKENS_PER_CUT
+    for start, blocks in zip(cuts[0][:-1][long], lengths[long] // _TOKENS_PER_CUT):
+        own = scores[start : start + blocks * _TOKENS_PER_CUT]
+        margins = (own[:, 0] - own[:, 1:].max(axis=1, initial=-np.inf)).reshape(blocks, -1)
+        cuts.append(start + np.arange(blocks) * _TOKENS_PER_CUT + margins.argmax(axis=1))
+    return np.diff(np.unique(np.concatenate(cuts)))
+
+
 def _all_spans(texts: Texts, tagger: Tagger) -> list[list[Span]]:
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     # Every pattern needs a digit or an at sign.

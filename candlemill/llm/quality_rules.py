@@ -114,7 +114,7 @@ def _measured(docs: DataFrame) -> DataFrame:
         values = [
             F.size(words),
             F.length(F.array_join(words, "")),
-            _occurrences(text, "[#*$%&|<>]"),
+            F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[#*$%&|<>]+", "")),
             let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
             _repeated_words(words),
         ]

@@ -5,12 +5,14 @@ the string's encoding. A small p-value thus says "not random".
 """
 
 import math
+import re
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candlemill.llm.expressions import count_if, let, total
+from candlemill.llm.expressions import let, total
 
 # The alphabets of RFC 4648 and base 62, each in the order of its values, the smallest first.
 ALPHABETS = {
@@ -21,7 +23,8 @@ ALPHABETS = {
     "base64": ascii_uppercase + ascii_lowercase + digits + "+/",
     "base64url": ascii_uppercase + ascii_lowercase + digits + "-_",
 }
-_CLASSES = ("[A-Z]", "[a-z]", "[0-9]", "[-_+/]")
+_CLASSES = [ascii_uppercase, ascii_lowercase, digits, "-_+/"]
+_FIRST_CODE = 48
 
 
 def encoding_of(token: Column) -> Column:
@@ -30,63 +33,82 @@ def encoding_of(token: Column) -> Column:
     A token of only letters or only digits counts as base 62: words and numbers fit the small
     alphabets by accident, and are then plainly not uniform.
     """
-    fits = (F.when(F.btrim(token, F.lit(own)) == "", name) for name, own in ALPHABETS.items())
+    patterns = {name: f"^[{re.escape(letters)}]++$" for name, letters in ALPHABETS.items()}
+    fits = (F.when(token.rlike(pattern), name) for name, pattern in patterns.items())
     return F.coalesce(F.when(token.rlike("^([A-Za-z]++|[0-9]++)$"), "base62"), *fits)
 
 
 def p_value(token: Column, encoding: Column) -> Column:
-    """Fisher's combination of the tests of uniformity, runs and serial correlation."""
+    """Fisher's combination of the tests of uniformity, runs and serial correlation.
 
-    def battery(alphabet: Column) -> Column:
-        size = F.length(alphabet)
-        values = F.transform(F.split(token, ""), lambda letter: F.position(letter, alphabet) - 1)
-        classes = _uniform_classes(token, alphabet)
-
-        def combined(own: Column) -> Column:
-            letters, serial = _uniform_letters(own, size), _serial_correlation(own, size)
-            return _fisher([letters, classes, _runs(own), serial])
+    No test makes an array of the token's characters, so a token may be megabytes long.
+    """
 
-        return let(values, combined)
+    def battery(alphabet: Column) -> Column:
+        letters = _uniform(token, alphabet, F.split(alphabet, ""), _occurrences)
+        classes = _uniform(token, alphabet, F.lit(_CLASSES), _members)
+        serial = _serial_correlation(token, alphabet)
+        return _fisher([letters, classes, _runs(token, alphabet), serial])
 
     named = (F.when(encoding == name, letters) for name, letters in ALPHABETS.items())
     return let(F.coalesce(*named), battery)
 
 
-def _uniform_letters(values: Column, size: Column) -> Column:
-    """Pearson's chi-squared test over the letters of the alphabet."""
-    counts = F.transform(F.array_distinct(values), lambda v: count_if(values, lambda w: w == v))
-    squares = total(F.transform(counts, lambda count: F.pow(count, 2)))
-    return _chi_squared_tail(squares * size / F.size(values) - F.size(values), size - 1)
+def _uniform(token: Column, alphabet: Column, cells: Column, among: Callable) -> Column:
+    """Pearson's chi-squared test, where ``among(text, cell)`` counts a cell's characters.
 
+    Single letters have power on long tokens, and whole classes of them on short ones.
+    """
 
-def _uniform_classes(token: Column, alphabet: Column) -> Column:
-    """The same over capitals, small letters, digits and signs, which has power on short tokens."""
-
-    def term(members: Column) -> Column:
-        expected = F.regexp_count(alphabet, members) / F.length(alphabet) * F.length(token)
-        return let(expected, lambda mean: F.pow(F.regexp_count(token, members) - mean, 2) / mean)
+    def term(cell: Column) -> Column:
+        expected = among(alphabet, cell) / F.length(alphabet) * F.length(token)
+        return let(expected, lambda mean: F.try_divide(F.pow(among(token, cell) - mean, 2), mean))
 
-    terms = F.array(*(F.when(alphabet.rlike(own), term(F.lit(own))) for own in _CLASSES))
-    return let(F.array_compact(terms), lambda own: _chi_squared_tail(total(own), F.size(own) - 1))
+    terms = F.array_compact(F.transform(cells, term))
+    return let(terms, lambda own: _chi_squared_tail(total(own), F.size(own) - 1))
 
 
-def _runs(values: Column) -> Column:
+def _runs(token: Column, alphabet: Column) -> Column:
     """Whether runs of odd and of even values end as often as with a fair coin.
 
     Runs of high and low values would say much the same as the serial correlation, and Fisher's
     method needs independent tests.
     """
-    pairs = F.size(values) - 1
-    changes = count_if(values, lambda v, at: (v + F.get(values, at - 1)) % 2 == 1)
+    bits, pairs = _translated(token, alphabet, "01" * 32), F.length(token) - 1
+    changes = let(bits, lambda own: _occurrences(own, F.lit("01")) + _occurrences(own, F.lit("10")))
     return 2 * _normal_tail(F.abs(2 * changes - pairs) / F.sqrt(pairs))
 
 
-def _serial_correlation(values: Column, size: Column) -> Column:
+def _serial_correlation(token: Column, alphabet: Column) -> Column:
     """Whether each value is uncorrelated with the next."""
-    mean, variance = (size - 1) / 2, (size * size - 1) / 12
-    earlier = F.slice(values, 1, F.size(values) - 1)
-    products = F.transform(earlier, lambda v, at: (v - mean) * (F.get(values, at + 1) - mean))
-    return 2 * _normal_tail(F.abs(total(products)) / variance / F.sqrt(F.size(values) - 1))
+    size, pairs = F.length(alphabet), F.length(token) - 1
+    mean, variance = _FIRST_CODE + (size - 1) / 2, (size * size - 1) / 12
+
+    def sum_of_products(codes: Column) -> Column:
+        def deviation(at: Column) -> Column:
+            return F.ascii(F.substring(codes, at, 1).cast("string")) - mean
+
+        def add(so_far: Column, at: Column) -> Column:
+            return so_far + deviation(at) * deviation(at + 1)
+
+        return F.aggregate(F.sequence(F.lit(1), pairs), F.lit(0.0), add)
+
+    # In bytes, unlike in a string, Spark finds a position without counting from the start.
+    in_order = bytes(range(_FIRST_CODE, _FIRST_CODE + 64)).decode()
+    products = let(_translated(token, alphabet, in_order).cast("binary"), sum_of_products)
+    return 2 * _normal_tail(F.abs(products) / variance / F.sqrt(pairs))
+
+
+def _occurrences(text: Column, part: Column) -> Column:
+    return (F.length(text) - F.length(F.replace(text, part))) / F.length(part)
+
+
+def _members(text: Column, characters: Column) -> Column:
+    return F.length(text) - F.length(_translated(text, characters, ""))
+
+
+def _translated(text: Column, characters: Column, replacements: str) -> Column:
+    return F.call_function("translate", text, characters, F.lit(replacements))
 
 
 def _fisher(p_values: list[Column]) -> Column:

@@ -74,6 +74,7 @@ def test_the_field_masks_what_patterns_miss_and_leaves_other_numbers(spark, tagg
         "Ask Dr. Zoë Example, or call (555) 010-0199.": "Ask Dr. [NAME], or call [PHONE].",
         "é 4111111111111112 and jo@example.com": "é [CARD] and [EMAIL]",
         "write to jo at example dot com today": "write to [EMAIL] today",
+        "or (555) 010-0199 " * 3_000: "or [PHONE] " * 3_000,
     }
     clean = [
         "On 2024-01-02 at 10:30, 1,200,000 people ran version 1.2.3",
