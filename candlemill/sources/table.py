@@ -157,8 +157,12 @@ class Table:
         batch: MicroBatch | None = None,
         notes: dict | None = None,
     ) -> Layer | None:
-        """Drop the named partitions and add ``rows``, if any, in one step."""
-        return self._write(self.version(), partitions, rows, batch, notes)
+        """Drop the named partitions and add ``rows``, if any, in one step.
+
+        Only what this handle has seen of them is dropped: rows upserted since it read them stay.
+        """
+        seen = self._newest_known if self._newest_known.number else self.version()
+        return self._write(seen, partitions, rows, batch, notes)
 
     def compact(self) -> list[str]:
         """Rewrite the partitions that hold changes, so that reads needn't fold; returns them.
@@ -196,7 +200,11 @@ class Table:
         settled = without(layers, changed)
         parts = [self._scan(settled)] if settled or not changed else []
         if changed:
-            parts.append(self._scan(changed).groupBy(self.kind.key).agg(*self.kind.fold(self.kind)))
+            rows = self._scan(changed)
+            # Folding before the shuffle too is wasted unless a layer can hold a key many times.
+            if not any(layer.repeats_keys for layer in changed):
+                rows = rows.repartition(*self.kind.key)
+            parts.append(rows.groupBy(self.kind.key).agg(*self.kind.fold(self.kind)))
         return reduce(DataFrame.union, (part.select(self.kind.stored.names) for part in parts))
 
     def _scan(self, layers: list[Layer]) -> DataFrame:

@@ -139,6 +139,14 @@ def test_a_compaction_runs_beside_a_stream_but_not_beside_another(spark, paths,
     assert_rows(stream.read().select("open", "close", "tick_count"), [(1.0, 9.0, 3)])
 
 
+def test_replacing_a_day_keeps_what_was_upserted_after_it_was_read(spark, paths, table, ticks):
+    table.upsert(ticks(tick("A", MONDAY, 1.0)))
+    doubled = table.read().withColumn("price", F.col("price") * 2)
+    open_table(spark, paths.ticks).upsert(ticks(tick("B", MONDAY, 5.0)))
+    table.replace_partitions([MONDAY], doubled)
+    assert_rows(table.read(), [tick("A", MONDAY, 2.0), tick("B", MONDAY, 5.0)])
+
+
 def test_compaction_rewrites_only_changed_days_and_spares_readers_the_shuffle(table, ticks):
     first = table.upsert(ticks(tick("A", MONDAY, 1.0, 7), tick("A", TUESDAY, 3.0)))
     second = table.upsert(ticks(tick("A", MONDAY, 2.0)))
