@@ -35,7 +35,8 @@ def near_duplicate_components(
     with nothing. A row without an id links like any other, but never names a component that has
     one.
     """
-    return _with_leaders(docs, width, threshold).select(
+    rows = docs.select(document_key().alias("document"))
+    return rows.join(_with_leaders(docs, width, threshold), "document").select(
         "document.doc_id",
         F.col("size").alias("n_shingles"),
         F.col("leader.doc_id").alias("component_id"),

@@ -38,14 +38,17 @@ _PROFILE = "size long, digest binary, shared array<long>, typicality double"
 
 
 def ordered_shingles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """For every row its ``document`` key and the ``size`` of its set of shingles.
+    """Each distinct ``document`` key, with the ``size`` of its set of shingles.
 
     A document that has at least ``threshold`` of them in common with the rest of the corpus also
     gets a ``digest`` of its set, those ``shared`` shingles from the rarest on, and as its
     ``typicality`` the mean logarithm of the frequencies. No other document can have a partner.
     """
     docs = docs.select(document_key().alias("document"), F.col("text").cast("string"))
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    distinct = docs.groupBy("document", F.octet_length("text").alias("bytes")).count()
+    total, most_rows = (each or 0 for each in distinct.agg(F.sum("bytes"), F.max("count")).first())
+    # Repeats of a whole row would pile up in one shard. Dropping them costs a shuffle of the texts.
+    docs = docs.dropDuplicates(["document"]) if most_rows > 1 else docs
     shards = max(math.ceil(total / _SHARD_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
     buckets = np.uint64(math.ceil(shards / _SHARDS_PER_BUCKET))
 

@@ -1,11 +1,13 @@
 """The grouped prefix join finds the components that comparing all pairs finds."""
 
 import random
+from fractions import Fraction
 
 import pytest
 
 from candlemill.llm import jaccard
 from candlemill.llm.jaccard import drop_near_duplicates, near_duplicate_components
+from candlemill.llm.shingle_order import ordered_shingles
 from tests.compare import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words
@@ -70,3 +72,10 @@ def test_one_row_of_each_component_stays_whatever_the_ids(spark):
     assert kept.columns == docs.columns
     expected = [(7, texts[1]), (7, texts[4]), (None, texts[5]), (1, None), (2, None)]
     assert_rows(kept.select("doc_id", "text"), expected)
+
+
+def test_a_row_that_is_repeated_very_often_is_shingled_once_and_reported_each_time(spark):
+    docs = documents(spark, [prose(20, 1)] * 501 + [prose(20, 2)], doc_id=[None] * 500 + [3, None])
+    assert ordered_shingles(docs, 5, Fraction(3, 4)).count() == 3
+    expected = [(None, 16, 3)] * 500 + [(3, 16, 3), (None, 16, None)]
+    assert_rows(near_duplicate_components(docs), expected)
