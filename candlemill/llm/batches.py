@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 # Working arrays are many times the size of their text, so this sets a task's need for memory.
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -124,6 +125,15 @@ def document_key() -> Column:
     return F.struct(doc_id.isNull().alias("nameless"), doc_id, F.xxhash64("text").alias("version"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, send Python a few slices at a time from now on.
+
+    Spark's default of 64 MB is held several times over outside the heap of each executor.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+
+
 def add_text_columns(
     docs: DataFrame,
     compute: Callable[..., Sequence[pa.Array]],
@@ -135,17 +145,19 @@ def add_text_columns(
 
     ``compute`` gets the ``Texts`` of some rows and their columns named in ``using``.
     """
+    use_small_batches(docs.sparkSession)
     fields = StructType.fromDDL(added)
-    kept = docs.withColumn("_text", whole_text()).drop(*fields.names)
-    kept = kept if keep_text else kept.drop("text")
-    schema = StructType(kept.drop("_text").schema.fields + fields.fields)
+    given = docs.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+    given = given.drop(*(name for name in fields.names if name != "text"))
+    gone = [] if keep_text and "text" not in fields.names else ["text"]
+    schema = StructType(given.drop(*gone).schema.fields + fields.fields)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches, "_text"):
+        for rows, texts in text_slices(batches):
             computed = compute(texts, *map(rows.column, using))
-            yield pa.record_batch([*rows.drop_columns("_text").columns, *computed], schema.names)
+            yield pa.record_batch([*rows.drop_columns(gone).columns, *computed], schema.names)
 
-    return kept.mapInArrow(extend, schema)
+    return given.mapInArrow(extend, schema)
 
 
 def once_per_worker(spark: SparkSession, build: Callable, *inputs: object) -> Callable:

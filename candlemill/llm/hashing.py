@@ -29,12 +29,17 @@ def leading_bytes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 
 
 def word_hashes(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each of these words, whatever its length, with A to Z in lower case."""
+    """``stretch_hashes`` of these words, with A to Z in lower case."""
+    return stretch_hashes(texts.data.tobytes().lower(), starts, ends)
+
+
+def stretch_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of these stretches, of any length but zero."""
     blocks = (ends - starts + 7) // 8
     word = owners(blocks)
     at = starts[word] + 8 * ranges(np.zeros_like(blocks), blocks)
     left = ends[word] - at
-    values = leading_bytes(texts.data.tobytes().lower(), at, left)
+    values = leading_bytes(data, at, left)
     mixed = mix(mix(values) + left.astype(np.uint64) * GOLDEN)
     return np.add.reduceat(mixed, bounds_of(blocks)[:-1])
 

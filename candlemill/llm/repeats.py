@@ -34,6 +34,7 @@ from candlemill.llm.batches import (
     ranges,
     run_starts,
     text_slices,
+    use_small_batches,
     whole_text,
 )
 from candlemill.llm.workspace import Workspace
@@ -55,6 +56,7 @@ def find_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     """
     if min_length < _LEAST_LENGTH:
         raise ValueError(f"min_length must be {_LEAST_LENGTH} bytes or more")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
     with Workspace(docs.sparkSession) as work:
         places = _suspect_passages(texts, min_length, work)

@@ -5,16 +5,20 @@ from collections.abc import Callable, Sequence
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from candlemill.llm.batches import WHITE_SPACE, Texts, binary_array, bounds_of, byte_set, ranges
+from candlemill.llm.batches import WHITE_SPACE, Texts, binary_array, bounds_of, byte_set, unpack
+from candlemill.llm.hashing import stretch_hashes
 from candlemill.sources.files import Location
 
-_MOST_WORDS = 690_000
-_LONGEST_WORD = 48
+_MOST_WORDS = 1 << 21
+_BYTES_PER_WORD = 16
+_SLOTS_PER_WORD = 4
 
 _SPACES = byte_set(WHITE_SPACE)
-_STOPS = byte_set(b".,")
+_STOPS = byte_set(b".,;:!?#$%&*")
 _PRINTABLE = byte_set(range(0x21, 0x7F))
 _LETTERS = byte_set([*range(0x41, 0x5B), *range(0x61, 0x7B)])
 # The first bytes of U+00C0 to U+07FF, among which there is no white space.
@@ -34,8 +38,9 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
 def word_cuts(texts: Texts) -> np.ndarray:
     """Positions where one pre-token surely ends and the next begins, whatever stands around them.
 
-    These are the starts of texts, white space after something else, and a full stop or comma after
-    a letter. That holds for the usual split into letters, digits, punctuation and white space.
+    These are the starts of texts, white space after something else, and common punctuation
+    after a letter. That holds for the usual split into letters, digits, punctuation and white
+    space.
     """
     data, cut = texts.data, texts.first_bytes()
     spaces, stops = (np.flatnonzero(kind.take(data[2:])) + 2 for kind in (_SPACES, _STOPS))
@@ -44,41 +49,73 @@ def word_cuts(texts: Texts) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+class _Shelf:
+    """Numbered byte strings in arrays of a fixed size, far smaller than Python objects."""
+
+    def __init__(self, capacity: int) -> None:
+        self._data = np.empty(capacity * _BYTES_PER_WORD, np.uint8)
+        self._bounds = np.zeros(capacity + 1, np.int32)
+
+    def has_room(self, first: int, items: Texts) -> bool:
+        free_bytes = len(self._data) - self._bounds[first]
+        return first + len(items) < len(self._bounds) and len(items.data) <= free_bytes
+
+    def put(self, first: int, items: Texts) -> None:
+        bounds = self._bounds[first] + items.bounds
+        self._bounds[first : first + len(bounds)] = bounds
+        self._data[bounds[0] : bounds[-1]] = items.data
+
+    def take(self, numbers: np.ndarray) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), numbers.max(initial=0) + 1, buffers).take(numbers)
+
+
 class WordCache:
     """Encodes whole texts by cutting them at ``word_cuts`` and remembering the ids of the parts.
 
-    The cache is bounded. When it is full it forgets the words that it met last, which are the
-    rarest; that costs time and never changes a result.
+    A hash leads to the one remembered word that a part is compared with; number 0 is no word. When
+    the cache is full it forgets the words that it met last, which are the rarest. Neither that nor
+    a clash of hashes changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[Sequence[int]]], dtype: type) -> None:
-        self._encode = encode
-        self._dtype = dtype
-        self._known: dict[bytes, bytes] = {}
+    def __init__(
+        self,
+        encode: Callable[[list[bytes]], list[Sequence[int]]],
+        dtype: type,
+        capacity: int = _MOST_WORDS,
+    ) -> None:
+        self._encode, self._dtype = encode, dtype
+        self._words, self._ids, self._count = _Shelf(capacity), _Shelf(capacity), 1
+        self._slots = np.zeros(capacity * _SLOTS_PER_WORD, np.int32)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds."""
         cuts = word_cuts(texts)
         words = binary_array(texts.data, np.append(cuts, len(texts.data))).dictionary_encode()
-        packed = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = np.frombuffer(b"".join(packed), self._dtype)
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize
-        which = words.indices.to_numpy()
-        lengths = sizes[which]
-        bounds = bounds_of(lengths)[np.searchsorted(cuts, texts.bounds)]
-        return ids[ranges(bounds_of(sizes)[which], lengths)], bounds
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        encoded = self._encode([words[index] for index in missing])
+        ids, bounds = unpack(self._look_up(words.dictionary).take(words.indices), self._dtype)
+        return ids, bounds[np.searchsorted(cuts, texts.bounds)]
+
+    def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The packed ids of distinct words."""
+        spelled = Texts(words)
+        hashes = stretch_hashes(spelled.data.tobytes(), spelled.bounds[:-1], spelled.bounds[1:])
+        slots = hashes % len(self._slots)
+        numbers = self._slots[slots]
+        missing = pc.not_equal(self._words.take(numbers), words)
+        unknown = words.filter(missing)
+        encoded = self._encode(unknown.to_numpy(zero_copy_only=False).tolist())
         ids = np.fromiter(chain.from_iterable(encoded), self._dtype)
         fresh = binary_array(ids, bounds_of(list(map(len, encoded))))
-        if len(self._known) + len(missing) > _MOST_WORDS:
-            for _ in range(len(self._known) // 4):
-                self._known.popitem()
-        for index, word_ids in zip(missing, fresh.to_numpy(zero_copy_only=False)):
-            packed[index] = word_ids
-            if len(words[index]) <= _LONGEST_WORD:
-                self._known[words[index]] = word_ids
-        return packed
+        found = pc.replace_with_mask(self._ids.take(numbers), missing, fresh)
+        self._remember(slots[np.array(missing)], Texts(unknown), Texts(fresh))
+        return found
+
+    def _remember(self, slots: np.ndarray, words: Texts, ids: Texts) -> None:
+        if self._words.has_room(self._count, words) and self._ids.has_room(self._count, ids):
+            self._words.put(self._count, words)
+            self._ids.put(self._count, ids)
+            self._slots[slots] = self._count + np.arange(len(slots))
+            self._count += len(slots)
+        else:
+            self._count -= self._count // 4
+            self._slots[self._slots >= self._count] = 0

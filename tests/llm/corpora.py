@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ ODD_TEXTS = [
     "ab " * 1_000,
     "=-" * 500 + " " * 300 + "0" * 700,
 ]
+_FRAGMENTS = [*"aAé漢1.,'!-= \n\t  ́", "'s", "the", "tion", "<|endoftext|>"]
+ANY_TEXT = st.text() | st.lists(st.sampled_from(_FRAGMENTS), max_size=40).map("".join)
 
 
 def words(count: int, seed: int) -> list[str]:

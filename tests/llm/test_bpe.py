@@ -1,6 +1,7 @@
 """The backtracking encoder and the decoder agree with the tokenizers library."""
 
 import json
+from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,10 +14,7 @@ from candlemill.llm.batches import Texts
 from candlemill.llm.bpe import Encoder, decode_ids, encode_texts
 from candlemill.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from candlemill.llm.word_cache import WordCache, tokenizer_path
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
-
-FRAGMENTS = [*"aAé漢1.,'!-= \n\t  ́", "'s", "the", "tion", "<|endoftext|>"]
-TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
+from tests.llm.corpora import ANY_TEXT, ODD_TEXTS, by_id, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -30,25 +28,29 @@ def library(source) -> Tokenizer:
 
 
 @pytest.fixture(scope="module")
-def cache(source) -> WordCache:
+def encode_words(source) -> Callable:
     encoder = Encoder(json.loads(source))
-    return WordCache(lambda words: [encoder.encode(word.decode()) for word in words], "int32")
+    return lambda words: [encoder.encode(word.decode()) for word in words]
+
+
+@pytest.fixture(scope="module")
+def cache(encode_words) -> WordCache:
+    return WordCache(encode_words, "int32")
 
 
 @settings(max_examples=500, deadline=None)
-@given(texts=st.lists(TEXTS, max_size=3))
+@given(texts=st.lists(ANY_TEXT, max_size=3))
 def test_any_texts_get_the_ids_of_the_library_word_by_word(library, cache, texts):
     ids, bounds = cache.encode(Texts(pa.array(texts, pa.string())))
     found = [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
     assert found == [library.encode(text).ids for text in texts]
 
 
-def test_a_full_cache_changes_nothing(library, cache, monkeypatch):
-    monkeypatch.setattr("candlemill.llm.word_cache._MOST_WORDS", 50)
+def test_a_full_cache_changes_nothing(library, encode_words, monkeypatch):
     monkeypatch.setattr("candlemill.llm.bpe._MOST_PAIRS", 50)
-    for seed in (1, 2, 1):
-        ids, _ = cache.encode(Texts(pa.array([prose(200, seed)])))
-        assert ids.tolist() == library.encode(prose(200, seed)).ids
+    small = WordCache(encode_words, "int32", capacity=50)
+    for text in [prose(size, seed % 7) for seed in range(30) for size in (5, 20, 200)]:
+        assert small.encode(Texts(pa.array([text])))[0].tolist() == library.encode(text).ids
 
 
 def test_a_token_that_merges_never_reach_is_not_used():
