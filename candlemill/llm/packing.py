@@ -10,9 +10,11 @@ with the right deficits, and the result equals that of one sequential pass over
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,7 @@ PIECE = (
 UNITS = 1 << 16
 _LANE_TOKENS = 1 << 20
 _MOST_LANES = 1 << 18
+_WORDS_PER_CALL = 32
 _PROBE = "It's 12,345.60 in all.\n\nTwo  words,\tthree. Ünï ok...\r\n x"
 
 
@@ -108,9 +111,9 @@ def pack_documents(
     share of all tokens, so that they run out together; the ``own_queues`` largest then get a queue
     each and the rest share one. Null is a source like any other.
     """
-    spark, source = docs.sparkSession, read_tokenizer(docs.sparkSession, tokenizer)
-    dtype = _id_type(source, end_id)
-    words = once_per_worker(spark, _library_words, source, dtype)
+    spark, definition = docs.sparkSession, read_tokenizer(docs.sparkSession, tokenizer)
+    dtype = _id_type(definition, end_id)
+    words = once_per_worker(spark, _library_words, definition, dtype)
 
     def tokenize(texts: Texts) -> list[pa.Array]:
         ids, bounds = words().encode(texts)
@@ -149,26 +152,38 @@ def assemble_windows(pieces: DataFrame, pad_id: int, window: int = 4096) -> Data
     return windows.mapInArrow(pad, "sequence_id long, n_tokens long, input_ids array<int>")
 
 
-def _library_words(source: str, dtype: type) -> WordCache:
-    tokenizer = _whole_text_tokenizer(source)
+def _library_words(definition: str, dtype: type) -> WordCache:
+    tokenizer = _whole_text_tokenizer(definition)
+
+    def encode_joined(words: list[str]) -> Iterator[list[int]]:
+        whole = tokenizer.encode("".join(words), add_special_tokens=False)
+        ids, offsets = whole.ids, whole.offsets
+        cuts = (bisect_left(offsets, (end,)) for end in accumulate(map(len, words[:-1])))
+        return (ids[start:end] for start, end in pairwise([0, *cuts, None]))
 
     def encode(words: list[bytes]) -> list[list[int]]:
-        return [tokenizer.encode(word.decode(), add_special_tokens=False).ids for word in words]
+        # Words that bring their own space stay apart when joined, and one call for many is cheaper.
+        texts, ids = [word.decode() for word in words], {}
+        spaced = [text for text in texts if text[0] in " \n" and not text[-1].isspace()]
+        for at in range(0, len(spaced), _WORDS_PER_CALL):
+            some = spaced[at : at + _WORDS_PER_CALL]
+            ids.update(zip(some, encode_joined(some)))
+        return [ids[text] if text in ids else next(encode_joined([text])) for text in texts]
 
     return WordCache(encode, dtype)
 
 
-def _whole_text_tokenizer(source: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(source)
+def _whole_text_tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
 
 
-def _id_type(source: str, end_id: int) -> type:
+def _id_type(definition: str, end_id: int) -> type:
     """The narrowest type for a tokenizer's ids. Refuses one that merges across words."""
-    tokenizer = _whole_text_tokenizer(source)
-    by_word, _ = _library_words(source, np.uint32).encode(Texts(pa.array([_PROBE])))
+    tokenizer = _whole_text_tokenizer(definition)
+    by_word, _ = _library_words(definition, np.uint32).encode(Texts(pa.array([_PROBE])))
     if by_word.tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
         raise ValueError("the tokenizer must split at white space and punctuation")
     return np.uint16 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else np.uint32
@@ -183,7 +198,7 @@ def _plan_mixture(
     largest = dict(sizes.orderBy(F.desc("tokens"), "source").take(most))
     totals = list(largest.values())
     if weights is None:
-        rest = len(largest) == most and (sizes.agg(F.sum("tokens")).first()[0] or 0) - sum(totals)
+        rest = (tokenized.agg(F.sum("doc_tokens")).first()[0] or 0) - sum(totals)
         shares = totals = [*totals, rest] if rest else totals
     elif lacking := [source for source in largest if not weights.get(source, 0) > 0]:
         raise ValueError(f"every source needs a weight above zero, and {lacking[0]!r} has none")

@@ -1,17 +1,21 @@
 """Packing equals one sequential deficit round-robin, and loses no token."""
 
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from candlemill.llm import packing
+from candlemill.llm.batches import Texts
 from candlemill.llm.packing import UNITS, RoundRobin, assemble_windows, pack_documents
-from candlemill.llm.queries import WORD_TOKENIZER
+from candlemill.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from candlemill.llm.word_cache import tokenizer_path
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ANY_TEXT, ODD_TEXTS, documents, prose
 
 TOTAL_AND_QUANTUM = st.tuples(st.integers(1, 40), st.integers(UNITS // 9, 9 * UNITS))
 
@@ -47,6 +51,19 @@ def test_the_closed_form_is_the_round_robin(queues):
     assert (robin.position(of, start + length - 1) - robin.position(of, start) == length - 1).all()
 
 
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_tokenizing_word_by_word_equals_tokenizing_whole_texts(name):
+    source = Path(tokenizer_path(name).removeprefix("file://")).read_text()
+    library, by_word = Tokenizer.from_str(source), packing._library_words(source, np.uint16)
+
+    @settings(max_examples=500, deadline=None)
+    @given(st.lists(ANY_TEXT, max_size=4).map(" ".join))
+    def compare(text: str) -> None:
+        assert by_word.encode(Texts(pa.array([text])))[0].tolist() == library.encode(text).ids
+
+    compare()
+
+
 def test_every_token_lies_in_one_piece_and_windows_have_no_gaps(spark, monkeypatch):
     texts = [*ODD_TEXTS, prose(20_000, 0), *(prose(30, seed) for seed in range(40))]
     docs = documents(spark, texts, source=[[None, *"abcde"][n % 6] for n in range(len(texts))])
