@@ -2,10 +2,9 @@
 
 Each class is a Gaussian over transformed statistics of the text. Its covariance is shrunk towards
 the pooled one and towards a diagonal (Friedman, "Regularized discriminant analysis", 1989). The fit
-uses every labelled row: tasks reduce their rows to sums of products, and Spark adds those up.
+uses every labelled row: all that it needs are sums of products, which Spark aggregates.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.batches import Texts, add_text_columns, binary_array, byte_set, unpack
+from candlemill.llm.batches import Texts, add_text_columns, byte_set, list_array
 from candlemill.llm.hashing import distinct_per_text, word_hashes
-from candlemill.operators.arrow_tasks import numbers
 
 _MARKS = {
     "capitals": byte_set(range(0x41, 0x5B)),
@@ -89,18 +87,21 @@ def fit_quality(
     variance that is added. Null ids and other labels are ignored, and a document that has both
     labels counts as poor. Unless both labels occur, every text gets the smoothed share of label 1.
     """
+    size = len(STATISTICS) + 1
 
     def describe(texts: Texts) -> list[pa.Array]:
-        bounds = np.arange(len(texts) + 1) * len(STATISTICS)
-        return [binary_array(text_statistics(texts).ravel(), bounds)]
+        values = np.insert(text_statistics(texts), 0, 1, axis=1)
+        return [list_array(values.ravel(), np.arange(len(texts) + 1) * size)]
 
     valid = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id")
     verdicts = valid.agg(F.min("quality").cast("long").alias("quality"))
-    described = add_text_columns(docs.select("doc_id", "text"), describe, "values binary", False)
-    partial = described.join(verdicts, "doc_id").mapInArrow(_moments, "cell long, sum double")
-    moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
-    for cell, value in partial.groupBy("cell").sum("sum").collect():
-        moments.flat[cell] = value
+    texts = docs.select("doc_id", "text")
+    described = add_text_columns(texts, describe, "values array<double>", keep_text=False)
+    factors = described.join(verdicts, "doc_id").select("*", F.posexplode("values"))
+    sums = F.array(*(F.sum(F.col("col") * F.col("values")[other]) for other in range(size)))
+    moments = np.zeros((2, size, size))
+    for label, row, products in factors.groupBy("quality", "pos").agg(sums).collect():
+        moments[label, row] = products
     return Discriminant.from_moments(moments, pooling, ridge)
 
 
@@ -114,14 +115,6 @@ def score_quality(docs: DataFrame, model: Discriminant, name: str = "score") ->
     )
 
 
-def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in batches:
-        values = unpack(rows.column("values"), np.float64)[0].reshape(-1, len(STATISTICS))
-        values, quality = np.insert(values, 0, 1, axis=1), numbers(rows, "quality")
-        sums = np.ravel([own.T @ own for own in (values[quality == 0], values[quality == 1])])
-        yield pa.record_batch({"cell": np.arange(len(sums)), "sum": sums})
-
-
 def _mean_and_scatter(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     mean = moments[0, 1:] / max(moments[0, 0], 1)
     return mean, moments[1:, 1:] - moments[0, 0] * np.outer(mean, mean)
