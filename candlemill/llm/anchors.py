@@ -14,7 +14,7 @@ import pyarrow as pa
 from candlemill.llm.batches import Texts, binary_array, bounds_of, list_array, ranges, run_starts
 from candlemill.llm.hashing import GOLDEN, eight_bytes, mix
 
-MOST_PHRASES = 16
+MOST_PHRASES = 8
 
 _BLOCK = 1 << 15
 _ROWS_PER_BATCH = 1 << 13
@@ -56,31 +56,46 @@ class Runs:
         some = end > first
         return cls(text[some], first[some], (end - first)[some], anchors[first[some]].astype(int))
 
+    def without_echoes(self, echoes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of consecutive runs that echo each other keep two, which is enough to show the repeat.
 
-def fingerprints(texts: Texts, length: int) -> tuple[Runs, np.ndarray]:
-    """The runs of windows of ``length`` bytes, each with a hash of a half that they all contain.
+        A periodic text has an anchor in every period. Returns the runs that stay, and the last run
+        that each of them stands for.
+        """
+        kept = np.flatnonzero(~(echoes & np.roll(echoes, 1)))
+        return kept, np.append(kept, len(echoes))[1:] - 1
 
-    Equal windows lie in different runs with equal hashes, so a run whose hash is unique in the
-    corpus has no repeated window.
+
+def fingerprints(texts: Texts, length: int) -> dict[str, np.ndarray]:
+    """Stretches that cover all windows of ``length`` bytes: ``text``, ``start``, ``end``, ``hash``.
+
+    The hash is that of half a window, from an anchor that the stretch's windows share. A repeated
+    window has it in common with another stretch, so one whose hash is unique holds no repeat.
     """
     half = length // 16 * 8
     runs = Runs.of(texts, anchors_of(texts.data, length - half + 1), length)
     grams, hashes = eight_bytes(texts.data.tobytes()), np.zeros(len(runs.anchor), np.uint64)
     for offset in range(0, half, 8):
         hashes = mix(hashes + grams[runs.anchor + offset])
-    return runs, hashes.view(np.int64)
+    echoes = np.ones(len(hashes), bool)
+    echoes[run_starts(runs.text, hashes)] = False
+    kept, last = runs.without_echoes(echoes)
+    text, origin = runs.text[kept], texts.bounds[runs.text[kept]]
+    start, end = runs.first[kept] - origin, (runs.first + runs.count)[last] - 1 + length - origin
+    return {"text": text, "start": start, "end": end, "hash": hashes[kept].view(np.int64)}
 
 
 def sampled_suffixes(texts: Texts, length: int) -> Iterator[dict[str, np.ndarray | pa.Array]]:
     """Columns that describe the suffixes at the anchors, in text order, some rows at a time.
 
     A suffix is read as a chain of phrases, each reaching from an anchor to a later one. Its
-    *core* is the first ``phrases`` of them, from ``anchor`` to ``core_end``: as many as lie in every
-    window that can have this anchor. ``phrase`` is the first. ``hops[r]`` says how many rows
+    *core* is the first ``phrases`` of them, from ``anchor`` to ``core_end``: as many as lie in
+    every window that can have this anchor. ``phrase`` is the first. ``hops[r]`` says how many rows
     further on the suffix stands whose 2^r phrases end where this one's 2^(r+1), or its core, end.
 
     The anchor serves ``windows`` windows from ``first`` on, and ``rim`` is their bytes outside the
-    core. Positions count from the start of the row's ``text``.
+    core. It stands for all windows that start before ``until``. Positions count from the start of
+    the row's ``text``.
     """
     choice = length // 6
     sight, reach = choice + 7, length - choice + 1
@@ -93,14 +108,15 @@ def sampled_suffixes(texts: Texts, length: int) -> Iterator[dict[str, np.ndarray
     following = np.minimum(np.searchsorted(runs.anchor, onward), len(onward) - 1)
     last_start = np.minimum(runs.anchor + reach, text_end) - sight - least_phrase
     windows = np.clip(text_end - length + 1 - runs.first, 0, runs.count)
+    kept, last = runs.without_echoes(_echoes(texts, runs, windows, length))
 
-    for batch in range(0, len(windows), _ROWS_PER_BATCH):
-        rows = np.arange(batch, min(batch + _ROWS_PER_BATCH, len(windows)))
+    for batch in range(0, len(kept), _ROWS_PER_BATCH):
+        rows, stood_for = (own[batch : batch + _ROWS_PER_BATCH] for own in (kept, last))
         phrases, chain = _chains(rows, runs.anchor, following, last_start[rows])
         first, anchor, core_end = runs.first[rows], runs.anchor[rows], runs.anchor[chain[:, -1]]
         spans = 1 << np.arange(MOST_PHRASES.bit_length() - 1)
         partners = np.take_along_axis(chain, np.clip(phrases[:, None] - spans, 0, spans), axis=1)
-        hops = (partners - rows[:, None]).astype(np.int32)
+        hops = (last.searchsorted(partners) - last.searchsorted(rows)[:, None]).astype(np.int32)
 
         rim_end = first + windows[rows] - 1 + length
         rim = np.stack([anchor - first, rim_end - core_end], axis=1) * (windows[rows, None] > 0)
@@ -109,6 +125,7 @@ def sampled_suffixes(texts: Texts, length: int) -> Iterator[dict[str, np.ndarray
             "text": runs.text[rows],
             "first": first - origin,
             "windows": windows[rows],
+            "until": runs.first[stood_for] + windows[stood_for] - origin,
             "anchor": anchor - origin,
             "core_end": core_end - origin,
             "phrases": phrases,
@@ -118,6 +135,17 @@ def sampled_suffixes(texts: Texts, length: int) -> Iterator[dict[str, np.ndarray
         }
 
 
+def _echoes(texts: Texts, runs: Runs, windows: np.ndarray, length: int) -> np.ndarray:
+    """Which runs have, byte for byte, the same windows as the run before."""
+    echoes = windows > 0
+    echoes[run_starts(runs.text, windows)] = False
+    grams, alike = eight_bytes(texts.data.tobytes()), np.flatnonzero(echoes)
+    for offset in range(0, windows.max(initial=0) + length, 8):
+        at = runs.first[alike] + np.minimum(offset, windows[alike] - 1 + length - 8)
+        alike = alike[grams[at] == grams[at - windows[alike]]]
+    return np.isin(np.arange(len(echoes)), alike)
+
+
 def _chains(
     rows: np.ndarray, anchor: np.ndarray, following: np.ndarray, last_start: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

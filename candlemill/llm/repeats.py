@@ -27,11 +27,8 @@ from candlemill.llm.anchors import MOST_PHRASES, fingerprints, sampled_suffixes
 from candlemill.llm.batches import (
     Texts,
     add_text_columns,
-    binary_array,
-    bounds_of,
     document_key,
     owners,
-    ranges,
     run_starts,
     text_slices,
     use_small_batches,
@@ -42,7 +39,7 @@ from candlemill.operators.skew import spread_join
 
 _LEAST_LENGTH = 16
 _SUFFIX = (
-    "passage long, first long, windows long, anchor long, core_end long, "
+    "passage long, first long, windows long, until long, anchor long, core_end long, "
     "phrases long, hops array<int>, phrase binary, rim binary"
 )
 
@@ -63,12 +60,13 @@ def find_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
         distinct = places.groupBy("digest").agg(
             F.first("text").alias("text"), F.count("*").alias("copies")
         )
-        passages = work.store(distinct.withColumn("passage", F.monotonically_increasing_id()), "texts")
+        numbered = distinct.withColumn("passage", F.monotonically_increasing_id())
+        passages = work.store(numbered, "distinct-passages")
         found = spread_join(places, _repeats_in(passages, min_length, work), ["digest"], "document")
 
         run = F.struct(*((F.col("offset") + F.col(end)).alias(end) for end in ("start", "end")))
-        by_document = found.groupBy(F.col("document").alias("_key"))
-        repeats = work.keep(by_document.agg(F.sort_array(F.collect_set(run)).alias("repeats")), "runs")
+        runs = F.sort_array(F.collect_set(run)).alias("repeats")
+        repeats = work.keep(found.groupBy(F.col("document").alias("_key")).agg(runs), "repeats")
 
     marked = docs.drop("repeats").withColumn("_key", document_key()).join(repeats, "_key", "left")
     return marked.drop("_key").withColumn("repeats", F.coalesce("repeats", F.array()))
@@ -103,16 +101,16 @@ def _suspect_passages(texts: DataFrame, length: int, work: Workspace) -> DataFra
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, part in text_slices(batches):
-            runs, hashes = fingerprints(part, length)
-            start = runs.first - part.bounds[runs.text]
-            stretch = {"start": start, "end": start + runs.count - 1 + length, "hash": hashes}
-            yield pa.record_batch({"document": rows.column("document").take(runs.text)} | stretch)
+            columns = fingerprints(part, length)
+            document = rows.column("document").take(columns.pop("text"))
+            yield pa.record_batch({"document": document} | columns)
 
     def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, part in text_slices(batches):
             row, start, end = _covered(*_marks(rows.column("marks")))
-            data = part.data[ranges(part.bounds[row] + start, end - start)]
-            passage = {"offset": start, "text": binary_array(data, bounds_of(end - start))}
+            stretches = map(slice, part.bounds[row] + start, part.bounds[row] + end)
+            excerpts = [part.data[stretch].tobytes() for stretch in stretches]
+            passage = {"offset": start, "text": pa.array(excerpts, pa.binary())}
             yield pa.record_batch({"document": rows.column("document").take(row)} | passage)
 
     with Workspace(texts.sparkSession) as step:
@@ -121,7 +119,7 @@ def _suspect_passages(texts: DataFrame, length: int, work: Workspace) -> DataFra
         recurring = prints.groupBy("hash").count().filter(F.col("count") > 1)
         suspects = spread_join(prints, recurring, ["hash"], by="document", how="left_semi")
         marks = F.collect_set(_mark(F.col("start"), F.col("end"), 1)).alias("marks")
-        marked = texts.join(step.store(suspects.groupBy("document").agg(marks), "marks"), "document")
+        marked = texts.join(suspects.groupBy("document").agg(marks), "document")
         passages = marked.mapInArrow(excerpt, with_document("offset long, text binary"))
         return work.store(passages.withColumn("digest", F.unhex(F.sha2("text", 256))), "passages")
 
@@ -139,7 +137,7 @@ def _repeats_in(passages: DataFrame, length: int, work: Workspace) -> DataFrame:
         for rows in batches:
             row, first, end = _covered(*_marks(rows.column("marks")))
             row, start, end = _covered(row, first, end - 1 + length, np.ones_like(row))
-            yield pa.record_batch([rows.column(0).take(row), start, end], ["passage", "start", "end"])
+            yield pa.record_batch(dict(passage=rows["passage"].take(row), start=start, end=end))
 
     sampled = passages.select("passage", "text").mapInArrow(sample, _SUFFIX)
     # The ids of a partition are consecutive, so ``hops`` lead from id to id.
@@ -151,7 +149,7 @@ def _repeats_in(passages: DataFrame, length: int, work: Workspace) -> DataFrame:
     first, whole = F.col("first"), F.length("text").cast("long") - length + 1
     lone = _lone_windows(tied, passages, length, work)
     marks = (
-        tied.select("passage", _mark(first, first + F.col("windows"), 1))
+        tied.select("passage", _mark(first, F.col("until"), 1))
         .union(lone.select("passage", _mark(first, first + 1, -1)))
         .union(passages.filter(F.col("copies") > 1).select("passage", _mark(F.lit(0), whole, 1)))
     )
