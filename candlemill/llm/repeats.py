@@ -34,6 +34,7 @@ from candlemill.llm.batches import (
     use_small_batches,
     whole_text,
 )
+from candlemill.llm.expressions import let
 from candlemill.llm.workspace import Workspace
 from candlemill.operators.skew import spread_join
 
@@ -78,7 +79,32 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, as_bytes: bool = Fals
     A repeat may begin or end inside a character, whose other bytes then go as well. With
     ``as_bytes`` they stay, and ``text`` is binary.
     """
+    return _without_repeats(find_repeats(docs, min_length), as_bytes)
 
+
+def remove_long_repeats(docs: DataFrame, min_words: int = 51, min_length: int = 400) -> DataFrame:
+    """Like ``remove_repeats``, for the runs that have ``min_words`` words or ``min_length`` bytes.
+
+    The window is as short as so many words can be, with one byte each and one between them, so no
+    repeat of either size is missed. Repeats of a window or more that touch form one run. A run's
+    own bytes are split at ASCII white space, so part of a word at either end counts as a word.
+    """
+
+    def long_runs(data: Column) -> Column:
+        def is_long(run: Column) -> Column:
+            size = run.end - run.start
+            # A run may end inside a character, and this encoding accepts any bytes.
+            stretch = F.decode(F.substring(data, run.start + 1, size), "ISO-8859-1")
+            return (size >= min_length) | (F.regexp_count(stretch, F.lit(r"\S+")) >= min_words)
+
+        return F.filter("repeats", is_long)
+
+    found = find_repeats(docs, min(2 * min_words - 1, min_length))
+    long = let(whole_text().cast("binary"), long_runs)
+    return _without_repeats(found.withColumn("repeats", long), as_bytes=False)
+
+
+def _without_repeats(found: DataFrame, as_bytes: bool) -> DataFrame:
     def cut(texts: Texts, repeats: pa.Array) -> list[pa.Array]:
         kept = []
         for index, runs in enumerate(repeats.to_pylist()):
@@ -90,7 +116,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, as_bytes: bool = Fals
         return [pa.array(kept, pa.binary() if as_bytes else pa.string())]
 
     added = "text binary" if as_bytes else "text string"
-    return add_text_columns(find_repeats(docs, min_length), cut, added, using=["repeats"])
+    return add_text_columns(found, cut, added, using=["repeats"])
 
 
 def _suspect_passages(texts: DataFrame, length: int, work: Workspace) -> DataFrame:

@@ -19,7 +19,7 @@ from candlemill.llm import queries
 from candlemill.llm.jaccard import drop_near_duplicates
 from candlemill.llm.pii import mask_personal_data
 from candlemill.llm.quality_model import score_quality
-from candlemill.llm.repeats import remove_repeats
+from candlemill.llm.repeats import remove_long_repeats
 from candlemill.llm.workspace import Workspace
 from candlemill.session import build_session
 from candlemill.sources.scratch import scratch_scope
@@ -38,8 +38,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every string of 400 bytes that occurs twice out of the texts. All documents stay."""
-    return _on_texts(docs, remove_repeats)
+    """Cut every repeated run of over 50 words, or of 400 bytes or more. All documents stay."""
+    return _on_texts(docs, remove_long_repeats)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from candlemill.llm.repeats import find_repeats, remove_repeats
 from tests.compare import assert_rows
 from tests.llm import brute_force
@@ -48,3 +49,13 @@ def test_what_is_left_is_valid_text_whatever_the_ids(spark):
     docs = documents(spark, texts, doc_id=[None, None, 5, 5, 5, 6])
     expected = [(None, "one !"), (None, "two,?"), (5, ""), (5, ""), (5, texts[4]), (6, "")]
     assert_rows(remove_repeats(docs).select("doc_id", "text"), expected)
+
+
+def test_the_pipeline_cuts_repeats_of_over_50_words_or_of_400_bytes(spark):
+    letters = "\n".join(random.Random(1).choices("abcdefgh", k=51))
+    long = [prose(51, 1), letters, "é" * 200]
+    short = [prose(50, 2), prose(100, 3).replace(" ", "-")[:399]]
+    assert [len(shared.encode()) for shared in long] == [323, 101, 400]
+    texts = [form.format(shared) for shared in long + short for form in ("a <{}> b", "c [{}] d")]
+    left = corpus_pipeline.cut_repeats(spark, documents(spark, [*texts, prose(51, 4), None]), "")
+    assert by_id(left, "text") == [*["a <> b", "c [] d"] * 3, *texts[6:], prose(51, 4), None]
