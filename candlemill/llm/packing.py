@@ -7,6 +7,10 @@ the fraction left as its deficit. The tokens handed over form one stream, cut in
 Since documents may be cut anywhere, a queue has handed over ``floor(rounds * quantum)`` tokens
 after any number of rounds, or all that it has. So a task can resume the round-robin at any round
 with the right deficits, and the result equals that of one sequential pass over the corpus.
+
+That closed form costs a step per queue, so a long tail of sources shares one queue. A second
+round-robin fills it, in which each of them has its own quantum and deficit, and whose turns Spark
+lines up by running sums.
 """
 
 import math
@@ -38,36 +42,47 @@ from candlemill.llm.batches import (
 from candlemill.llm.word_cache import WordCache, read_tokenizer
 from candlemill.llm.workspace import Workspace
 from candlemill.operators.arrow_tasks import numbers
+from candlemill.operators.skew import spread_join
 
 PIECE = (
     "doc_id long, source string, doc_tokens long, start long, length long, "
     "sequence_id long, offset long, ids binary"
 )
+_TURN = (
+    "doc_id long, source string, doc_tokens long, start long, length long, "
+    "round long, token long, ids binary"
+)
 
 # Quanta and deficits count in these parts of a token, which keeps 10^14 tokens within 64 bits.
 UNITS = 1 << 16
 _LANE_TOKENS = 1 << 20
 _MOST_LANES = 1 << 18
+_DOCUMENT_ORDER = ["lot", "doc_id", "source", "ids"]
+_QUEUED = ["doc_id", "source", "doc_tokens", "start", "length", "ids", "queue", "ahead"]
 _WORDS_PER_CALL = 32
 _PROBE = "It's 12,345.60 in all.\n\nTwo  words,\tthree. Ünï ok...\r\n x"
 
 
 @dataclass(frozen=True)
 class RoundRobin:
-    """A deficit round-robin over queues of ``totals`` tokens that earn ``quanta`` units a round."""
+    """A deficit round-robin over queues of ``totals`` tokens that earn ``quanta`` units a round.
+
+    They begin with ``deficits`` of less than a token.
+    """
 
     totals: np.ndarray
     quanta: np.ndarray
+    deficits: np.ndarray | None = None
 
     def served(self, queue: np.ndarray | int, rounds: np.ndarray) -> np.ndarray:
         """How many tokens a queue has handed over after so many rounds."""
         total = self.totals[queue]
         rounds = np.minimum(rounds, self.round_of(queue, total - 1) + 1)
-        return np.minimum(rounds * self.quanta[queue] // UNITS, total)
+        return np.minimum((rounds * self.quanta[queue] + self._deficit(queue)) // UNITS, total)
 
     def round_of(self, queue: np.ndarray | int, token: np.ndarray) -> np.ndarray:
         """The round, from 0, in which a queue hands over the token that has so many before it."""
-        return ((token + 1) * UNITS - 1) // self.quanta[queue]
+        return ((token + 1) * UNITS - self._deficit(queue) - 1) // self.quanta[queue]
 
     def position(self, queue: np.ndarray, token: np.ndarray) -> np.ndarray:
         """Where a token of a queue lies in the stream."""
@@ -89,6 +104,9 @@ class RoundRobin:
         end = np.minimum(self.served(queue[of], opening[of] + step + 1), (first + count)[of])
         return of, np.where(slow[of], first[of] + step, start), np.where(slow[of], 1, end - start)
 
+    def _deficit(self, queue: np.ndarray | int) -> np.ndarray | int:
+        return 0 if self.deficits is None else self.deficits[queue]
+
 
 def pack_documents(
     docs: DataFrame,
@@ -109,7 +127,8 @@ def pack_documents(
     random order that depends only on ``seed`` and the rows. ``weights`` gives the target proportion
     of every source; when one runs out, the others fill its room. By default each source has its
     share of all tokens, so that they run out together; the ``own_queues`` largest then get a queue
-    each and the rest share one. Null is a source like any other.
+    each, and the rest take turns in one more, each by its own share. A source whose share is under
+    a token a window skips windows. Null is a source like any other.
     """
     spark, definition = docs.sparkSession, read_tokenizer(docs.sparkSession, tokenizer)
     dtype = _id_type(definition, end_id)
@@ -126,7 +145,12 @@ def pack_documents(
     with Workspace(spark) as work:
         tokenized = work.keep(tokenized.withColumn("lot", lot), "tokens")
         sources, robin = _plan_mixture(tokenized, window, weights, own_queues)
-        queued = _line_up(tokenized.withColumn("queue", _queue_of(sources)), robin, work)
+        whole = {"start": F.lit(0).cast("long"), "length": F.col("doc_tokens")}
+        docs = tokenized.withColumns({"queue": _queue_of(sources)} | whole)
+        shared = F.col("queue") == len(sources)
+        queued = _line_up(docs.filter(~shared), robin, work)
+        if len(sources) < len(robin.totals):
+            queued = queued.union(_interleave(docs.filter(shared), robin, window, dtype, work))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_pieces(rows, robin, window, dtype) for rows, _ in text_slices(batches, "ids"))
@@ -214,32 +238,80 @@ def _queue_of(sources: list[str | None]) -> Column:
 
 
 def _line_up(docs: DataFrame, robin: RoundRobin, work: Workspace) -> DataFrame:
-    """Add ``ahead``, the tokens before each document in its queue.
+    """The documents in their queues, which ``lot`` orders and cuts into lanes of about one size."""
+    lanes = F.lit((robin.totals // _lane_tokens(robin) + 1).tolist()).cast("array<long>")
+    lane = _lane_by_lot(F.get(lanes, "queue"))
+    return _add_ahead(docs, "queue", lane, _DOCUMENT_ORDER, work).select(_QUEUED)
 
-    A queue is cut by ``lot`` into lanes of about equal size, so a large source is summed by many
-    tasks. There are at most ``_MOST_LANES`` lanes and one more per queue, hence the broadcast.
-    """
-    lane_tokens = max(_LANE_TOKENS, int(robin.totals.sum()) // _MOST_LANES)
-    lanes = F.lit([int(total) // lane_tokens + 1 for total in robin.totals]).cast("array<long>")
-    docs = docs.withColumn("lane", F.shiftright(F.col("lot") * F.get(lanes, "queue"), 40))
 
-    sizes = docs.groupBy("queue", "lane").agg(F.sum("doc_tokens").alias("doc_tokens"))
-    lane_start = _tokens_before(Window.partitionBy("queue").orderBy("lane"))
-    starts = work.keep(sizes.select("queue", "lane", lane_start.alias("lane_start")), "lanes")
+def _interleave(
+    docs: DataFrame, robin: RoundRobin, window: int, dtype: type, work: Workspace
+) -> DataFrame:
+    """The last queue: the documents of any number of sources, cut into turns and lined up."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_turns(rows, dtype) for rows, _ in text_slices(batches, "ids"))
+
+    # Inside a struct, a null source joins like any other.
+    docs, lane_tokens = docs.withColumn("member", F.struct("source")), _lane_tokens(robin)
+    totals = docs.groupBy("member").agg(F.sum("length").alias("total"))
+    docs = spread_join(docs, totals, ["member"], by="lot")
+    lane = _lane_by_lot(F.floor(F.col("total") / lane_tokens) + 1)
+    docs = _add_ahead(docs, "member", lane, _DOCUMENT_ORDER, work)
+
+    quantum = F.ceil(F.col("total") * (window * UNITS / int(robin.totals.sum()))).alias("quantum")
+    # With equal deficits, small sources of one size would all crowd into the same windows.
+    deficit = F.pmod(F.xxhash64("source"), F.lit(UNITS)).alias("deficit")
+    turns = docs.select(*_QUEUED, "total", quantum, deficit).mapInArrow(cut, _TURN)
+    turns = work.keep(turns, "turns").withColumn("queue", F.lit(len(robin.totals) - 1))
+    lane = F.floor(F.col("round") * window / lane_tokens)
+    return _add_ahead(turns, "queue", lane, ["round", "source", "token"], work).select(_QUEUED)
 
-    in_lane = Window.partitionBy("queue", "lane").orderBy("lot", "doc_id", "source", "ids")
-    ahead = (F.col("lane_start") + _tokens_before(in_lane)).alias("ahead")
-    placed = docs.join(F.broadcast(starts), ["queue", "lane"])
-    return placed.select("doc_id", "source", "doc_tokens", "ids", "queue", ahead)
+
+def _lane_tokens(robin: RoundRobin) -> int:
+    return max(_LANE_TOKENS, int(robin.totals.sum()) // _MOST_LANES)
+
+
+def _lane_by_lot(lanes: Column) -> Column:
+    return F.shiftright(F.col("lot") * lanes, 40)
+
+
+def _add_ahead(
+    rows: DataFrame, queue: str, lane: Column, order: list[str], work: Workspace
+) -> DataFrame:
+    """Add ``ahead``, the tokens before each row among those that agree in the column ``queue``.
+
+    A queue is cut into lanes, so a large one is summed by many tasks. However many queues there
+    are, only about ``_MOST_LANES`` lanes are not the first of theirs, hence the broadcast.
+    """
+    rows, keys = rows.withColumn("lane", lane), [queue, "lane"]
+    sizes = rows.groupBy(keys).agg(F.sum("length").alias("length"))
+    lane_start = _tokens_before(Window.partitionBy(queue).orderBy("lane")).alias("lane_start")
+    starts = work.keep(sizes.select(*keys, lane_start).filter("lane_start > 0"), "lanes")
+
+    in_lane = _tokens_before(Window.partitionBy(keys).orderBy(order))
+    placed = rows.join(F.broadcast(starts), keys, "left")
+    return placed.withColumn("ahead", F.coalesce("lane_start", F.lit(0)) + in_lane)
 
 
 def _tokens_before(order: Window) -> Column:
-    so_far = F.sum("doc_tokens").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    return so_far - F.col("doc_tokens")
+    so_far = F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return so_far - F.col("length")
+
+
+def _turns(docs: pa.RecordBatch, dtype: type) -> pa.RecordBatch:
+    robin = RoundRobin(*(numbers(docs, name) for name in ("total", "quantum", "deficit")))
+    ahead = numbers(docs, "ahead")
+    doc, token, length = robin.turns(np.arange(len(docs)), ahead, numbers(docs, "length"))
+    ids, _ = unpack(docs.column("ids"), dtype)
+    turns = {name: docs.column(name).take(doc) for name in ("doc_id", "source", "doc_tokens")}
+    turns |= {"start": token - ahead[doc], "length": length}
+    turns |= {"round": robin.round_of(doc, token), "token": token}
+    return pa.record_batch(turns | {"ids": binary_array(ids, bounds_of(length))})
 
 
 def _pieces(docs: pa.RecordBatch, robin: RoundRobin, window: int, dtype: type) -> pa.RecordBatch:
-    queue, ahead, sizes = (numbers(docs, name) for name in ("queue", "ahead", "doc_tokens"))
+    queue, ahead, sizes = (numbers(docs, name) for name in ("queue", "ahead", "length"))
     doc, token, length = robin.turns(queue, ahead, sizes)
     position = robin.position(queue[doc], token)
 
@@ -254,6 +326,7 @@ def _pieces(docs: pa.RecordBatch, robin: RoundRobin, window: int, dtype: type) -
     ids, doc_bounds = unpack(docs.column("ids"), dtype)
     bounds = bounds_of(length)
     pieces = {name: docs.column(name).take(doc[run]) for name in ("doc_id", "source", "doc_tokens")}
-    pieces |= {"start": bounds[:-1] - doc_bounds[doc[run]], "length": length}
+    start = numbers(docs, "start")[doc[run]] + bounds[:-1] - doc_bounds[doc[run]]
+    pieces |= {"start": start, "length": length}
     pieces |= {"sequence_id": sequence, "offset": begin % window}
     return pa.record_batch(pieces | {"ids": binary_array(ids.astype("<u4"), bounds)})

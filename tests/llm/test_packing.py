@@ -100,3 +100,18 @@ def test_repeated_and_nameless_rows_fill_padded_windows(spark):
     full, last = sorted(assemble_windows(pieces, pad_id=-1, window=4).collect())
     assert (full.n_tokens, tuple(last)) == (4, (1, 1, [2, -1, -1, -1]))
     assert sorted(Counter(full.input_ids).values()) == [2, 2]
+
+
+def test_each_of_many_sources_has_its_share_of_every_window(spark):
+    sources = [None, *(f"site{n}" for n in range(99))]
+    texts = [prose(150 + 2 * (n % 100), n) for n in range(200)]
+    pieces = pack(documents(spark, texts, source=sources * 2))
+    held = np.zeros((pieces[-1]["sequence_id"] + 1, len(sources)))
+    for piece in pieces:
+        held[piece["sequence_id"], sources.index(piece["source"])] += piece["length"]
+    share = held.sum(axis=0) / held.sum() * 4096
+    off = held[:-1] - share
+    assert (held[:-1].sum(axis=1) == 4096).all()
+    # A turn at the edge of a window may fall into the next one.
+    assert (np.count_nonzero(abs(off) > 1.01, axis=1) <= 4).all()
+    assert (abs(off.cumsum(axis=0)) <= share + 2).all()
