@@ -22,7 +22,7 @@ _WIDTHS = (2, 3, 5)
 _FILTERS = 16
 _PADDING = 256
 _BATCH = 128
-_EXCERPT_CHARS = 256
+_SPARE_DRAWS = 32
 
 
 @dataclass(frozen=True)
@@ -85,15 +85,17 @@ def fit_languages(
     most_rows: int = 50_000,
     steps: int = 400,
     seed: int = 0,
+    excerpt_chars: int = 256,
 ) -> ByteNetwork:
     """Train on a bounded sample of ``(text, lang)`` rows.
 
     The sample has up to ``rows_per_language`` distinct texts of each language and ``most_rows`` in
-    all, shared evenly. Hashes of the texts pick the rows and an excerpt of each, so the model
-    doesn't depend on the partitioning. Rows without a language or a letter are ignored; if none is
-    left, the model finds every text undetermined.
+    all, shared evenly; copies of a text count once. Hashes of the texts pick the rows and an
+    excerpt of up to ``excerpt_chars`` characters of each, so the model doesn't depend on the
+    partitioning. Rows without a language or a letter are ignored; if none is left, the model finds
+    every text undetermined.
     """
-    sample = _sample(labelled, rows_per_language, most_rows, seed)
+    sample = _sample(labelled, rows_per_language, most_rows, excerpt_chars, seed)
     languages, truth = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     random, texts = np.random.default_rng(seed), Texts(sample["text"])
 
@@ -144,15 +146,20 @@ def _windows(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> np.ndarra
     return np.where(offsets < lengths, data, _PADDING)
 
 
-def _sample(labelled: DataFrame, per_language: int, most_rows: int, seed: int) -> pa.Table:
+def _sample(
+    labelled: DataFrame, per_language: int, most_rows: int, excerpt_chars: int, seed: int
+) -> pa.Table:
     named = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     named = named.filter(F.isnotnull("lang"))
     lots = named.withColumn("lot", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1))
-    # Large languages are thinned in the scan, to about twice the rows that they need.
-    largest = F.broadcast(named.groupBy("lang").count().orderBy(F.desc("count")).limit(most_rows))
-    is_drawn = F.col("lot") / 2.0**63 * F.coalesce("count", F.lit(0)) <= 2 * per_language
-    room = F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0))
-    excerpt = F.substring("text", F.pmod("lot", room + 1).cast("int") + 1, _EXCERPT_CHARS)
+    # Large languages are thinned in the scan, to about twice the texts that they need, and a few
+    # more so that chance doesn't leave a small sample short.
+    sizes = lots.filter(_has_letter()).groupBy("lang").agg(F.count_distinct("lot").alias("count"))
+    largest = F.broadcast(sizes.orderBy(F.desc("count")).limit(most_rows))
+    draws = 2 * per_language + _SPARE_DRAWS
+    is_drawn = F.col("lot") / 2.0**63 * F.coalesce("count", F.lit(0)) <= draws
+    room = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
+    excerpt = F.substring("text", F.pmod("lot", room + 1).cast("int") + 1, excerpt_chars)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text"))
     return (
         lots.join(largest, "lang", "left")

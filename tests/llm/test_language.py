@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from candlemill.llm.batches import Texts
 from candlemill.llm.language import UNDETERMINED, ByteNetwork, fit_languages, identify_languages
 from tests.llm.corpora import by_id, documents
 
@@ -65,3 +66,22 @@ def test_gradients_equal_finite_differences():
         step, before = draw.normal(size=own.shape) * 1e-8, loss()
         own += step
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-3)
+
+
+def test_copies_and_letterless_rows_leave_the_sample_full(spark, monkeypatch):
+    samples = []
+
+    def recorded(column) -> Texts:
+        samples.append(column.to_pylist())
+        return Texts(column)
+
+    monkeypatch.setattr("candlemill.llm.language.Texts", recorded)
+    draw, languages = random.Random(4), ["xa", "xb"] * 30
+    texts = [sentence(language, 100, draw) for language in languages]
+    texts += [texts[0]] * 3_000 + [str(number) for number in range(3_000)]
+    docs = documents(spark, texts, lang=languages + ["xa"] * 3_000 + ["xb"] * 3_000)
+    found = fit_languages(docs, rows_per_language=20, steps=1)
+    assert len(samples[0]) == 40
+    assert found.languages == ["xa", "xb"]
+    fit_languages(docs, rows_per_language=1, steps=1, excerpt_chars=300)
+    assert [len(text) for text in samples[1]] == [300, 300]
