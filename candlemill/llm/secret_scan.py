@@ -25,21 +25,22 @@ KINDS = [*PATTERNS, "random"]
 
 _LEAST_VALUE = 12
 _ENCODED = "[A-Za-z0-9+/_-]"
+_SINGLE_ALPHABETS = ["[A-Za-z0-9]", "[A-Za-z0-9+/]", "[A-Za-z0-9_-]"]
 # P-values are rounded up to so many steps, which bounds what the corpus sends to the procedure.
 _STEPS = 10_000
 
 
-def find_secrets(docs: DataFrame, min_length: int = 20, false_rate: float = 0.01) -> DataFrame:
+def find_secrets(docs: DataFrame, min_length: int = 16, false_rate: float = 0.01) -> DataFrame:
     """Add ``spans``: the secrets of each whole text, by start and then in the order of ``KINDS``.
 
     A span has a ``kind``, ``start`` and exclusive ``end`` in code points, and ``base``, which is
     true for a match of ``PATTERNS``. Spans of kind ``random`` are candidates of ``min_length``
-    characters or more that no such match contains. ``false_rate`` is the expected share of truly
-    random strings among those dismissed. A null or empty text has no spans.
+    characters or more that no other span contains. A run that fits one alphabet is tested whole;
+    one that mixes alphabets, as a path may, is tested as its maximal runs of base 62, base 64 and
+    base 64 for URLs. ``false_rate`` is the expected share of truly random strings among those
+    dismissed. A null or empty text has no spans.
     """
-    # The lookbehind spares the search from trying again inside every shorter word.
-    candidate = f"(?<!{_ENCODED}){_ENCODED}{{{min_length},}}"
-    limits = _dismissal_limits(docs, candidate, false_rate)
+    limits = _dismissal_limits(docs, min_length, false_rate)
 
     def looks_random(token: Column) -> Column:
         return let(_tested(token), lambda own: own.step > _limit(limits, own.stratum))
@@ -47,7 +48,8 @@ def find_secrets(docs: DataFrame, min_length: int = 20, false_rate: float = 0.01
     def all_spans(text: Column) -> Column:
         found = {kind: _matches(text, pattern) for kind, pattern in PATTERNS.items()}
         found["assign"] = F.filter(found["assign"], _has_long_value)
-        found["random"] = F.filter(_matches(text, candidate), lambda own: looks_random(own.token))
+        candidates = _candidates(text, min_length)
+        found["random"] = F.filter(candidates, lambda own: looks_random(own.token))
         return F.sort_array(F.concat(*(_ranked(found[kind], kind) for kind in KINDS)))
 
     spans = let(let(whole_text(), all_spans), _without_echoes)
@@ -67,6 +69,25 @@ def _matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
 
+def _long_run(alphabet: str, min_length: int) -> str:
+    # The lookbehind spares the search from trying again inside every shorter word.
+    return f"(?<!{alphabet}){alphabet}{{{min_length},}}"
+
+
+def _candidates(text: Column, min_length: int) -> Column:
+    """The ``token`` and ``end`` of each string to test. Those cut from one run may overlap."""
+
+    def split(run: Column) -> Column:
+        def parts(start: Column) -> Column:
+            found = (_matches(run.token, _long_run(own, min_length)) for own in _SINGLE_ALPHABETS)
+            return F.transform(F.concat(*found), lambda own: own.withField("end", start + own.end))
+
+        fits = encoding_of(run.token).isNotNull()
+        return F.when(fits, F.array(run)).otherwise(let(run.end - F.length(run.token), parts))
+
+    return F.flatten(F.transform(_matches(text, _long_run(_ENCODED, min_length)), split))
+
+
 def _has_long_value(match: Column) -> Column:
     return F.length(F.regexp_extract(match.token, PATTERNS["assign"], 2)) >= _LEAST_VALUE
 
@@ -78,34 +99,34 @@ def _ranked(matches: Column, kind: str) -> Column:
         start = (match.end - F.length(match.token)).alias("start")
         about = {"rank": KINDS.index(kind), "kind": kind, "base": kind in PATTERNS}
         fixed = (F.lit(value).alias(name) for name, value in about.items())
-        return F.struct(start, *fixed, match.end.alias("end"))
+        return F.struct(start, *fixed, (-match.end).alias("longest_first"), match.end.alias("end"))
 
     return F.transform(matches, span)
 
 
 def _without_echoes(spans: Column) -> Column:
-    """Drop the random spans that lie within a pattern's."""
-    ends = F.transform(spans, lambda span: F.when(span.base, span.end).otherwise(0))
+    """Drop the random spans that lie within another span."""
+    earlier_ends = F.array_prepend(F.transform(spans, lambda span: span.end), 0)
     return let(
-        running(ends, F.greatest),
+        running(earlier_ends, F.greatest),
         lambda reach: F.filter(spans, lambda span, at: span.base | (span.end > F.get(reach, at))),
     )
 
 
 def _tested(token: Column) -> Column:
-    """A candidate's ``stratum``, and its p-value as a ``step``; zero if it has no encoding."""
+    """A candidate's ``stratum``, and its p-value as a ``step``."""
 
     def result(encoding: Column) -> Column:
         stratum = F.concat_ws(":", encoding, F.floor(F.log2(F.length(token))))
-        step = F.when(encoding.isNotNull(), F.ceil(p_value(token, encoding) * _STEPS)).otherwise(0)
+        step = F.ceil(p_value(token, encoding) * _STEPS)
         return F.struct(stratum.alias("stratum"), step.alias("step"))
 
     return let(encoding_of(token), result)
 
 
-def _dismissal_limits(docs: DataFrame, candidate: str, false_rate: float) -> dict[str, int]:
+def _dismissal_limits(docs: DataFrame, min_length: int, false_rate: float) -> dict[str, int]:
     """The greatest step that is dismissed in each stratum, of which there are about 200 at most."""
-    tokens = docs.select(F.explode(F.regexp_extract_all(whole_text(), F.lit(candidate), 0)))
+    tokens = docs.select(F.explode(_candidates(whole_text(), min_length).token))
     tested = tokens.select(F.inline(F.array(_tested(F.col("col")))))
     counts = tested.groupBy("stratum", "step").count()
     stratum = Window.partitionBy("stratum")

@@ -76,3 +76,24 @@ def test_a_huge_key_in_repeated_rows_without_ids(spark):
     assert [
         [span["end"] for span in own] for own in by_id(find_secrets(docs), "spans")
     ] == [[300_000]] * 2
+
+
+def test_short_keys_and_keys_in_paths_of_mixed_alphabets_are_found(spark):
+    # The keys and addresses are made up for the test.
+    cases = [
+        ("é example.com/web_hooks/{} x", keys("base62", 32, 40)),
+        ("é example.com/some_rather_long_name_{}/and/a/rather/long/path", keys("base62", 24, 40)),
+        ("é /keys/old_{} x", keys("base64", 60, 40)),
+        ("é {} x", keys("base16", 16, 40)),
+        ("é {} x", keys("base32", 19, 40)),
+    ]
+    hidden = [(form.format(key), key) for form, drawn in cases for key in drawn]
+    texts = [*(text for text, _ in hidden), "/usr/local/share/applications/some_rather_long_name"]
+    *found, plain = by_id(find_secrets(documents(spark, texts)), "spans")
+    covering = [
+        sum(key in text[span["start"] : span["end"]] for span in spans)
+        for (text, key), spans in zip(hidden, found)
+    ]
+    assert min(np.count_nonzero(np.reshape(covering, (5, 40)), axis=1).tolist()) >= 38
+    assert max(covering[:40]) == 1
+    assert plain == []
