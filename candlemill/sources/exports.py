@@ -26,6 +26,8 @@ _CSV_DIALECT = {
     "timeZone": "UTC",
 }
 _CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSZ"
+# Fields may hold line breaks, so a file cannot be split and one task reads all of it.
+_CSV_ROWS_PER_FILE = 500_000
 
 
 def publish_export(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
@@ -48,9 +50,14 @@ def publish_export(spark: SparkSession, folder: str, write: Callable[[str], None
 
 
 def export_csv(rows: DataFrame, folder: str) -> str:
-    """Write CSV files with a header from which ``read_csv_export`` gets back exactly ``rows``."""
+    """Write CSV files with a header from which ``read_csv_export`` gets back exactly ``rows``.
+
+    A new file begins after 500,000 rows, or after ``spark.sql.files.maxRecordsPerFile`` if set.
+    """
+    spark = rows.sparkSession
+    per_file = int(spark.conf.get("spark.sql.files.maxRecordsPerFile")) or _CSV_ROWS_PER_FILE
     writer = rows.write.options(**_CSV_DIALECT, timestampFormat=_CSV_TIME_FORMAT)
-    return publish_export(rows.sparkSession, folder, writer.csv)
+    return publish_export(spark, folder, writer.option("maxRecordsPerFile", per_file).csv)
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from candlemill.schemas import TICK, TRADE
+from candlemill.session import session_setting
 from candlemill.sources.exports import export_csv, read_csv_export
 from tests.compare import assert_rows, assert_same_rows
 from tests.rows import INF, NAN, at, frame, trades
@@ -37,6 +38,25 @@ def test_a_standard_reader_finds_a_header_and_the_same_text_in_every_file(spark,
     assert sorted(symbols) == sorted(row[0] for row in ROWS)
 
 
+def test_one_large_partition_is_read_back_whole_by_several_tasks(spark, paths):
+    count = 1_000_001
+    rows = spark.range(count, numPartitions=1).withColumn("note", F.lit("a\nb"))
+    export_csv(rows, paths.folder)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
+        back = read_csv_export(spark, paths.folder, rows.schema)
+        found = back.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert found["task"].value_counts().max() <= 500_000
+    assert sorted(found["id"]) == list(range(count))
+    assert set(found["note"]) == {"a\nb"}
+
+
+def test_the_session_can_choose_how_many_rows_a_file_holds(spark, paths):
+    with session_setting(spark, "spark.sql.files.maxRecordsPerFile", 1):
+        export_csv(frame(spark, TICK, ROWS).coalesce(1), paths.folder)
+    assert len(list(Path(paths.folder).glob("*.csv"))) == len(ROWS)
+    assert_rows(read_csv_export(spark, paths.folder, TICK), ROWS)
+
+
 def test_a_second_export_replaces_the_first_unless_it_fails(spark, paths):
     first, second = trades(spark, ("A", "10:00", 1.0)), trades(spark, ("B", "10:00", 2.0))
     export_csv(first, paths.folder)
