@@ -20,6 +20,7 @@ from candlemill.llm.quality_model import Discriminant, fit_quality, score_qualit
 from candlemill.llm.quality_rules import MEASURES, apply_rules
 from candlemill.llm.repeats import remove_repeats
 from candlemill.llm.search import top_k
+from candlemill.llm.shared_passages import document_hash, documents_sharing_passages
 from candlemill.llm.word_cache import tokenizer_path
 from candlemill.sources.files import Location
 
@@ -58,16 +59,23 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
+    """How much of each document lies in repeats of 400 bytes, and a digest of the rest.
+
+    A passage of over 50 words can be too short to be cut. ``shares_passage`` tells whether the
+    document has one, cut or not, that another document has too.
+    """
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
     removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start)
-    return remove_repeats(docs, as_bytes=True).select(
+    cut = remove_repeats(docs.withColumn("document", document_hash()), as_bytes=True).select(
+        "document",
         "doc_id",
         (F.length("text") + removed).alias("n_bytes"),
         removed.alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2("text", 256).alias("kept_sha256"),
     )
+    sharing = documents_sharing_passages(docs).withColumn("shares_passage", F.lit(True))
+    return cut.join(sharing, "document", "left").drop("document").fillna(False, "shares_passage")
 
 
 def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:

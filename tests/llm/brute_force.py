@@ -49,6 +49,14 @@ def repeats(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]
     return found
 
 
+def shares_passage(texts: list[str | None], width: int) -> list[bool]:
+    """For each text, whether another one has any of its windows of so many words."""
+    split = [WORD.findall(text or "") for text in texts]
+    windows = [{tuple(own[at : at + width]) for at in range(len(own) - width + 1)} for own in split]
+    holders = Counter(window for own in windows for window in own)
+    return [any(holders[window] > 1 for window in own) for own in windows]
+
+
 def measures(text: str | None) -> tuple[int, int, int, int, int]:
     words = WORD.findall(text or "")
     lines = [line for line in (text or "").split("\n") if WORD.search(line)]

@@ -94,12 +94,13 @@ def test_checksums_of_pieces(spark, corpus_dir, texts):
 
 
 def test_counts_and_digests_of_what_repeats_leave(spark, corpus_dir, texts):
-    expected = []
+    expected, shares = [], dict(zip(texts, brute_force.shares_passage(list(texts.values()), 51)))
     for (doc_id, text), runs in zip(texts.items(), brute_force.repeats(list(texts.values()), 400)):
         kept, size = bytearray(text.encode()), len(text.encode())
         for start, end in reversed(runs):
             del kept[start:end]
-        expected.append((doc_id, size, size - len(kept), len(runs), sha256(bytes(kept))))
+        cut = (doc_id, size, size - len(kept), len(runs), sha256(bytes(kept)))
+        expected.append((*cut, shares[doc_id]))
     assert_rows(queries.repeated_substrings(spark, corpus_dir), expected)
 
 
