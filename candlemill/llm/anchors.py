@@ -10,11 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from candlemill.llm.batches import Texts, binary_array, bounds_of, list_array, ranges, run_starts
+from candlemill.llm.batches import Texts, binary_array, bounds_of, run_starts
 from candlemill.llm.hashing import GOLDEN, eight_bytes, mix
 
 MOST_PHRASES = 8
+HOPS = [f"hop{r}" for r in range(MOST_PHRASES.bit_length() - 1)]
 
 _BLOCK = 1 << 15
 _ROWS_PER_BATCH = 1 << 13
@@ -90,7 +92,7 @@ def sampled_suffixes(texts: Texts, length: int) -> Iterator[dict[str, np.ndarray
 
     A suffix is read as a chain of phrases, each reaching from an anchor to a later one. Its
     *core* is the first ``phrases`` of them, from ``anchor`` to ``core_end``: as many as lie in
-    every window that can have this anchor. ``phrase`` is the first. ``hops[r]`` says how many rows
+    every window that can have this anchor. ``phrase`` is the first. ``HOPS[r]`` says how many rows
     further on the suffix stands whose 2^r phrases end where this one's 2^(r+1), or its core, end.
 
     The anchor serves ``windows`` windows from ``first`` on, and ``rim`` is their bytes outside the
@@ -114,14 +116,14 @@ def sampled_suffixes(texts: Texts, length: int) -> Iterator[dict[str, np.ndarray
         rows, stood_for = (own[batch : batch + _ROWS_PER_BATCH] for own in (kept, last))
         phrases, chain = _chains(rows, runs.anchor, following, last_start[rows])
         first, anchor, core_end = runs.first[rows], runs.anchor[rows], runs.anchor[chain[:, -1]]
-        spans = 1 << np.arange(MOST_PHRASES.bit_length() - 1)
+        spans = 1 << np.arange(len(HOPS))
         partners = np.take_along_axis(chain, np.clip(phrases[:, None] - spans, 0, spans), axis=1)
-        hops = (last.searchsorted(partners) - last.searchsorted(rows)[:, None]).astype(np.int32)
+        hops = last.searchsorted(partners) - last.searchsorted(rows)[:, None]
 
         rim_end = first + windows[rows] - 1 + length
         rim = np.stack([anchor - first, rim_end - core_end], axis=1) * (windows[rows, None] > 0)
         origin = texts.bounds[runs.text[rows]]
-        yield {
+        numbers = {
             "text": runs.text[rows],
             "first": first - origin,
             "windows": windows[rows],
@@ -129,9 +131,11 @@ def sampled_suffixes(texts: Texts, length: int) -> Iterator[dict[str, np.ndarray
             "anchor": anchor - origin,
             "core_end": core_end - origin,
             "phrases": phrases,
-            "hops": list_array(hops.ravel(), np.arange(len(rows) + 1) * len(spans)),
-            "phrase": _gather(texts, anchor[:, None], (runs.anchor[chain[:, 1]] - anchor)[:, None]),
-            "rim": _gather(texts, np.stack([first, core_end], axis=1), rim),
+            **dict(zip(HOPS, hops.T)),
+        }
+        yield {name: column.astype(np.int32) for name, column in numbers.items()} | {
+            "phrase": gather(texts, anchor[:, None], (runs.anchor[chain[:, 1]] - anchor)[:, None]),
+            "rim": gather(texts, np.stack([first, core_end], axis=1), rim),
         }
 
 
@@ -157,7 +161,10 @@ def _chains(
     return np.count_nonzero(np.diff(chain), axis=1), chain
 
 
-def _gather(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+def gather(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """For each row of the two matrices, the bytes of its stretches joined."""
-    data = texts.data[ranges(starts.ravel(), lengths.ravel())]
-    return binary_array(data, bounds_of(lengths.sum(axis=1)))
+    origin, width = starts.min(), lengths.max()
+    data = np.append(texts.data[origin : starts.max() + width], np.zeros(width, np.uint8))
+    padded = sliding_window_view(data, width)[starts - origin]
+    wanted = sliding_window_view(np.arange(2 * width) < width, width)[width - lengths]
+    return binary_array(padded[wanted], bounds_of(lengths.sum(axis=1)))

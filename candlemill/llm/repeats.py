@@ -19,29 +19,45 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.llm.anchors import MOST_PHRASES, fingerprints, sampled_suffixes
+from candlemill.llm.anchors import HOPS, MOST_PHRASES, fingerprints, gather, sampled_suffixes
 from candlemill.llm.batches import (
     Texts,
     add_text_columns,
+    binary_array,
     document_key,
     owners,
+    ranges,
     run_starts,
+    slices,
     text_slices,
     use_small_batches,
     whole_text,
 )
 from candlemill.llm.expressions import let
-from candlemill.llm.workspace import Workspace
+from candlemill.llm.hashing import GOLDEN, mix
+from candlemill.llm.recurring import Records, recurring_records
+from candlemill.llm.workspace import HashWorkspace, Workspace
 from candlemill.operators.skew import spread_join
 
 _LEAST_LENGTH = 16
+_RIMS_PER_GROUP = 256
+_MOST_HASHED_ROWS = 1 << 20
+_PRINT = "tag long, start int, end int, hash long"
 _SUFFIX = (
-    "passage long, first long, windows long, until long, anchor long, core_end long, "
-    "phrases long, hops array<int>, phrase binary, rim binary"
+    "passage long, first int, windows int, until int, anchor int, core_end int, phrases int, "
+    + "".join(f"{hop} int, " for hop in HOPS)
+    + "phrase binary, rim binary"
+)
+_RIM = (
+    "rank long, phrases int, groups long, first int, core_end int, lead int, windows int, "
+    "count long, passage long, bytes binary"
+)
+_WINDOWS = (
+    "rank long, phrases int, high long, low long, count long, passage long, first long, until long"
 )
 
 
@@ -56,7 +72,7 @@ def find_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
         raise ValueError(f"min_length must be {_LEAST_LENGTH} bytes or more")
     use_small_batches(docs.sparkSession)
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    with Workspace(docs.sparkSession) as work:
+    with HashWorkspace(docs.sparkSession) as work:
         places = _suspect_passages(texts, min_length, work)
         distinct = places.groupBy("digest").agg(
             F.first("text").alias("text"), F.count("*").alias("copies")
@@ -122,34 +138,36 @@ def _without_repeats(found: DataFrame, as_bytes: bool) -> DataFrame:
 def _suspect_passages(texts: DataFrame, length: int, work: Workspace) -> DataFrame:
     """The stretches whose fingerprints recur: ``document``, ``offset``, ``text`` and ``digest``."""
 
-    def with_document(columns: str) -> StructType:
-        return StructType([texts.schema["document"], *StructType.fromDDL(columns)])
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sample(batches: Iterator[pa.RecordBatch]) -> Records:
         for rows, part in text_slices(batches):
             columns = fingerprints(part, length)
-            document = rows.column("document").take(columns.pop("text"))
-            yield pa.record_batch({"document": document} | columns)
+            yield {"tag": rows.column("tag").take(columns.pop("text"))} | columns
 
     def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, part in text_slices(batches):
             row, start, end = _covered(*_marks(rows.column("marks")))
+            end = np.minimum(end, part.lengths[row])
+            row, start, end = (column[end - start >= length] for column in (row, start, end))
             stretches = map(slice, part.bounds[row] + start, part.bounds[row] + end)
             excerpts = [part.data[stretch].tobytes() for stretch in stretches]
             passage = {"offset": start, "text": pa.array(excerpts, pa.binary())}
             yield pa.record_batch({"document": rows.column("document").take(row)} | passage)
 
-    with Workspace(texts.sparkSession) as step:
-        sampled = texts.mapInArrow(sample, with_document("start long, end long, hash long"))
-        prints = step.store(sampled, "fingerprints")
-        recurring = prints.groupBy("hash").count().filter(F.col("count") > 1)
-        suspects = spread_join(prints, recurring, ["hash"], by="document", how="left_semi")
+    tagged = texts.withColumn("tag", _tag())
+    schema = StructType([texts.schema["document"], *StructType.fromDDL("offset long, text binary")])
+    with HashWorkspace(texts.sparkSession) as step:
+        suspects = recurring_records(tagged.drop("document"), sample, _PRINT, step)
         marks = F.collect_set(_mark(F.col("start"), F.col("end"), 1)).alias("marks")
-        marked = texts.join(suspects.groupBy("document").agg(marks), "document")
-        passages = marked.mapInArrow(excerpt, with_document("offset long, text binary"))
+        marked = tagged.join(_gathered(suspects, "tag").agg(marks), "tag")
+        passages = marked.mapInArrow(excerpt, schema)
         return work.store(passages.withColumn("digest", F.unhex(F.sha2("text", 256))), "passages")
 
 
+def _tag() -> Column:
+    """A short name for ``document``. Two with one tag only get more suspects than they need."""
+    return F.xxhash64("document")
+
+
 def _repeats_in(passages: DataFrame, length: int, work: Workspace) -> DataFrame:
     """The repeated runs of the distinct passages: ``digest``, ``start`` and ``end``."""
 
@@ -166,76 +184,155 @@ def _repeats_in(passages: DataFrame, length: int, work: Workspace) -> DataFrame:
             yield pa.record_batch(dict(passage=rows["passage"].take(row), start=start, end=end))
 
     sampled = passages.select("passage", "text").mapInArrow(sample, _SUFFIX)
-    # The ids of a partition are consecutive, so ``hops`` lead from id to id.
+    # The ids of a partition are consecutive, so the hops lead from id to id.
     numbered = sampled.withColumns({"id": F.monotonically_increasing_id()} | _digest("rim"))
     suffixes = work.store(numbered.drop("rim"), "suffixes")
-    serving = suffixes.filter(F.col("windows") > 0).drop("phrase", "hops")
-    tied = work.store(serving.join(_double_prefixes(suffixes, work), "id"), "tied")
+    serving, strategy = suffixes.filter(F.col("windows") > 0), _join_for(suffixes)
+    tied = serving.join(_double_prefixes(suffixes, strategy, work).hint(strategy), "id")
+    tied = work.store(tied.drop("id", "phrase", *HOPS), "tied")
 
-    first, whole = F.col("first"), F.length("text").cast("long") - length + 1
+    first, until, whole = F.col("first"), F.col("until"), F.length("text").cast("long") - length + 1
     lone = _lone_windows(tied, passages, length, work)
     marks = (
-        tied.select("passage", _mark(first, F.col("until"), 1))
-        .union(lone.select("passage", _mark(first, first + 1, -1)))
+        tied.select("passage", _mark(first, until, 1))
+        .union(lone.select("passage", _mark(first, until, -1)))
         .union(passages.filter(F.col("copies") > 1).select("passage", _mark(F.lit(0), whole, 1)))
     )
-    by_passage = marks.groupBy("passage").agg(F.collect_list("mark").alias("marks"))
+    by_passage = _gathered(marks, "passage").agg(F.collect_list("mark").alias("marks"))
     runs = by_passage.mapInArrow(cover, "passage long, start long, end long")
     return runs.join(passages.select("passage", "digest"), "passage").drop("passage")
 
 
-def _double_prefixes(suffixes: DataFrame, work: Workspace) -> DataFrame:
+def _double_prefixes(suffixes: DataFrame, strategy: str, work: Workspace) -> DataFrame:
     """The ``id`` and final ``rank`` of every suffix whose core is not unique."""
-    ranked = _rerank(suffixes.filter(F.col("phrases") > 0), ["phrase"], work)
+    ranked = _rerank(suffixes.filter(F.col("phrases") > 0), ["phrase"], strategy, work)
     finished, covered = [], 1
     while True:
         finished.append(ranked.filter(F.col("phrases") <= covered).select("id", "rank"))
         growing = ranked.filter(F.col("phrases") > covered)
         if covered == MOST_PHRASES or growing.isEmpty():
             return reduce(DataFrame.union, finished)
-        partner = F.col("id") + F.col("hops")[covered.bit_length() - 1]
+        hop = HOPS[covered.bit_length() - 1]
+        growing = growing.withColumn("partner", F.col("id") + F.col(hop)).drop(hop)
         later = ranked.select(F.col("id").alias("partner"), F.col("rank").alias("later_rank"))
         # A suffix whose partner has left as unique is unique itself, and drops out of this join.
-        pairs = growing.withColumn("partner", partner).join(later, "partner").drop("partner")
+        pairs = work.store(growing.join(later.hint(strategy), "partner").drop("partner"), "pairs")
         covered *= 2
-        pairs = work.store(pairs.withColumn("covered", F.least("phrases", F.lit(covered))), "pairs")
-        ranked = _rerank(pairs, ["rank", "later_rank", "covered"], work)
+        pairs = pairs.withColumn("covered", F.least("phrases", F.lit(covered)))
+        ranked = _rerank(pairs, ["rank", "later_rank", "covered"], strategy, work)
 
 
-def _rerank(suffixes: DataFrame, keys: list[str], work: Workspace) -> DataFrame:
+def _rerank(suffixes: DataFrame, keys: list[str], strategy: str, work: Workspace) -> DataFrame:
     """Rank suffixes with equal keys by the least id among them, and drop the unique ones."""
     ties = suffixes.groupBy(*keys).agg(F.min("id").alias("least"), F.count("*").alias("count"))
-    tied = spread_join(suffixes, ties.filter(F.col("count") > 1), keys, by="id")
-    return work.store(tied.select("id", "phrases", "hops", F.col("least").alias("rank")), "ranks")
+    tied = spread_join(suffixes, ties.filter(F.col("count") > 1).hint(strategy), keys, by="id")
+    hops = [hop for hop in HOPS if hop in suffixes.columns]
+    return work.store(tied.select("id", "phrases", *hops, F.col("least").alias("rank")), "ranks")
 
 
 def _lone_windows(tied: DataFrame, passages: DataFrame, length: int, work: Workspace) -> DataFrame:
-    """The ``passage`` and ``first`` byte of each window that is unique although its core is not.
+    """Windows that are unique although their core is not: ``passage``, ``first`` and ``until``.
 
     Suffixes that agree in their whole rim have only repeated windows, and one of them speaks for
-    all. Windows are compared one by one only at ranks where some rim stands alone.
+    all. Windows are compared one by one only at ranks where some rim stands alone. The rims of a
+    core meet in one group for that, or in several if they are many, whose windows Spark counts.
     """
-    core, place = ["rank", "phrases"], ["passage", "first", "anchor", "core_end"]
-    first, anchor, core_end = map(F.col, place[1:])
-    rims = tied.groupBy(*core, "windows", (anchor - first).alias("lead"), "high", "low").agg(
+
+    def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, part in text_slices(batches):
+            row = owners(rows.column("rims").value_lengths().to_numpy())
+            listed = pa.RecordBatch.from_struct_array(rows.column("rims").flatten())
+            listed = listed.append_column("passage", rows.column("passage").take(row))
+            listed = listed.append_column("origin", pa.array(part.bounds[row]))
+            for rims in slices(listed, np.full(len(row), length)):
+                yield rims.drop_columns("origin").append_column("bytes", _rims(rims, part, length))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("rims").value_lengths().to_numpy().astype(int) * length
+            yield from map(_unmatched_windows, slices(batch, sizes))
+
+    core, place = ["rank", "phrases"], ["passage", "first", "core_end"]
+    lead = (F.col("anchor") - F.col("first")).alias("lead")
+    rims = tied.groupBy(*core, "windows", lead, "high", "low").agg(
         F.count("*").alias("count"), *(F.first(name).alias(name) for name in place)
     )
     rims = work.store(rims.drop("high", "low"), "rims")
-    doubtful = rims.filter(F.col("count") == 1).select(core).distinct()
-    compared = spread_join(rims, doubtful, core, by="passage", how="left_semi")
-
-    listed = F.collect_list(F.struct(*core, "windows", "count", *place[1:])).alias("rims")
-    with_text = compared.groupBy("passage").agg(listed).join(passages, "passage")
-    windows = with_text.select("passage", "text", F.inline("rims")).withColumn(
-        "first", F.explode(F.sequence(first, first + F.col("windows") - 1))
+    groups = F.ceil(F.count("*") / _RIMS_PER_GROUP).alias("groups")
+    cores = rims.groupBy(*core).agg(groups, F.min("count").alias("least"))
+    doubtful = cores.filter(F.col("least") == 1).hint(_join_for(rims))
+    compared = spread_join(rims, doubtful, core, by="passage")
+
+    listed = F.struct(*core, "groups", "first", "core_end", "lead", "windows", "count")
+    by_passage = compared.groupBy("passage").agg(F.collect_list(listed).alias("rims"))
+    with_text = by_passage.join(passages.select("passage", "text"), "passage")
+    group = F.pmod(F.hash("passage", "first"), "groups").alias("group")
+    grouped = with_text.mapInArrow(excerpt, _RIM).groupBy(*core, "groups", group)
+    rim = F.struct("passage", "first", "windows", "lead", "count", "bytes")
+    unmatched = grouped.agg(F.collect_list(rim).alias("rims")).mapInArrow(compare, _WINDOWS)
+    counted = unmatched.groupBy(*core, "high", "low").agg(
+        F.sum("count").alias("count"), *(F.min(x).alias(x) for x in ("passage", "first", "until"))
     )
-    before = F.substring("text", first + 1, anchor - first)
-    after = F.substring("text", core_end + 1, first + length - core_end)
-    alike = windows.withColumns(_digest(*core, before, after)).groupBy("high", "low")
-    counted = alike.agg(F.sum("count").alias("count"), *(F.min(x).alias(x) for x in place[:2]))
     return counted.filter(F.col("count") == 1)
 
 
+def _rims(rims: pa.RecordBatch, texts: Texts, length: int) -> pa.Array:
+    """The bytes before and after the core of each rim, whose text begins at its ``origin``."""
+    names = ["origin", "first", "core_end", "lead", "windows"]
+    origin, first, core_end, lead, windows = (rims.column(name).to_numpy() for name in names)
+    starts = np.stack([origin + first, origin + core_end], axis=1)
+    return gather(texts, starts, np.stack([lead, first + windows - 1 + length - core_end], axis=1))
+
+
+def _unmatched_windows(groups: pa.RecordBatch) -> pa.RecordBatch:
+    """Of groups that hold all rims of their core the unique windows, and of the others all.
+
+    Unique windows that follow each other make one row, under the hash of the first.
+    """
+    *numbers, data = groups.column("rims").flatten().flatten()
+    passage, first, windows, lead, count = (column.to_numpy().astype(int) for column in numbers)
+    rim, first = owners(windows), ranges(first, windows)
+    group = owners(groups.column("rims").value_lengths().to_numpy())[rim]
+    high, low = _window_digests(Texts(data), lead, windows)
+
+    keys = binary_array(np.stack([group, high, low], axis=1), 3 * np.arange(len(rim) + 1))
+    alike = keys.dictionary_encode().indices.to_numpy()
+    partial = groups.column("groups").to_numpy()[group] > 1
+    kept = np.flatnonzero(partial | (np.bincount(alike, count[rim])[alike] == 1))
+    runs = run_starts(rim[kept], kept - np.arange(len(kept)), kept * partial[kept])
+    head, size = kept[runs], np.diff(runs, append=len(kept))
+    columns = {name: groups.column(name).take(group[head]) for name in ("rank", "phrases")}
+    columns |= {"high": high[head], "low": low[head], "count": count[rim[head]]}
+    columns |= {"passage": passage[rim[head]], "first": first[head], "until": first[head] + size}
+    return pa.record_batch(columns)
+
+
+def _window_digests(rims: Texts, lead: np.ndarray, windows: np.ndarray) -> Iterator[np.ndarray]:
+    """The two halves of a 128-bit hash of each window's part of its rim.
+
+    Each is a sum over the bytes, hashed with their distance from the core, so running sums give it.
+    """
+    starts = ranges(rims.bounds[:-1], windows)
+    ends = ranges(rims.bounds[1:] - windows + 1, windows)
+    hashes = (ranges(-lead, rims.lengths) << 8 | rims.data).view(np.uint64)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    for _ in range(2):
+        hashes = mix(hashes + GOLDEN)
+        np.cumsum(hashes, out=sums[1:])
+        yield (sums[ends] - sums[starts]).view(np.int64)
+
+
+def _join_for(stored: DataFrame) -> str:
+    """The join hint for tables no longer than this: hash them if that fits in memory, else sort."""
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if stored.count() <= partitions * _MOST_HASHED_ROWS else "merge"
+
+
+def _gathered(rows: DataFrame, key: str) -> GroupedData:
+    """``groupBy`` for rows so scattered that lists begun before the shuffle would hold one each."""
+    return rows.repartition(key).groupBy(key)
+
+
 def _digest(*columns: str | Column) -> dict[str, Column]:
     """The two halves of a 128-bit hash, which stands in for the bytes of rims in shuffles."""
     return {"high": F.xxhash64(F.lit(1), *columns), "low": F.xxhash64(F.lit(2), *columns)}

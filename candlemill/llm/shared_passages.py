@@ -29,11 +29,13 @@ from candlemill.llm.batches import (
     use_small_batches,
 )
 from candlemill.llm.hashing import leading_bytes, mix, stretch_hashes
-from candlemill.llm.workspace import Workspace
+from candlemill.llm.recurring import Records, recurring_records
+from candlemill.llm.workspace import HashWorkspace, Workspace
 from candlemill.operators.skew import spread_join
 
 _LEAST_WORDS = 8
 _STRETCH = "document long, first int, windows int, hash long, whole long"
+_WINDOW = "document long, hash long"
 
 
 def document_hash() -> Column:
@@ -52,7 +54,7 @@ def documents_sharing_passages(docs: DataFrame, min_words: int = 51) -> DataFram
         raise ValueError(f"min_words must be {_LEAST_WORDS} or more")
     use_small_batches(docs.sparkSession)
     texts = docs.select(document_hash().alias("document"), F.col("text").cast("binary"))
-    with Workspace(docs.sparkSession) as work:
+    with HashWorkspace(docs.sparkSession) as work:
         suspects = _suspect_stretches(texts, min_words, work)
         distinct = suspects.groupBy("hash", "whole", "windows").agg(
             _shared().alias("shared"),
@@ -102,7 +104,7 @@ def _suspect_stretches(texts: DataFrame, width: int, work: Workspace) -> DataFra
     """
     core = max(width // 3, _LEAST_WORDS)
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sample(batches: Iterator[pa.RecordBatch]) -> Records:
         for rows, part in text_slices(batches):
             words = _Words(part)
             runs = Runs.of(words.outline, anchors_of(words.outline.data, width - core + 1), width)
@@ -111,18 +113,17 @@ def _suspect_stretches(texts: DataFrame, width: int, work: Workspace) -> DataFra
             whole = mix(head + runs.count.astype(np.uint64)) + tail
             # A periodic text has the same stretch in every period, and one is enough.
             kept = run_starts(runs.text, whole)
-            columns = {
+            yield {
                 "document": rows.column("document").take(runs.text[kept]),
                 "first": (runs.first - words.bounds[runs.text])[kept].astype(np.int32),
                 "windows": runs.count[kept].astype(np.int32),
                 "hash": words.hashes(runs.anchor[kept], core).view(np.int64),
                 "whole": whole[kept].view(np.int64),
             }
-            yield pa.record_batch(columns)
 
-    with Workspace(texts.sparkSession) as step:
-        stretches = step.store(texts.mapInArrow(sample, _STRETCH), "stretches")
-        return work.store(_with_hashes_that(stretches, _shared()), "suspect-stretches")
+    with HashWorkspace(texts.sparkSession) as step:
+        suspects = recurring_records(texts, sample, _STRETCH, step, across="document")
+        return work.store(suspects, "suspect-stretches")
 
 
 def _sharing_a_window(
@@ -130,33 +131,25 @@ def _sharing_a_window(
 ) -> DataFrame:
     """The ``document`` of every window in these distinct stretches that several documents have."""
 
-    def unroll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unroll(batches: Iterator[pa.RecordBatch]) -> Records:
         for rows, part in text_slices(batches):
             words, listed = _Words(part), rows.column("stretches")
             first, windows, shared = listed.flatten().flatten()
             row, stretch = owners(listed.value_lengths().to_numpy()), owners(windows.to_numpy())
             starts = ranges(words.bounds[row] + first.to_numpy(), windows.to_numpy())
-            columns = {
+            yield {
                 "document": rows.column("document").take(row[stretch]),
-                "shared": shared.take(stretch),
+                "recurs": shared.take(stretch),
                 "hash": words.hashes(starts, width).view(np.int64),
             }
-            yield pa.record_batch(columns)
 
     listed = F.collect_list(F.struct("first", "windows", "shared")).alias("stretches")
     by_document = stretches.groupBy("document").agg(listed)
     with_text = texts.join(by_document.hint("shuffle_hash"), "document")
-    unrolled = with_text.mapInArrow(unroll, "document long, shared boolean, hash long")
-    windows = work.store(unrolled, "windows")
-    return _with_hashes_that(windows, _shared() | F.bool_or("shared")).select("document")
+    found = recurring_records(with_text, unroll, _WINDOW, work, across="document")
+    return found.select("document")
 
 
 def _shared() -> Column:
     """Whether the rows of a group come from several documents."""
     return F.min("document") < F.max("document")
-
-
-def _with_hashes_that(rows: DataFrame, holds: Column) -> DataFrame:
-    """The rows of each ``hash`` over which an aggregate condition holds."""
-    hashes = rows.groupBy("hash").agg(holds.alias("holds")).filter("holds").select("hash")
-    return spread_join(rows, hashes.hint("shuffle_hash"), ["hash"], by="document", how="left_semi")

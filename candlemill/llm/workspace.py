@@ -1,5 +1,7 @@
 """Intermediate tables for operators that take several passes."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.sources.files import OwnPath
@@ -15,6 +17,8 @@ class Workspace:
     so the disk holds one pass at a time.
     """
 
+    _PARQUET_OPTIONS: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._passing: list[OwnPath] = []
@@ -39,5 +43,16 @@ class Workspace:
         return self._write(rows, scratch_folder(self._spark, purpose))
 
     def _write(self, rows: DataFrame, folder: OwnPath) -> DataFrame:
-        rows.write.parquet(folder.path, compression="zstd")
+        rows.write.options(**self._PARQUET_OPTIONS).parquet(folder.path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(folder.path)
+
+
+class HashWorkspace(Workspace):
+    """For tables of mostly hashes and ids, read whole: dictionaries and statistics gain nothing."""
+
+    _PARQUET_OPTIONS: Mapping[str, str] = {
+        "parquet.enable.dictionary": "false",
+        "parquet.column.statistics.enabled": "false",
+        "parquet.size.statistics.enabled": "false",
+        "parquet.compression.codec.zstd.level": "1",
+    }

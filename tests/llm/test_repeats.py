@@ -5,7 +5,9 @@ import random
 import pytest
 
 import corpus_pipeline
+from candlemill.llm import repeats
 from candlemill.llm.repeats import find_repeats, remove_repeats
+from candlemill.llm.workspace import Workspace
 from tests.compare import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
@@ -25,6 +27,25 @@ def collages(length: int, draw: random.Random) -> list[str]:
     return ["".join(piece() for _ in range(draw.randint(1, 4))) for _ in range(60)]
 
 
+def assert_exact(spark, texts: list[str], length: int) -> None:
+    found = by_id(find_repeats(documents(spark, texts), length), "repeats")
+    runs = [[tuple(run.values()) for run in own] for own in found]
+    assert runs == brute_force.repeats(texts, length)
+
+
+def row_counts(monkeypatch, owner: object, name: str) -> list[int]:
+    """A list that gets the number of rows of each DataFrame that a function returns from now on."""
+    counts, function = [], getattr(owner, name)
+
+    def counting(*arguments):
+        rows = function(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(owner, name, counting)
+    return counts
+
+
 @pytest.mark.parametrize("length", [16, 61, 400])
 def test_repeats_equal_those_of_all_windows(spark, length):
     draw = random.Random(length)
@@ -43,6 +64,27 @@ def test_repeats_equal_those_of_all_windows(spark, length):
     ] == brute_force.repeats(texts, length)
 
 
+def test_unique_fingerprints_and_windows_take_no_row_each(spark, monkeypatch):
+    stored = row_counts(monkeypatch, Workspace, "store")
+    lone = row_counts(monkeypatch, repeats, "_lone_windows")
+    texts = [f"{prose(3_000, n)}<{prose(80, 100 + n // 2)}>{prose(60, 200 + n)}" for n in range(20)]
+    assert_exact(spark, texts, 400)
+    assert max(stored) < 1_000
+    assert 0 < max(lone) < 1_000
+
+
+def test_a_passage_in_very_many_surroundings_is_cut_to_the_byte(spark):
+    draw, passage = random.Random(1), prose(100, 1)[:380]
+    sides = ("".join(draw.choices("abc", k=30)) for _ in range(3_000))
+    assert_exact(spark, [before + passage + after for before, after in zip(sides, sides)], 400)
+
+
+def test_repeats_depend_neither_on_distinct_tags_nor_on_hash_joins(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_tag", lambda tag=repeats._tag: tag() % 2)
+    monkeypatch.setattr(repeats, "_MOST_HASHED_ROWS", 0)
+    assert_exact(spark, [*collages(61, random.Random(2)), *ODD_TEXTS], 61)
+
+
 def test_what_is_left_is_valid_text_whatever_the_ids(spark):
     shared, twice = prose(100, 1), prose(100, 2)
     texts = [f"one {shared}é!", f"two,{shared}è?", twice, twice, prose(100, 3), None]
